@@ -8,7 +8,12 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from wardlake.functions.provenance import STAGED_PROVENANCE
+from wardlake.specs import bundled_spec
 
 
 def at(text: str) -> datetime:
@@ -43,6 +48,30 @@ def assert_rows(actual: DataFrame | pa.Table, expected) -> None:
     assert list((found - wanted).items())[:3] == list((wanted - found).items())[:3] == []
 
 
+def staged(spark: SparkSession, entity: str, *rows: dict) -> DataFrame:
+    """Rows of a stage table. Columns that are not given are null, and `file_time` is the file's time."""
+    schema = StructType([*STAGED_PROVENANCE, *bundled_spec(entity).schema])
+
+    def provenance(row_id: int, day: str) -> dict:
+        metadata = {"file_path": f"{day}.csv", "file_modification_time": at(day)}
+        return {"row_id": row_id, "file_metadata": metadata, "ingest_time": at(day)}
+
+    complete = [provenance(row_id, row.get("file_time", "2024-06-01")) | row for row_id, row in enumerate(rows)]
+    return spark.createDataFrame(pa.Table.from_pylist(complete, to_arrow_schema(schema)), schema)
+
+
+def save_tables(folder: Path, **tables: DataFrame) -> str:
+    """Write input tables for a job, and return their folder."""
+    for name, rows in tables.items():
+        rows.write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+def near_expected(count: int, trials: int, probability: float) -> bool:
+    """Whether a number of hits is within five standard deviations of the expected one."""
+    return abs(count - trials * probability) <= 5 * math.sqrt(trials * probability) + 3
+
+
 def run_sql(data_dir: str, query: str) -> pa.Table:
     """Run a query in an in-memory DuckDB that has a view for each table of the folder."""
     with duckdb.connect() as connection:

@@ -1,5 +1,7 @@
 """Every job that has a SQL statement returns exactly that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.helpers import assert_rows, run_sql
@@ -7,19 +9,13 @@ from wardlake.plans.registry import find_job
 from wardlake.plans.sql import stated_jobs, statement
 
 
-def check(session, folder: str, job: str) -> None:
-    expected = run_sql(folder, statement(job))
-    actual = find_job(job)(session, folder)
-    assert expected.num_rows > 0
-    assert actual.columns == expected.column_names
-    assert_rows(actual, expected)
-
-
-@pytest.mark.parametrize("job", stated_jobs())
-def test_on_realistic_tables(spark, data_dir, job):
-    check(spark, data_dir, job)
-
-
 @pytest.mark.parametrize("job", stated_jobs())
-def test_on_awkward_tables_spread_over_many_partitions(scattered, awkward_dir, job):
-    check(scattered, awkward_dir, job)
+def test_on_realistic_tables_and_on_awkward_ones_spread_thin(spark, data_dir, scattered, awkward_dir, job):
+    run, folders = find_job(job), (data_dir, awkward_dir)
+    with ThreadPoolExecutor() as pool:
+        results = pool.map(lambda session, folder: run(session, folder).toArrow(), (spark, scattered), folders)
+    for folder, actual in zip(folders, results, strict=True):
+        expected = run_sql(folder, statement(job))
+        assert expected.num_rows > 0
+        assert actual.column_names == expected.column_names
+        assert_rows(actual, expected)

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType, StringType, TimestampType
+from pyspark.sql.types import DataType, DateType, DoubleType, FloatType, StringType, TimestampType
 
 # Inner quotes are doubled, and a backslash is plain text.
 DIALECT = {"quote": '"', "escape": '"'}
@@ -14,11 +14,10 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 # A comma and the field after it: either a complete quoted field or everything up to the next comma.
 _FIELD = r',("((?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
 
-# The spellings that are read as a value. Spark's casts alone are too generous for misplaced fields:
-# they take the code 12345 for a year and the id 12d for a number.
+# The spellings that are read as a value. For these types Spark's casts are too generous with misplaced
+# fields: they take the code 12345 for a year and the id 12d for a number.
 _SPELLINGS = (
-    (IntegralType, r"[-+]?\d+"),
-    (FractionalType, r"[-+]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][-+]?\d{1,3})?|NaN|-?Infinity"),
+    ((DoubleType, FloatType), r"[-+]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][-+]?\d{1,3})?|NaN|-?Infinity"),
     (DateType, r"\d{4}-\d\d-\d\d"),
     (TimestampType, r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[-+]\d\d:\d\d)?"),
 )
@@ -53,19 +52,22 @@ def header_names(header: Column) -> Column:
     return F.transform(split_fields(header), lambda name: F.upper(trimmed(name)))
 
 
+def non_empty(text: Column) -> Column:
+    """The text, or null if it is empty, which is how Spark's CSV reader delivers a field."""
+    return F.nullif(text, F.lit(""))
+
+
 def read_as(text: Column, data_type: DataType) -> Column:
-    """A field as a value of the type; null if it is empty or unreadable."""
-    if isinstance(data_type, StringType):
-        return F.when(text != "", text)
+    """A `non_empty` field as a value of the type; null if it is unreadable."""
     for family, spelling in _SPELLINGS:
         if isinstance(data_type, family):
-            return F.when(text.rlike(rf"\A *(?:{spelling}) *\z"), text.try_cast(data_type.simpleString()))
-    return text.try_cast(data_type)
+            return F.when(text.rlike(rf"\A *(?:{spelling}) *\z"), text.try_cast(data_type))
+    return text if isinstance(data_type, StringType) else text.try_cast(data_type)
 
 
 def unreadable(text: Column, data_type: DataType) -> Column:
-    """The text of a field that `read_as` would lose; null for empty and readable fields."""
-    return F.when((text != "") & read_as(text, data_type).isNull(), text)
+    """The text of a `non_empty` field that `read_as` would lose, else null."""
+    return F.when(read_as(text, data_type).isNull(), text)
 
 
 def rescued_json(lost: Mapping[str, Column]) -> Column:

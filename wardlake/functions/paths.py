@@ -38,7 +38,9 @@ def run_time(run_name: Column) -> Column:
 
 def whole_file(path: Column | str) -> Column:
     """The path of the CSV file that a part belongs to; other paths are returned as they are."""
-    return F.regexp_replace(path, r"\.csv/part-[^/]*\z", ".csv")
+    name = F.substring_index(path, "/", -1)
+    folder = F.left(path, F.length(path) - F.length(name) - 1)
+    return F.coalesce(F.when(name.startswith("part-") & folder.endswith(".csv"), folder), path)
 
 
 def decoded(uri: Column | str) -> Column:

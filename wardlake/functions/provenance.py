@@ -17,7 +17,14 @@ FILE_PATH = "file_metadata.file_path"
 FILE_TIME = "file_metadata.file_modification_time"
 ROW_ID = "row_id"
 
-PROVENANCE = (ROW_ID, "file_metadata", "ingest_time")
+STAGED_PROVENANCE = StructType(
+    [
+        StructField(ROW_ID, LongType()),
+        StructField("file_metadata", FILE_METADATA),
+        StructField("ingest_time", TimestampType()),
+    ]
+)
+PROVENANCE = tuple(STAGED_PROVENANCE.names)
 
 # Versions of a staged row, oldest first.
 STAGED_ORDER = (FILE_TIME, ROW_ID)

@@ -1,9 +1,10 @@
 """Named data-quality rules that warn about rows, drop them, or fail an update."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -61,29 +62,39 @@ def rejected(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def counters(rules: Sequence[Rule]) -> list[Column]:
     """Aggregates that count all rows, dropped rows, rows kept with a warning, and each rule's violations."""
     dropped = violates(rules, Action.DROP)
+    counted = {
+        "dropped_records": dropped,
+        "warned_records": violates(rules, Action.WARN) & ~dropped,
+        **{f"violations_{index}": rule.violated() for index, rule in enumerate(rules)},
+    }
+    # As an observed metric, count_if is ten times slower than this.
+    tallies = (F.count(F.when(holds, 1)).alias(name) for name, holds in counted.items())
+    return [F.count("*").alias("row_count"), *tallies]
+
+
+def rule_results(counts: Mapping[str, int] | DataFrame, rules: Sequence[Rule], dataset: str) -> list[dict]:
+    """The passes and violations of each rule: numbers from one set of `counters`, or columns from a frame of them."""
     return [
-        F.count("*").alias("row_count"),
-        F.count_if(dropped).alias("dropped_records"),
-        F.count_if(violates(rules, Action.WARN) & ~dropped).alias("warned_records"),
-        *(F.count_if(rule.violated()).alias(f"violations_{index}") for index, rule in enumerate(rules)),
+        {
+            "name": rule.name,
+            "dataset": dataset,
+            "action": str(rule.action),
+            "passed_records": counts["row_count"] - counts[f"violations_{index}"],
+            "failed_records": counts[f"violations_{index}"],
+        }
+        for index, rule in enumerate(rules)
     ]
 
 
-def rule_results(rules: Sequence[Rule], dataset: str) -> Column:
-    """From the columns made by `counters`, an array with the passes and violations of each rule."""
-    shape = "struct<name string, dataset string, action string, passed_records bigint, failed_records bigint>"
-    results = []
-    for index, rule in enumerate(rules):
-        failed = F.col(f"violations_{index}")
-        labels = map(F.lit, (rule.name, dataset, str(rule.action)))
-        results.append(F.struct(*labels, F.col("row_count") - failed, failed).cast(shape))
-    return F.array(*results).cast(f"array<{shape}>")
-
-
-def watch(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, Observation]:
-    """Pass the rows on unchanged. Once they are consumed, the observation holds their `counters`."""
+def count_in_passing(rows: DataFrame, rules: Sequence[Rule], consume: Callable[[DataFrame], None]) -> Mapping[str, int]:
+    """Hand all rows on unchanged to an action such as a write, and return their `counters` from the same pass."""
     observation = Observation()
-    return rows.observe(observation, *counters(rules)), observation
+    consume(rows.observe(observation, *counters(rules)))
+    try:
+        return observation.get
+    except Py4JJavaError:
+        # Nothing is observed if the optimizer finds that the action needs none of the rows.
+        return rows.agg(*counters(rules)).first().asDict()
 
 
 def check(rows: DataFrame, rules: Sequence[Rule]) -> Mapping[str, int]:

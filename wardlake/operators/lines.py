@@ -49,7 +49,7 @@ def parse_problems(lines: DataFrame, schema: StructType, header: str | None = No
     split = evaluate_once(lines.where(~is_header(header=header)), _fields=csv.split_fields(F.col("value")))
     candidates = F.array(
         *(
-            F.struct(F.lit(field.name), csv.unreadable(F.get("_fields", position), field.dataType))
+            F.struct(F.lit(field.name), csv.unreadable(csv.non_empty(F.get("_fields", position)), field.dataType))
             for position, field in enumerate(schema)
             if not isinstance(field.dataType, StringType)
         )
@@ -90,23 +90,26 @@ def is_data_line() -> Column:
     return (F.col("value") != "") & (F.col("value") != F.col("header"))
 
 
-def typed_fields(fields: Column, schema: StructType) -> list[Column]:
-    """An array of fields as the schema's columns, trimmed, followed by the rescued data.
+def type_fields(records: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """Turn an array of `fields` into the schema's columns, trimmed, followed by the rescued data.
 
     No non-empty field is lost: it is either typed or kept as text under its column's name.
     """
-    texts = [(field, csv.trimmed(F.get(fields, position))) for position, field in enumerate(schema)]
+    texts = {field.name: f"_text_{position}" for position, field in enumerate(schema)}
+    apart = records.withColumns(
+        {text: csv.non_empty(csv.trimmed(F.get("fields", position))) for position, text in enumerate(texts.values())}
+    )
+    typed = (csv.read_as(F.col(texts[field.name]), field.dataType).alias(field.name) for field in schema)
     lost = {
-        field.name: csv.unreadable(text, field.dataType)
-        for field, text in texts
+        field.name: F.when(F.isnull(quoted(field.name)), F.col(texts[field.name]))
+        for field in schema
         if not isinstance(field.dataType, StringType)
     }
-    typed = (csv.read_as(text, field.dataType).alias(field.name) for field, text in texts)
-    return [*typed, csv.rescued_json(lost).alias(RESCUED)]
+    return apart.select(*keep, *typed, *texts.values()).withColumn(RESCUED, csv.rescued_json(lost)).drop(*texts.values())
 
 
 def conform(rows: DataFrame, sources: Sequence[str], schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
-    """Rename and retype the output of `typed_fields`.
+    """Rename and retype the output of `type_fields`.
 
     `sources` holds, for each column of the schema, a column name or a SQL expression. A column whose
     type changes is read again from its text, so a value rescued earlier may now be typed, and

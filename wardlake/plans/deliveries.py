@@ -13,7 +13,7 @@ from wardlake.production.generator import generate_tables
 from wardlake.production.listings import marked_runs, run_files
 from wardlake.sources import replay
 from wardlake.sources.datasets import read_lines_archive, read_source_specs, read_stage, read_table
-from wardlake.sources.landing import read_lines, read_numbered_lines
+from wardlake.sources.landing import measure_files, read_numbered_lines
 from wardlake.sources.scratch import folder_or_scratch
 from wardlake.sources.tables import Lake
 from wardlake.specs import STAGED_ENTITIES, bundled_spec
@@ -108,11 +108,8 @@ def land_new_files(spark: SparkSession, data_dir: str, output_root: str | None =
     volume = folder_or_scratch(spark, output_root)
     replay.restore_run_folders(read_lines_archive(spark, data_dir), volume)
     report = runs.land_runs(volume, also_listed=read_table(spark, data_dir, "file_listing"))
-    copies = (
-        read_lines(volume, [paths.LANDING])
-        .groupBy(F.col("file_path").alias("landing_path"), F.lit("copied").alias("action"))
-        .agg(F.count("*").alias("line_count"), F.sum(F.octet_length("value") + 1).alias("byte_count"))
-    )
+    measured = measure_files(volume, [paths.LANDING]).withColumnRenamed("file_path", "landing_path")
+    copies = measured.withColumn("action", F.lit("copied"))
     return report.join(copies, ["landing_path", "action"], "left").select(*report.columns, "line_count", "byte_count")
 
 

@@ -7,7 +7,7 @@ from wardlake.concurrency import map_concurrently
 from wardlake.functions.columns import first_that_applies, is_true, names_where
 from wardlake.functions.provenance import PROVENANCE, ROW_ID, STAGED_ORDER
 from wardlake.functions.time import utc_date
-from wardlake.operators.frames import cached, union_all, where_present
+from wardlake.operators.frames import union_all, where_present
 from wardlake.operators.joins import broadcast_if_small, lookup, orphans
 from wardlake.sources.datasets import current_rows, read_current, read_source_specs, read_stage
 from wardlake.sources.scratch import materialize
@@ -45,38 +45,40 @@ def cascade_quarantine(spark: SparkSession, data_dir: str, output_root: str | No
     """Publish current tables in which every link holds, and list the rows left out with the reason.
 
     Each entity is stored as `<entity>_linked`, and its rejected rows as `<entity>_link_quarantine`.
+    Links are checked on the ids alone; the full rows are then fetched by `row_id`, which has no hot key.
     """
-    lake = Lake(spark, output_root)
-    specs = read_source_specs(spark, data_dir)
-    current = {spec.name: current_rows(read_stage(spark, data_dir, spec.name), spec) for spec in specs}
-
-    def publish(entity: str, checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-        with cached(checked.select(*current[entity].columns, "reason")) as rows:
-            kept = lake.store(f"{entity}_linked", rows.where("reason IS NULL").drop(*PROVENANCE, "reason"))
-            return kept, lake.store(f"{entity}_link_quarantine", rows.where("reason IS NOT NULL"))
-
-    patients = lake.store("patients_linked", current["patients"].drop(*PROVENANCE))
-    visits = lookup(current["encounters"], patients.select("patient_id", F.lit(True).alias("known")), ["patient_id"])
-    kept, rejected = publish("encounters", visits.withColumn("reason", F.when(F.isnull("known"), "no_patient")))
-    parents = union_all([kept, rejected]).select(
-        "encounter_id", F.col("patient_id").alias("parent_patient"), F.isnotnull("reason").alias("parent_rejected")
+    lake, specs = Lake(spark, output_root), {spec.name: spec for spec in read_source_specs(spark, data_dir)}
+    staged = {entity: read_stage(spark, data_dir, entity) for entity in STAGED_ENTITIES}
+    current = {entity: current_rows(rows, specs[entity]) for entity, rows in staged.items()}
+    known = current["patients"].select("patient_id", F.lit(True).alias("known"))
+    visits = materialize(
+        lookup(current["encounters"], known, ["patient_id"]).select(
+            ROW_ID, "encounter_id", "patient_id", F.when(F.isnull("known"), "no_patient").alias("reason")
+        )
     )
-    reasons = {
-        "no_encounter": F.isnull("parent_rejected"),
-        "encounter_rejected": F.col("parent_rejected"),
-        "other_patient": ~is_true(F.col("patient_id") == F.col("parent_patient")),
-    }
 
-    def publish_child(entity: str) -> DataFrame:
-        link = ENCOUNTER_LINKS[entity]
-        linked = lookup(current[entity], where_present(parents.withColumnRenamed("encounter_id", link), link), [link])
-        return publish(entity, linked.withColumn("reason", first_that_applies(reasons)))[1]
+    def publish(entity: str) -> DataFrame:
+        checked = visits if entity == "encounters" else _check_links(current[entity], ENCOUNTER_LINKS[entity], visits)
+        kept = staged[entity].join(checked.where("reason IS NULL"), ROW_ID, "left_semi")
+        lake.store(f"{entity}_linked", kept.drop(*PROVENANCE))
+        reasons = broadcast_if_small(where_present(checked, "reason").select(ROW_ID, "reason"))
+        quarantine = lake.store(f"{entity}_link_quarantine", staged[entity].join(reasons, ROW_ID))
+        return quarantine.select(F.lit(entity).alias("entity"), ROW_ID, "reason")
 
-    quarantines = [rejected, *map_concurrently(spark, publish_child, ENCOUNTER_LINKS)]
-    return union_all(
-        rows.select(F.lit(entity).alias("entity"), ROW_ID, "reason")
-        for entity, rows in zip(("encounters", *ENCOUNTER_LINKS), quarantines, strict=True)
-    )
+    lake.store("patients_linked", current["patients"].drop(*PROVENANCE))
+    return union_all(map_concurrently(spark, publish, ("encounters", *ENCOUNTER_LINKS)))
+
+
+def _check_links(children: DataFrame, link: str, visits: DataFrame) -> DataFrame:
+    """The `row_id` of each child with the `reason`, if any, why its link to an encounter does not hold."""
+    parents = visits.select(F.col("encounter_id").alias(link), F.struct("patient_id", "reason").alias("parent"))
+    reasons = {
+        "no_encounter": F.isnull("parent"),
+        "encounter_rejected": F.isnotnull("parent.reason"),
+        "other_patient": ~is_true(F.col("patient_id") == F.col("parent.patient_id")),
+    }
+    linked = lookup(children, where_present(parents, link), [link])
+    return materialize(linked.select(ROW_ID, first_that_applies(reasons).alias("reason")))
 
 
 def quarantine_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

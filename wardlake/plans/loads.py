@@ -45,7 +45,6 @@ def bronze_ingest_entities(spark: SparkSession, data_dir: str, output_root: str
 def stage_by_spec(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Type growing bronze tables by their specs, and count the nulls and distinct values of each column."""
     lake = Lake(spark, output_root)
-    event_table(lake)
 
     def stage(spec: TableSpec) -> DataFrame:
         bronze = lake.table(f"{spec.name}_bronze")

@@ -1,6 +1,6 @@
 """Apply quality rules to staged rows, and measure what they find."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +11,12 @@ from wardlake.functions.provenance import FILE_PATH, PROVENANCE, ROW_ID
 from wardlake.operators import expectations
 from wardlake.operators.expectations import Action, Rule
 from wardlake.operators.frames import literal_rows, union_all
-from wardlake.operators.joins import broadcast_if_small, lookup
+from wardlake.operators.joins import lookup
 from wardlake.operators.profiles import profile_columns
 from wardlake.plans.events import rule_outcomes
+from wardlake.sources.checked_writes import append_sound_files
 from wardlake.sources.datasets import current_rows, read_source_specs, read_stage
-from wardlake.sources.scratch import materialize
-from wardlake.sources.tables import Lake, Table
+from wardlake.sources.tables import Lake
 from wardlake.specs import STAGED_ENTITIES, TableSpec, bundled_spec
 from wardlake.streaming import event_log
 
@@ -47,41 +47,25 @@ def expectation_counts(spark: SparkSession, data_dir: str, output_root: str | No
     lake = Lake(spark, output_root) if output_root else None
 
     def count(staged: DataFrame, spec: TableSpec) -> DataFrame:
-        rows, observation = expectations.watch(staged, spec.rules)
-        if lake:
-            lake.store(f"{spec.name}_checked", rows)
-        else:
-            rows.write.format("noop").mode("append").save()
-        counts = literal_rows(spark, [observation.get], ", ".join(f"{name} bigint" for name in observation.get))
-        results = counts.select(F.inline(expectations.rule_results(spec.rules, spec.name)))
-        return results.select(F.col("name").alias("rule_name"), "action", "passed_records", "failed_records")
+        def pass_on(rows: DataFrame) -> None:
+            if lake:
+                lake.store(f"{spec.name}_checked", rows)
+            else:
+                rows.write.format("noop").mode("append").save()
 
-    return _per_spec(spark, data_dir, count)
-
-
-def append_delivery(table: Table, rows: DataFrame, rules: Sequence[Rule], label: str | None = None) -> None:
-    """Append one delivery, or raise an `ExpectationError` and leave the table as it was."""
-    expectations.check(rows, rules)
-    table.append(rows, label)
+        counts = expectations.count_in_passing(staged, spec.rules, pass_on)
+        results = expectations.rule_results(counts, spec.rules, spec.name)
+        shown = "name string, action string, passed_records bigint, failed_records bigint"
+        return literal_rows(spark, results, shown).withColumnRenamed("name", "rule_name")
 
-
-def append_sound_deliveries(table: Table, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Append each file that violates no fail rule and is not in the table yet. Returns the counts per file."""
-    by_file = rows.withColumn("file_path", F.col(FILE_PATH))
-    violations = F.count_if(expectations.violates(rules, Action.FAIL)).alias("violations")
-    files = materialize(by_file.groupBy("file_path").agg(F.count("*").alias("row_count"), violations))
-    barred = files.where("violations > 0").select("file_path")
-    if table.writes():
-        barred = materialize(union_all([barred, table.read().select(FILE_PATH)]).distinct())
-    table.append(lookup(by_file, broadcast_if_small(barred), ["file_path"], "left_anti").drop("file_path"))
-    return files
+    return _per_spec(spark, data_dir, count)
 
 
 def expect_fail_gate(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Accept or refuse each encounters file as a whole: one null in a NOT NULL column fails it."""
     spec, table = bundled_spec("encounters"), Lake(spark, output_root).table("accepted_encounters")
     rules = [Rule(f"not_null:{name}", f"{name} IS NOT NULL", Action.FAIL) for name in spec.not_null]
-    files = append_sound_deliveries(table, read_stage(spark, data_dir, spec.name), rules)
+    files = append_sound_files(table, read_stage(spark, data_dir, spec.name), rules)
     counted = lookup(files, table.read().select(FILE_PATH).groupBy("file_path").count(), ["file_path"])
     status = F.when(F.col("violations") > 0, "FAILED").otherwise("COMPLETED").alias("status")
     return counted.select(*files.columns, status, F.zeroifnull("count").alias("written_rows"))
@@ -111,8 +95,8 @@ def quality_log(spark: SparkSession, data_dir: str, output_root: str | None = No
 
     def events(staged: DataFrame, spec: TableSpec) -> DataFrame:
         updates = staged.groupBy(F.col("ingest_time").alias("event_time")).agg(*expectations.counters(spec.rules))
-        identified = updates.withColumn("event_id", F.concat(F.lit(f"{spec.name}@"), update_id))
-        return event_log.progress_events(identified, spec.name, spec.rules, update_id)
+        ids = {"update_id": update_id, "event_id": F.concat(F.lit(f"{spec.name}@"), update_id)}
+        return event_log.progress_events(updates.withColumns(ids), spec.name, spec.rules)
 
     event_log.log_new_events(lake, _per_spec(spark, data_dir, events).drop("entity"))
     return rule_outcomes(lake.read(event_log.EVENT_LOG)).select(

@@ -8,7 +8,6 @@ from wardlake.functions.time import seconds_between
 from wardlake.operators.expectations import admitted
 from wardlake.operators.frames import union_all
 from wardlake.sources import replay
-from wardlake.sources.datasets import read_table
 from wardlake.sources.tables import Lake
 from wardlake.specs import bundled_spec
 from wardlake.streaming.awaiting import release_when_parent_arrives
@@ -20,7 +19,7 @@ from wardlake.streaming.totals import update_drop_rates, update_payer_totals
 def stream_drop_resent_rows(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Each distinct condition once, however often and however late its line or file is sent again."""
     lake = Lake(spark, output_root)
-    for stream in replay.replay_stage(lake, data_dir, "conditions"):
+    for stream in replay.replay_table(lake, data_dir, "conditions_stage"):
         table = append_distinct(lake, "distinct_conditions", stream.drop(*PROVENANCE))
     return table.read()
 
@@ -28,7 +27,7 @@ def stream_drop_resent_rows(spark: SparkSession, data_dir: str, output_root: str
 def stream_payer_totals(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Encounters, cost and coverage per payer and month, kept up to date as encounters are corrected."""
     lake = Lake(spark, output_root)
-    for stream in replay.replay_stage(lake, data_dir, "encounters"):
+    for stream in replay.replay_table(lake, data_dir, "encounters_stage"):
         table = update_payer_totals(lake, stream)
     return table.read()
 
@@ -38,7 +37,7 @@ def stream_conditions_await_encounter(spark: SparkSession, data_dir: str, output
     lake = Lake(spark, output_root)
 
     def valid_deliveries(entity: str):
-        streams = replay.replay_stage(lake, data_dir, entity, "ingest_time")
+        streams = replay.replay_table(lake, data_dir, f"{entity}_stage", in_order_of="ingest_time")
         return (admitted(stream, bundled_spec(entity).rules) for stream in streams)
 
     for conditions, encounters in zip(valid_deliveries("conditions"), valid_deliveries("encounters"), strict=True):
@@ -50,7 +49,7 @@ def stream_conditions_await_encounter(spark: SparkSession, data_dir: str, output
 
 def stream_drop_rate_alerts(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Rows written and dropped per flow and day, with an alert where over five percent were dropped."""
-    lake, log = Lake(spark, output_root), read_table(spark, data_dir, EVENT_LOG)
-    for stream in replay.replay_rows(log, F.col("_metadata.row_index"), replay.inbox(lake, EVENT_LOG)):
+    lake = Lake(spark, output_root)
+    for stream in replay.replay_table(lake, data_dir, EVENT_LOG):
         table = update_drop_rates(lake, stream)
     return table.read()

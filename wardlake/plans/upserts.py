@@ -22,7 +22,7 @@ def latest_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_to_silver(lake: Lake, data_dir: str, entity: str) -> SilverLoad:
-    for stream in replay.replay_stage(lake, data_dir, entity):
+    for stream in replay.replay_table(lake, data_dir, f"{entity}_stage"):
         load = SilverLoad(lake, bundled_spec(entity), stream, [ROW_ID]).update()
     return load
 
@@ -55,7 +55,7 @@ def silver_restart_after_stop(
         if output == stop_after:
             raise PlannedStop(f"Stopped after writing {output}.")
 
-    for delivery, stream in enumerate(replay.replay_stage(lake, data_dir, spec.name)):
+    for delivery, stream in enumerate(replay.replay_table(lake, data_dir, "conditions_stage")):
         if delivery == 1:
             with suppress(PlannedStop):
                 SilverLoad(lake, spec, stream, [ROW_ID]).update(after_write=stop)

@@ -20,7 +20,7 @@ from wardlake.sources import file_tasks
 from wardlake.sources.scratch import materialize
 from wardlake.sources.storage import Location
 
-LINES_PER_PART = 250_000
+LINES_PER_PART = 50_000
 BYTES_PER_PART = 512 << 20
 
 # The task functions travel with the job, so the executors need not have this package installed.

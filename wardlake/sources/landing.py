@@ -1,20 +1,18 @@
 """Read CSV files as lines of text, together with the file that each line came from."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions import paths
 from wardlake.functions.provenance import FILE_METADATA, FILE_PATH
 from wardlake.operators.joins import broadcast_if_small, lookup
+from wardlake.sources.file_streams import stream_reader
 from wardlake.sources.scratch import materialize
 from wardlake.sources.storage import Location
 
-# By default Spark skips a file that is a week older than the newest one it has seen, yet late files
-# must be read. A large backlog is taken in several batches, so that a stop costs at most one.
-STREAM_OPTIONS = {"maxFileAge": "365000d", "maxBytesPerTrigger": str(512 << 30)}
-
 _CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
 
@@ -31,51 +29,57 @@ def stream_lines(folder: Location, whole_files: bool = False) -> DataFrame:
     With `whole_files`, batches have no size limit, so all parts of a file are in the same batch.
     """
     folder.make_folder()
-    options = {**STREAM_OPTIONS, **_CSV_FILES}
-    if whole_files:
-        del options["maxBytesPerTrigger"]
     metadata = F.struct(*(f"_metadata.{name}" for name in FILE_METADATA.names))
-    lines = folder.spark.readStream.options(**options).text(folder.uri)
+    lines = stream_reader(folder.spark, limit_batches=not whole_files).options(**_CSV_FILES).text(folder.uri)
     return lines.select(metadata.alias("file_metadata"), F.current_timestamp().alias("ingest_time"), "value")
 
 
 def file_headers(batch: DataFrame) -> DataFrame:
     """The `header` of each `file` in a batch of `stream_lines`: the first line of its first block."""
     first_blocks = batch.where("file_metadata.file_block_start = 0").select(
-        F.col(FILE_PATH).alias("part"), F.monotonically_increasing_id().alias("position"), "value"
+        paths.whole_file(FILE_PATH).alias("file"),
+        F.struct("file_metadata.file_name", F.monotonically_increasing_id()).alias("position"),
+        "value",
     )
-    first_lines = first_blocks.groupBy("part").agg(F.min_by("value", "position").alias("value"))
-    return first_lines.groupBy(paths.whole_file("part").alias("file")).agg(F.min_by("value", "part").alias("header"))
+    return first_blocks.groupBy("file").agg(F.min_by("value", "position").alias("header"))
 
 
-def read_lines(root: Location, relative_paths: Sequence[str]) -> DataFrame:
-    """The lines of the CSV files at or below some paths, as `file_path` relative to the root and `value`.
+def _read_text(root: Location, relative_paths: Sequence[str]) -> DataFrame:
+    escaped = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in relative_paths)
+    return root.spark.read.options(**_CSV_FILES).text([f"{root}/{path}" for path in escaped])
 
-    `part`, `block` and `position` give the order of a file's lines, and `file_time` its modification time.
-    """
-    escaped = ("".join("\\" + c if c in "\\*?[]{}" else c for c in path) for path in relative_paths)
-    lines = root.spark.read.options(**_CSV_FILES).text([f"{root}/{path}" for path in escaped])
-    part = F.substr(paths.decoded("_metadata.file_path"), F.lit(len(root.uri) + 2))
-    return lines.select(
-        paths.whole_file(part).alias("file_path"),
-        F.col("_metadata.file_name").alias("part"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("_metadata.file_modification_time").alias("file_time"),
-        "value",
-    )
+
+def _relative_file(root: Location, uri: str) -> Column:
+    return paths.whole_file(F.substr(paths.decoded(uri), F.lit(len(root.uri) + 2))).alias("file_path")
+
+
+def measure_files(root: Location, relative_paths: Sequence[str]) -> DataFrame:
+    """The `line_count` and `byte_count` of each non-empty CSV file at or below some paths."""
+    lines = _read_text(root, relative_paths).select("_metadata.file_path", "_metadata.file_size")
+    parts = lines.toDF("part", "bytes").groupBy("part", "bytes").count()
+    totals = F.sum("count").alias("line_count"), F.sum("bytes").alias("byte_count")
+    return parts.groupBy(_relative_file(root, "part")).agg(*totals)
 
 
 def read_numbered_lines(root: Location, relative_paths: Sequence[str]) -> DataFrame:
-    """Like `read_lines`, with `line_no` counting each file's lines from 1.
+    """The CSV files at or below some paths as (file_path, line_no, file_time, value), counting lines from 1.
 
-    Positions are consecutive within a block, so only the blocks' sizes need to be put in order.
+    Positions are consecutive within a block of a file, so only the blocks' sizes need to be put in order.
     """
-    lines = materialize(read_lines(root, relative_paths))
-    block = ["file_path", "part", "block"]
-    sizes = lines.groupBy(*block).agg(F.count("*").alias("lines"), F.max("position").alias("last"))
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("part", "block"))
-    shifts = sizes.select(*block, (lines_so_far - F.col("last")).alias("shift"))
-    line_no = F.col("position") + F.col("shift")
-    numbered = lookup(lines, broadcast_if_small(shifts), block)
-    return numbered.select("file_path", line_no.alias("line_no"), "file_time", "value")
+    lines = materialize(
+        _read_text(root, relative_paths).select(
+            F.col("_metadata.file_path").alias("part"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("_metadata.file_modification_time").alias("file_time"),
+            "value",
+        )
+    )
+    block = ["part", "block"]
+    sizes = lines.groupBy(*block).agg(
+        _relative_file(root, "part"), F.count("*").alias("lines"), F.max("position").alias("last")
+    )
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy(*block))
+    shifts = sizes.select(*block, "file_path", (lines_so_far - F.col("last")).alias("shift"))
+    line_no = (F.col("position") + F.col("shift")).alias("line_no")
+    return lookup(lines, broadcast_if_small(shifts), block).select("file_path", line_no, "file_time", "value")

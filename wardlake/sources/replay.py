@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions import draws, paths
-from wardlake.functions.provenance import FILE_METADATA, ROW_ID
-from wardlake.sources.datasets import read_stage
+from wardlake.functions.provenance import FILE_METADATA
+from wardlake.sources.datasets import read_table
+from wardlake.sources.file_streams import stream_reader
 from wardlake.sources.files import write_files
 from wardlake.sources.storage import Location
 from wardlake.sources.tables import Lake, Table
@@ -25,20 +26,33 @@ def inbox(lake: Lake, name: str) -> Table:
     return Table(lake.root / _FOLDER, name, generation=0)
 
 
-def replay_rows(rows: DataFrame, arrival: Column, source: Table, deliveries: int = 3) -> Iterator[DataFrame]:
-    """Yield a stream that has grown by another even share of the rows, in order of a numeric `arrival`."""
-    placed = rows.withColumn("_arrival", arrival.cast("double"))
-    shares = [share / deliveries for share in range(1, deliveries)]
-    cuts = placed.agg(F.percentile_approx("_arrival", shares, 100)).first()[0] if shares else None
-    delivery = sum((F.when(F.col("_arrival") > cut, 1).otherwise(0) for cut in cuts or ()), F.lit(0))
-    for number in range(deliveries):
-        source.append(placed.where(delivery == number).drop("_arrival"), f"delivery{number}")
-        yield source.stream()
-
-
-def replay_stage(lake: Lake, data_dir: str, entity: str, arrival: str = ROW_ID) -> Iterator[DataFrame]:
-    """`replay_rows` for an entity's stage table, by default in the order in which it was appended."""
-    return replay_rows(read_stage(lake.spark, data_dir, entity), F.col(arrival), inbox(lake, f"{entity}_by_{arrival}"))
+def replay_table(
+    lake: Lake, data_dir: str, name: str, in_order_of: str | None = None, deliveries: int = 3
+) -> Iterator[DataFrame]:
+    """Yield a stream that has grown by another even share of a table's rows.
+
+    The shares follow a number or time column if one is named. Otherwise rows are dealt out in turn,
+    so that versions and repeats of a row arrive in different batches and out of order.
+    """
+    rows, folder = read_table(lake.spark, data_dir, name), lake.root / _FOLDER / f"{name}-{in_order_of or 'dealt'}"
+    if not folder.exists():
+        draft = (lake.root / _FOLDER).draft()
+        dealt = rows.withColumn("delivery", _delivery(rows, in_order_of, deliveries))
+        dealt.write.partitionBy("delivery").parquet(draft.uri)
+        draft.publish_as(folder)
+    for count in range(1, deliveries + 1):
+        so_far = ",".join(map(str, range(count)))
+        reader = stream_reader(lake.spark).schema(rows.schema).option("recursiveFileLookup", "true")
+        yield reader.parquet(f"{folder}/delivery={{{so_far}}}")
+
+
+def _delivery(rows: DataFrame, in_order_of: str | None, deliveries: int) -> Column:
+    if in_order_of is None:
+        return F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
+    arrival = F.col(in_order_of).cast("double")
+    shares = [count / deliveries for count in range(1, deliveries + 1)]
+    cuts = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
+    return sum((F.when(arrival > cut, 1).otherwise(0) for cut in cuts[:-1]), F.lit(0))
 
 
 def split_by_run(lines: DataFrame, deliveries: int = 2) -> Iterator[DataFrame]:

@@ -52,15 +52,13 @@ class Location:
         finally:
             stream.close()
 
-    def add_text(self, name: str, text: str) -> None:
-        """Make a small file appear in this folder, complete or not at all."""
-        draft = self.draft()
-        stream = self._fs.create(draft._path, False)
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file, which must not exist yet."""
+        stream = self._fs.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        draft.publish_as(self / name)
 
     def draft(self) -> "Draft":
         """A fresh name inside this folder, hidden from Spark's readers by its underscore."""
@@ -78,10 +76,11 @@ class Draft(Location):
 
     def publish_as(self, target: Location) -> None:
         """Rename the draft in one step. If the target exists already, it stays and the draft goes."""
-        if target.exists():
-            self.discard()
-        elif not self._fs.rename(self._path, target._path):
+        if not target.exists() and self._fs.rename(self._path, target._path):
+            return
+        if not target.exists():
             raise OSError(f"Could not rename {self} to {target}.")
+        self.discard()
 
     def discard(self) -> None:
         self._fs.delete(self._path, True)

@@ -8,6 +8,7 @@ batch harmless. A table's content is its last snapshot plus the rows written sin
 overwritten or deleted; `Table.obsolete_folders` tells a retention job what may go.
 """
 
+import io
 import json
 import re
 from collections.abc import Mapping, Sequence
@@ -15,17 +16,19 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardlake.functions.columns import quoted
 from wardlake.operators import versions
 from wardlake.operators.frames import union_all
 from wardlake.operators.joins import BROADCAST_LIMIT_BYTES, broadcast_if_small, lookup
-from wardlake.sources.landing import STREAM_OPTIONS
+from wardlake.sources.file_streams import stream_reader
 from wardlake.sources.scratch import folder_or_scratch
-from wardlake.sources.storage import Location
+from wardlake.sources.storage import Draft, Location
 
 # Merges are folded into a snapshot once they are many, or several and large next to the last snapshot.
 # The cost of rewriting a table is thereby spread over the changes that made it necessary.
@@ -92,20 +95,27 @@ class Table:
 
     def __init__(self, root: Location, name: str, generation: int):
         self.spark, self.name, self.generation = root.spark, name, generation
-        self.folder = root / name / f"v{generation}"
+        self.folder = root / f"{name}/v{generation}"
+        self._definition: Definition | None = None
 
     @property
     def definition(self) -> Definition | None:
-        files = self._definition_files()
-        return Definition.from_json((self.folder / files[-1]).read_text()) if files else None
+        """The stored definition, or None if the table does not exist."""
+        if not self._definition and (files := self._definition_files()):
+            self._definition = Definition.from_json((self.folder / files[-1]).read_text())
+        return self._definition
 
     def define(self, definition: Definition) -> "Table":
         """Create the table or change its definition. Once it has rows, columns can only be added."""
-        earlier = self.definition
+        earlier, text = self.definition, definition.to_json()
+        if earlier and earlier.to_json() == text:
+            return self
         if earlier and self.writes() and not definition.extends(earlier):
             raise ValueError(f"The columns or keys of {self.name} changed; it needs a full refresh.")
-        if not earlier or earlier.to_json() != definition.to_json():
-            self.folder.add_text(f"_definition-{len(self._definition_files()):04d}.json", definition.to_json())
+        draft = self.folder.draft()
+        draft.write_bytes(text.encode())
+        draft.publish_as(self.folder / f"_definition-{len(self._definition_files()):04d}.json")
+        self._definition = Definition.from_json(text)
         return self
 
     def writes(self) -> list[Write]:
@@ -120,6 +130,15 @@ class Table:
         """Add rows. Like every write, this defines the table by its rows if it is new."""
         self._write(rows, "rows", label)
 
+    def append_record(self, record: Mapping, label: str) -> None:
+        """Add a single row, such as a log entry, without the cost of a Spark job."""
+        if not self.has(_checked_name(label)):
+            content = io.BytesIO()
+            pq.write_table(pa.Table.from_pylist([record], to_arrow_schema(self._required_definition().schema)), content)
+            draft = self.folder.draft()
+            (draft / "part-00000.parquet").write_bytes(content.getvalue())
+            self._publish(draft, "rows", label)
+
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make the rows the whole content. They may be computed from the present content."""
         self._write(rows, "snapshot", label)
@@ -197,8 +216,7 @@ class Table:
         writes = self.writes()
         live = _live(writes)
         pattern = "[0-9]*" if live == writes else "{" + ",".join(write.name for write in live) + "}"
-        reader = self.spark.readStream.schema(self._required_definition().schema)
-        return reader.options(**STREAM_OPTIONS).parquet(f"{self.folder}/{pattern}")
+        return stream_reader(self.spark).schema(self._required_definition().schema).parquet(f"{self.folder}/{pattern}")
 
     def obsolete_folders(self) -> list[str]:
         """The writes that a snapshot has superseded. Only `as_of` reads still need their files."""
@@ -236,6 +254,9 @@ class Table:
             raise ValueError(f"{self.name} has no columns {sorted(unknown)}.")
         draft = self.folder.draft()
         rows.write.parquet(draft.uri)
+        self._publish(draft, kind, label)
+
+    def _publish(self, draft: Draft, kind: str, label: str) -> None:
         number = max((write.number for write in self.writes()), default=0) + 1
         draft.publish_as(self.folder / Write(number, kind, label).name)
 

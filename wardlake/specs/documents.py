@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake.functions.columns import any_of
-from wardlake.functions.provenance import FILE_METADATA
+from wardlake.functions.provenance import STAGED_PROVENANCE
 from wardlake.operators.expectations import Action, Rule
 from wardlake.specs.table_spec import SpecError, TableSpec, repeated
 
@@ -141,7 +141,6 @@ def _clauses(clauses: str | Mapping) -> tuple[str, dict[str, str]]:
 
 def _resolve_expressions(spec: TableSpec) -> None:
     """Have Spark analyse the rules and the sequence against the columns of a staged row."""
-    staged = f"row_id bigint, file_metadata {FILE_METADATA.simpleString()}, ingest_time timestamp"
-    row = F.lit(None).cast(f"struct<{staged}, {spec.schema.toDDL()}>")
+    row = F.lit(None).cast(StructType([*STAGED_PROVENANCE, *spec.schema]))
     no_rows = SparkSession.active().range(0).select(F.inline(F.array(row)))
     no_rows.where(any_of(rule.violated() for rule in spec.rules)).selectExpr(spec.sequence_by)

@@ -11,7 +11,6 @@ from wardlake.operators.lines import USUAL_HEADER_PREFIXES, is_header, parse_lin
 from wardlake.sources.landing import entity_folder, stream_lines
 from wardlake.sources.tables import Definition, Lake, Table
 from wardlake.specs import TableSpec
-from wardlake.streaming.event_log import event_table
 from wardlake.streaming.flow import Flow
 
 INGESTED_ENTITIES = (
@@ -50,7 +49,6 @@ def ingest_entities(
 ) -> dict[str, Table]:
     """Ingest several entities side by side, each with its own table and progress."""
     names = entity_names(entities)
-    event_table(lake)
     tables = map_concurrently(
         lake.spark, lambda name: ingest_entity(lake, landing_root, name, sub_path, full_refresh), names
     )

@@ -1,6 +1,8 @@
 """Write the event log that the reports in `wardlake.plans.events` read."""
 
+import json
 from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,41 +19,47 @@ _COLUMNS = (
 
 
 def event_table(lake: Lake) -> Table:
-    """The lake's event log, created if need be."""
+    """The lake's event log, created if need be. It outlives full refreshes."""
     definition = Definition(StructType.fromDDL(_COLUMNS), "Row counts and rule results of every flow and batch.")
     return lake.table(EVENT_LOG, generation=0).define(definition)
 
 
-def progress_events(counts: DataFrame, flow_name: str, rules: Sequence[Rule], update_id: Column) -> DataFrame:
-    """One `flow_progress` event per row of `expectations.counters` with its `event_id` and `event_time`."""
-    output = F.col("row_count") - F.col("dropped_records")
-    progress = F.struct(
-        F.lit("COMPLETED").alias("status"),
-        F.struct(output.alias("num_output_records")).alias("metrics"),
-        F.struct("dropped_records", "warned_records", rule_results(rules, flow_name).alias("expectations")).alias(
-            "data_quality"
-        ),
-    )
-    return counts.select(
-        "event_id",
-        "event_time",
-        update_id.alias("update_id"),
-        F.lit(flow_name).alias("flow_name"),
-        F.lit("flow_progress").alias("event_type"),
-        F.lit("INFO").alias("severity"),
-        F.format_string("%d rows passed and %d were dropped.", output, "dropped_records").alias("message"),
-        F.to_json(F.struct(progress.alias("flow_progress"))).alias("details"),
-    )
+def _labels(flow_name: str) -> dict[str, str]:
+    return {
+        "flow_name": flow_name,
+        "event_type": "flow_progress",
+        "severity": "INFO",
+        "message": f"{flow_name} completed a batch.",
+    }
+
+
+def _details(counts: Mapping[str, int] | DataFrame, flow_name: str, rules: Sequence[Rule]) -> dict:
+    quality = {
+        "dropped_records": counts["dropped_records"],
+        "warned_records": counts["warned_records"],
+        "expectations": rule_results(counts, rules, flow_name),
+    }
+    metrics = {"num_output_records": counts["row_count"] - counts["dropped_records"]}
+    return {"flow_progress": {"status": "COMPLETED", "metrics": metrics, "data_quality": quality}}
 
 
 def log_batch(lake: Lake, flow_name: str, label: str, counts: Mapping[str, int], rules: Sequence[Rule]) -> None:
-    """Append the event of one batch, unless it is there already."""
-    batch = lake.spark.range(1, numPartitions=1).select(
-        F.lit(label).alias("event_id"),
-        F.current_timestamp().alias("event_time"),
-        *(F.lit(count).alias(name) for name, count in counts.items()),
-    )
-    event_table(lake).append(progress_events(batch, flow_name, rules, F.lit(lake.update_id)), label)
+    """Append the event for one batch's `expectations.counters`, unless it is there already."""
+    event = {"event_id": label, "event_time": datetime.now(UTC), "update_id": lake.update_id, **_labels(flow_name)}
+    event_table(lake).append_record({**event, "details": json.dumps(_details(counts, flow_name, rules))}, label)
+
+
+def progress_events(counts: DataFrame, flow_name: str, rules: Sequence[Rule]) -> DataFrame:
+    """The same event for each row of a frame of counters that has `event_id`, `event_time` and `update_id`."""
+
+    def as_column(value) -> Column:
+        if isinstance(value, dict):
+            return F.struct(*(as_column(member).alias(name) for name, member in value.items()))
+        return F.array(*map(as_column, value)) if isinstance(value, list) else F.lit(value)
+
+    labels = (F.lit(text).alias(name) for name, text in _labels(flow_name).items())
+    details = F.to_json(as_column(_details(counts, flow_name, rules))).alias("details")
+    return counts.select("event_id", "event_time", "update_id", *labels, details)
 
 
 def log_new_events(lake: Lake, events: DataFrame) -> None:

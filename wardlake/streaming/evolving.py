@@ -48,7 +48,7 @@ def ingest_evolving(lake: Lake, landing_root: str, entity: str, full_refresh: bo
             records = evaluate_once(lines.where(is_data_line()), fields=csv.split_fields(F.col("value")))
             fits = F.size("fields") == F.col("width")
             values = (
-                csv.read_as(csv.trimmed(F.get("fields", F.get("places", at))), StringType()).alias(column)
+                csv.non_empty(csv.trimmed(F.get("fields", F.get("places", at)))).alias(column)
                 for at, column in enumerate(columns)
             )
             set_aside.append(records.where(~fits).select(*stream.columns), label)

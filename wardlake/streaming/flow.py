@@ -5,8 +5,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from wardlake.operators import expectations
 from wardlake.operators.expectations import Rule
+from wardlake.sources.checked_writes import append_checked
 from wardlake.sources.tables import Lake, Table
 from wardlake.streaming import event_log
 
@@ -65,13 +65,6 @@ class Flow:
         """Record a batch's `expectations.counters` in the lake's event log, once."""
         event_log.log_batch(self.lake, self.name, label, counts, rules)
 
-    def append_and_log(self, table: Table, rows: DataFrame, label: str) -> None:
-        """Append a batch that no rule applies to, counting its rows on their way."""
-        written = [write for write in table.writes() if write.label == label]
-        if written:
-            counts = expectations.check(table.written_rows(written), ())
-        else:
-            watched, observation = expectations.watch(rows, ())
-            table.append(watched, label)
-            counts = observation.get
-        self.log(label, counts)
+    def append_and_log(self, table: Table, rows: DataFrame, label: str, rules: Sequence[Rule] = ()) -> None:
+        """Append the rows of a batch that the rules admit, and log its counts."""
+        self.log(label, append_checked(table, rows, rules, label), rules)

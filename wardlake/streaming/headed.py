@@ -10,12 +10,12 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 from wardlake.functions import csv, paths
 from wardlake.functions.columns import first_that_applies, quoted
 from wardlake.functions.provenance import FILE_PATH, PROVENANCE
-from wardlake.operators import expectations
 from wardlake.operators.expectations import Action, Rule
 from wardlake.operators.frames import cached, evaluate_once
-from wardlake.operators.lines import RESCUED, conform, is_data_line, typed_fields, with_file_columns
+from wardlake.operators.lines import RESCUED, conform, is_data_line, type_fields, with_file_columns
 from wardlake.operators.profiles import infer_types
 from wardlake.sources.landing import entity_folder, file_headers, stream_lines
+from wardlake.sources.scratch import materialize
 from wardlake.sources.tables import Definition, Lake, Table
 from wardlake.specs import TableSpec
 from wardlake.specs.stored import find_spec
@@ -61,23 +61,24 @@ def ingest_strict(
         schema = StructType([*stream.select(*_KEPT).schema, *columns])
         bronze.define(Definition(schema, f"The records of every sound {table_name} file.", {"quality": "bronze"}))
 
+    def append_sound(lines: DataFrame, files: DataFrame, names: Sequence[str], label: str) -> None:
+        sound = with_file_columns(lines, files, ["file"]).where((F.col("status") == "loaded") & is_data_line())
+        records = evaluate_once(sound, fields=csv.split_fields(F.col("value")))
+        if not bronze.writes():
+            define_columns(names, hints if hints.keys() >= set(names) else _inferred_types(records, names) | hints)
+        flow.append_and_log(bronze, type_fields(records, _record_schema(bronze), _KEPT), label)
+
     def load(batch: DataFrame, label: str) -> None:
         lines = batch.withColumn("file", paths.whole_file(FILE_PATH))
-        is_first = not bronze.writes()
         with cached(file_headers(batch)) as headers:
-            names = (given_names or _commonest_names(headers)) if is_first else _record_schema(bronze).names
-            with cached(_file_statuses(with_file_columns(lines, headers, ["file"]), names)) as files:
-                if not set_aside_bad_files:
-                    _refuse_bad_files(files)
-                if not files.where("status = 'loaded' AND data_lines > 0").isEmpty():
-                    sound = with_file_columns(lines, files, ["file"]).where("status = 'loaded'")
-                    records = evaluate_once(sound.where(is_data_line()), fields=csv.split_fields(F.col("value")))
-                    if is_first:
-                        inferred = {} if hints.keys() >= set(names) else _inferred_types(records, names)
-                        define_columns(names, inferred | hints)
-                    typed = typed_fields(F.col("fields"), _record_schema(bronze))
-                    flow.append_and_log(bronze, records.select(*_KEPT, *typed), label)
-                report.append(files, label)
+            names = _record_schema(bronze).names or _commonest_names(headers)
+            files = materialize(_file_statuses(with_file_columns(lines, headers, ["file"]), names))
+        lines_by_status = dict(files.groupBy("status").sum("data_lines").collect())
+        if lines_by_status.keys() - {"loaded"} and not set_aside_bad_files:
+            raise _bad_files_error(files)
+        if lines_by_status.get("loaded"):
+            append_sound(lines, files, names, label)
+        report.append(files, label)
 
     if not bronze.writes():
         define_columns(given_names, hints)
@@ -106,11 +107,10 @@ def _file_statuses(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def _refuse_bad_files(files: DataFrame) -> None:
-    bad = files.where("status != 'loaded'")
-    if named := bad.orderBy("file").select("file", "status").take(_FILES_NAMED_IN_ERROR):
-        listed = ", ".join(f"{file} ({status})" for file, status in named)
-        raise BadFilesError(f"{bad.count()} files cannot be loaded, among them {listed}")
+def _bad_files_error(files: DataFrame) -> BadFilesError:
+    bad = files.where("status != 'loaded'").orderBy("file").take(_FILES_NAMED_IN_ERROR + 1)
+    named = ", ".join(f"{each.file} ({each.status})" for each in bad[:_FILES_NAMED_IN_ERROR])
+    return BadFilesError(f"Cannot load {named}{' and more' if len(bad) > _FILES_NAMED_IN_ERROR else ''}.")
 
 
 def _inferred_types(records: DataFrame, names: Sequence[str]) -> dict[str, DataType]:
@@ -131,13 +131,7 @@ def append_conformed(lake: Lake, spec: TableSpec, full_refresh: bool = False) ->
     flow = Flow(lake, spec.name, full_refresh, bronze)
     rows = conform(bronze.stream(), spec.sources, spec.schema, _KEPT)
     table = flow.table().define(Definition(rows.schema, spec.comment, spec.properties, hidden=_KEPT))
-
-    def append(batch: DataFrame, label: str) -> None:
-        counts = expectations.check(batch, spec.rules)
-        table.append(expectations.admitted(batch, spec.rules), label)
-        flow.log(label, counts, spec.rules)
-
-    flow.drain(rows, append)
+    flow.drain(rows, lambda batch, label: flow.append_and_log(table, batch, label, spec.rules))
     return table
 
 

@@ -1,12 +1,14 @@
 """Silver: check typed rows, quarantine the rejected ones, and keep the current row of each key."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators import expectations
-from wardlake.operators.frames import cached
+from wardlake.operators.expectations import Action
+from wardlake.sources.checked_writes import append_checked
 from wardlake.sources.tables import Definition, Lake, Table
 from wardlake.specs import TableSpec
 from wardlake.streaming.flow import Flow
@@ -14,6 +16,10 @@ from wardlake.streaming.flow import Flow
 SEQUENCE = "_sequence"
 
 
+def _carry_on(output: str) -> None:
+    """The default for `after_write`."""
+
+
 class SilverLoad:
     """The flow from typed rows with provenance into `<name>` and `<name>_quarantine`.
 
@@ -53,28 +59,27 @@ class SilverLoad:
         sequence = F.expr(self.spec.sequence_by).alias(SEQUENCE)
         return rows.select(*self.spec.schema.names, sequence, *self._carried)
 
-    def update(self, after_write: Callable[[str], None] = lambda output: None) -> "SilverLoad":
+    def update(self, after_write: Callable[[str], None] = _carry_on) -> "SilverLoad":
         """Load a stream's new rows, or all rows of a batch frame as a one-off backfill.
 
         `after_write` is told of each finished output of a batch: `quarantine`, `silver` and `log`.
         """
-
-        def load(batch: DataFrame, label: str) -> None:
-            with cached(batch):
-                self.write_batch(batch, label, after_write)
-
         if self.rows.isStreaming:
-            self.flow.drain(self.rows, load)
+            self.flow.drain(self.rows, partial(self.write_batch, after_write=after_write))
         else:
             self.write_batch(self.rows, f"{self.flow.name}.v{self.flow.generation}.backfill", after_write)
         return self
 
-    def write_batch(self, batch: DataFrame, label: str, after_write: Callable[[str], None] = lambda output: None) -> None:
-        """Write one batch's outputs, each at most once. A violated fail rule stops it before any write."""
+    def write_batch(self, batch: DataFrame, label: str, after_write: Callable[[str], None] = _carry_on) -> None:
+        """Write one batch's outputs, each at most once. A violated fail rule stops it before any write.
+
+        The batch is read twice, which for wide rows is cheaper than caching it.
+        """
         rules = self.spec.rules
-        counts = expectations.check(batch, rules)
-        if counts["dropped_records"]:
-            self.quarantine.append(expectations.rejected(batch, rules), label)
+        if any(rule.action == Action.DROP for rule in rules):
+            counts = append_checked(self.quarantine, batch, rules, label, part=expectations.rejected)
+        else:
+            counts = expectations.check(batch, rules)
         after_write("quarantine")
         self.table.merge(self.as_stored(expectations.admitted(batch, rules)), label)
         after_write("silver")

@@ -11,7 +11,7 @@ from wardlake.functions.columns import MONEY_TOTAL, is_true, total
 from wardlake.functions.provenance import ROW_ID
 from wardlake.functions.time import utc_date
 from wardlake.operators import expectations, versions
-from wardlake.operators.frames import cached, union_all
+from wardlake.operators.frames import union_all
 from wardlake.sources.tables import Definition, Lake, Table
 from wardlake.specs import bundled_spec
 from wardlake.streaming.flow import Flow
@@ -44,15 +44,13 @@ def update_payer_totals(lake: Lake, encounters: DataFrame, full_refresh: bool =
     keys, order = load.spec.keys, load.table.definition.order
 
     def apply(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            if not totals.has(label):
-                arriving = load.as_stored(expectations.admitted(batch, load.spec.rules))
-                before = load.table.stored_rows_for(arriving)
-                after = versions.latest(union_all([before, arriving]), keys, order)
-                changes = union_all([_contribution(before, -1), _contribution(after, 1)])
-                groups = adjusted(totals, changes, ["payer_id", "month_start"])
-                totals.replace(groups.where("encounter_count > 0"), label)
-            load.write_batch(batch, label)
+        if not totals.has(label):
+            arriving = load.as_stored(expectations.admitted(batch, load.spec.rules))
+            before = load.table.stored_rows_for(arriving)
+            after = versions.latest(union_all([before, arriving]), keys, order)
+            changes = union_all([_contribution(before, -1), _contribution(after, 1)])
+            totals.replace(adjusted(totals, changes, ["payer_id", "month_start"]).where("encounter_count > 0"), label)
+        load.write_batch(batch, label)
 
     load.flow.drain(encounters, apply)
     return totals

@@ -10,7 +10,6 @@ from wardlake.sources.landing import entity_folder, stream_lines
 from wardlake.sources.tables import Lake
 from wardlake.specs import STAGED_ENTITIES, SpecError, TableSpec, bundled_spec, parse_specs
 from wardlake.streaming.bronze import INGESTED_ENTITIES, entity_names, ingest_entity, stage_entity
-from wardlake.streaming.event_log import event_table
 from wardlake.streaming.silver import SilverLoad
 
 Specs = Iterable[str | Mapping | TableSpec]
@@ -37,7 +36,6 @@ def daily_update(
     if unspecified := [name for name in current if name in ingested and name not in by_name]:
         raise SpecError(f"{unspecified} cannot reach silver without a spec.")
     lake = Lake(spark, output_root)
-    event_table(lake)
 
     def update_entity(entity: str) -> None:
         bronze = ingest_entity(lake, landing_root, entity, sub_path, full_refresh)
@@ -58,7 +56,6 @@ def files_to_silver(
     A new entity needs nothing but a spec. Lines are parsed on the way, and no layer in between is stored.
     """
     checked = parse_specs(specs)
-    event_table(lake)
 
     def load(spec: TableSpec) -> None:
         lines = stream_lines(entity_folder(lake.spark, landing_root, spec.name, sub_path))
