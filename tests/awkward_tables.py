@@ -86,11 +86,11 @@ def _with_repeats(draw: random.Random, rows: list[dict]) -> list[dict]:
 
 
 def _records(draw: random.Random, columns: list[pa.Field], size: int) -> list[dict]:
-    """New records, exact repeats, and repeats with one column corrected."""
+    """New records, exact repeats, and repeats with one column corrected, which is often the first."""
     records = []
     while len(records) < size:
         fresh = {column.name: _maybe(draw, BY_NAME.get(column.name) or BY_TYPE[str(column.type)]) for column in columns}
-        earlier, corrected = draw.choice(records or [fresh]), draw.choice(columns).name
+        earlier, corrected = draw.choice(records or [fresh]), draw.choice([columns[0], draw.choice(columns)]).name
         records.append(draw.choice([fresh, fresh, earlier, {**earlier, corrected: fresh[corrected]}]))
     return records
 

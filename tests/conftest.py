@@ -14,6 +14,7 @@ from wardlake.sources.tables import Lake
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "2",
         "spark.driver.memory": "6g",
         # The tests run thousands of tiny jobs, for which optimising compilation costs more than it gains.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -5,17 +5,29 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.helpers import assert_rows, run_sql
-from wardlake.plans.registry import find_job
+from wardlake.plans.registry import all_jobs
 from wardlake.plans.sql import stated_jobs, statement
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, scattered, awkward_dir):
+    """The pending outcome of each selected case. Several run at once, since one alone leaves most cores idle."""
+    jobs, inputs = all_jobs(), {"realistic": (spark, data_dir), "awkward": (scattered, awkward_dir)}
+
+    def run(job: str, tables: str):
+        session, folder = inputs[tables]
+        return jobs[job](session, folder).toArrow(), run_sql(folder, statement(job))
+
+    cases = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(5) as pool:
+        yield {case.name: pool.submit(run, **case.callspec.params) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["realistic", "awkward"])
 @pytest.mark.parametrize("job", stated_jobs())
-def test_on_realistic_tables_and_on_awkward_ones_spread_thin(spark, data_dir, scattered, awkward_dir, job):
-    run, folders = find_job(job), (data_dir, awkward_dir)
-    with ThreadPoolExecutor() as pool:
-        results = pool.map(lambda session, folder: run(session, folder).toArrow(), (spark, scattered), folders)
-    for folder, actual in zip(folders, results, strict=True):
-        expected = run_sql(folder, statement(job))
-        assert expected.num_rows > 0
-        assert actual.column_names == expected.column_names
-        assert_rows(actual, expected)
+def test_the_job_agrees_with_its_statement(results, request, job, tables):
+    actual, expected = results[request.node.name].result()
+    assert expected.num_rows > 0, f"The {tables} tables give {job} nothing to find."
+    assert actual.column_names == expected.column_names
+    assert_rows(actual, expected)

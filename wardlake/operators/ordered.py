@@ -58,7 +58,8 @@ class Ordering:
         group_slice = [*self.keys, SLICE]
         across_slices = passed(self.keys or [F.lit(0)], [SLICE])
         carried = (
-            sliced.groupBy(*group_slice)
+            self._crossing(sliced)
+            .groupBy(*group_slice)
             .agg(fold.aggregate(value).alias("_gathered"))
             .select(*group_slice, fold.aggregate(F.col("_gathered")).over(across_slices).alias("_carried"))
             .where(F.col("_carried").isNotNull())
@@ -68,6 +69,13 @@ class Ordering:
         joined = lookup(within, F.broadcast(carried), group_slice)
         return joined.withColumn(name, fold.combine(F.col(name), F.col("_carried"))).drop("_carried")
 
+    def _crossing(self, sliced: DataFrame) -> DataFrame:
+        """The rows of the groups that can span several slices: those that come last in some slice."""
+        if not self.keys:
+            return sliced
+        last_groups = sliced.groupBy(SLICE).agg(F.max(F.struct(*self.keys)).alias("_group")).select("_group.*")
+        return lookup(sliced, F.broadcast(last_groups), self.keys, "left_semi")
+
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
     """Number all rows from 1 in a unique ascending order, without sorting them in one task."""

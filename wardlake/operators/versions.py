@@ -85,6 +85,23 @@ def late_arrivals(rows: DataFrame, keys: Sequence[str], arrival: str, sequence:
     return known.where(F.col("newest_known") > F.col(sequence)).drop(SLICE)
 
 
+def arrival_effects(
+    rows: DataFrame, keys: Sequence[str], arrival: str, order: Sequence[str], content: Sequence[str]
+) -> DataFrame:
+    """Per key and arrival, the `effect` of upserting it: `inserted`, `outdated`, `resent` or `updated`."""
+    version = F.struct(F.struct(*order).alias("rank"), F.struct(*content).alias("content"))
+    arrived = latest(rows, [*keys, arrival], order).select(*keys, arrival, version.alias("_new"))
+    ordering = Ordering(keys, [arrival])
+    new, held = F.col("_new"), F.col("_held")
+    effects = {
+        "inserted": held.isNull(),
+        "outdated": new["rank"] < held["rank"],
+        "resent": new["content"] == held["content"],
+    }
+    compared = ordering.before(ordering.slice(arrived), "_held", GREATEST, new)
+    return compared.select(*keys, arrival, first_that_applies(effects, "updated").alias("effect"))
+
+
 def tied_versions(rows: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
     """The keys whose newest sequence value is shared by rows that differ.
 

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.columns import MONEY_TOTAL, first_that_applies, is_true, money_total
-from wardlake.functions.provenance import ROW_ID
+from wardlake.functions.provenance import ROW_ID, entity_columns
 from wardlake.operators.frames import where_present
-from wardlake.operators.graphs import trace_to_roots
+from wardlake.operators.graphs import link_to_least, trace_to_roots
 from wardlake.sources.datasets import read_current
+from wardlake.sources.scratch import materialize
 
 _HALF_A_CENT = 0.005
 
@@ -59,6 +60,22 @@ def encounter_charge_reconciliation(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
+def double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current entries that repeat another in every column but the id, which an upsert by id keeps twice.
+
+    `original_id` is the least id among the copies, and `overstated` the money that this copy adds.
+    Entries without a `charge_id` belong to no balance and are left out.
+    """
+    key = "claims_transaction_id"
+    entries = where_present(_entries(spark, data_dir), "charge_id")
+    content = F.struct(*(name for name in entity_columns(entries.columns) if name != key))
+    money = F.coalesce("amount", "payments", "adjustments", "transfers").alias("overstated")
+    digest = F.sha2(F.to_json(F.to_variant_object(content), {"timeZone": "UTC"}), 256).alias("digest")
+    digests = materialize(entries.select(key, "charge_id", "type", money, digest))
+    copies = link_to_least(digests, key, ["digest"])
+    return copies.select(key, F.col("least").alias("original_id"), "charge_id", "type", "overstated")
+
+
 def transfer_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each balance that was transferred out against what was received: lost, doubled, changed or paired."""
     sent, received = _is("TRANSFEROUT"), _is("TRANSFERIN")

@@ -1,7 +1,5 @@
 """Apply quality rules to staged rows, and measure what they find."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from wardlake.operators.joins import lookup
 from wardlake.operators.profiles import profile_columns
 from wardlake.plans.events import rule_outcomes
 from wardlake.sources.checked_writes import append_sound_files
-from wardlake.sources.datasets import current_rows, read_source_specs, read_stage
+from wardlake.sources.datasets import current_rows, measure_stages, read_stage
 from wardlake.sources.tables import Lake
 from wardlake.specs import STAGED_ENTITIES, TableSpec, bundled_spec
 from wardlake.streaming import event_log
@@ -30,15 +28,6 @@ _INJECTED_FAULTS = {
 _CELLS_PER_PLANNED_FAULT = 20
 
 
-def _per_spec(spark: SparkSession, data_dir: str, measure: Callable[[DataFrame, TableSpec], DataFrame]) -> DataFrame:
-    """Measure the stage table of each spec, and stack the results behind an `entity` column."""
-
-    def labelled(spec: TableSpec) -> DataFrame:
-        return measure(read_stage(spark, data_dir, spec.name), spec).select(F.lit(spec.name).alias("entity"), "*")
-
-    return union_all(map_concurrently(spark, labelled, read_source_specs(spark, data_dir)))
-
-
 def expectation_counts(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """The passes and violations of every rule, counted while all rows flow on unchanged.
 
@@ -58,7 +47,7 @@ def expectation_counts(spark: SparkSession, data_dir: str, output_root: str | No
         shown = "name string, action string, passed_records bigint, failed_records bigint"
         return literal_rows(spark, results, shown).withColumnRenamed("name", "rule_name")
 
-    return _per_spec(spark, data_dir, count)
+    return measure_stages(spark, data_dir, count)
 
 
 def expect_fail_gate(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -83,7 +72,7 @@ def expect_all_tagging(spark: SparkSession, data_dir: str, output_root: str | No
 
 def key_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each entity's primary key and NOT NULL columns are violated among its staged rows."""
-    return _per_spec(
+    return measure_stages(
         spark, data_dir, lambda staged, spec: expectations.constraint_violations(staged, spec.keys, spec.not_null)
     )
 
@@ -98,7 +87,7 @@ def quality_log(spark: SparkSession, data_dir: str, output_root: str | None = No
         ids = {"update_id": update_id, "event_id": F.concat(F.lit(f"{spec.name}@"), update_id)}
         return event_log.progress_events(updates.withColumns(ids), spec.name, spec.rules)
 
-    event_log.log_new_events(lake, _per_spec(spark, data_dir, events).drop("entity"))
+    event_log.log_new_events(lake, measure_stages(spark, data_dir, events).drop("entity"))
     return rule_outcomes(lake.read(event_log.EVENT_LOG)).select(
         "flow_name",
         "event_time",
@@ -139,7 +128,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
 
-    return _per_spec(spark, data_dir, account)
+    return measure_stages(spark, data_dir, account)
 
 
 def fault_rates_by_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,3 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
-
-
-def find_job(name: str) -> Callable[..., DataFrame]:
-    return all_jobs()[name]

@@ -1,35 +1,20 @@
-WITH cells AS (
-    SELECT 'patients' AS entity, * FROM (UNPIVOT (SELECT [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM patients_stage) ON *)
-    UNION ALL
-    SELECT 'encounters', * FROM (UNPIVOT (SELECT [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM encounters_stage) ON *)
-    UNION ALL
-    SELECT 'conditions', * FROM (UNPIVOT (SELECT [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM conditions_stage) ON *)
-    UNION ALL
-    SELECT 'medications', * FROM (UNPIVOT (SELECT [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM medications_stage) ON *)
-    UNION ALL
-    SELECT 'claims_transactions', * FROM (
-        UNPIVOT (SELECT [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM claims_transactions_stage) ON *)
-),
-measured AS (
+WITH measured AS (
     SELECT
-        entity,
-        name AS column_name,
-        if(value = ['DOUBLE', '-0.0'], '0.0', value[2]) AS text,
-        CASE value[1]
+        *,
+        CASE type
             WHEN 'VARCHAR' THEN length(text)
             WHEN 'DATE' THEN TRY_CAST(text AS DATE) - DATE '1970-01-01'
             WHEN 'TIMESTAMP WITH TIME ZONE' THEN epoch_us(TRY_CAST(text AS TIMESTAMPTZ)) / 1000000
             ELSE nullif(TRY_CAST(text AS DOUBLE), 'NaN'::DOUBLE)
         END AS measure
-    FROM cells
-    WHERE name NOT IN ('row_id', 'file_metadata', 'ingest_time')
+    FROM staged_cells
 )
 SELECT
     entity,
     column_name,
     count(*) AS row_count,
     count(*) - count(text) AS null_count,
-    count(DISTINCT text) AS distinct_count,
+    count(DISTINCT if(type = 'DOUBLE' AND text = '-0.0', '0.0', text)) AS distinct_count,
     min(measure) AS min_value,
     max(measure) AS max_value
 FROM measured

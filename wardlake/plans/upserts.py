@@ -5,7 +5,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.provenance import FILE_PATH, FILE_TIME, PROVENANCE, ROW_ID, entity_columns
+from wardlake.functions.provenance import FILE_PATH, FILE_TIME, PROVENANCE, ROW_ID, STAGED_ORDER, entity_columns
 from wardlake.functions.time import seconds_between, utc_midnight
 from wardlake.operators import expectations, versions
 from wardlake.operators.frames import union_all, where_present
@@ -110,6 +110,19 @@ def change_feed(
     return versions.changes_between(old, new, spec.keys)
 
 
+def changes_by_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each past update did to the current encounters, per key that it delivered.
+
+    A key was `inserted`, `updated` to other values, `resent` unchanged, or `outdated` on arrival.
+    All updates are worked out at once, without rebuilding the table as it stood after each.
+    """
+    spec = bundled_spec("encounters")
+    valid = expectations.admitted(read_stage(spark, data_dir, spec.name), spec.rules)
+    effects = versions.arrival_effects(valid, spec.keys, "ingest_time", STAGED_ORDER, spec.schema.names)
+    counts = (F.count_if(F.col("effect") == name).alias(name) for name in ("inserted", "updated", "resent", "outdated"))
+    return effects.groupBy("ingest_time").agg(*counts)
+
+
 def patient_history(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Every version of every patient with the period in which it held. Late files fall into place."""
     staged = read_stage(spark, data_dir, "patients")

@@ -57,15 +57,19 @@ def inject_negatives(
     )
 
 
+def planned_columns(spec: TableSpec, plan: Mapping[str, Faults] = FAULT_PLAN) -> Faults:
+    """An entity's part of the plan, with column names in place of header names."""
+    column_of = dict(zip(spec.header_names, spec.schema.names, strict=True))
+    return Faults(*([column_of[name] for name in names] for names in plan.get(spec.name, Faults())))
+
+
 def corrupt_table(
     rows: DataFrame, spec: TableSpec, run_name: str, seed: int = 42, plan: Mapping[str, Faults] = FAULT_PLAN
 ) -> DataFrame:
     """Apply the plan to an entity's typed rows before they are exported, at the rate of its file in the run."""
-    faults = plan.get(spec.name, Faults())
-    column_of = dict(zip(spec.header_names, spec.schema.names, strict=True))
-    rate = fault_rate(F.lit(run_name), F.lit(spec.name), seed)
-    negated = inject_negatives(rows, [column_of[name] for name in faults.negate], spec.keys, rate, seed)
-    return inject_nulls(negated, [column_of[name] for name in faults.blank], spec.keys, rate, seed)
+    columns, rate = planned_columns(spec, plan), fault_rate(F.lit(run_name), F.lit(spec.name), seed)
+    negated = inject_negatives(rows, columns.negate, spec.keys, rate, seed)
+    return inject_nulls(negated, columns.blank, spec.keys, rate, seed)
 
 
 def corrupt_lines(lines: DataFrame, seed: int = 42, plan: Mapping[str, Faults] = FAULT_PLAN) -> DataFrame:

@@ -1,13 +1,17 @@
 """Open the input tables of a job by name."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.concurrency import map_concurrently
 from wardlake.functions.provenance import STAGED_ORDER
 from wardlake.operators import expectations, versions
+from wardlake.operators.frames import union_all
 from wardlake.sources.storage import Location
 from wardlake.sources.tables import Lake
-from wardlake.specs import TableSpec, bundled_spec, parse_specs
+from wardlake.specs import STAGED_ENTITIES, TableSpec, bundled_spec, parse_specs
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,6 +42,19 @@ def read_lines_archive(spark: SparkSession, data_dir: str, *entities: str) -> Da
 
 
 def read_source_specs(spark: SparkSession, data_dir: str) -> list[TableSpec]:
-    """The specs under `sources/` in the table of spec documents, which has one row per entity there."""
+    """The specs under `sources/` in `table_specs`, one row per entity; without that table, the bundled ones."""
+    if not {"table_specs", "table_specs.parquet"} & set(Location(spark, data_dir).names()):
+        return list(map(bundled_spec, STAGED_ENTITIES))
     documents = read_table(spark, data_dir, "table_specs").where(F.col("spec_path").startswith("sources/"))
     return parse_specs(text for _, text in sorted(documents.select("spec_path", "spec_json").collect()))
+
+
+def measure_stages(
+    spark: SparkSession, data_dir: str, measure: Callable[[DataFrame, TableSpec], DataFrame]
+) -> DataFrame:
+    """Measure the stage table of each spec, and stack the results behind an `entity` column."""
+
+    def labelled(spec: TableSpec) -> DataFrame:
+        return measure(read_stage(spark, data_dir, spec.name), spec).select(F.lit(spec.name).alias("entity"), "*")
+
+    return union_all(map_concurrently(spark, labelled, read_source_specs(spark, data_dir)))

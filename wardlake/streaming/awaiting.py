@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.frames import cached, union_all
+from wardlake.operators.frames import cached, union_all, where_present
 from wardlake.operators.joins import lookup
 from wardlake.sources.tables import Definition, Lake, Table
 from wardlake.streaming.flow import Flow
@@ -26,23 +26,22 @@ def release_when_parent_arrives(lake: Lake, name: str, children: DataFrame, pare
     hot key in one partition. This keeps only the children that still wait, in a table anyone can read.
     """
     flow = Flow(lake, name)
-    arrivals = parents.where(F.isnotnull(key)).select(key, F.col("ingest_time").alias("parent_time"))
-    released_at = F.greatest("ingest_time", "parent_time").alias("released_at")
-    both = union_all([children, arrivals])
-    released = flow.table().define(Definition(both.select(*children.columns, released_at).schema))
+    arrivals = where_present(parents, key).select(
+        key, F.col("ingest_time").alias("parent_time"), (-F.unix_micros("ingest_time")).alias("earliness")
+    )
+    both, has_parent = union_all([children, arrivals]), F.isnotnull("parent_time")
+    with_release_time = [*children.columns, F.greatest("ingest_time", "parent_time").alias("released_at")]
+    known = flow.table("_parents").define(Definition(arrivals.schema, keys=[key], order=["earliness"]))
+    released = flow.table().define(Definition(both.select(*with_release_time).schema))
     waiting = flow.table("_waiting").define(Definition(children.schema))
-    known = flow.table("_parents").define(Definition(arrivals.schema))
-    has_parent = F.isnotnull("parent_time")
 
     def release(batch: DataFrame, label: str) -> None:
-        new_parents = batch.where(has_parent).select(*arrivals.columns)
-        first_seen = union_all([known.read(), new_parents]).groupBy(key).agg(F.min("parent_time").alias("parent_time"))
+        known.merge(batch.where(has_parent).select(*arrivals.columns), label)
         candidates = union_all([waiting.read(), batch.where(~has_parent).select(*children.columns)])
-        # Each write depends only on tables that are written after it, so a replay computes it alike.
-        with cached(lookup(candidates, first_seen, [key])) as matched:
-            released.append(matched.where(has_parent).select(*children.columns, released_at), label)
+        # The waiting rows are replaced last, so a replay starts from the same candidates.
+        with cached(lookup(candidates, known.stored_rows_for(candidates), [key])) as matched:
+            released.append(matched.where(has_parent).select(*with_release_time), label)
             waiting.replace(matched.where(~has_parent).select(*children.columns), label)
-        known.append(new_parents, label)
 
     flow.drain(both, release)
     return Gate(released, waiting)
