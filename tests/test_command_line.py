@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, land, write_file
 from wardlake.cli import main
-from wardlake.plans import events, ledger
+from wardlake.plans import events, inventory, ledger, raw_files
 from wardlake.sources.tables import Lake
 from wardlake.specs.documents import bundled_document
 
@@ -34,6 +34,21 @@ def test_generate_prepare_update_and_report(spark, tmp_path, landing, lake):
     assert_rows(by_header.select(*shared), lake.read("encounters_stage").select(*shared))
 
 
+def test_an_archived_volume_shows_runs_as_they_landed(spark, tmp_path, lake):
+    volume, root = str(tmp_path), lake.root.uri
+    main(["generate", volume, "--run-name", "born faulty", "--max-records", "5", "--inject-bad-data"])
+    write_file(tmp_path / "raw/output/csv/sound/encounters.csv", ["Id,PATIENT", *["e,p"] * 500])
+    main(["prepare", volume, "--create-landing-zone"])
+    write_file(tmp_path / "raw/output/csv/waiting/encounters.csv", ["Id,PATIENT"])
+    main(["archive", volume, root, "--with-lines"])
+
+    assert [run.name for run in (tmp_path / "corrupted/output/csv").iterdir()] == ["sound"]
+    assert_rows(inventory.pending_files(spark, root).drop("file_path"), [("waiting", "encounters", True, True, 1)])
+    assert_rows(inventory.run_completeness(spark, root).select("size_mismatches"), [(0,)] * 3)
+    drift = raw_files.header_drift(spark, root).groupBy("run_name", "status").count()
+    assert_rows(drift, [("born faulty", "same", 5), ("sound", "changed", 1)])
+
+
 def test_a_bad_file_ends_the_command_with_its_name(lake, landing):
     land(landing, "visits", "cut", ["ID,COST", "e1"])
     with pytest.raises(SystemExit, match="cut_visits.csv"):

@@ -20,7 +20,8 @@ def test_cells_are_blanked_independently_and_nothing_else_changes(spark, data_di
     after = records(deliveries.inject_nulls(spark, data_dir))
     assert sorted(row["row_id"] for row in after) == sorted(before)
     for row in after:
-        assert all(value == before[row["row_id"]][name] or (name in ids and value is None) for name, value in row.items())
+        changed = {(name, value) for name, value in row.items() if value != before[row["row_id"]][name]}
+        assert changed <= {(name, None) for name in ids}
     for columns in (ids[:1], ids[1:], ids):
         exposed = [row for row in after if all(before[row["row_id"]][name] is not None for name in columns)]
         blanked = sum(all(row[name] is None for name in columns) for row in exposed)

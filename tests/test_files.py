@@ -1,12 +1,13 @@
 """Listing, writing, copying and numbering files under exact names."""
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, at, file_bytes, write_file
 from wardlake.production.listings import folder_inventory
-from wardlake.sources import files
+from wardlake.sources import file_tasks, files
 from wardlake.sources.landing import measure_files, read_numbered_lines
 from wardlake.sources.storage import Location
 
@@ -74,3 +75,13 @@ def test_the_inventory_of_a_real_tree_counts_empty_files_and_parts(spark, tmp_pa
             for entity, size in (("résumé notes", 3), ("big", 6), ("empty", 0))
         ],
     )
+
+
+def test_tasks_that_run_again_after_publishing_change_nothing(tmp_path):
+    where = f"file:{tmp_path}", "_drafts"
+    lines = pa.record_batch({"file_path": ["x.csv"] * 3, "part": [0, 0, 1], "micros": [0] * 3, "text": ["a\n"] * 3})
+    for _ in range(2):
+        next(file_tasks.write_parts(*where, iter([lines])))
+        drafted = list(file_tasks.write_parts(*where, iter([lines[:1], lines[1:]])))
+        list(file_tasks.publish(*where, iter(drafted)))
+        assert [part.read_text() for part in sorted((tmp_path / "x.csv").iterdir())] == ["a\na\n", "a\n"]

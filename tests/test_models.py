@@ -81,5 +81,5 @@ def test_files_with_faults_that_no_rule_names_stand_out(spark, data_root, tmp_pa
         visits = visits.unionByName(one_file.withColumns({column: value, "file_metadata": metadata}))
     folder = save_tables(tmp_path, **tables | {"encounters_stage": visits})
     scores = {row.file_path: row for row in learned_checks.file_anomaly_scores(spark, folder).collect()}
-    assert [(scores[column].is_anomalous, scores[column].column_name) for column in faults] == [(True, c) for c in faults]
+    assert [scores[column].column_name for column in faults if scores[column].is_anomalous] == list(faults)
     assert mean(row.is_anomalous for path, row in scores.items() if path not in faults) < 0.2

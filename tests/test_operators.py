@@ -84,7 +84,7 @@ def test_periods_that_touch_share_an_episode(periods):
 
 def test_history_skips_repeats_but_not_returns(scattered):
     values = ["a"] * 40 + [None] * 40 + ["a"] * 20
-    states = scattered.createDataFrame([("k", value, n) for n, value in enumerate(values)], "key string, v string, n int")
+    states = scattered.createDataFrame([("k", v, n) for n, v in enumerate(values)], "key string, v string, n int")
     assert_rows(versions.history(states, ["key"], "n"), [("k", "a", 0, 40), ("k", None, 40, 80), ("k", "a", 80, None)])
 
 

@@ -42,7 +42,8 @@ def test_runs_are_corrupted_once_and_landed_once_even_after_a_stop(volume, tmp_p
     rates, landed = runs.prepare_runs(volume, create_landing_zone=True)
     assert_rows(rates.select("run_name", "entity"), [("new", "encounters"), ("new", "claims")])
     assert_rows(landed.groupBy("action").count(), [("copied", 4), ("skipped", 1)])
-    assert file_bytes(landing / "encounters/new_encounters.csv") == first_attempt != file_bytes(raw / "new/encounters.csv")
+    assert file_bytes(landing / "encounters/new_encounters.csv") == first_attempt
+    assert first_attempt != file_bytes(raw / "new/encounters.csv")
     assert (landing / "encounters/new_encounters.csv").stat().st_mtime == at("2024-03-09").timestamp()
     for run, entity in (("old", "encounters"), ("new", "payers"), ("new", "claims")):
         assert file_bytes(landing / f"{entity}/{run}_{entity}.csv") == file_bytes(raw / f"{run}/{entity}.csv")
@@ -104,6 +105,8 @@ def test_a_generated_run_is_linked_and_has_unique_keys(spark, data_dir):
     assert staged_patients // 2 <= len(patients) <= staged_patients
     assert {patient for patient, _ in visits} == patients
     assert {(row["patient_id"], row["encounter_id"]) for row in rows if row["entity"] != "patients"} == visits
-    keys = Counter((row["entity"], *map(json.loads(row["record"]).get, bundled_spec(row["entity"]).keys)) for row in rows)
+    keys = Counter(
+        (row["entity"], *map(json.loads(row["record"]).get, bundled_spec(row["entity"]).keys)) for row in rows
+    )
     assert {key[0] for key in keys} == set(STAGED_ENTITIES)
     assert all(count == 1 and None not in key for key, count in keys.items())

@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, staged
+from tests.helpers import assert_rows, run_sql, save_tables, staged
 from wardlake.operators.expectations import Action, ExpectationError, Rule
 from wardlake.plans import integrity, quality, upserts
+from wardlake.plans.sql import statement
 from wardlake.sources.checked_writes import append_checked
 from wardlake.sources.datasets import read_current, read_stage
 from wardlake.specs import bundled_spec
@@ -47,7 +48,8 @@ def test_published_tables_have_no_orphans_and_lose_no_row(spark, awkward_dir, la
     for entity, link in integrity.ENCOUNTER_LINKS.items():
         kept, rejected = lake.read(f"{entity}_linked"), lake.read(f"{entity}_link_quarantine")
         assert kept.select(link, "patient_id").subtract(visits.select("encounter_id", "patient_id")).isEmpty()
-        assert_rows(kept.union(rejected.select(kept.columns)), read_current(spark, awkward_dir, entity).select(kept.columns))
+        current = read_current(spark, awkward_dir, entity)
+        assert_rows(kept.union(rejected.select(kept.columns)), current.select(kept.columns))
 
 
 def test_repaired_rows_compete_under_their_own_time_and_leave_the_quarantine(spark, lake):
@@ -67,3 +69,11 @@ def test_repaired_rows_compete_under_their_own_time_and_leave_the_quarantine(spa
     assert (load.table.writes(), load.quarantine.writes()) == writes
     assert_rows(lake.read("encounters").select("patient_id", "description"), [("p", "wins")] * 2)
     assert_rows(lake.read("encounters_quarantine").select("encounter_id"), [("ambiguous",), ("unknown",), (None,)])
+
+
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, lake, tmp_path):
+    folder = save_tables(tmp_path, conditions_stage=read_stage(spark, awkward_dir, "conditions").repartition(15))
+    result = upserts.silver_restart_after_stop(spark, folder, lake.root.uri, stop_after="silver")
+    assert_rows(result, run_sql(folder, statement("silver_restart_after_stop")))
+    assert lake.read("flow_events").count() == 3
+    assert "_replay" not in lake.root.names()

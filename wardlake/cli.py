@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from wardlake.operators.expectations import ExpectationError
 from wardlake.plans.registry import all_jobs
 from wardlake.production import export, runs
+from wardlake.production.faults import corrupt_table
 from wardlake.production.generator import generate_tables
 from wardlake.session import build_session
 from wardlake.sources.storage import Location
@@ -27,7 +28,9 @@ def generate(spark: SparkSession, args: argparse.Namespace) -> None:
     run_name = args.run_name or datetime.now(UTC).strftime("%Y_%m_%dT%H_%M_%SZ")
     seed = crc32(run_name.encode()) if args.seed is None else args.seed
     tables = generate_tables(spark, map(bundled_spec, STAGED_ENTITIES), seed, args.min_records, args.max_records)
-    is_new = export.write_run(Location(spark, args.volume), run_name, tables)
+    if args.inject_bad_data:
+        tables = [(spec, corrupt_table(rows, spec, run_name, seed)) for spec, rows in tables]
+    is_new = export.write_run(Location(spark, args.volume), run_name, tables, has_faults=args.inject_bad_data)
     print(f"Wrote run {run_name}." if is_new else f"Run {run_name} exists already.")
 
 
@@ -66,6 +69,11 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     headed.refresh_from_spec_table(lake, args.table)
 
 
+def archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Record a volume's files in a lake, for the reports on files and raw lines."""
+    runs.archive_volume(Location(spark, args.volume), Lake(spark, args.lake), args.with_lines)
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a job on a lake or on a folder of Parquet tables."""
     job = all_jobs()[args.job]
@@ -94,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--seed", type=int, help="by default it follows from the run name")
     options.add_argument("--min-records", type=int, default=1, help="the fewest patients")
     options.add_argument("--max-records", type=int, default=1000, help="the most patients")
+    options.add_argument("--inject-bad-data", action="store_true", help="add faults now, which saves a rewrite")
 
     options = command(prepare, "volume")
     options.add_argument("--inject-bad-data", action=argparse.BooleanOptionalAction, default=True)
@@ -114,6 +123,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--set-aside-bad-files", action="store_true")
     options.add_argument("--full-refresh", action="store_true")
 
+    options = command(archive, "volume", "lake")
+    options.add_argument("--with-lines", action="store_true", help="also store the lines of the landed files")
+
     options = command(run)
     options.add_argument("job", choices=sorted(all_jobs()), metavar="job", help="one of %(choices)s")
     options.add_argument("data_dir")

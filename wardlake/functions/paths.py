@@ -17,6 +17,7 @@ LANDING = "landing"
 
 # Inside a run folder, this file says that the run has had its faults injected.
 MARKER = "data_quality_output/SUCCESS.txt"
+MARKER_TEXT = "This run has its faults."
 
 
 def run_path(area: str, run_name: Column | str, file_name: Column | str) -> Column:
@@ -48,7 +49,12 @@ def decoded(uri: Column | str) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
+def run_of_landing_path(path: Column | str, entity: Column) -> Column:
+    """The run that an entity's landing file came from."""
+    name = F.substring_index(path, "/", -1)
+    return F.left(name, F.length(name) - F.length(entity) - len("_.csv"))
+
+
 def landed_run(uri: Column | str, entity: str) -> Column:
-    """The run that a landing file came from, given the path in its file metadata."""
-    name = decoded(F.substring_index(whole_file(uri), "/", -1))
-    return F.left(name, F.length(name) - len(f"_{entity}.csv"))
+    """The same, given the path in a row's file metadata."""
+    return decoded(run_of_landing_path(whole_file(uri), F.lit(entity)))

@@ -5,12 +5,15 @@ differ from each other, and how much a mean over few rows varies by chance. Quar
 files among the training files from widening it.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
 from wardlake.functions.columns import is_finite, is_true, quoted
 from wardlake.functions.provenance import FILE_PATH, PROVENANCE
+from wardlake.operators.frames import union_all
 from wardlake.operators.joins import broadcast_if_small, lookup
 from wardlake.operators.versions import latest
 
@@ -23,44 +26,69 @@ _QUARTILE_RANGE_PER_SIGMA = 1.349
 _LEAST_SIGMA = 0.01
 
 
-def _cell(field: StructField) -> Column:
-    value = F.col(quoted(field.name))
-    number = mix = F.lit(None)
+def _cell(field: StructField, column_id: int) -> str:
+    value, number, mix = quoted(field.name), "NULL", "NULL"
     if isinstance(field.dataType, StringType):
-        number, mix = F.length(value), F.when(value.isNotNull(), F.hash(value))
+        number, mix = f"octet_length({value})", f"nvl2({value}, hash({value}), NULL)"
     elif isinstance(field.dataType, NumericType) and not field.name.endswith("_id"):
-        number = F.when(is_finite(value.cast("double")), value)
-    return F.struct(value.isNull(), number, mix).cast("struct<is_null boolean, number double, mix int>")
-
-
-def _feature(column_name: Column, measure: str, observed: Column, variance: Column, cells: Column) -> Column:
-    shape = "struct<column_name string, measure string, observed double, variance double, cells bigint>"
-    return F.struct(column_name, F.lit(measure), observed, variance, cells).cast(shape)
-
-
-def describe_files(staged: DataFrame, entity: str) -> DataFrame:
-    """One row per file and feature: its `observed` mean over `cells` values, and their `variance`."""
-    fields = [field for field in staged.schema if field.name not in PROVENANCE]
-    rows, column_name = F.count("*"), F.get(F.lit([field.name for field in fields]), F.col("pos"))
-    measures = {
-        "null_share": F.col("is_null").cast("int"),
-        "log_size": F.log1p(F.abs("number")),
-        "negative_share": (F.col("number") < 0).cast("int"),
-        **{f"value_mix_{bit}": F.getbit("mix", F.lit(bit)) for bit in range(_MIX_BITS)},
-    }
-    sizes = {"log_rows": F.log(rows), "log_bytes_per_row": F.log(F.max("file_size") / rows)}
+        number = value
+    measures = f"isnull({value}) AS is_null, double({number}) AS number, int({mix}) AS mix"
+    return f"struct({column_id} AS column_id, {measures})"
+
+
+def _feature(measure: str, observed: Column, variance: Column, cells: Column) -> Column:
+    shape = "struct<measure string, observed double, variance double, cells bigint>"
+    return F.struct(F.lit(measure), observed, variance, cells).cast(shape)
+
+
+def _column_features(cells: DataFrame, column_names: Sequence[str]) -> DataFrame:
+    def share(measure: str, indicator: Column) -> Column:
+        observed = F.avg(indicator.cast("int"))
+        return _feature(measure, observed, observed * (1 - observed), F.count(indicator))
+
+    size = F.col("size")
     features = F.array(
-        *(_feature(column_name, name, F.avg(x), F.var_pop(x), F.count(x)) for name, x in measures.items()),
-        *(F.when(F.col("pos") == 0, _feature(F.lit(WHOLE_FILE), name, x, F.lit(0), rows)) for name, x in sizes.items()),
+        share("null_share", F.col("is_null")),
+        share("negative_share", F.col("number") < 0),
+        *(share(f"value_mix_{bit}", F.getbit("mix", F.lit(bit))) for bit in range(_MIX_BITS)),
+        _feature("log_size", F.avg(size), F.var_pop(size), F.count(size)),
     )
     return (
-        staged.select(FILE_PATH, "file_metadata.file_size", "ingest_time", F.posexplode(F.array(*map(_cell, fields))))
-        .select("*", "col.*")
-        .groupBy("file_path", "pos")
-        .agg(F.min("ingest_time").alias("ingest_time"), rows.alias("row_count"), features.alias("features"))
-        .select(F.lit(entity).alias("entity"), "file_path", "ingest_time", "row_count", F.inline("features"))
-        .where(F.isnotnull("observed"))
+        cells.withColumn("size", F.when(is_finite(F.col("number")), F.log1p(F.abs("number"))))
+        .groupBy("file_id", "column_id")
+        .agg(features.alias("features"))
+        .select("file_id", F.get(F.lit(column_names), F.col("column_id")).alias("column_name"), F.inline("features"))
+    )
+
+
+def describe_files(stages: Mapping[str, DataFrame]) -> DataFrame:
+    """From each entity's staged rows, one row per file and feature.
+
+    A feature has its `observed` mean over `cells` values, and their `variance`.
+    """
+    column_names, cells, rows = [], [], []
+    for entity, staged in stages.items():
+        fields = [field for field in staged.schema if field.name not in PROVENANCE]
+        unfolded = ", ".join(_cell(field, at) for at, field in enumerate(fields, start=len(column_names)))
+        column_names += [field.name for field in fields]
+        # Cells are grouped by a number, since hashing the long path once per cell would dominate the cost.
+        file_id = F.xxhash64(F.lit(entity), FILE_PATH).alias("file_id")
+        cells.append(staged.select(file_id, "*").selectExpr("file_id", f"inline(array({unfolded}))"))
+        rows.append(staged.select(file_id, F.lit(entity).alias("entity"), "file_metadata.*", "ingest_time"))
+    count = F.count("*")
+    sizes = {"log_rows": F.log(count), "log_bytes_per_row": F.log(F.max("file_size") / count)}
+    files = (
+        union_all(rows)
+        .groupBy("file_id", "entity", "file_path")
+        .agg(
+            F.min("ingest_time").alias("ingest_time"),
+            count.alias("row_count"),
+            F.array(*(_feature(name, size, F.lit(0), count) for name, size in sizes.items())).alias("features"),
+        )
     )
+    of_files = files.select("file_id", F.lit(WHOLE_FILE).alias("column_name"), F.inline("features"))
+    features = union_all([_column_features(union_all(cells), column_names), of_files])
+    return files.drop("features").join(features.where(F.isnotnull("observed")), "file_id").drop("file_id")
 
 
 def learn_baseline(features: DataFrame) -> DataFrame:

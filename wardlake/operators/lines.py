@@ -105,7 +105,8 @@ def type_fields(records: DataFrame, schema: StructType, keep: Sequence[str] = ()
         for field in schema
         if not isinstance(field.dataType, StringType)
     }
-    return apart.select(*keep, *typed, *texts.values()).withColumn(RESCUED, csv.rescued_json(lost)).drop(*texts.values())
+    both = apart.select(*keep, *typed, *texts.values())
+    return both.withColumn(RESCUED, csv.rescued_json(lost)).drop(*texts.values())
 
 
 def conform(rows: DataFrame, sources: Sequence[str], schema: StructType, keep: Sequence[str] = ()) -> DataFrame:

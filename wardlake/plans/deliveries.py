@@ -13,6 +13,7 @@ from wardlake.production.generator import generate_tables
 from wardlake.production.listings import marked_runs, run_files
 from wardlake.sources import replay
 from wardlake.sources.datasets import read_lines_archive, read_source_specs, read_stage, read_table
+from wardlake.sources.files import list_parts
 from wardlake.sources.landing import measure_files, read_numbered_lines
 from wardlake.sources.scratch import folder_or_scratch
 from wardlake.sources.tables import Lake
@@ -94,6 +95,9 @@ def corrupt_unmarked_runs(
     volume, archive = folder_or_scratch(spark, output_root), read_lines_archive(spark, data_dir)
     marked = marked_runs(read_table(spark, data_dir, "file_listing"))
     pending = archive.join(marked, "run_name", "left_anti")
+    if (volume / paths.CORRUPTED).exists():
+        done = marked_runs(list_parts(volume, [paths.CORRUPTED]), paths.CORRUPTED)
+        pending = pending.join(done, "run_name", "left_anti")
     (volume / paths.CORRUPTED).make_folder()
     runs.write_corrupted(pending.withColumn("file_name", F.concat("entity", F.lit(".csv"))), volume, seed)
     runs.mark_corrupted(pending, volume)

@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.concurrency import map_concurrently
 from wardlake.functions.columns import first_that_applies
 from wardlake.functions.provenance import PROVENANCE, ROW_ID
 from wardlake.functions.time import utc_midnight
 from wardlake.models import amount_bounds, encounter_costs, file_profiles
-from wardlake.operators.frames import union_all
 from wardlake.operators.joins import lookup
 from wardlake.sources.datasets import read_current, read_stage
 from wardlake.sources.scratch import materialize
@@ -51,11 +49,8 @@ def file_anomaly_scores(
     spark: SparkSession, data_dir: str, output_root: str | None = None, learn_before: str = "2024-10-01"
 ) -> DataFrame:
     """How unlike its entity's earlier files each later file is, and in which column and respect."""
-
-    def describe(entity: str) -> DataFrame:
-        return file_profiles.describe_files(read_stage(spark, data_dir, entity), entity)
-
-    features = materialize(union_all(map_concurrently(spark, describe, STAGED_ENTITIES)))
+    stages = {entity: read_stage(spark, data_dir, entity) for entity in STAGED_ENTITIES}
+    features = materialize(file_profiles.describe_files(stages))
     is_earlier = F.col("ingest_time") < utc_midnight(learn_before)
     baseline = Lake(spark, output_root).store("file_baseline", file_profiles.learn_baseline(features.where(is_earlier)))
     return file_profiles.score_files(features.where(~is_earlier), baseline)

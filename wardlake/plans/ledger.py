@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.columns import MONEY_TOTAL, first_that_applies, is_true, money_total
-from wardlake.functions.provenance import ROW_ID, entity_columns
+from wardlake.functions.provenance import ROW_ID
 from wardlake.operators.frames import where_present
 from wardlake.operators.graphs import link_to_least, trace_to_roots
-from wardlake.sources.datasets import read_current
+from wardlake.operators.joins import broadcast_if_small, lookup
+from wardlake.sources.datasets import current_rows, read_current, read_stage
 from wardlake.sources.scratch import materialize
+from wardlake.specs import bundled_spec
 
 _HALF_A_CENT = 0.005
 
@@ -66,14 +68,16 @@ def double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     `original_id` is the least id among the copies, and `overstated` the money that this copy adds.
     Entries without a `charge_id` belong to no balance and are left out.
     """
-    key = "claims_transaction_id"
-    entries = where_present(_entries(spark, data_dir), "charge_id")
-    content = F.struct(*(name for name in entity_columns(entries.columns) if name != key))
+    spec, key = bundled_spec("claims_transactions"), "claims_transaction_id"
+    staged, content = read_stage(spark, data_dir, spec.name), [name for name in spec.schema.names if name != key]
+    # A hash singles out the few entries that are worth comparing in full.
+    hashed = where_present(current_rows(staged.withColumn("hash", F.xxhash64(*content)), spec), "charge_id")
+    hashes = materialize(hashed.select(ROW_ID, "hash"))
+    suspects = lookup(hashes, hashes.groupBy("hash").count().where("count > 1"), ["hash"], "left_semi")
+    entries = staged.join(broadcast_if_small(materialize(suspects.select(ROW_ID))), ROW_ID, "left_semi")
     money = F.coalesce("amount", "payments", "adjustments", "transfers").alias("overstated")
-    digest = F.sha2(F.to_json(F.to_variant_object(content), {"timeZone": "UTC"}), 256).alias("digest")
-    digests = materialize(entries.select(key, "charge_id", "type", money, digest))
-    copies = link_to_least(digests, key, ["digest"])
-    return copies.select(key, F.col("least").alias("original_id"), "charge_id", "type", "overstated")
+    copies = link_to_least(materialize(entries), key, content)
+    return copies.select(key, F.col("least").alias("original_id"), "charge_id", "type", money)
 
 
 def transfer_pairing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from wardlake.functions.columns import any_of
+from wardlake.functions.columns import any_of, total
 from wardlake.operators.expectations import Action, Rule, violates
 from wardlake.operators.frames import literal_rows, union_all
 from wardlake.production.faults import planned_columns
@@ -12,6 +12,11 @@ from wardlake.sources.datasets import measure_stages
 from wardlake.specs import TableSpec
 
 _COVERAGE = "column_name string, fault string, exposed_rows bigint, rejected bigint, warned bigint, missed bigint"
+_TALLIES = {
+    "tested_rows": "outcome != '-'",
+    "violating_rows": "outcome = 'n'",
+    "unflagged_rows": "outcome = 'n' AND NOT flagged",
+}
 
 
 def _is_flagged(spec: TableSpec) -> Column:
@@ -65,19 +70,20 @@ def rule_suggestions(spark: SparkSession, data_dir: str, max_share: float = 0.1)
     """
 
     def suggest(staged: DataFrame, spec: TableSpec) -> DataFrame:
-        trials = (
-            F.struct(
-                F.lit(rule.name).alias("description"),
-                F.lit(rule.constraint).alias("constraint"),
-                F.lit(rule.null_ok).alias("null_ok"),
-                F.expr(f"count({rule.constraint})").alias("tested_rows"),
-                F.expr(f"count_if(NOT ({rule.constraint}))").alias("violating_rows"),
-                F.expr(f"count_if(NOT ({rule.constraint} OR _flagged))").alias("unflagged_rows"),
-            )
-            for rule in _candidate_rules(spec)
+        rules = _candidate_rules(spec)
+        # Rows fall into few patterns of outcomes, which are much cheaper to count than each rule apart.
+        letters = (f"CASE ({rule.constraint}) WHEN true THEN 'y' WHEN false THEN 'n' ELSE '-' END" for rule in rules)
+        patterns = staged.groupBy(F.concat(*map(F.expr, letters)).alias("pattern"), _is_flagged(spec).alias("flagged"))
+        outcomes = patterns.count().select("*", F.posexplode(F.split("pattern", "")).alias("rule", "outcome"))
+        results = outcomes.groupBy("rule").agg(
+            *(total(F.when(F.expr(which), F.col("count"))).alias(name) for name, which in _TALLIES.items())
+        )
+        described = {"description": "name", "constraint": "constraint", "null_ok": "null_ok"}
+        labels = (
+            F.get(F.lit([getattr(rule, member) for rule in rules]), F.col("rule")).alias(column)
+            for column, member in described.items()
         )
-        results = staged.withColumn("_flagged", _is_flagged(spec)).agg(F.array(*trials).alias("trials"))
         is_rare = F.col("violating_rows") <= max_share * F.col("tested_rows")
-        return results.select(F.inline("trials")).where(is_rare & (F.col("unflagged_rows") > 0))
+        return results.where(is_rare & (F.col("unflagged_rows") > 0)).select(*labels, *_TALLIES)
 
     return measure_stages(spark, data_dir, suggest)

@@ -1,6 +1,6 @@
 """From staged rows to current tables, in one batch or incrementally, and how versions of a key compete."""
 
-from contextlib import suppress
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,17 +49,17 @@ def silver_restart_after_stop(
 
     `stop_after` names the last output that the batch gets to write: `quarantine`, `silver` or `log`.
     """
-    lake, spec = Lake(spark, output_root), bundled_spec("conditions")
+    lake, spec, batches = Lake(spark, output_root), bundled_spec("conditions"), count(1)
 
-    def stop(output: str) -> None:
-        if output == stop_after:
+    def stop_once(output: str) -> None:
+        if output == stop_after and next(batches) == 2:
             raise PlannedStop(f"Stopped after writing {output}.")
 
-    for delivery, stream in enumerate(replay.replay_table(lake, data_dir, "conditions_stage")):
-        if delivery == 1:
-            with suppress(PlannedStop):
-                SilverLoad(lake, spec, stream, [ROW_ID]).update(after_write=stop)
-        load = SilverLoad(lake, spec, stream, [ROW_ID]).update()
+    for stream in replay.replay_table(lake, data_dir, "conditions_stage"):
+        try:
+            load = SilverLoad(lake, spec, stream, [ROW_ID]).update(after_write=stop_once)
+        except PlannedStop:
+            load = SilverLoad(lake, spec, stream, [ROW_ID]).update()
     return union_all(
         table.stored_rows().select(ROW_ID, F.lit(destination).alias("destination"), *spec.schema.names)
         for destination, table in (("silver", load.table), ("quarantine", load.quarantine))

@@ -20,11 +20,14 @@ _FORMAT = {
 }
 
 
-def write_run(volume: Location, run_name: str, tables: Iterable[tuple[TableSpec, DataFrame]]) -> bool:
+def write_run(
+    volume: Location, run_name: str, tables: Iterable[tuple[TableSpec, DataFrame]], has_faults: bool = False
+) -> bool:
     """Write each table as `<entity>.csv` of a new run, in parts that each start with the header.
 
     The run appears as a whole. It never changes afterwards: if it exists, nothing is written and the
     result is false. Values survive, except that empty text reads back as null and line breaks as spaces.
+    A run that `has_faults` already is marked, so that it gets no more.
     """
     area = volume / paths.RAW
     if (area / run_name).exists():
@@ -37,6 +40,8 @@ def write_run(volume: Location, run_name: str, tables: Iterable[tuple[TableSpec,
         rows.select(*texts).toDF(*spec.header_names).write.options(**_FORMAT).csv(f"{draft}/{spec.name}.csv")
 
     map_concurrently(volume.spark, write, tables)
+    if has_faults:
+        (draft / paths.MARKER).write_bytes(f"{paths.MARKER_TEXT}\n".encode())
     draft.publish_as(area / run_name)
     return True
 

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions import paths
+from wardlake.functions.columns import any_of
+from wardlake.operators.frames import union_all
 from wardlake.sources.files import list_parts, whole_files
 from wardlake.sources.storage import Location
 
@@ -28,6 +30,19 @@ def marked_runs(listing: DataFrame, area: str = paths.RAW) -> DataFrame:
     return _in_run_folders(listing, area).where(F.col("file_name") == paths.MARKER).select("run_name")
 
 
+def as_delivered(listing: DataFrame) -> DataFrame:
+    """The listing with each complete corrupted copy in the place of its raw run, and incomplete ones left out."""
+    complete = marked_runs(listing, paths.CORRUPTED)
+    copies = _in_run_folders(listing, paths.CORRUPTED).join(complete, "run_name", "left_semi")
+    in_either_area = any_of(F.col("file_path").startswith(f"{area}/") for area in (paths.RAW, paths.CORRUPTED))
+    parts = (
+        listing.where(~in_either_area),
+        _in_run_folders(listing, paths.RAW).join(complete, "run_name", "left_anti"),
+        copies.withColumn("file_path", paths.run_path(paths.RAW, "run_name", "file_name")),
+    )
+    return union_all(parts).select(*listing.columns)
+
+
 def inventory(listing: DataFrame) -> DataFrame:
     """The run files of a listing, with everything that their paths tell."""
     run_time = paths.run_time(F.col("run_name")).alias("run_time")

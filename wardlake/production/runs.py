@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from wardlake.functions import paths
 from wardlake.operators.frames import union_all
 from wardlake.production.faults import FAULT_PLAN, corrupt_lines, fault_rate
-from wardlake.production.listings import marked_runs, run_files
-from wardlake.sources.files import copy_files, list_parts, write_files
+from wardlake.production.listings import as_delivered, marked_runs, run_files
+from wardlake.sources.files import copy_files, list_parts, whole_files, write_files
 from wardlake.sources.landing import read_numbered_lines
 from wardlake.sources.storage import Location
+from wardlake.sources.tables import Lake
 
 # Spark's readers take a list of paths, so a large backlog is read in lots of this many files.
 _FILES_PER_LOT = 10_000
@@ -35,7 +36,7 @@ def write_corrupted(lines: DataFrame, volume: Location, seed: int = 42) -> None:
 def mark_corrupted(runs: DataFrame, volume: Location) -> None:
     """Write the marker of each `run_name`. Call this only when all files of the runs are in place."""
     markers = runs.select(paths.run_path(paths.CORRUPTED, "run_name", F.lit(paths.MARKER)).alias("file_path"))
-    line = {"line_no": F.lit(1), "value": F.lit("This run has its faults."), "file_time": F.current_timestamp()}
+    line = {"line_no": F.lit(1), "value": F.lit(paths.MARKER_TEXT), "file_time": F.current_timestamp()}
     write_files(markers.distinct().withColumns(line), volume)
 
 
@@ -69,11 +70,7 @@ def land_runs(volume: Location, also_listed: DataFrame | None = None) -> DataFra
     """
     (volume / paths.LANDING).make_folder()
     parts = list_parts(volume, [paths.RAW, paths.CORRUPTED, paths.LANDING])
-    corrupted = marked_runs(parts, paths.CORRUPTED)
-    sources = union_all(
-        run_files(parts, area).join(corrupted, "run_name", how)
-        for area, how in ((paths.RAW, "left_anti"), (paths.CORRUPTED, "left_semi"))
-    )
+    sources = run_files(as_delivered(parts))
     landed = _listed(parts, also_listed).distinct().select(F.col("file_path").alias("landed_path"))
     is_first = F.col("file_path") == F.min("file_path").over(Window.partitionBy("landing_path"))
     action = F.when(is_first & F.isnull("landed_path"), "copied").otherwise("skipped")
@@ -92,3 +89,14 @@ def prepare_runs(
     """Corrupt new runs, then land them. Returns the report of each step, or None for one that is off."""
     rates = corrupt_new_runs(volume, seed, also_listed) if inject_bad_data else None
     return rates, land_runs(volume, also_listed) if create_landing_zone else None
+
+
+def archive_volume(volume: Location, lake: Lake, with_lines: bool = False) -> None:
+    """Store a volume's listing as `file_listing` and, if asked, its landed files as `csv_lines`, for the reports."""
+    parts = list_parts(volume, [paths.RAW, paths.CORRUPTED, paths.LANDING])
+    lake.store("file_listing", whole_files(as_delivered(parts)))
+    if with_lines:
+        entity = F.split_part("file_path", F.lit("/"), F.lit(2))
+        run_name = paths.run_of_landing_path("file_path", entity).alias("run_name")
+        lines = read_numbered_lines(volume, [paths.LANDING])
+        lake.store("csv_lines", lines.select(run_name, entity.alias("entity"), "line_no", "file_time", "value"))

@@ -23,3 +23,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("wardlake").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def session_preferring(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with the settings applied wherever its owner has made none."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        session.conf.set(name, spark.conf.get(name, value))
+    return session

@@ -1,32 +1,39 @@
 """How this library reads a folder as a stream."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from wardlake.session import session_preferring
+
 # By default Spark skips a file that is a week older than the newest one it has seen, yet late files must be read.
 _ANY_AGE = "365000d"
 
 # A large backlog is taken in several batches, so that a stop costs at most one.
-_BYTES_PER_BATCH = 512 << 30
-
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def stream_reader(spark: SparkSession, limit_batches: bool = True) -> DataStreamReader:
-    """A reader on a copy of the session, with the settings below wherever the caller has made none.
-
-    State without a time limit outgrows the heap, so it is kept on disk. New files are listed by as
-    many tasks as there are cores, where Spark would start one task per file. Parsing a wide row can
-    generate a method too long for the JVM to compile, in which case it has to be split.
-    """
-    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    preferred = {
-        "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.codegen.hugeMethodLimit": "8000",
-    }
-    for name, value in preferred.items():
-        session.conf.set(name, spark.conf.get(name, value))
-    reader = session.readStream.option("maxFileAge", _ANY_AGE)
-    return reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH) if limit_batches else reader
+BY_BYTES = {"maxBytesPerTrigger": 512 << 30}
+
+_SETTINGS = {
+    # State without a time limit outgrows the heap, so it is kept on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Parsing a wide row can generate a method too long for the JVM to compile, which then has to be split.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Weighing every small file as 4 MiB, as Spark does, leaves the large ones to too few tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Adaptive execution may merge and split the partitions of a cached batch as of any other.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
+
+def stream_reader(spark: SparkSession, batch_limit: Mapping[str, int] = BY_BYTES) -> DataStreamReader:
+    """A reader with settings that suit these loads. They do not affect the caller's session."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    # Spark would start one task per new file just to look up its size.
+    settings = _SETTINGS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are never merged at run time, and the default of 200 swamps one machine.
+        settings["spark.sql.shuffle.partitions"] = cores
+    return session_preferring(spark, settings).readStream.options(maxFileAge=_ANY_AGE, **batch_limit)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardlake.functions import paths
 from wardlake.functions.provenance import FILE_METADATA, FILE_PATH
 from wardlake.operators.joins import broadcast_if_small, lookup
-from wardlake.sources.file_streams import stream_reader
+from wardlake.sources.file_streams import BY_BYTES, stream_reader
 from wardlake.sources.scratch import materialize
 from wardlake.sources.storage import Location
 
@@ -30,7 +30,7 @@ def stream_lines(folder: Location, whole_files: bool = False) -> DataFrame:
     """
     folder.make_folder()
     metadata = F.struct(*(f"_metadata.{name}" for name in FILE_METADATA.names))
-    lines = stream_reader(folder.spark, limit_batches=not whole_files).options(**_CSV_FILES).text(folder.uri)
+    lines = stream_reader(folder.spark, {} if whole_files else BY_BYTES).options(**_CSV_FILES).text(folder.uri)
     return lines.select(metadata.alias("file_metadata"), F.current_timestamp().alias("ingest_time"), "value")
 
 

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from wardlake.functions import draws, paths
 from wardlake.functions.provenance import FILE_METADATA
-from wardlake.sources.datasets import read_table
+from wardlake.session import session_preferring
+from wardlake.sources.datasets import read_table, stream_table
 from wardlake.sources.file_streams import stream_reader
 from wardlake.sources.files import write_files
 from wardlake.sources.storage import Location
 from wardlake.sources.tables import Lake, Table
 
 _FOLDER = "_replay"
+_FILES_TO_FILL_A_BATCH = 5
 
 
 def inbox(lake: Lake, name: str) -> Table:
@@ -32,9 +34,15 @@ def replay_table(
     """Yield a stream that has grown by another even share of a table's rows.
 
     The shares follow a number or time column if one is named. Otherwise rows are dealt out in turn,
-    so that versions and repeats of a row arrive in different batches and out of order.
+    so that versions and repeats of a row arrive in different batches and out of order. A table with
+    enough files to fill every batch needs no dealing: it is streamed where it lies, in one go.
     """
-    rows, folder = read_table(lake.spark, data_dir, name), lake.root / _FOLDER / f"{name}-{in_order_of or 'dealt'}"
+    spark = session_preferring(lake.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(deliveries + 1)})
+    rows, folder = read_table(spark, data_dir, name), lake.root / _FOLDER / f"{name}-{in_order_of or 'dealt'}"
+    files_per_batch = len(rows.inputFiles()) // deliveries
+    if in_order_of is None and files_per_batch >= _FILES_TO_FILL_A_BATCH and not folder.exists():
+        yield stream_table(lake.spark, data_dir, name, {"maxFilesPerTrigger": files_per_batch})
+        return
     if not folder.exists():
         draft = (lake.root / _FOLDER).draft()
         dealt = rows.withColumn("delivery", _delivery(rows, in_order_of, deliveries))

@@ -26,7 +26,7 @@ from wardlake.functions.columns import quoted
 from wardlake.operators import versions
 from wardlake.operators.frames import union_all
 from wardlake.operators.joins import BROADCAST_LIMIT_BYTES, broadcast_if_small, lookup
-from wardlake.sources.file_streams import stream_reader
+from wardlake.sources.file_streams import BY_BYTES, stream_reader
 from wardlake.sources.scratch import folder_or_scratch
 from wardlake.sources.storage import Draft, Location
 
@@ -178,9 +178,11 @@ class Table:
         key, order = definition.row_key, definition.order
         if not key or len(live) <= 1:
             return self.written_rows(live)
-        if not self._size(live[1:]) < BROADCAST_LIMIT_BYTES < self._size(live[:1]) * _COMPACT_AT_SHARE:
+        has_few_changes = self._size(live[1:]) <= BROADCAST_LIMIT_BYTES
+        has_large_base = self._size(live[:1]) > 4 * BROADCAST_LIMIT_BYTES
+        if not (has_few_changes and has_large_base):
             return versions.latest(self.written_rows(live), key, order)
-        # Few changes to a large base: only the rows that they touch go through a shuffle.
+        # Only the rows that the changes touch need to go through a shuffle.
         base, changes = self.written_rows(live[:1]), self.written_rows(live[1:])
         touched = broadcast_if_small(changes.select(*key).distinct())
         contenders = union_all([lookup(base, touched, key, "left_semi"), changes])
@@ -211,12 +213,13 @@ class Table:
         keys = [*definition.keys, "valid_from"] if definition.keep_history else definition.keys
         return versions.changes_between(self.read(since), self.read(), keys)
 
-    def stream(self) -> DataFrame:
+    def stream(self, batch_limit: Mapping[str, int] = BY_BYTES) -> DataFrame:
         """The content of an append-only table, write by write, as a stream."""
         writes = self.writes()
         live = _live(writes)
         pattern = "[0-9]*" if live == writes else "{" + ",".join(write.name for write in live) + "}"
-        return stream_reader(self.spark).schema(self._required_definition().schema).parquet(f"{self.folder}/{pattern}")
+        reader = stream_reader(self.spark, batch_limit).schema(self._required_definition().schema)
+        return reader.parquet(f"{self.folder}/{pattern}")
 
     def obsolete_folders(self) -> list[str]:
         """The writes that a snapshot has superseded. Only `as_of` reads still need their files."""

@@ -20,7 +20,8 @@ MAX_COLUMNS = 2000
 
 def header_columns(bronze: Table) -> dict[str, str]:
     """The columns that came from headers, each with its header name."""
-    return {column.name: column.metadata["header"] for column in bronze.definition.schema if "header" in column.metadata}
+    schema = bronze.definition.schema
+    return {column.name: column.metadata["header"] for column in schema if "header" in column.metadata}
 
 
 def ingest_evolving(lake: Lake, landing_root: str, entity: str, full_refresh: bool = False) -> Table:
@@ -73,9 +74,8 @@ def _widen(bronze: Table, layouts: DataFrame) -> list[str]:
     """Add the batch's new names to the table, and return all its header columns."""
     known = header_columns(bronze)
     seen = layouts.select(F.inline(F.arrays_zip("columns", "names"))).distinct().take(MAX_COLUMNS + 1)
-    added = [
-        StructField(column, StringType(), metadata={"header": name}) for column, name in sorted(seen) if column not in known
-    ]
+    new = sorted((column, name) for column, name in seen if column not in known)
+    added = [StructField(column, StringType(), metadata={"header": name}) for column, name in new]
     if len(known) + len(added) > MAX_COLUMNS:
         raise ValueError(f"The headers would give {bronze.name} more than {MAX_COLUMNS} columns.")
     definition = bronze.definition
