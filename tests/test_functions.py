@@ -4,6 +4,7 @@ import csv as python_csv
 import io
 from datetime import date
 from decimal import Decimal
+from json import dumps
 
 import pytest
 from hypothesis import given, settings
@@ -129,3 +130,10 @@ def test_request_functions_take_named_arguments_and_can_be_registered_again(spar
             table_request('a.b.c').path"""
     )
     assert_rows(built, [(("PUT", "/e/r?", '{"a":1,"b":null}'), f"{requests.CATALOG_ENDPOINT}/tables/a.b.c")])
+
+
+def test_sql_users_can_name_an_event_log_from_a_reply(spark):
+    requests.register_request_functions(spark)
+    reply = dumps({"properties": dict(zip(requests.LOG_LOCATION.values(), "ab", strict=True))})
+    names = spark.sql("SELECT event_log_table(parse_json(?)), event_log_table(parse_json('[]'))", [reply])
+    assert_rows(names, [("a.b.__event_log", None)])

@@ -1,15 +1,18 @@
 """What jobs leave in their output folder, and what running them again does to it."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, run_sql, save_tables, staged
-from wardlake.operators.expectations import Action, ExpectationError, Rule
-from wardlake.plans import integrity, quality, upserts
+from wardlake.operators.expectations import Action, ExpectationError, Rule, counters
+from wardlake.plans import integrity, quality, streams, upserts
 from wardlake.plans.sql import statement
 from wardlake.sources.checked_writes import append_checked
 from wardlake.sources.datasets import read_current, read_stage
 from wardlake.specs import bundled_spec
+from wardlake.streaming import event_log
 from wardlake.streaming.silver import SilverLoad
 
 
@@ -77,3 +80,20 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, lak
     assert_rows(result, run_sql(folder, statement("silver_restart_after_stop")))
     assert lake.read("flow_events").count() == 3
     assert "_replay" not in lake.root.names()
+
+
+@pytest.mark.parametrize("rules", [[], [Rule("small", "id < 3", Action.DROP), Rule("even", "id % 2 = 0")]])
+def test_a_batch_and_a_past_update_are_logged_alike(spark, lake, rules):
+    counts = spark.range(5).agg(*counters(rules))
+    event_log.log_batch(lake, "numbers", "batch", counts.first().asDict(), rules)
+    update = counts.selectExpr("*", "'update' AS event_id", "now() AS event_time", "'u' AS update_id")
+    event_log.log_new_events(lake, event_log.progress_events(update, "numbers", rules))
+    one, other = (json.loads(event.details) for event in lake.read("flow_events").collect())
+    assert one == other
+
+
+def test_a_stream_job_follows_a_growing_lake(spark, lake, tmp_path):
+    for codes in ("ab", "bc"):
+        lake.table("conditions_stage").append(staged(spark, "conditions", *({"condition_code": c} for c in codes)))
+        distinct = streams.stream_drop_resent_rows(spark, lake.root.uri, str(tmp_path / "output"))
+    assert_rows(distinct.select("condition_code"), [("a",), ("b",), ("c",)])

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tests.helpers import assert_rows, executed_plan
 from wardlake.sources import tables
+from wardlake.sources.catalog import register_lake
 from wardlake.sources.scratch import materialize
 from wardlake.sources.tables import Definition
 
@@ -49,6 +50,7 @@ def test_replacing_does_not_disturb_a_reader(lake, spark):
     before = lake.store("numbers", spark.range(2))
     after = lake.store("numbers", before.select((F.col("id") + 10).alias("id")))
     assert_rows(before, [(0,), (1,)])
+    assert_rows(lake.store("numbers", after.selectExpr("string(id) AS id")), [("10",), ("11",)])
     assert_rows(after, [(10,), (11,)])
 
 
@@ -94,18 +96,30 @@ def test_a_table_with_rows_can_gain_columns_but_not_change_them(lake, keyed, fra
 
 
 def test_tables_are_offered_to_sql_with_comment_and_properties(spark, lake, keyed, frame):
-    lake.table("numbers").append(spark.range(1))
-    keyed.merge(frame(("a", "old", 1)))
-    lake.register("ward")
-    lake.table("numbers").append(spark.range(1))
-    keyed.merge(frame(("a", "new", 2)))
-    lake.register("ward")
-    assert_rows(spark.table("ward.numbers"), [(0,), (0,)])
-    assert_rows(spark.table("ward.keyed"), [("a", "new")])
+    history = lake.table("history").define(replace(keyed.definition, keep_history=True))
+    for number, value in enumerate(["old", "old", "new"]):
+        lake.table("appended").append(spark.range(1))
+        for table in (keyed, history):
+            table.merge(frame(("a", value, number)))
+            table.compact()
+        if value == "old":
+            lake.store("replaced", spark.range(number + 1))
+            register_lake(lake, "ward")
+    for name in lake.names():
+        assert_rows(spark.table(f"ward.{name}"), lake.read(name))
+    assert_rows(spark.table("ward.history"), [("a", "old", 0, 2), ("a", "new", 2, None)])
     assert spark.catalog.getTable("ward.keyed").description == "It's keyed."
     assert_rows(spark.sql("SHOW TBLPROPERTIES ward.keyed ('quality')"), [("quality", "silver")])
 
 
+def test_registering_leaves_other_peoples_tables_alone(spark, lake, keyed):
+    spark.sql("CREATE DATABASE shared")
+    spark.sql("CREATE VIEW shared.keyed AS SELECT 1 AS theirs")
+    with pytest.raises(ValueError, match="does not belong"):
+        register_lake(lake, "shared")
+    assert_rows(spark.table("shared.keyed"), [(1,)])
+
+
 def test_names_cannot_leave_the_lake(lake):
     with pytest.raises(ValueError):
         lake.table("../elsewhere")

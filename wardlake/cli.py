@@ -14,6 +14,7 @@ from wardlake.production import export, runs
 from wardlake.production.faults import corrupt_table
 from wardlake.production.generator import generate_tables
 from wardlake.session import build_session
+from wardlake.sources.catalog import register_lake
 from wardlake.sources.storage import Location
 from wardlake.sources.tables import Lake
 from wardlake.specs import STAGED_ENTITIES, SpecError, bundled_spec
@@ -54,7 +55,7 @@ def update(spark: SparkSession, args: argparse.Namespace) -> None:
         spark, args.landing, args.lake, args.entities, args.sub_path, specs, args.silver, args.full_refresh
     )
     if args.database:
-        lake.register(args.database)
+        register_lake(lake, args.database)
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -6,6 +6,13 @@ from pyspark.sql import functions as F
 # The service endpoint under which tables are looked up.
 CATALOG_ENDPOINT = "/2.1/unity-catalog"
 
+# The table properties that say where a streaming table keeps its event log, and the log's own name.
+LOG_LOCATION = {
+    "internal_catalog": "spark.internal.streaming_table.internal_catalog",
+    "internal_schema": "spark.internal.streaming_table.internal_schema",
+}
+LOG_NAME = "__event_log"
+
 _PATH = """concat(
     endpoint, '/', resource,
     coalesce('/' || array_join(path_parameters, '/'), ''),
@@ -37,6 +44,15 @@ RETURN build_request(
     query_parameters => query_parameters)
 """
 
+_EVENT_LOG_TABLE = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION event_log_table(reply VARIANT)
+RETURNS STRING
+COMMENT 'The full name of the event log of the table that a reply describes.'
+RETURN concat(
+    try_variant_get(reply, '$.properties["{LOG_LOCATION["internal_catalog"]}"]', 'string'), '.',
+    try_variant_get(reply, '$.properties["{LOG_LOCATION["internal_schema"]}"]', 'string'), '.{LOG_NAME}')
+"""
+
 
 def request_path() -> Column:
     """`endpoint/resource[/path/parameters][?query&parameters]` from the columns of those names.
@@ -52,6 +68,6 @@ def caller_slug(address: Column | str) -> Column:
 
 
 def register_request_functions(spark: SparkSession) -> None:
-    """Offer `build_request` and `table_request` to SQL, replacing earlier definitions."""
-    spark.sql(_BUILD_REQUEST)
-    spark.sql(_TABLE_REQUEST)
+    """Offer `build_request`, `table_request` and `event_log_table` to SQL, replacing earlier definitions."""
+    for definition in (_BUILD_REQUEST, _TABLE_REQUEST, _EVENT_LOG_TABLE):
+        spark.sql(definition)

@@ -8,12 +8,6 @@ from wardlake.operators.frames import evaluate_once, pivot_first, where_present
 from wardlake.operators.versions import latest
 from wardlake.sources.datasets import read_table
 
-# The table properties that say where a streaming table keeps its event log.
-_LOG_LOCATION = {
-    "internal_catalog": "spark.internal.streaming_table.internal_catalog",
-    "internal_schema": "spark.internal.streaming_table.internal_schema",
-}
-
 
 def event_log_table_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full name of each table's event log, from the properties in the newest reply about the table."""
@@ -25,8 +19,9 @@ def event_log_table_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     newest = latest(where_present(replies, "full_name"), ["full_name"], ["called_at", "call_id"])
     properties = newest.select("full_name", F.inline_outer(json.members_at("properties", "$")))
-    tables = pivot_first(properties.withColumn("value", json.text_at("value", "$")), ["full_name"], _LOG_LOCATION)
-    log_table = F.concat("internal_catalog", F.lit("."), "internal_schema", F.lit(".__event_log"))
+    texts = properties.withColumn("value", json.text_at("value", "$"))
+    tables = pivot_first(texts, ["full_name"], requests.LOG_LOCATION)
+    log_table = F.concat("internal_catalog", F.lit("."), "internal_schema", F.lit(f".{requests.LOG_NAME}"))
     return tables.withColumn("event_log_table", log_table)
 
 

@@ -1,6 +1,6 @@
 """Open the input tables of a job by name."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,24 +9,20 @@ from wardlake.concurrency import map_concurrently
 from wardlake.functions.provenance import STAGED_ORDER
 from wardlake.operators import expectations, versions
 from wardlake.operators.frames import union_all
-from wardlake.sources.file_streams import BY_BYTES, stream_reader
 from wardlake.sources.storage import Location
 from wardlake.sources.tables import Lake
 from wardlake.specs import STAGED_ENTITIES, TableSpec, bundled_spec, parse_specs
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<name>.parquet` in the folder or, if the folder is a lake, its table of that name."""
+def parquet_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The path of `<name>.parquet` in the folder, if there is one. If not, the folder is taken for a lake."""
     parquet = Location(spark, data_dir) / f"{name}.parquet"
-    return spark.read.parquet(parquet.uri) if parquet.exists() else Lake(spark, data_dir).read(name)
+    return parquet.uri if parquet.exists() else None
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_limit: Mapping[str, int] = BY_BYTES) -> DataFrame:
-    """The same table as a stream of the files that are appended to it. It has to be a folder."""
-    parquet = Location(spark, data_dir) / f"{name}.parquet"
-    if not parquet.exists():
-        return Lake(spark, data_dir).table(name).stream(batch_limit)
-    return stream_reader(spark, batch_limit).schema(spark.read.parquet(parquet.uri).schema).parquet(parquet.uri)
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    path = parquet_table(spark, data_dir, name)
+    return spark.read.parquet(path) if path else Lake(spark, data_dir).read(name)
 
 
 def read_stage(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:

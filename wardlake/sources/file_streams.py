@@ -13,7 +13,11 @@ _ANY_AGE = "365000d"
 # A large backlog is taken in several batches, so that a stop costs at most one.
 BY_BYTES = {"maxBytesPerTrigger": 512 << 30}
 
+# Weighing every small file as 4 MiB, as Spark does, leaves the large ones to too few tasks.
+MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k"}
+
 _SETTINGS = {
+    **MANY_SMALL_FILES,
     # State without a time limit outgrows the heap, so it is kept on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,8 +25,6 @@ _SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Parsing a wide row can generate a method too long for the JVM to compile, which then has to be split.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Weighing every small file as 4 MiB, as Spark does, leaves the large ones to too few tasks.
-    "spark.sql.files.openCostInBytes": "256k",
     # Adaptive execution may merge and split the partitions of a cached batch as of any other.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }

@@ -87,7 +87,7 @@ def copy_files(parts: DataFrame, root: Location, bytes_per_part: int = BYTES_PER
 
 def _draft_and_publish(work: DataFrame, make_parts: Callable, root: Location) -> None:
     drafts = root.draft()
-    where = (root.uri, drafts.uri.rsplit("/", 1)[1])
+    where = (root.uri, drafts.name)
     try:
         parts = work.mapInArrow(partial(make_parts, *where), from_arrow_schema(file_tasks.DRAFTED))
         if not root.uri.startswith("file:"):

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from wardlake.functions import paths
 from wardlake.functions.provenance import FILE_METADATA, FILE_PATH
 from wardlake.operators.joins import broadcast_if_small, lookup
-from wardlake.sources.file_streams import BY_BYTES, stream_reader
+from wardlake.session import session_preferring
+from wardlake.sources.file_streams import BY_BYTES, MANY_SMALL_FILES, stream_reader
 from wardlake.sources.scratch import materialize
 from wardlake.sources.storage import Location
 
@@ -46,7 +47,8 @@ def file_headers(batch: DataFrame) -> DataFrame:
 
 def _read_text(root: Location, relative_paths: Sequence[str]) -> DataFrame:
     escaped = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in relative_paths)
-    return root.spark.read.options(**_CSV_FILES).text([f"{root}/{path}" for path in escaped])
+    reader = session_preferring(root.spark, MANY_SMALL_FILES).read.options(**_CSV_FILES)
+    return reader.text([f"{root}/{path}" for path in escaped])
 
 
 def _relative_file(root: Location, uri: str) -> Column:
@@ -58,7 +60,7 @@ def measure_files(root: Location, relative_paths: Sequence[str]) -> DataFrame:
     lines = _read_text(root, relative_paths).select("_metadata.file_path", "_metadata.file_size")
     parts = lines.toDF("part", "bytes").groupBy("part", "bytes").count()
     totals = F.sum("count").alias("line_count"), F.sum("bytes").alias("byte_count")
-    return parts.groupBy(_relative_file(root, "part")).agg(*totals)
+    return materialize(parts.groupBy(_relative_file(root, "part")).agg(*totals), root.spark)
 
 
 def read_numbered_lines(root: Location, relative_paths: Sequence[str]) -> DataFrame:
@@ -66,15 +68,14 @@ def read_numbered_lines(root: Location, relative_paths: Sequence[str]) -> DataFr
 
     Positions are consecutive within a block of a file, so only the blocks' sizes need to be put in order.
     """
-    lines = materialize(
-        _read_text(root, relative_paths).select(
-            F.col("_metadata.file_path").alias("part"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("_metadata.file_modification_time").alias("file_time"),
-            "value",
-        )
+    placed = _read_text(root, relative_paths).select(
+        F.col("_metadata.file_path").alias("part"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("_metadata.file_modification_time").alias("file_time"),
+        "value",
     )
+    lines = materialize(placed, root.spark)
     block = ["part", "block"]
     sizes = lines.groupBy(*block).agg(
         _relative_file(root, "part"), F.count("*").alias("lines"), F.max("position").alias("last")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wardlake.functions import draws, paths
 from wardlake.functions.provenance import FILE_METADATA
 from wardlake.session import session_preferring
-from wardlake.sources.datasets import read_table, stream_table
+from wardlake.sources.datasets import parquet_table
 from wardlake.sources.file_streams import stream_reader
 from wardlake.sources.files import write_files
 from wardlake.sources.storage import Location
@@ -34,16 +34,21 @@ def replay_table(
     """Yield a stream that has grown by another even share of a table's rows.
 
     The shares follow a number or time column if one is named. Otherwise rows are dealt out in turn,
-    so that versions and repeats of a row arrive in different batches and out of order. A table with
-    enough files to fill every batch needs no dealing: it is streamed where it lies, in one go.
+    so that versions and repeats of a row arrive in different batches and out of order. Two kinds of
+    table are streamed where they lie instead: a lake's, which may go on growing, and one with enough
+    files to fill every batch.
     """
-    spark = session_preferring(lake.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(deliveries + 1)})
-    rows, folder = read_table(spark, data_dir, name), lake.root / _FOLDER / f"{name}-{in_order_of or 'dealt'}"
-    files_per_batch = len(rows.inputFiles()) // deliveries
-    if in_order_of is None and files_per_batch >= _FILES_TO_FILL_A_BATCH and not folder.exists():
-        yield stream_table(lake.spark, data_dir, name, {"maxFilesPerTrigger": files_per_batch})
+    path = parquet_table(lake.spark, data_dir, name)
+    if path is None:
+        yield Lake(lake.spark, data_dir).table(name).stream()
         return
+    without_sorting = session_preferring(lake.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(deliveries + 1)})
+    rows, folder = without_sorting.read.parquet(path), lake.root / _FOLDER / f"{name}-{in_order_of or 'dealt'}"
     if not folder.exists():
+        files_per_batch = len(rows.inputFiles()) // deliveries
+        if in_order_of is None and files_per_batch >= _FILES_TO_FILL_A_BATCH:
+            yield stream_reader(lake.spark, {"maxFilesPerTrigger": files_per_batch}).schema(rows.schema).parquet(path)
+            return
         draft = (lake.root / _FOLDER).draft()
         dealt = rows.withColumn("delivery", _delivery(rows, in_order_of, deliveries))
         dealt.write.partitionBy("delivery").parquet(draft.uri)

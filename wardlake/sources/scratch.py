@@ -1,7 +1,6 @@
 """Scratch space that every executor can reach, and that outlives the loss of any of them."""
 
 import tempfile
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> Location:
     """A new, empty folder in the shared folder, which is removed when the application ends."""
-    folder = Draft(Location(spark, shared_folder(spark)), f"wardlake-{uuid4().hex}")
+    folder = Draft(Location(spark, shared_folder(spark)), "wardlake")
     folder.make_folder()
     folder.discard_on_exit()
     return folder
@@ -33,9 +32,12 @@ def folder_or_scratch(spark: SparkSession, path: str | None) -> Location:
     return Location(spark, path) if path else scratch_folder(spark)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a scratch table, which cuts their lineage and fixes their content."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once into a scratch table, which cuts their lineage and fixes their content.
+
+    The result belongs to the session of the rows, unless another `reader` is given.
+    """
+    spark = reader or rows.sparkSession
     folder = (scratch_folder(spark) / "rows").uri
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -1,24 +1,25 @@
 """Folder operations through the Hadoop file system that Spark itself uses for a path."""
 
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
 class Location:
-    """A file or folder on any file system that the session can reach."""
+    """A file or folder on any file system that the session can reach. `location / name` lies inside it."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parent: "Location | None" = None):
         self.spark = spark
-        given = self._class("org.apache.hadoop.fs.Path")(str(path))
-        self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._path = self._fs.makeQualified(given)
-        self.uri: str = self._path.toString()
+        if parent:
+            self._fs, self.uri = parent._fs, f"{parent.uri}/{path}"
+        else:
+            given = self._class("org.apache.hadoop.fs.Path")(str(path))
+            self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+            self.uri = self._fs.makeQualified(given).toString()
 
     def __truediv__(self, name: str) -> "Location":
-        child = object.__new__(Location)
-        vars(child).update(vars(self), _path=self._path.suffix(f"/{name}"), uri=f"{self.uri}/{name}")
-        return child
+        return Location(self.spark, name, parent=self)
 
     def __str__(self) -> str:
         return self.uri
@@ -46,6 +47,7 @@ class Location:
         self._fs.setTimes(self._path, epoch_millis, -1)
 
     def read_text(self) -> str:
+        """The content of a small file."""
         stream = self._fs.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -62,17 +64,22 @@ class Location:
 
     def draft(self) -> "Draft":
         """A fresh name inside this folder, hidden from Spark's readers by its underscore."""
-        return Draft(self, f"_draft-{uuid4().hex}")
+        return Draft(self, "_draft")
+
+    @cached_property
+    def _path(self):
+        return self._class("org.apache.hadoop.fs.Path")(self.uri)
 
     def _class(self, name: str):
         return getattr(self.spark._jvm, name)
 
 
 class Draft(Location):
-    """A uniquely named path that this run made up. It is the only kind of path that can be removed."""
+    """A path under a unique name that this run made up. It is the only kind of path that can be removed."""
 
-    def __init__(self, parent: Location, unique_name: str):
-        vars(self).update(vars(parent / unique_name))
+    def __init__(self, parent: Location, prefix: str):
+        self.name = f"{prefix}-{uuid4().hex}"
+        super().__init__(parent.spark, self.name, parent)
 
     def publish_as(self, target: Location) -> None:
         """Rename the draft in one step. If the target exists already, it stays and the draft goes."""

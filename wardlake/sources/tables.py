@@ -22,11 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wardlake.functions.columns import quoted
 from wardlake.operators import versions
 from wardlake.operators.frames import union_all
 from wardlake.operators.joins import BROADCAST_LIMIT_BYTES, broadcast_if_small, lookup
-from wardlake.sources.file_streams import BY_BYTES, stream_reader
+from wardlake.sources.file_streams import stream_reader
 from wardlake.sources.scratch import folder_or_scratch
 from wardlake.sources.storage import Draft, Location
 
@@ -58,11 +57,14 @@ class Definition:
     def row_key(self) -> list[str]:
         return [*self.keys, self.order[0]] if self.keep_history else list(self.keys)
 
+    def misfits(self, schema: StructType) -> list[str]:
+        """The columns of a schema that the table lacks or holds under another type."""
+        types = {column.name: column.dataType.simpleString() for column in self.schema}
+        return [column.name for column in schema if types.get(column.name) != column.dataType.simpleString()]
+
     def extends(self, earlier: "Definition") -> bool:
         """Whether rows stored under the earlier definition mean the same under this one."""
-        types = {column.name: column.dataType.simpleString() for column in self.schema}
-        same_types = all(types.get(old.name) == old.dataType.simpleString() for old in earlier.schema)
-        return same_types and self.row_key == earlier.row_key
+        return not self.misfits(earlier.schema) and self.row_key == earlier.row_key
 
     def to_json(self) -> str:
         return json.dumps({**vars(self), "schema": self.schema.toNullable().jsonValue()}, indent=1)
@@ -85,11 +87,6 @@ class Write(NamedTuple):
         return f"{self.number:08d}-{self.kind}-{self.label}"
 
 
-def _live(writes: list[Write]) -> list[Write]:
-    snapshots = [at for at, write in enumerate(writes) if write.kind == "snapshot"]
-    return writes[max(snapshots, default=0) :]
-
-
 class Table:
     """One generation of a stored table. Several jobs may append at once; only one may replace or merge."""
 
@@ -123,6 +120,12 @@ class Table:
         matches = (re.fullmatch(r"(\d+)-(rows|snapshot)-(.+)", name) for name in self.folder.names())
         return [Write(int(match[1]), match[2], match[3]) for match in matches if match]
 
+    def live_writes(self, as_of: int | None = None) -> list[Write]:
+        """The writes that make up the content: the last snapshot and everything after it."""
+        writes = [write for write in self.writes() if as_of is None or write.number <= as_of]
+        snapshots = [at for at, write in enumerate(writes) if write.kind == "snapshot"]
+        return writes[max(snapshots, default=0) :]
+
     def has(self, label: str) -> bool:
         return any(write.label == label for write in self.writes())
 
@@ -150,7 +153,7 @@ class Table:
         """
         definition = self._required_definition()
         self.append(versions.latest(rows, definition.row_key, definition.order), label)
-        base, *merges = _live(self.writes())
+        base, *merges = self.live_writes()
         if len(merges) >= _COMPACT_AFTER_MANY or (
             len(merges) >= _COMPACT_AFTER_SEVERAL and self._size(merges) >= _COMPACT_AT_SHARE * self._size([base])
         ):
@@ -158,7 +161,7 @@ class Table:
 
     def compact(self) -> None:
         """Fold all writes into one snapshot, which is then read without a shuffle."""
-        if len(_live(self.writes())) > 1:
+        if len(self.live_writes()) > 1:
             self.replace(self.stored_rows())
 
     def read(self, as_of: int | None = None) -> DataFrame:
@@ -174,8 +177,7 @@ class Table:
     def stored_rows(self, as_of: int | None = None) -> DataFrame:
         """The content with its hidden columns. Later writes do not change the returned frame."""
         definition = self._required_definition()
-        live = _live([write for write in self.writes() if as_of is None or write.number <= as_of])
-        key, order = definition.row_key, definition.order
+        live, key, order = self.live_writes(as_of), definition.row_key, definition.order
         if not key or len(live) <= 1:
             return self.written_rows(live)
         has_few_changes = self._size(live[1:]) <= BROADCAST_LIMIT_BYTES
@@ -192,7 +194,7 @@ class Table:
         """The stored rows of a keyed table whose key occurs in `wanted`, picked before versions are compared."""
         definition = self._required_definition()
         keys = broadcast_if_small(wanted.select(*definition.keys).distinct())
-        picked = lookup(self.written_rows(_live(self.writes())), keys, definition.keys, "left_semi")
+        picked = lookup(self.written_rows(self.live_writes()), keys, definition.keys, "left_semi")
         return versions.latest(picked, definition.row_key, definition.order)
 
     def written_rows(self, writes: Sequence[Write]) -> DataFrame:
@@ -213,48 +215,26 @@ class Table:
         keys = [*definition.keys, "valid_from"] if definition.keep_history else definition.keys
         return versions.changes_between(self.read(since), self.read(), keys)
 
-    def stream(self, batch_limit: Mapping[str, int] = BY_BYTES) -> DataFrame:
+    def stream(self) -> DataFrame:
         """The content of an append-only table, write by write, as a stream."""
-        writes = self.writes()
-        live = _live(writes)
-        pattern = "[0-9]*" if live == writes else "{" + ",".join(write.name for write in live) + "}"
-        reader = stream_reader(self.spark, batch_limit).schema(self._required_definition().schema)
+        pattern = "[0-9]*"
+        if self.obsolete_folders():
+            pattern = "{" + ",".join(write.name for write in self.live_writes()) + "}"
+        reader = stream_reader(self.spark).schema(self._required_definition().schema)
         return reader.parquet(f"{self.folder}/{pattern}")
 
     def obsolete_folders(self) -> list[str]:
         """The writes that a snapshot has superseded. Only `as_of` reads still need their files."""
-        writes = self.writes()
-        return [f"{self.folder}/{write.name}" for write in writes[: len(writes) - len(_live(writes))]]
-
-    def register(self, database: str) -> None:
-        """Offer the table to SQL as an external Parquet table, with its comment and properties.
-
-        An append-only table shows later writes by itself. Any other is shown as it is now.
-        """
-        definition = self._required_definition()
-        location = self.folder
-        if self.writes() and (definition.keys or _live(self.writes())[0].kind == "snapshot"):
-            self.compact()
-            location = self.folder / self.writes()[-1].name
-        hidden = () if definition.keep_history else definition.hidden
-        columns = StructType([column for column in definition.schema if column.name not in hidden])
-        name = f"{quoted(database)}.{quoted(self.name)}"
-        properties = ", ".join(f"{_literal(k)} = {_literal(v)}" for k, v in definition.properties.items())
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({columns.toDDL()}) USING parquet"
-            f" OPTIONS (recursiveFileLookup 'true') LOCATION {_literal(location.uri)}"
-            f" COMMENT {_literal(definition.comment)}" + (f" TBLPROPERTIES ({properties})" if properties else "")
-        )
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location.uri)}")
+        first_live = min((write.number for write in self.live_writes()), default=0)
+        return [f"{self.folder}/{write.name}" for write in self.writes() if write.number < first_live]
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
         label = _checked_name(label or uuid4().hex)
         if self.has(label):
             return
         definition = self.definition or self.define(Definition(rows.schema)).definition
-        unknown = set(rows.columns) - set(definition.schema.names)
-        if unknown:
-            raise ValueError(f"{self.name} has no columns {sorted(unknown)}.")
+        if misfits := definition.misfits(rows.schema):
+            raise ValueError(f"{self.name} has no place for the columns {misfits}.")
         draft = self.folder.draft()
         rows.write.parquet(draft.uri)
         self._publish(draft, kind, label)
@@ -300,23 +280,15 @@ class Lake:
         return self.table(name).read()
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table's content and return it as stored."""
+        """Replace a table's content and return it as stored. Other columns than before start a new generation."""
         table = self.table(name)
+        if table.definition and table.definition.schema.simpleString() != rows.schema.simpleString():
+            table = self.table(name, table.generation + 1)
         table.replace(rows)
         return table.read()
 
-    def register(self, database: str) -> None:
-        """Offer every table to SQL in a database of the session's catalog."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-        for name in self.names():
-            self.table(name).register(database)
-
 
 def _checked_name(name: str) -> str:
     if not re.fullmatch(r"[^\W_][\w.-]*", name):
         raise ValueError(f"{name!r} cannot name a folder: use letters, digits, dots, hyphens and underscores.")
     return name
-
-
-def _literal(text: str) -> str:
-    return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"
