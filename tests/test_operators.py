@@ -116,6 +116,24 @@ def test_walks_find_roots_breaks_and_loops_at_any_depth(spark):
     )
 
 
+def test_walks_in_a_random_forest_agree_with_following_each_link(scattered):
+    draw = random.Random(4)
+    parents = {node: draw.choice([node - 1, node - 1, node - 2, node - 3, draw.randrange(420)]) for node in range(400)}
+    roots = set(draw.sample(sorted(parents), 12))
+
+    def follow(start: int) -> tuple:
+        path = [start]
+        while path[-1] in parents and path[-1] not in roots and path[-1] not in path[:-1]:
+            path.append(parents[path[-1]])
+        if path[-1] in roots:
+            return start, "rooted", path[-1], len(path) - 1
+        return start, "loop" if path[-1] in parents else "broken", None, None
+
+    nodes = [(node, parent, node in roots) for node, parent in parents.items()]
+    traced = graphs.trace_to_roots(scattered.createDataFrame(nodes, ["node", "parent", "is_root"]))
+    assert_rows(traced, map(follow, parents))
+
+
 def test_components_of_a_shuffled_chain_and_a_random_graph(spark):
     draw = random.Random(3)
     chain = draw.sample(range(100), 100)

@@ -30,9 +30,12 @@ def trace_to_roots(nodes: DataFrame) -> DataFrame:
     finished, unfinished = [walks.where(status.isNotNull())], walks.where(status.isNull())
     open_before, open_now = None, unfinished.count()
     while open_now not in (0, open_before):
-        walks = _extend_walks(unfinished, union_all([*finished, unfinished]))
-        finished.append(walks.where(status.isNotNull()))
-        unfinished = walks.where(status.isNull())
+        extended = _extend_walks(unfinished, walks)
+        ended, unfinished = extended.where(status.isNotNull()), extended.where(status.isNull())
+        finished.append(ended)
+        # A walk now stands where another stood before, so each pass needs only what the last one touched.
+        reached = ended.select(F.col("via").alias("node"), "at", F.col("via_hops").alias("hops"), "status")
+        walks = union_all([extended, reached.distinct()])
         open_before, open_now = open_now, unfinished.count()
     rooted = status == "rooted"
     return union_all([*finished, unfinished.withColumn("status", F.lit("loop"))]).select(
@@ -48,6 +51,8 @@ def _extend_walks(unfinished: DataFrame, walks: DataFrame) -> DataFrame:
             "onward.at",
             (F.col("hops") + F.col("onward.hops")).alias("hops"),
             F.when(F.col("onward").isNull(), "broken").otherwise(F.col("onward.status")).alias("status"),
+            F.col("at").alias("via"),
+            F.col("onward.hops").alias("via_hops"),
         )
     )
 

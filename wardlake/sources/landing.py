@@ -52,7 +52,7 @@ def _read_text(root: Location, relative_paths: Sequence[str]) -> DataFrame:
 
 
 def _relative_file(root: Location, uri: str) -> Column:
-    return paths.whole_file(F.substr(paths.decoded(uri), F.lit(len(root.uri) + 2))).alias("file_path")
+    return F.substr(paths.decoded(paths.whole_file(uri)), F.lit(len(root.uri) + 2)).alias("file_path")
 
 
 def measure_files(root: Location, relative_paths: Sequence[str]) -> DataFrame:
@@ -81,6 +81,7 @@ def read_numbered_lines(root: Location, relative_paths: Sequence[str]) -> DataFr
         _relative_file(root, "part"), F.count("*").alias("lines"), F.max("position").alias("last")
     )
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy(*block))
-    shifts = sizes.select(*block, "file_path", (lines_so_far - F.col("last")).alias("shift"))
+    # Stored, so that a caller's filter on paths is evaluated per block and not pushed down to every line.
+    shifts = materialize(sizes.select(*block, "file_path", (lines_so_far - F.col("last")).alias("shift")))
     line_no = (F.col("position") + F.col("shift")).alias("line_no")
     return lookup(lines, broadcast_if_small(shifts), block).select("file_path", line_no, "file_time", "value")

@@ -1,6 +1,7 @@
 """A flow: one streaming query, its saved progress, and the tables that it writes."""
 
 from collections.abc import Callable, Mapping, Sequence
+from threading import Lock
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -10,6 +11,9 @@ from wardlake.sources.checked_writes import append_checked
 from wardlake.sources.tables import Lake, Table
 from wardlake.streaming import event_log
 
+# PySpark connects its callbacks on first use, which is not safe from several threads at once.
+_CALLBACK_SETUP = Lock()
+
 
 class Flow:
     """Progress and tables belong to a numbered generation.
@@ -50,7 +54,8 @@ class Flow:
                 errors.append(error)
                 raise
 
-        writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch)
+        with _CALLBACK_SETUP:
+            writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch)
         query = writer.option("checkpointLocation", self.progress.uri).trigger(availableNow=True).start()
         try:
             query.awaitTermination()
