@@ -48,6 +48,13 @@ def assert_rows(actual: DataFrame | pa.Table, expected) -> None:
     assert list((found - wanted).items())[:3] == list((wanted - found).items())[:3] == []
 
 
+def make_frame(spark: SparkSession, rows, columns: str) -> DataFrame:
+    """A frame of tuples, passed through Arrow so that using it starts no Python workers."""
+    schema = StructType.fromDDL(columns)
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def staged(spark: SparkSession, entity: str, *rows: dict) -> DataFrame:
     """Rows of a stage table. Columns that are not given are null, and `file_time` is the file's time."""
     schema = StructType([*STAGED_PROVENANCE, *bundled_spec(entity).schema])

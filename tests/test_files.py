@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, at, file_bytes, write_file
+from tests.helpers import assert_rows, at, file_bytes, make_frame, write_file
 from wardlake.production.listings import folder_inventory
 from wardlake.sources import file_tasks, files
 from wardlake.sources.landing import measure_files, read_numbered_lines
@@ -21,7 +21,7 @@ def numbered(file_path: str) -> list[tuple]:
 
 
 def lines_frame(spark, rows):
-    return spark.createDataFrame(rows, "file_path string, line_no bigint, file_time timestamp, value string")
+    return make_frame(spark, rows, "file_path string, line_no bigint, file_time timestamp, value string")
 
 
 @pytest.mark.parametrize("lines_per_part", [1000, 7])

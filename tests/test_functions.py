@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from tests.helpers import assert_rows, at, records
+from tests.helpers import assert_rows, at, make_frame, records
 from wardlake.functions import csv, draws, json, paths, requests, time
 from wardlake.operators.lines import conform, parse_lines, parse_problems, type_fields
 
@@ -30,7 +30,7 @@ def csv_line(fields: list[str]) -> str:
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.text('a ,"\\#é\t', max_size=5), min_size=3, max_size=3), min_size=60, max_size=90))
 def test_any_fields_survive_quoting_and_splitting(spark, rows):
-    lines = spark.createDataFrame([(csv_line(fields), fields) for fields in rows], "value string, given array<string>")
+    lines = make_frame(spark, [(csv_line(fields), fields) for fields in rows], "value string, given array<string>")
     line = F.col("value")
     split = lines.withColumns(
         {"fields": csv.split_fields(line), "restored": F.array_join(csv.split_cells(line), ",") == line}
@@ -69,7 +69,7 @@ def test_fields_are_read_strictly(scattered, text, data_type, value):
 
 def test_lines_are_padded_or_cut_and_reported(spark):
     schema = StructType.fromDDL("name string, size int")
-    lines = spark.createDataFrame([[text] for text in ("Id,x", "name,size", "a,1", "", "b", "c,2,3", "d,x")], ["value"])
+    lines = make_frame(spark, zip(["Id,x", "name,size", "a,1", "", "b", "c,2,3", "d,x"]), "value string")
     assert_rows(parse_lines(lines, schema, "name,size"), [("a", 1), (None, None), ("b", None), ("c", 2), ("d", None)])
     assert_rows(
         parse_problems(lines, schema, "name,size"),
@@ -83,7 +83,7 @@ def test_lines_are_padded_or_cut_and_reported(spark):
 
 
 def test_conforming_types_what_was_rescued_and_rescues_what_no_longer_fits(spark):
-    fields = spark.createDataFrame([([" 1.5 ", "n/a", "x"],), (["2", "7", ""],)], "fields array<string>")
+    fields = make_frame(spark, [([" 1.5 ", "n/a", "x"],), (["2", "7", ""],)], "fields array<string>")
     bronze = type_fields(fields, StructType.fromDDL("COST bigint, CODE string, AT date"))
     target = StructType.fromDDL("cost double, code bigint, twice int, _rescued_data string")
     assert_rows(

@@ -8,7 +8,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, at
+from tests.helpers import assert_rows, at, make_frame
 from wardlake.operators import expectations, graphs, intervals, ordered, versions
 from wardlake.operators.expectations import Action, ExpectationError, Rule
 from wardlake.operators.joins import orphans, single_value
@@ -23,7 +23,7 @@ def test_running_aggregates_carry_across_slices(scattered):
     draw = random.Random(0)
     rows = [(hot_key(draw), place, draw.choice([None, *range(-5, 50)])) for place in range(300)]
     ordering = ordered.Ordering(["key"], ["place"])
-    sliced = ordering.slice(scattered.createDataFrame(rows, "key string, place int, value int"))
+    sliced = ordering.slice(make_frame(scattered, rows, "key string, place int, value int"))
     assert sliced.where("key = 'hot'").select(ordered.SLICE).distinct().count() > 2
     summed = ordering.before(sliced, "sum_before", ordered.SUM, F.col("value"))
     result = ordering.after(summed, "least_after", ordered.LEAST, F.col("value"))
@@ -46,7 +46,7 @@ def test_exact_quantiles_stand_at_their_positions(scattered):
     draw = random.Random(1)
     rows = [(hot_key(draw), draw.randrange(60)) for _ in range(301)] + [("single", 7)]
     groups = {key: sorted(value for other, value in rows if other == key) for key, _ in rows}
-    frame = scattered.createDataFrame(rows, "key string, value int")
+    frame = make_frame(scattered, rows, "key string, value int")
     assert_rows(
         ordered.exact_quantiles(frame, ["key"], "value", {"low": 0.25, "high": 0.75}),
         [(key, len(xs), *(xs[math.ceil(q * len(xs)) - 1] for q in (0.25, 0.75))) for key, xs in groups.items()],
@@ -59,7 +59,7 @@ def periods(scattered):
     for number in range(200):
         start = at("2024-01-01") + timedelta(days=draw.randrange(400))
         rows.append((hot_key(draw), number, start, start + timedelta(days=draw.choice([0, 1, 2, 3] * 9 + [90]))))
-    return rows, scattered.createDataFrame(rows, "key string, id int, starts timestamp, ends timestamp")
+    return rows, make_frame(scattered, rows, "key string, id int, starts timestamp, ends timestamp")
 
 
 def test_the_next_period_starts_strictly_after_the_end(periods):
@@ -84,14 +84,14 @@ def test_periods_that_touch_share_an_episode(periods):
 
 def test_history_skips_repeats_but_not_returns(scattered):
     values = ["a"] * 40 + [None] * 40 + ["a"] * 20
-    states = scattered.createDataFrame([("k", v, n) for n, v in enumerate(values)], "key string, v string, n int")
+    states = make_frame(scattered, [("k", v, n) for n, v in enumerate(values)], "key string, v string, n int")
     assert_rows(versions.history(states, ["key"], "n"), [("k", "a", 0, 40), ("k", None, 40, 80), ("k", "a", 80, None)])
 
 
 def test_the_change_feed_matches_null_keys_and_nan(spark):
     schema, nan = "key string, value double", float("nan")
-    old = spark.createDataFrame([(None, 1.0), ("same", nan), ("gone", None)], schema)
-    new = spark.createDataFrame([(None, None), ("same", nan), ("new", 2.0)], schema)
+    old = make_frame(spark, [(None, 1.0), ("same", nan), ("gone", None)], schema)
+    new = make_frame(spark, [(None, None), ("same", nan), ("new", 2.0)], schema)
     assert_rows(
         versions.changes_between(old, new, ["key"]),
         [
@@ -107,7 +107,7 @@ def test_walks_find_roots_breaks_and_loops_at_any_depth(spark):
     chain = [(0, 5, True)] + [(node, node - 1, False) for node in range(1, 70)]
     loops = [(100, 100, False), (101, 102, False), (102, 103, False), (103, 101, False), (104, 103, False)]
     broken = [(200, 999, False), (201, 200, False), (202, None, False), (203, 202, False)]
-    nodes = spark.createDataFrame(chain + loops + broken, "node int, parent int, is_root boolean")
+    nodes = make_frame(spark, chain + loops + broken, "node int, parent int, is_root boolean")
     assert_rows(
         graphs.trace_to_roots(nodes),
         [(node, "rooted", 0, node) for node, _, _ in chain]
@@ -130,7 +130,7 @@ def test_walks_in_a_random_forest_agree_with_following_each_link(scattered):
         return start, "loop" if path[-1] in parents else "broken", None, None
 
     nodes = [(node, parent, node in roots) for node, parent in parents.items()]
-    traced = graphs.trace_to_roots(scattered.createDataFrame(nodes, ["node", "parent", "is_root"]))
+    traced = graphs.trace_to_roots(make_frame(scattered, nodes, "node int, parent int, is_root boolean"))
     assert_rows(traced, map(follow, parents))
 
 
@@ -142,12 +142,12 @@ def test_components_of_a_shuffled_chain_and_a_random_graph(spark):
     for one, other in edges:
         joined = component[one] | component[other]
         component.update(dict.fromkeys(joined, joined))
-    found = graphs.connected_components(spark.createDataFrame([(max(e), min(e)) for e in edges], ["node", "least"]))
+    found = graphs.connected_components(make_frame(spark, [(max(e), min(e)) for e in edges], "node int, least int"))
     assert_rows(found, [(node, min(members)) for node, members in component.items() if node != min(members)])
 
 
 def test_null_fails_a_rule_unless_allowed(spark):
-    rows = spark.createDataFrame([(1,), (-1,), (None,), (200,)], "x int")
+    rows = make_frame(spark, [(1,), (-1,), (None,), (200,)], "x int")
     rules = [Rule("small", "x < 100"), Rule("positive", "x > 0", Action.DROP, null_ok=True)]
     assert_rows(
         expectations.tag(rows, rules),
@@ -161,8 +161,8 @@ def test_null_fails_a_rule_unless_allowed(spark):
 
 
 def test_null_links_are_no_orphans(spark):
-    children = spark.createDataFrame([("a",), ("A",), ("A",), (None,)], "id string")
-    parents = spark.createDataFrame([("a",), ("a",), (None,)], "id string")
+    children = make_frame(spark, [("a",), ("A",), ("A",), (None,)], "id string")
+    parents = make_frame(spark, [("a",), ("a",), (None,)], "id string")
     assert_rows(orphans(children, parents, ["id"]), [("A",), ("A",)])
 
 
@@ -175,6 +175,6 @@ def test_a_single_value_is_null_unique_or_an_error(spark):
 
 
 def test_profiles_of_no_rows_and_of_signed_zeros(spark):
-    numbers = spark.createDataFrame([(0.0,), (-0.0,), (float("nan"),), (None,)], "x double")
+    numbers = make_frame(spark, [(0.0,), (-0.0,), (float("nan"),), (None,)], "x double")
     assert_rows(profile_columns(numbers), [("x", 1, 4, 1, 2, 0.0, 0.0)])
     assert_rows(profile_columns(numbers.limit(0)), [("x", 1, 0, 0, 0, None, None)])

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, at, staged
+from tests.helpers import assert_rows, at, make_frame, staged
 from wardlake.plans.upserts import PlannedStop
 from wardlake.sources.tables import Table
 from wardlake.streaming.awaiting import release_when_parent_arrives
@@ -38,7 +38,7 @@ def with_stops(monkeypatch):
 def test_a_repeat_is_dropped_in_any_later_batch(spark, lake, with_stops):
     source = lake.table("source")
     for delivery in ([("a",), ("a",), (None,)], [("A",), (None,), ("a",)]):
-        source.append(spark.createDataFrame(delivery, "text string"))
+        source.append(make_frame(spark, delivery, "text string"))
         table = with_stops(lambda: append_distinct(lake, "once", source.stream()))
     first, second = table.writes()
     assert_rows(table.written_rows([first]), [("a",), (None,)])
@@ -63,8 +63,8 @@ def test_a_child_waits_until_its_parent_comes_and_is_released_once(spark, lake,
     children, parents, columns = lake.table("children"), lake.table("parents"), "id string, ingest_time timestamp"
     days = [at(f"2024-06-0{day}") for day in (1, 2)]
     for day, child_ids, parent_ids in zip(days, ("abc", "a"), ("a", "ab"), strict=True):
-        children.append(spark.createDataFrame([(each, day) for each in child_ids], columns))
-        parents.append(spark.createDataFrame([(each, day) for each in parent_ids], columns))
+        children.append(make_frame(spark, [(each, day) for each in child_ids], columns))
+        parents.append(make_frame(spark, [(each, day) for each in parent_ids], columns))
         gate = with_stops(lambda: release_when_parent_arrives(lake, "gate", children.stream(), parents.stream(), "id"))
     assert_rows(gate.released.read(), [("a", days[0], days[0]), ("b", days[0], days[1]), ("a", days[1], days[1])])
     assert_rows(gate.waiting.read(), [("c", days[0])])
@@ -82,6 +82,6 @@ def test_a_late_event_revises_its_day_and_a_repeat_does_not(spark, lake, with_st
         ([first, event("3", "2024-06-01", 55, 45)], (150, 50, 0.25, True)),
     ]
     for events, figures in deliveries:
-        source.append(spark.createDataFrame(events, columns))
+        source.append(make_frame(spark, events, columns))
         rates = with_stops(lambda: update_drop_rates(lake, source.stream()))
         assert_rows(rates.read(), [("f", date(2024, 6, 1), *figures), ("f", date(2024, 12, 1), 0, 0, None, False)])

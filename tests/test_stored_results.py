@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, run_sql, save_tables, staged
+from tests.helpers import assert_rows, make_frame, run_sql, save_tables, staged
 from wardlake.operators.expectations import Action, ExpectationError, Rule, counters
 from wardlake.plans import integrity, quality, streams, upserts
 from wardlake.plans.sql import statement
@@ -64,7 +64,7 @@ def test_repaired_rows_compete_under_their_own_time_and_leave_the_quarantine(spa
         *({"encounter_id": name} for name in ("ambiguous", "unknown", None)),
     ]
     named = [("newer", "p"), ("older", "p"), ("ambiguous", "p"), ("ambiguous", "P"), ("unknown", None), (None, "p")]
-    evidence = spark.createDataFrame(named, "encounter_id string, patient_id string")
+    evidence = make_frame(spark, named, "encounter_id string, patient_id string")
     load = SilverLoad(lake, bundled_spec("encounters"), staged(spark, "encounters", *rows), ["row_id"]).update()
     integrity.repair_quarantine(load, evidence)
     writes = load.table.writes(), load.quarantine.writes()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.helpers import assert_rows, executed_plan
+from tests.helpers import assert_rows, executed_plan, make_frame
 from wardlake.sources import tables
 from wardlake.sources.catalog import register_lake
 from wardlake.sources.scratch import materialize
@@ -18,7 +18,7 @@ COLUMNS = "key string, value string, sequence int"
 
 @pytest.fixture
 def frame(spark):
-    return lambda *rows: spark.createDataFrame(list(rows), COLUMNS).coalesce(1)
+    return lambda *rows: make_frame(spark, list(rows), COLUMNS).coalesce(1)
 
 
 @pytest.fixture
