@@ -85,3 +85,9 @@ def test_tasks_that_run_again_after_publishing_change_nothing(tmp_path):
         drafted = list(file_tasks.write_parts(*where, iter([lines[:1], lines[1:]])))
         list(file_tasks.publish(*where, iter(drafted)))
         assert [part.read_text() for part in sorted((tmp_path / "x.csv").iterdir())] == ["a\na\n", "a\n"]
+
+
+def test_times_can_also_be_set_through_hadoop(spark, volume, tmp_path):
+    part = write_file(tmp_path / "_drafts/part-0.csv", ["a"])
+    files._stamp_times(make_frame(spark, [("_drafts/part-0.csv", 1_500_000)], "draft string, micros bigint"), volume)
+    assert part.stat().st_mtime == 1.5

@@ -87,6 +87,19 @@ def test_bronze_keeps_lines_with_their_provenance(lake, landing):
     assert tables["devices"].read().count() == 0
 
 
+def test_an_entity_may_lack_a_folder_but_the_landing_area_must_exist(lake, landing):
+    with pytest.raises(FileNotFoundError):
+        update(lake, landing)
+    landing.mkdir()
+    assert update(lake, landing).read("visits").isEmpty()
+    assert list(landing.iterdir()) == []
+    land(landing, "visits", *OLDER)
+    assert update(lake, landing).read("visits").count() == 2
+    with pytest.raises(FileNotFoundError):
+        update(lake, landing / "mistyped", full_refresh=True)
+    assert lake.table("visits_bronze").generation == update(lake, landing).table("visits").generation == 0
+
+
 def test_bronze_rows_are_clustered_by_file(lake, landing):
     for number in range(20):
         land(landing, "payers", f"run{number:02d}", ["x"] * (number + 1))
@@ -99,8 +112,8 @@ def test_bronze_rows_are_clustered_by_file(lake, landing):
 @pytest.mark.parametrize("last_output", ["quarantine", "silver", "log"])
 def test_a_stop_between_writes_loses_and_repeats_nothing(spark, lake, landing, last_output):
     spec = parse_spec(VISITS)
-    rows = parse_lines(stream_lines(entity_folder(spark, str(landing), "visits")), spec.schema)
     land(landing, "visits", *OLDER)
+    rows = parse_lines(stream_lines(entity_folder(spark, str(landing), "visits")), spec.schema)
     before = SilverLoad(lake, spec, rows).update().table.read()
 
     def stop(output: str) -> None:

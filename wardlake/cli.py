@@ -139,5 +139,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     try:
         args.action(build_session(args.master), args)
-    except (SpecError, ExpectationError, headed.BadFilesError) as error:
+    except (SpecError, ExpectationError, headed.BadFilesError, FileNotFoundError) as error:
         raise SystemExit(str(error)) from error

@@ -17,11 +17,19 @@ from wardlake.sources.storage import Location
 _CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
 
+def _escaped(path: str) -> str:
+    """The path in a form that Spark does not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def entity_folder(spark: SparkSession, landing_root: str, entity: str, sub_path: str | None = None) -> Location:
-    """An entity's landing folder. An empty sub-path is the same as none."""
+    """An entity's landing folder, which need not exist yet. An empty sub-path is the same as none."""
     root = Location(spark, landing_root)
-    sub_path = (sub_path or "").strip("/")
-    return root / sub_path / entity if sub_path else root / entity
+    if sub_path := (sub_path or "").strip("/"):
+        root /= sub_path
+    if not root.exists():
+        raise FileNotFoundError(f"There is no landing area at {root}.")
+    return root / entity
 
 
 def stream_lines(folder: Location, whole_files: bool = False) -> DataFrame:
@@ -29,9 +37,11 @@ def stream_lines(folder: Location, whole_files: bool = False) -> DataFrame:
 
     With `whole_files`, batches have no size limit, so all parts of a file are in the same batch.
     """
-    folder.make_folder()
+    # As a pattern, the name may match nothing: an entity has no folder until its first file lands.
+    parent, name = folder.uri.rsplit("/", 1)
+    reader = stream_reader(folder.spark, {} if whole_files else BY_BYTES).options(**_CSV_FILES)
+    lines = reader.text(f"{_escaped(parent)}/{{{name}}}")
     metadata = F.struct(*(f"_metadata.{name}" for name in FILE_METADATA.names))
-    lines = stream_reader(folder.spark, {} if whole_files else BY_BYTES).options(**_CSV_FILES).text(folder.uri)
     return lines.select(metadata.alias("file_metadata"), F.current_timestamp().alias("ingest_time"), "value")
 
 
@@ -46,9 +56,8 @@ def file_headers(batch: DataFrame) -> DataFrame:
 
 
 def _read_text(root: Location, relative_paths: Sequence[str]) -> DataFrame:
-    escaped = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in relative_paths)
     reader = session_preferring(root.spark, MANY_SMALL_FILES).read.options(**_CSV_FILES)
-    return reader.text([f"{root}/{path}" for path in escaped])
+    return reader.text([_escaped(f"{root}/{path}") for path in relative_paths])
 
 
 def _relative_file(root: Location, uri: str) -> Column:
