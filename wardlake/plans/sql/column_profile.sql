@@ -12,10 +12,13 @@ WITH measured AS (
 SELECT
     entity,
     column_name,
-    count(*) AS row_count,
-    count(*) - count(text) AS null_count,
+    count(row_id) AS row_count,
+    count(row_id) - count(text) AS null_count,
     count(DISTINCT if(type = 'DOUBLE' AND text = '-0.0', '0.0', text)) AS distinct_count,
     min(measure) AS min_value,
     max(measure) AS max_value
 FROM measured
+RIGHT JOIN (
+    SELECT entity, unnest(regexp_extract_all(spec ->> '$.ddl.schema', '(\w+) [A-Z]', 1)) AS column_name
+    FROM source_specs) USING (entity, column_name)
 GROUP BY 1, 2

@@ -14,10 +14,11 @@ WITH keyed AS (
 SELECT
     entity,
     'primary_key' AS constraint_name,
-    sum(copies)::BIGINT AS row_count,
+    coalesce(sum(copies), 0)::BIGINT AS row_count,
     sum(if(repeated, copies, 0))::BIGINT AS violating_rows,
     count(*) FILTER (repeated) AS repeated_keys
 FROM (SELECT entity, count(*) AS copies, copies > 1 AND list_count(key) > 0 AS repeated FROM keyed GROUP BY entity, key)
+RIGHT JOIN source_specs USING (entity)
 GROUP BY entity
 UNION ALL
 SELECT 'patients', 'not_null:patient_id', count(*), count(*) - count(patient_id), NULL FROM patients_stage
