@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from wardlake.functions.columns import all_of, quoted, total
 from wardlake.operators.frames import union_all, where_present
@@ -30,7 +30,7 @@ def _value_bytes(field: StructField) -> Column:
     value = F.col(quoted(field.name))
     if isinstance(field.dataType, (ArrayType, MapType, StructType)):
         return F.coalesce(4 * F.octet_length(F.to_json(value)), F.lit(0)) + 16
-    if isinstance(field.dataType, StringType):
+    if isinstance(field.dataType, (BinaryType, StringType)):
         return F.coalesce(F.octet_length(value), F.lit(0)) + 16
     return F.lit(24)
 

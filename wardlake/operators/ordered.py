@@ -78,10 +78,16 @@ class Ordering:
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
-    """Number all rows from 1 in a unique ascending order, without sorting them in one task."""
-    ordering = Ordering((), order)
-    counted = ordering.before(ordering.slice(rows), name, SUM, F.lit(1))
-    return counted.withColumn(name, F.col(name) + 1).drop(SLICE)
+    """Number all rows from 1 in an ascending order, without sorting them in one task. Ties go in any order.
+
+    Each task counts through its own range, and is then shifted by the sizes of the ranges before it.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    counted = materialize(in_order.withColumns({SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    slices = counted.groupBy(SLICE).agg(F.count("*").alias("_rows"), F.max(name).alias("_last"))
+    reached = F.sum("_rows").over(Window.partitionBy(F.lit(0)).orderBy(SLICE))
+    shifts = F.broadcast(slices.select(SLICE, (reached - F.col("_last")).alias("_shift")))
+    return counted.join(shifts, SLICE).withColumn(name, F.col(name) + F.col("_shift")).drop(SLICE, "_shift")
 
 
 def top_k(rows: DataFrame, order: Sequence[Column | str], k: int = 1) -> DataFrame:

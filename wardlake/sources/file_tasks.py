@@ -28,7 +28,8 @@ def _rows(batches: Batches) -> Iterator[dict]:
     return itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
 
 
-def _open(root: str) -> tuple[fs.FileSystem, str]:
+def open_store(root: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds a folder, and the folder's path in it."""
     if root.startswith("file:"):
         return fs.LocalFileSystem(), root.removeprefix("file:")
     return fs.FileSystem.from_uri(root)
@@ -36,7 +37,7 @@ def _open(root: str) -> tuple[fs.FileSystem, str]:
 
 def list_folders(root: str, recursive: bool, batches: Batches) -> Batches:
     """Replace each folder row by what the folder holds, leaving out hidden names. File rows pass."""
-    store, base = _open(root)
+    store, base = open_store(root)
     for batch in batches:
         yield batch.filter(pc.invert(batch["is_folder"])).cast(LISTED)
         for folder in batch.filter(batch["is_folder"])["path"].to_pylist():
@@ -61,7 +62,7 @@ def _draft_folder(drafts: str, file_path: str) -> str:
 def _write_part(root: str, drafts: str, part: dict, content: Iterable) -> pa.RecordBatch:
     if {"", ".", ".."} & set(part["file_path"].split("/")):
         raise ValueError(f"{part['file_path']!r} is not a path below {root}.")
-    store, base = _open(root)
+    store, base = open_store(root)
     folder = _draft_folder(drafts, part["file_path"])
     store.create_dir(f"{base}/{folder}")
     attempt = f"{base}/{drafts}/{uuid4().hex}"
@@ -104,7 +105,7 @@ def _next_line_start(source: pa.NativeFile, offset: int) -> int:
 
 def copy_parts(root: str, drafts: str, batches: Batches) -> Batches:
     """Copy the lines that begin between `start` and `end` of each `source` into a draft part."""
-    store, base = _open(root)
+    store, base = open_store(root)
     for part in _rows(batches):
         with store.open_input_file(f"{base}/{part['source']}") as source:
             start, end = (_next_line_start(source, part[edge]) for edge in ("start", "end"))
@@ -114,7 +115,7 @@ def copy_parts(root: str, drafts: str, batches: Batches) -> Batches:
 
 def publish(root: str, drafts: str, batches: Batches) -> Batches:
     """Rename each drafted file into place: a single part as a plain file, several as a folder."""
-    store, base = _open(root)
+    store, base = open_store(root)
     for batch in batches:
         for file_path in batch["file_path"].to_pylist():
             folder, target = f"{base}/{_draft_folder(drafts, file_path)}", f"{base}/{file_path}"

@@ -46,14 +46,17 @@ class Location:
     def set_modified(self, epoch_millis: int) -> None:
         self._fs.setTimes(self._path, epoch_millis, -1)
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         """The content of a small file."""
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
     def write_bytes(self, content: bytes) -> None:
         """Create a small file, which must not exist yet."""
         stream = self._fs.create(self._path, False)
