@@ -35,7 +35,7 @@ class SubsequenceKernel:
     Each letter that an occurrence skips multiplies its weight by `decay`, and it may skip `max_gaps` in all.
     """
 
-    lengths: tuple[int, ...] = (3, 4, 5)
+    lengths: tuple[int, ...] = (3, 4)
     decay: float = 0.7
     max_gaps: int = 2
 
@@ -76,7 +76,8 @@ class SubsequenceKernel:
     def matrix(self, words: pa.BinaryArray, landmarks: pa.BinaryArray) -> np.ndarray:
         """The normalised kernel between each word and each landmark."""
         theirs = self.embed(landmarks)
-        theirs = Embedding(*(column[np.argsort(theirs.feature, kind="stable")] for column in theirs))
+        by_feature = np.argsort(theirs.feature, kind="stable")
+        theirs = Embedding(*(column[by_feature] for column in theirs))
         result = np.empty((len(words), len(landmarks)), np.float32)
         for start in range(0, len(words), _WORDS_AT_ONCE):
             ours, rows = self.embed(words[start : start + _WORDS_AT_ONCE]), result[start : start + _WORDS_AT_ONCE]

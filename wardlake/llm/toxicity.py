@@ -1,9 +1,9 @@
 """Find insults with a string-kernel support vector machine that is trained on labelled sentences.
 
 A sentence has the margin of its worst word, as in the multiple-instance machine of Andrews et al.
-(2002), and a document that of its worst sentence, so one insult counts in a text of any length. The
-kernel tolerates inserted and missing letters. Other characters inside a word are skipped, and letters
-that are spaced out are read as one word.
+(2002), and a document that of its worst sentence, so an insult is not diluted by a long text. How much
+a lone insult counts is learned from the labels. The kernel tolerates inserted and missing letters. Other
+characters inside a word are skipped, and letters that are spaced out are read as one word.
 
 Every row is scored by its whole text alone, so ids and repeated rows play no part. A null text, or
 one without a letter, scores 0. Training leaves out null labels and texts, counts a repeated text once,
@@ -29,11 +29,12 @@ from wardlake.llm.words import WordCache, code_points, every_character, lowered_
 THRESHOLD = 0.5
 
 _LONGEST_WORD = 32
-_SPLIT_BYTES = 256 << 10
+_BLOCK_BYTES = 2 << 20
 _STEM_LETTERS = (3, 4, 5, 6, 7, 8, 10, _LONGEST_WORD)
-_LEAST_LIFT = 100
+_LEAST_LIFT = 15
 _LEAST_GAIN = 1.0
-_SCORE_SLOPE = 3
+_DEFAULT_CALIBRATION = (0.0, 6.0, 0.0)
+_CALIBRATION_STEPS = 500
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,14 @@ class Training:
     landmarks: int = 1024
     kernel: SubsequenceKernel = SubsequenceKernel()
     cost: float = 20.0
-    mining_passes: int = 3
+    passes: int = 3
+
+
+class ToxicityModel(NamedTuple):
+    """The machine, and the weights that turn a text's margins into a probability."""
+
+    machine: KernelMachine
+    calibration: np.ndarray
 
 
 class _Words(NamedTuple):
@@ -61,15 +69,6 @@ class _Splitter:
         self._is_letter, self._is_space = np.strings.isalpha(every_character()), np.strings.isspace(every_character())
 
     def __call__(self, texts: pa.StringArray) -> _Words:
-        parts, sentences = [], 0
-        for block in text_blocks(texts, _SPLIT_BYTES):
-            letters, sentence, text = self._split(texts[block])
-            parts.append((letters, (sentence + sentences).astype(np.int32), (text + block.start).astype(np.int32)))
-            sentences += sentence.max(initial=0)
-        letters, sentence, text = zip(*parts, strict=True)
-        return _Words(pa.concat_arrays(letters), np.concatenate(sentence), np.concatenate(text))
-
-    def _split(self, texts: pa.StringArray) -> _Words:
         points, text_ends = lowered_code_points(texts)
         is_space, at = self._is_space[points], np.flatnonzero(self._is_letter[points])
         starts = run_starts(np.cumsum(is_space, dtype=np.int32)[at])
@@ -113,12 +112,13 @@ def _index_words(*groups: pa.StringArray) -> tuple[pa.BinaryArray, list[_Occurre
     split, vocabulary, indexed = _Splitter(), pa.nulls(0, pa.binary()), []
     for texts in groups:
         parts, sentences = [], 0
-        for block in text_blocks(texts, 1 << 20):
+        for block in text_blocks(texts, _BLOCK_BYTES):
             letters, sentence, text = split(texts[block])
             coded = pa.concat_arrays([vocabulary, letters]).dictionary_encode()
-            parts.append((coded.indices[len(vocabulary) :].to_numpy().copy(), sentence + sentences, text + block.start))
+            word = coded.indices[len(vocabulary) :].to_numpy()
+            parts.append(np.stack([word, sentence + sentences, text + block.start], dtype=np.int32))
             vocabulary, sentences = coded.dictionary, sentences + sentence.max(initial=0)
-        indexed.append(_Occurrences(*map(np.concatenate, zip(*parts, strict=True))))
+        indexed.append(_Occurrences(*np.concatenate(parts, axis=1)))
     return vocabulary, indexed
 
 
@@ -132,32 +132,43 @@ def _witnesses(vocabulary: pa.BinaryArray, toxic: _Occurrences, clean: _Occurren
     size, words = len(vocabulary), toxic.word.astype(np.uint64)
     fresh = np.unique((np.roll(words, 1) * size + words) * size + np.roll(words, -1), return_index=True)[1]
     word, text = toxic.word[fresh], toxic.text[fresh]
-    in_toxic, in_clean = np.bincount(word, minlength=size), np.bincount(clean.word, minlength=size)
-    excess = in_toxic - _LEAST_LIFT * in_clean * len(word) / len(clean.word)
-    beyond_chance = np.log(size) / np.log1p(len(clean.word) / len(word))
-    texts, stems_of_words, holders = text.max() + 1, [], []
+    odds = len(word) / len(clean.word)
+    in_toxic = np.bincount(word, minlength=size)
+    excess = in_toxic - _LEAST_LIFT * odds * np.bincount(clean.word, minlength=size)
+    beyond_chance, holders = np.log(size) / np.log1p(1 / odds), []
     for number, letters in enumerate(_STEM_LETTERS):
-        stem = pc.binary_slice(vocabulary, 0, 4 * letters).dictionary_encode().indices.to_numpy().astype(np.int64)
-        telling = (np.bincount(stem, excess) >= beyond_chance)[stem[word]]
-        stems_of_words.append(stem + number * size)
-        holders.append(np.unique(stems_of_words[-1][word[telling]] * texts + text[telling]))
-    chosen = _explaining_stems(*np.divmod(np.concatenate(holders), texts))
-    found = np.flatnonzero(np.isin(stems_of_words, chosen).any(axis=0) & (excess > 0))
+        beginnings = pc.binary_slice(vocabulary, 0, 4 * letters)
+        stem, length = beginnings.dictionary_encode().indices.to_numpy(), pc.binary_length(beginnings).to_numpy()
+        telling = ((np.bincount(stem, excess) >= beyond_chance)[stem] & (excess > 0))[word]
+        held = word[telling]
+        holders.append([stem[held] + np.int64(number * size), length[held], held, text[telling]])
+    found = _explaining_words(*np.concatenate(holders, axis=1))
     return found[np.argsort(-in_toxic[found], kind="stable")]
 
 
-def _explaining_stems(stem: np.ndarray, text: np.ndarray) -> list[int]:
-    """Greedily cover texts by the stems that they hold. Each stem taken halves the weight of its texts."""
-    stems, stem = np.unique(stem, return_inverse=True)
-    unexplained, chosen = np.ones(text.max(initial=0) + 1), []
-    while len(stem) and (gains := np.bincount(stem, unexplained[text])).max() > _LEAST_GAIN:
-        taken = stem == gains.argmax()
-        chosen.append(stems[gains.argmax()])
-        unexplained[text[taken]] /= 2
-        stem, text = stem[~taken], text[~taken]
+def _explaining_words(stem: np.ndarray, length: np.ndarray, word: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Greedily cover texts by the stems of their words, long ones first. Each stem halves the weight of its texts."""
+    _, first, stem = np.unique(stem, return_index=True, return_inverse=True)
+    unexplained, chosen = np.ones(text.max(initial=0) + 1), word[:0]
+    while len(stem):
+        stems, texts = np.divmod(np.unique(stem * len(unexplained) + text), len(unexplained))
+        gains = np.bincount(stems, unexplained[texts], len(first))
+        best = np.argmax((gains - _LEAST_GAIN) * length[first])
+        if gains[best] <= _LEAST_GAIN:
+            break
+        unexplained[texts[stems == best]] /= 2
+        chosen = np.union1d(chosen, word[stem == best])
+        stem, word, text = np.stack([stem, word, text])[:, ~np.isin(word, chosen)]
     return chosen
 
 
+def _with_insertions(words: pa.BinaryArray) -> pa.BinaryArray:
+    """Each word with a foreign letter put in, at each of a few places inside it."""
+    foreign = "\N{REPLACEMENT CHARACTER}".encode("utf-32-le")
+    places = ((word, len(word) * third // 12 * 4) for word in words.to_pylist() for third in (1, 2))
+    return pa.array([word[:at] + foreign + word[at:] for word, at in places], pa.binary())
+
+
 def _worst_per_sentence(clean: _Occurrences, margins: np.ndarray) -> np.ndarray:
     """The distinct words that give the sentences their margins, highest first."""
     starts, own = run_starts(clean.sentence), margins.astype(np.float32)[clean.word]
@@ -166,35 +177,64 @@ def _worst_per_sentence(clean: _Occurrences, margins: np.ndarray) -> np.ndarray:
     return worst[np.argsort(-margins[worst], kind="stable")]
 
 
-def _fit(toxic_texts: pa.StringArray, clean_texts: pa.StringArray, training: Training) -> KernelMachine:
+def _fit_sentences(
+    vocabulary: pa.BinaryArray, insults: np.ndarray, clean: _Occurrences, training: Training
+) -> tuple[KernelMachine, np.ndarray]:
     """Put the witnesses of toxic sentences above the margin, and the worst word of each clean one below it.
 
     Which words are worst depends on the machine, so each pass adds the clean sentences that fare worst.
+    Returns the machine with its margins for the vocabulary.
     """
-    machine = KernelMachine(training.kernel, pa.nulls(0, pa.binary()), np.empty(0), -1.0)
-    if not len(toxic_texts) or not len(clean_texts):
-        return machine
-    vocabulary, (toxic, clean) = _index_words(toxic_texts, clean_texts)
-    if not len(toxic.word) or not len(clean.word) or not len(insults := _witnesses(vocabulary, toxic, clean)):
-        return machine
-
-    def refit(harmless: np.ndarray) -> KernelMachine:
+    above = pa.concat_arrays([vocabulary.take(insults), _with_insertions(vocabulary.take(insults))])
+    harmless = np.setdiff1d(np.random.default_rng(0).choice(clean.word, 2 * training.landmarks), insults)
+    for _ in range(training.passes):
         landmarks = np.concatenate([insults[: training.landmarks // 2], harmless])[: training.landmarks]
-        words, signs = np.concatenate([insults, harmless]), np.repeat([1, -1], [len(insults), len(harmless)])
-        return fit_machine(training.kernel, vocabulary.take(words), signs, vocabulary.take(landmarks), training.cost)
-
-    harmless = np.unique(np.random.default_rng(0).choice(clean.word, training.landmarks))
-    machine = refit(harmless)
-    for _ in range(training.mining_passes):
+        words, signs = pa.concat_arrays([above, vocabulary.take(harmless)]), np.repeat([1, -1], [len(above), len(harmless)])
+        machine = fit_machine(training.kernel, words, signs, vocabulary.take(landmarks), training.cost)
         margins = machine.margin_function()(vocabulary)
-        harmless = np.union1d(harmless, _worst_per_sentence(clean, margins)[: 2 * training.landmarks])
-        machine = refit(harmless[np.argsort(-margins[harmless], kind="stable")])
-    return machine
+        worst = _worst_per_sentence(clean, margins)
+        harmless = np.union1d(harmless, worst[~np.isin(worst, insults)][: 3 * training.landmarks])
+        harmless = harmless[np.argsort(-margins[harmless], kind="stable")]
+    return machine, margins
+
+
+def _evidence(margins: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """For each text with words: a constant, its highest margin, and the lead of that over the second highest."""
+    starts, margins = run_starts(text), np.maximum(margins, -1, dtype=np.float32)
+    highest = np.maximum.reduceat(margins, starts)
+    reaching = np.flatnonzero(margins == np.repeat(highest, np.diff(starts, append=len(text))))
+    margins[reaching[run_starts(text[reaching])]] = -1
+    return np.stack([np.ones(len(starts)), highest, highest - np.maximum.reduceat(margins, starts)], axis=1)
+
+
+def _logistic(odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(odds / 2)) / 2
+
+
+def _calibrate(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """Platt scaling: a logistic regression on the evidence, which departs from the default only if that helps."""
+    evidence, is_toxic = np.concatenate([toxic, clean]), np.repeat([1, 0], [len(toxic), len(clean)])
+    weights = np.array(_DEFAULT_CALIBRATION)
+    # With a fixed upper bound on the curvature, every step is an improvement.
+    step = np.linalg.inv(evidence.T @ evidence / 4 + np.eye(3))
+    for _ in range(_CALIBRATION_STEPS):
+        weights -= step @ (evidence.T @ (_logistic(evidence @ weights) - is_toxic) + weights - _DEFAULT_CALIBRATION)
+    return weights
+
+
+def _fit(toxic_texts: pa.StringArray, clean_texts: pa.StringArray, training: Training) -> ToxicityModel:
+    flags_nothing = KernelMachine(training.kernel, pa.nulls(0, pa.binary()), np.empty(0), -1.0)
+    if len(toxic_texts) and len(clean_texts):
+        vocabulary, (toxic, clean) = _index_words(toxic_texts, clean_texts)
+        if len(toxic.word) and len(clean.word) and len(insults := _witnesses(vocabulary, toxic, clean)):
+            machine, margins = _fit_sentences(vocabulary, insults, clean, training)
+            return ToxicityModel(machine, _calibrate(*(_evidence(margins[each.word], each.text) for each in (toxic, clean))))
+    return ToxicityModel(flags_nothing, np.array(_DEFAULT_CALIBRATION))
 
 
 def train_toxicity(
     labelled: DataFrame, training: Training = Training(), text_column: str = "text", label_column: str = "toxic"
-) -> KernelMachine:
+) -> ToxicityModel:
     """Fit a model to a bounded sample of sentences, or of longer texts, that are labelled 1 or 0."""
     rows = labelled.select(text_or_empty(text_column).alias("text"), F.col(label_column).cast("boolean").alias("toxic"))
     sample = _sample(rows.dropna(), training)
@@ -203,28 +243,28 @@ def train_toxicity(
 
 
 class _Scorer:
-    def __init__(self, model: KernelMachine):
-        margins = model.margin_function()
-        self._split = _Splitter()
+    def __init__(self, model: ToxicityModel):
+        margins = model.machine.margin_function()
+        self._split, self._calibration = _Splitter(), model.calibration
         self._margins = WordCache(lambda words: pa.array(margins(words)), pa.float64(), max_bytes=24 << 20)
 
     def __call__(self, texts: pa.StringArray) -> pa.DoubleArray:
         words = self._split(texts)
-        starts, worst = run_starts(words.text), np.full(len(texts), -np.inf)
-        worst[words.text[starts]] = np.maximum.reduceat(self._margins(words.letters).to_numpy(), starts)
-        return pa.array((1 + np.tanh(_SCORE_SLOPE * worst / 2)) / 2)
+        scores, evidence = np.zeros(len(texts)), _evidence(self._margins(words.letters).to_numpy(), words.text)
+        scores[words.text[run_starts(words.text)]] = _logistic(evidence @ self._calibration)
+        return pa.array(scores)
 
 
-def _score(docs: DataFrame, model: KernelMachine, text_column: str) -> Column:
-    return map_texts(docs.sparkSession, partial(_Scorer, model), text_column, "double", 2 << 20)
+def _score(docs: DataFrame, model: ToxicityModel, text_column: str) -> Column:
+    return map_texts(docs.sparkSession, partial(_Scorer, model), text_column, "double", _BLOCK_BYTES)
 
 
-def score_toxicity(docs: DataFrame, model: KernelMachine, text_column: str = "text") -> DataFrame:
-    """Add `score`, a logistic function of the margin, and `predicted`, which is 1 from `THRESHOLD` on."""
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
+    """Add `score`, the estimated probability of the label, and `predicted`, which is 1 from `THRESHOLD` on."""
     scored = docs.withColumn("score", _score(docs, model, text_column))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
-def drop_toxic(docs: DataFrame, model: KernelMachine, threshold: float = THRESHOLD, text_column: str = "text") -> DataFrame:
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_column: str = "text") -> DataFrame:
     """The documents that score below the threshold, unchanged."""
     return docs.where(_score(docs, model, text_column) < threshold)
