@@ -4,7 +4,7 @@ import csv as python_csv
 import io
 from datetime import date
 from decimal import Decimal
-from json import dumps
+from json import dumps, loads
 
 import pytest
 from hypothesis import given, settings
@@ -97,6 +97,26 @@ def test_malformed_json_is_null(spark, text):
     assert evaluate(spark, json.parse(F.lit(text)).isNull())
 
 
+def is_strict_json(text: str) -> bool:
+    try:
+        loads(text, parse_constant=int)
+    except ValueError:
+        return False
+    return True
+
+
+JSON_FRAGMENTS = [*'{}[],:" \\1x', '"a"', '"a":', '{"a":1}', '{"a":1,"a":2}', "[]", "null", "-0.5e1", "01", "NaN", "}]", "\n"]
+
+
+@settings(max_examples=3, deadline=None, database=None, derandomize=True)
+@given(st.randoms(use_true_random=True))
+def test_parsing_agrees_with_a_strict_parser(spark, draw):
+    texts = {"".join(draw.choices(JSON_FRAGMENTS, k=draw.randrange(7))) for _ in range(5000)}
+    texts |= {'1},{"y":2', '{"a":{"b":"A"}},"x":1', '{"a":{"b":"X"}}}] junk', '1,"x"] junk'}
+    parsed = make_frame(spark, [(text,) for text in texts], "text string").select("text", json.parse("text").isNotNull())
+    assert_rows(parsed, [(text, is_strict_json(text)) for text in texts])
+
+
 def test_members_come_in_code_point_order(spark):
     document = json.parse(F.lit('{"😀": 1, "～": 2, "a": 3, "B": 4}'))
     assert evaluate(spark, json.members_at(document, "$")["key"]) == ["B", "a", "～", "😀"]

@@ -19,7 +19,7 @@ def is_progress() -> Column:
 
 def with_document(events: DataFrame) -> DataFrame:
     """Add the parsed details, which are null if the text is malformed."""
-    return events.withColumn(DOCUMENT, json.parse("details"))
+    return json.allow_repeated_names(events).withColumn(DOCUMENT, json.parse("details"))
 
 
 def row_counts() -> list[Column]:

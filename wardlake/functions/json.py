@@ -1,17 +1,29 @@
 """Read values out of JSON text. Broken documents and missing paths give null, never an error."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.session import REPEATED_NAMES
+
+
+def allow_repeated_names(rows: DataFrame) -> DataFrame:
+    """Return the rows, having told their session that an object may repeat a name. The last value then counts.
+
+    Such objects are well-formed, but Spark accepts them only by a setting, which `build_session` makes.
+    """
+    rows.sparkSession.conf.set(REPEATED_NAMES, "true")
+    return rows
+
 
 def parse(text: Column | str) -> Column:
     """The text as a variant; null unless it is one well-formed JSON value.
 
-    Spark stops reading after the first value and would accept `{} junk`. Inside an envelope,
-    whatever follows the value is a syntax error.
+    Spark stops reading after the first value and would accept `{} junk`. So the text is read as the
+    first element of an array, whose second must then be the text's own digest. No text can supply that.
     """
-    enveloped = F.try_parse_json(F.concat(F.lit('[{"value":'), text, F.lit("}]")))
-    return value_at(enveloped, "$[0].value")
+    seal = F.md5(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+    return value_at(F.get(F.filter(F.array(sealed), lambda pair: text_at(pair, "$[1]") == seal), 0), "$[0]")
 
 
 def value_at(document: Column | str, path: str) -> Column:

@@ -9,9 +9,13 @@ from wardlake.operators.versions import latest
 from wardlake.sources.datasets import read_table
 
 
+def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return json.allow_repeated_names(read_table(spark, data_dir, "api_calls"))
+
+
 def event_log_table_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full name of each table's event log, from the properties in the newest reply about the table."""
-    replies = evaluate_once(read_table(spark, data_dir, "api_calls"), reply=json.parse("response")).select(
+    replies = evaluate_once(_calls(spark, data_dir), reply=json.parse("response")).select(
         "called_at",
         "call_id",
         json.string_at("reply", "$.full_name").alias("full_name"),
@@ -27,7 +31,7 @@ def event_log_table_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per table property in each reply, with the value as compact JSON."""
-    calls = read_table(spark, data_dir, "api_calls").select("call_id", "response").distinct()
+    calls = _calls(spark, data_dir).select("call_id", "response").distinct()
     replies = calls.withColumn("reply", json.parse("response"))
     members = replies.select("call_id", F.posexplode(json.children_at("reply", "$.properties")))
     member_json = F.coalesce(F.to_json("col.value"), F.lit("null"))
@@ -36,7 +40,7 @@ def json_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The path, the compact JSON body and the caller's slug of each recorded request."""
-    return read_table(spark, data_dir, "api_calls").select(
+    return _calls(spark, data_dir).select(
         "call_id",
         "http_method",
         requests.request_path().alias("request_path"),
@@ -48,7 +52,7 @@ def request_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_request_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The path of each lookup of a single table, as the SQL function `table_request` builds it."""
     requests.register_request_functions(spark)
-    calls = read_table(spark, data_dir, "api_calls")
+    calls = _calls(spark, data_dir)
     lookups = calls.where("http_method = 'GET' AND resource = 'tables' AND size(path_parameters) = 1")
     named = lookups.select("call_id", F.get("path_parameters", 0).alias("full_name"), "query_parameters").distinct()
     request = "table_request(full_name => full_name, query_parameters => query_parameters) AS request"

@@ -53,8 +53,8 @@ def event_log_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event once, with its position from the newest and its details as compact JSON."""
     shown = ("event_time", "event_type", "flow_name", "message")
     log = read_table(spark, data_dir, EVENT_LOG).select("event_id", *shown, "details").distinct()
-    numbered = number_rows(log, [-F.unix_micros("event_time"), "event_id"])
-    return numbered.select("event_id", "position", *shown, F.to_json(json.parse("details")).alias("details_parsed"))
+    numbered = events.with_document(number_rows(log, [-F.unix_micros("event_time"), "event_id"]))
+    return numbered.select("event_id", "position", *shown, F.to_json(DOCUMENT).alias("details_parsed"))
 
 
 def json_extract(spark: SparkSession, data_dir: str) -> DataFrame:

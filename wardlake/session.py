@@ -4,11 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# These settings are about speed, except that times written without an offset are read in the session's zone.
+REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+
+# The first two say how times without an offset and JSON objects are read. The others do not affect results.
 DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    REPEATED_NAMES: "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

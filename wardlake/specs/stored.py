@@ -21,7 +21,7 @@ def read_json_documents(folder: Location, schema: str) -> DataFrame:
 
     Nothing is inferred. A malformed document, or one that is no object, gives a row of nulls.
     """
-    files = folder.spark.read.text(folder.uri, wholetext=True, recursiveFileLookup=True)
+    files = json.allow_repeated_names(folder.spark.read.text(folder.uri, wholetext=True, recursiveFileLookup=True))
     path = F.substr(paths.decoded("_metadata.file_path"), F.lit(folder.uri.rindex("/") + 2))
     document = F.try_variant_get(json.parse("value"), "$", f"struct<{schema}>")
     return files.select(path.alias("path"), document.alias("document")).select("path", "document.*")
@@ -38,9 +38,10 @@ def spec_value(lake: Lake, table_name: str, member: str):
     return single_value(lake.read(SPEC_TABLE), F.col("name") == table_name, F.expr(member))
 
 
-def find_spec(lake: Lake, table_name: str) -> TableSpec:
-    """The validated spec stored under a table name."""
-    document = spec_value(lake, table_name, "to_json(struct(*))")
+def find_spec(lake: Lake, table_name: str | None = None, spec_path: str | None = None) -> TableSpec:
+    """The validated spec stored under a table name, which must not be repeated, or else under a path."""
+    match = F.col("spec_path") == spec_path if spec_path else F.col("name") == table_name
+    document = single_value(lake.read(SPEC_TABLE), match, F.to_json(F.struct("*")))
     if document is None:
-        raise SpecError(f"No spec is stored for {table_name!r}.")
+        raise SpecError(f"No spec is stored for {spec_path or table_name!r}.")
     return parse_spec(document)
