@@ -1,13 +1,15 @@
 """Learned checks, measured on rows that they did not learn from. The added people and faults are made up."""
 
 import math
+from collections import Counter
 from datetime import date
+from itertools import islice
 from statistics import mean, median
 
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, records, save_tables, staged
-from wardlake.models import encounter_costs
+from wardlake.models import encounter_costs, patient_matching
 from wardlake.plans import identities, learned_checks
 from wardlake.sources.datasets import read_current, read_stage
 from wardlake.specs import STAGED_ENTITIES
@@ -39,31 +41,50 @@ def test_every_awkward_encounter_gets_a_usable_prediction_that_does_not_vary(spa
         assert row.role == (usable_role if 0 < (row.total_claim_cost or 0) < math.inf else "impute")
 
 
+SLIPS = {
+    "swapped letters": lambda person: {"last": person["last"][0] + person["last"][2:0:-1] + person["last"][3:]},
+    "other case": lambda person: {"first": f" {person['first'].upper()}", "birthplace": None},
+    "doubled letter": lambda person: {"first": person["first"][:2] + person["first"][1:]},
+    "new surname": lambda person: {"last": "Newlywed"},
+    "dropped letter": lambda person: {"first": person["first"][:2] + person["first"][3:]},
+    "wrong initial": lambda person: {"first": "Q" + person["first"][1:]},
+    "no first name": lambda person: {"first": None},
+    "year off by one": lambda person: {"birthdate": person["birthdate"].replace(year=person["birthdate"].year + 1)},
+    "both misspelt": lambda person: {"first": person["first"] + "h", "last": "X" + person["last"][1:], "birthplace": None},
+}
+
+
 def test_duplicates_without_identity_numbers_are_found_and_look_alikes_are_not(spark, data_root, tmp_path):
-    current = read_current(spark, str(data_root / "sf0.1"), "patients")
-    complete = current.dropna(subset=["first", "last", "birthdate", "birthplace"]).orderBy("patient_id")
-    people = records(complete.select("patient_id", "first", "last", "birthdate", "birthplace").limit(200))
-    slips = [
-        lambda person: {"last": person["last"][0] + person["last"][2:0:-1] + person["last"][3:]},
-        lambda person: {"first": f" {person['first'].upper()}", "birthplace": None},
-        lambda person: {"first": person["first"][:2] + person["first"][1:]},
-        lambda person: {"last": "Newlywed"},
-    ]
+    current, traits = read_current(spark, str(data_root / "sf0.1"), "patients"), list(patient_matching.TRAITS)
+    complete = current.dropna(subset=traits).where("day(birthdate) != 29").orderBy("patient_id")
+    people = iter(records(complete.select("patient_id", *traits).limit(550)))
     copies = [
-        person | slips[number % len(slips)](person) | {"patient_id": f"~copy {person['patient_id']}"}
-        for number, person in enumerate(people[:100])
+        person | slip(person) | {"patient_id": f"~{kind}/{person['patient_id']}"}
+        for kind, slip in SLIPS.items()
+        for person in islice(people, 50)
     ]
-    twins = [person | {"patient_id": f"~twin {n}", "first": f"Twin{n}"} for n, person in enumerate(people[100:])]
+    twins = [person | {"patient_id": f"~twin {n}", "first": f"Twin{n}"} for n, person in enumerate(people)]
     nameless = {"first": "Unknown", "last": "Unknown", "birthdate": date(1900, 1, 1), "birthplace": "Unknown"}
     placeholders = [nameless | {"patient_id": f"~placeholder {number}"} for number in range(1000)]
     patients = current.unionByName(staged(spark, "patients", *copies, *twins, *placeholders))
     matches = identities.fuzzy_patient_matching(spark, save_tables(tmp_path, patients_stage=patients)).collect()
 
-    added = [match for match in matches if match.patient_id.startswith("~")]
-    assert all(match.patient_id.startswith("~copy") and not match.shares_identity_number for match in added)
-    assert sum(match.patient_id == f"~copy {match.matched_patient_id}" for match in added) >= 90
     cluster = dict(row[:2] for row in identities.patient_identity_clusters(spark, str(tmp_path)).collect())
-    assert mean(cluster[match[0]] == cluster[match[1]] for match in matches if match not in added) >= 0.95
+    right = [match for match in matches if len({cluster[each.split("/")[-1]] for each in match[:2]}) == 1]
+    found = Counter(patient_id.split("/")[0] for patient_id in {match.patient_id for match in right})
+    assert {kind: found[f"~{kind}"] for kind in SLIPS if found[f"~{kind}"] < 45} == {}
+    assert len(right) >= 0.95 * len(matches)
+    assert not any(match.patient_id.startswith(("~twin", "~placeholder")) for match in matches)
+    numbers = {row[0]: row[1:4] for row in patient_matching.comparable_forms(patients).collect()}
+    pairs = (zip(numbers[match.patient_id], numbers[match.matched_patient_id], strict=True) for match in matches)
+    assert not any(own and own == other for pair in pairs for own, other in pair)
+
+
+def test_a_crowded_block_costs_linear_work(spark):
+    crowd = [{"patient_id": f"p{n}", "first": f"Baby{n}", "last": "Doe", "birthdate": date(1900, 1, 1)} for n in range(1000)]
+    forms = patient_matching.comparable_forms(staged(spark, "patients", *crowd))
+    compared = patient_matching.find_matches(forms, patient_matching.learn_weights(forms), min_probability=0)
+    assert compared.count() < 60 * len(crowd)
 
 
 def test_files_with_faults_that_no_rule_names_stand_out(spark, data_root, tmp_path):

@@ -1,12 +1,11 @@
 """Recognise one person under several patient ids, by identity numbers or else by name and birth.
 
-Matching by name follows Fellegi and Sunter, "A Theory for Record Linkage" (1969), but compares no
-pairs. Each pattern of agreement, such as "same first name, similar surname, same birth date", is a
-grouping key. The records of a group agree in just the same values, so one probability holds for
-all of them, and linking each to the group's least id loses no match.
+Matching by name follows Fellegi and Sunter, "A Theory for Record Linkage" (1969). Records that are alike
+in every trait become one profile, so placeholders cost no more than one person. Profiles meet in blocks
+under several independent keys, each of which survives a different kind of slip. Inside a block they are
+sorted and compared with their neighbours, so the work stays linear however large a block is.
 """
 
-import itertools
 import math
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -14,22 +13,27 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.columns import any_of, is_true
+from wardlake.functions.columns import any_of, first_that_applies, is_true
+from wardlake.operators.frames import union_all
 from wardlake.operators.graphs import link_to_least
 from wardlake.operators.joins import lookup
-from wardlake.operators.versions import latest
+from wardlake.operators.ordered import number_rows
+from wardlake.sources.scratch import materialize
 
 IDENTITY_NUMBERS = ("ssn", "drivers", "passport")
 PLACEHOLDER_NUMBER = "000-00-0000"
+TRAITS = ("first", "last", "birthdate", "birthplace")
 
-# For each trait, the forms in which two records can agree, strictest first. None stands for not at all.
-LEVELS = {
-    "first": ("first_letters", "first_sound"),
-    "last": ("last_letters", "last_sound", None),
-    "birth": ("birth_date", "birth_year"),
-    "place": ("birth_place", None),
-}
-_MAX_LOOSENINGS = 2
+# How closely two values can agree, with how often those of one person are assumed to before any is seen.
+LEVELS = {"same": 0.7, "slip": 0.2, "similar": 0.05, "different": 0.05}
+
+# How often two strangers agree that closely, unless one of their values is more common than this.
+_CHANCE_OF_TEXTS = {"same": 0.0, "slip": 0.002, "similar": 0.02, "different": 1.0}
+_CHANCE_OF_DATES = {"same": 0.0, "slip": 0.0002, "similar": 0.004, "different": 1.0}
+
+_ASSUMED_LINKS = 20
+_LEAST_DUPLICATE_RATE = 0.02
+_TWIN_RATE = 0.015
 
 
 class MatchWeights(NamedTuple):
@@ -37,28 +41,21 @@ class MatchWeights(NamedTuple):
 
     patients: int
     duplicate_rate: float
-    agreement: Mapping[str, list[float]]
+    agreement: Mapping[str, Mapping[str, float]]
 
 
 def comparable_forms(patients: DataFrame) -> DataFrame:
-    """Each patient's identity numbers and traits, normalised. Blanks and placeholders become null."""
+    """Each patient's identity numbers and traits, normalised. Blanks and placeholder numbers become null."""
 
     def number(column: str) -> Column:
         text = F.lower(F.trim(column))
-        return F.when(~text.isin("", PLACEHOLDER_NUMBER), text)
+        return F.when(~text.isin("", PLACEHOLDER_NUMBER), text).alias(column)
 
     def plain(column: str) -> Column:
-        return F.nullif(F.regexp_replace(F.lower(column), r"[^\p{L}\p{N}]", ""), F.lit(""))
+        return F.nullif(F.regexp_replace(F.lower(column), r"[^\p{L}\p{N}]", ""), F.lit("")).alias(column)
 
-    forms = {name: number(name) for name in IDENTITY_NUMBERS}
-    for name in ("first", "last"):
-        # Sorting the letters forgives swapped ones, and the sound forgives many that are lost or changed.
-        forms[f"{name}_letters"] = F.array_join(F.sort_array(F.split(plain(name), "")), "")
-        forms[f"{name}_sound"] = F.soundex(plain(name))
-    forms["birth_date"] = F.col("birthdate").cast("string")
-    forms["birth_year"] = F.year("birthdate").cast("string")
-    forms["birth_place"] = plain("birthplace")
-    return patients.select("patient_id", *(form.alias(name) for name, form in forms.items()))
+    traits = (trait if trait == "birthdate" else plain(trait) for trait in TRAITS)
+    return patients.select("patient_id", *map(number, IDENTITY_NUMBERS), *traits)
 
 
 def identity_links(forms: DataFrame) -> DataFrame:
@@ -67,66 +64,118 @@ def identity_links(forms: DataFrame) -> DataFrame:
     return link_to_least(numbers.where("col IS NOT NULL"), "node", ["pos", "col"]).select("node", "least")
 
 
-def _side_by_side(links: DataFrame, forms: DataFrame) -> DataFrame:
+def _text_levels(own: Column, other: Column) -> dict[str, Column]:
+    edits, shorter = F.levenshtein(own, other, 2), F.least(F.length(own), F.length(other))
+    same_letters = F.sort_array(F.split(own, "")) == F.sort_array(F.split(other, ""))
+    is_short_for = own.startswith(other) | other.startswith(own)
+    return {
+        "slip": (edits == 1) | (edits == 2) & same_letters,
+        "similar": (edits == 2) & (shorter > 4) | (F.soundex(own) == F.soundex(other)) | is_short_for,
+    }
+
+
+def _date_levels(own: Column, other: Column) -> dict[str, Column]:
+    year, month, day = (F.abs(part(own) - part(other)) for part in (F.year, F.month, F.day))
+    swapped = (year == 0) & (F.month(own) == F.day(other)) & (F.day(own) == F.month(other))
+    return {
+        "slip": (year + month + day == 1) | (F.abs(F.datediff(own, other)) == 1) | swapped,
+        "similar": F.sign(year) + F.sign(month) + F.sign(day) == 1,
+    }
+
+
+def _compared(links: DataFrame, forms: DataFrame) -> DataFrame:
+    """Add both ends of each link as `own` and `other`, and each trait's level; null if either value is missing."""
+
+    def level(trait: str) -> Column:
+        own, other = F.col(f"own.{trait}"), F.col(f"other.{trait}")
+        near = _date_levels(own, other) if trait == "birthdate" else _text_levels(own, other)
+        return first_that_applies({"same": own == other, **near, "different": own != other})
+
     for end, side in (("node", "own"), ("least", "other")):
         links = lookup(links, forms.select(F.col("patient_id").alias(end), F.struct("*").alias(side)), [end])
-    return links
+    return links.withColumns({trait: level(trait) for trait in TRAITS})
 
 
-def _agree(form: str) -> Column:
-    return is_true(F.col(f"own.{form}") == F.col(f"other.{form}"))
+def learn_weights(forms: DataFrame) -> MatchWeights:
+    """Learn from the duplicates that identity numbers reveal. Few of them leave the assumed shares in force."""
 
+    def shares(trait: str) -> Column:
+        seen = F.count(trait) + _ASSUMED_LINKS
+        return F.struct(
+            *(((F.count_if(F.col(trait) == level) + share * _ASSUMED_LINKS) / seen).alias(level) for level, share in LEVELS.items())
+        )
+
+    pairs = _compared(identity_links(forms).distinct(), forms)
+    known = pairs.agg(F.count("*").alias("links"), *(shares(trait).alias(trait) for trait in TRAITS)).first()
+    patients = max(forms.count(), 1)
+    rate = max(known.links / patients, _LEAST_DUPLICATE_RATE)
+    return MatchWeights(patients, rate, {trait: known[trait].asDict() for trait in TRAITS})
+
+
+def _blocks() -> Column:
+    """A profile's block keys: its birth date with either name less any one letter, or both names with less."""
+
+    def key(*parts: Column | str) -> Column:
+        return F.when(~any_of(map(F.isnull, parts)), F.xxhash64(*parts))
+
+    def with_birth_date(name: str) -> Column:
+        def without_letter(at: Column) -> Column:
+            return key(F.lit(name), "birthdate", F.overlay(name, F.lit(""), at, 1))
+
+        return F.transform(F.sequence(F.lit(1), F.zeroifnull(F.length(name)) + 1), without_letter)
+
+    year, month, day = (part("birthdate") for part in (F.year, F.month, F.day))
+    with_both_names = ([month, day], [year], ["birthplace"])
+    by_names = F.array(*(key(F.lit(kind), "first", "last", *rest) for kind, rest in enumerate(with_both_names)))
+    return F.array_distinct(F.array_compact(F.concat(with_birth_date("first"), with_birth_date("last"), by_names)))
+
+
+def _candidates(forms: DataFrame, neighbours: int) -> DataFrame:
+    """Links from each id to the least of its profile, and between the least ids of neighbouring profiles."""
+    members = forms.select(F.col("patient_id").alias("node"), *TRAITS)
+    profiles = members.groupBy(*TRAITS).agg(F.min("node").alias("node"))
+    blocked = materialize(profiles.withColumn("block", F.explode(_blocks())))
+    shared = lookup(blocked, blocked.groupBy("block").count().where("count > 1"), ["block"], "left_semi")
+    lined_up = number_rows(shared, ["block", *TRAITS]).select("block", "position", "node")
+    following = F.explode(F.sequence(F.col("position") + 1, F.col("position") + neighbours)).alias("position")
+    pairs = lined_up.select("block", following, F.col("node").alias("partner")).join(lined_up, ["block", "position"])
+    ordered = pairs.select(F.greatest("node", "partner").alias("node"), F.least("node", "partner").alias("least"))
+    return union_all([ordered.distinct(), link_to_least(members, "node", list(TRAITS)).select("node", "least")])
 
-def learn_weights(forms: DataFrame) -> MatchWeights:
-    """Learn from the duplicates that identity numbers reveal. Counts are smoothed, so none is zero."""
 
-    def tallies(levels: tuple) -> Column:
-        reached = F.coalesce(*(F.when(_agree(form) if form else F.lit(True), at) for at, form in enumerate(levels)))
-        return F.array(*(F.count_if(reached == at) for at in range(len(levels))))
+def _probability(weights: MatchWeights) -> Column:
+    """Set the duplicates expected to agree like this against the strangers and the twins expected to."""
 
-    pairs = _side_by_side(identity_links(forms).distinct(), forms)
-    known = pairs.agg(F.count("*").alias("links"), *(tallies(LEVELS[trait]).alias(trait) for trait in LEVELS)).first()
-    patients = forms.count()
-    agreement = {trait: [(tally + 0.5) / (known.links + 1.5) for tally in known[trait]] for trait in LEVELS}
-    return MatchWeights(patients, (known.links + 1) / (patients + 1), agreement)
+    def by_level(trait: str, shares: Mapping[str, float]) -> Column:
+        return F.coalesce(*(F.when(F.col(trait) == level, share) for level, share in shares.items()), F.lit(1.0))
 
+    def by_chance(trait: str) -> Column:
+        commonness = F.greatest(f"own.{trait}_count", f"other.{trait}_count") / weights.patients
+        return F.greatest(by_level(trait, _CHANCE_OF_DATES if trait == "birthdate" else _CHANCE_OF_TEXTS), commonness)
 
-def _patterns(weights: MatchWeights) -> Column:
-    """Per pattern: the record's values for it, and how many true duplicates are expected to show it."""
-    patterns = []
-    for choice in itertools.product(*(range(len(levels)) for levels in LEVELS.values())):
-        if sum(choice) <= _MAX_LOOSENINGS:
-            chosen = dict(zip(LEVELS, choice, strict=True))
-            agreed = [form for trait, level in chosen.items() if (form := LEVELS[trait][level])]
-            share = math.prod(weights.agreement[trait][level] for trait, level in chosen.items())
-            expected = F.lit(weights.duplicate_rate * share).alias("expected_true")
-            patterns.append(F.struct(F.lit(agreed).alias("agrees_on"), F.array(*agreed).alias("values"), expected))
-    return F.array(*patterns)
+    first_name, *family = (by_level(trait, weights.agreement[trait]) for trait in TRAITS)
+    duplicates = weights.duplicate_rate * first_name * math.prod(family)
+    twins = _TWIN_RATE * by_chance("first") * math.prod(family)
+    strangers = weights.patients * math.prod(map(by_chance, TRAITS))
+    return F.round(duplicates / (duplicates + twins + strangers), 6)
 
 
-def find_matches(forms: DataFrame, weights: MatchWeights, min_probability: float = 0.5) -> DataFrame:
-    """Link patients to lesser ids that are probably the same person, without using identity numbers.
+def find_matches(
+    forms: DataFrame, weights: MatchWeights, min_probability: float = 0.5, neighbours: int = 20
+) -> DataFrame:
+    """Link patients to lesser ids that are probably the same person, and with which they share no identity number.
 
-    The probability sets the true duplicates expected to agree in a pattern against the strangers
-    expected to by chance, so common names and placeholder values prove little.
+    Common names and placeholder values prove little, and a missing value counts neither way.
     """
-    trait_forms = [form for levels in LEVELS.values() for form in levels if form]
-    frequencies = forms.unpivot([], trait_forms, "form", "value").groupBy("form", "value").count()
-    keyed = forms.select(F.col("patient_id").alias("node"), F.inline(_patterns(weights)))
-    complete = keyed.where(F.size(F.array_compact("values")) == F.size("values"))
-    links = link_to_least(complete, "node", ["agrees_on", "values"])
-    link = ["node", "least", "agrees_on", "expected_true"]
-    shared_values = links.select(*link, F.inline(F.arrays_zip("agrees_on", "values")).alias("form", "value"))
-    population = max(weights.patients, 1)
-    by_chance = population * F.product(F.col("count") / population)
-    probability = F.round(F.col("expected_true") / (F.col("expected_true") + by_chance), 6)
-    scored = lookup(shared_values, frequencies, ["form", "value"]).groupBy(*link).agg(probability.alias("probability"))
-    probable = scored.where(F.col("probability") >= min_probability)
-    best = latest(probable, ["node", "least"], ["probability", "expected_true", "agrees_on"])
-    return _side_by_side(best, forms).select(
+    counted = forms
+    for trait in TRAITS:
+        counted = lookup(counted, forms.groupBy(trait).agg(F.count("*").alias(f"{trait}_count")), [trait])
+    compared = _compared(_candidates(forms, neighbours), materialize(counted))
+    shares_number = any_of(is_true(F.col(f"own.{name}") == F.col(f"other.{name}")) for name in IDENTITY_NUMBERS)
+    scored = materialize(compared.where(~shares_number)).withColumn("probability", _probability(weights))
+    return scored.where(F.col("probability") >= min_probability).select(
         F.col("node").alias("patient_id"),
         F.col("least").alias("matched_patient_id"),
         "probability",
-        "agrees_on",
-        any_of(map(_agree, IDENTITY_NUMBERS)).alias("shares_identity_number"),
+        *(F.col(trait).alias(f"{trait}_agreement") for trait in TRAITS),
     )

@@ -25,8 +25,8 @@ def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuzzy_patient_matching(spark: SparkSession, data_dir: str, min_probability: float = 0.5) -> DataFrame:
     """Pairs of ids that are probably one person, going by names, birth date and birthplace alone.
 
-    What such duplicates look like is learned from those that share an identity number. The rows with
-    `shares_identity_number` false are the matches that no number links directly.
+    What such duplicates look like is learned from those that share an identity number. Only pairs that
+    share none are returned, with how closely each trait agrees.
     """
     forms = materialize(patient_matching.comparable_forms(read_current(spark, data_dir, "patients")))
     return patient_matching.find_matches(forms, patient_matching.learn_weights(forms), min_probability)
