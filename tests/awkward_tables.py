@@ -14,6 +14,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardlake.specs import STAGED_ENTITIES, bundled_spec
 
@@ -70,10 +71,10 @@ def write_awkward_tables(folder: Path, like: Path, seed: int = 1) -> None:
         records = _records(draw, columns, size)
         write(f"{entity}_stage", [_staged(draw, entity, row_id, record) for row_id, record in enumerate(records)])
         lines += _lines(draw, entity, columns)
-    write("csv_lines", lines)
     write("file_listing", _listing(draw))
     write("flow_events", _with_repeats(draw, [_event(draw, number) for number in range(250)]))
     write("api_calls", _with_repeats(draw, [_call(draw, number) for number in range(150)]))
+    write("csv_lines", lines + _lines(draw, "claims", list(to_arrow_schema(bundled_spec("claims").schema))))
     write("table_specs", pq.read_table(like / "table_specs.parquet").to_pylist() + _odd_specs())
 
 

@@ -101,10 +101,10 @@ def land(root: Path, entity: str, run: str, lines: list[str], modified: str = "2
     return write_file(root / entity / f"{run}_{entity}.csv", lines, modified)
 
 
-def file_bytes(path: Path) -> bytes:
-    """The content of a plain file, or of a folder of parts."""
-    parts = sorted(path.glob("part-*")) if path.is_dir() else [path]
-    return b"".join(part.read_bytes() for part in parts)
+def stored_files(folder: Path | str) -> dict:
+    """The content and identity of every file below a folder, to show that none was touched."""
+    files = (path for path in Path(str(folder).removeprefix("file:")).rglob("*") if path.is_file())
+    return {path: (path.read_bytes(), path.stat().st_ino) for path in files}
 
 
 def executed_plan(rows: DataFrame) -> str:

@@ -1,15 +1,17 @@
 """Listing, writing, copying and numbering files under exact names."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, at, file_bytes, make_frame, write_file
+from tests.helpers import assert_rows, at, make_frame, write_file
 from wardlake.production.listings import folder_inventory
-from wardlake.sources import file_tasks, files
-from wardlake.sources.landing import measure_files, read_numbered_lines
+from wardlake.sources import file_tasks, files, replay
 from wardlake.sources.storage import Location
+from wardlake.sources.stores import store_at, store_of
 
 LINES = ["Id,name", "", "é,明", "x" * 70_000, *(f"{number},a" for number in range(30))]
 CONTENT = "".join(f"{line}\n" for line in LINES).encode()
@@ -24,23 +26,23 @@ def lines_frame(spark, rows):
     return make_frame(spark, rows, "file_path string, line_no bigint, file_time timestamp, value string")
 
 
+def listed(root: Location):
+    return files.whole_files(files.list_parts(root))
+
+
 @pytest.mark.parametrize("lines_per_part", [1000, 7])
-def test_written_files_read_back_line_by_line(spark, volume, tmp_path, lines_per_part):
-    name = "a b/[é]+50%.csv"
+def test_written_files_are_plain_and_read_back_line_by_line(spark, volume, tmp_path, lines_per_part):
+    name = "_a b/[é]+50%.csv"
     files.write_files(lines_frame(spark, numbered(name)[::-1]), volume, lines_per_part)
-    assert file_bytes(tmp_path / name) == CONTENT
-    assert (tmp_path / name).is_dir() == (lines_per_part < len(LINES))
-    assert [path.name for path in tmp_path.iterdir()] == ["a b"]
-    in_small_blocks = spark.newSession()
-    in_small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "35040")
-    assert_rows(read_numbered_lines(Location(in_small_blocks, volume.uri), [name]), numbered(name))
-    assert_rows(measure_files(volume, ["a b"]), [(name, len(LINES), len(CONTENT))])
+    assert (tmp_path / name).read_bytes() == CONTENT
+    assert [path.name for path in tmp_path.iterdir()] == ["_a b"]
+    assert_rows(files.read_numbered_lines(listed(volume), volume, 35_040), numbered(name))
 
 
 def test_an_existing_file_is_never_overwritten(spark, volume, tmp_path):
     write_file(tmp_path / "x.csv", ["earlier"])
     files.write_files(lines_frame(spark, numbered("x.csv")), volume)
-    assert file_bytes(tmp_path / "x.csv") == b"earlier\n"
+    assert (tmp_path / "x.csv").read_bytes() == b"earlier\n"
 
 
 def test_a_path_cannot_leave_the_root(spark, volume, tmp_path):
@@ -50,15 +52,35 @@ def test_a_path_cannot_leave_the_root(spark, volume, tmp_path):
 
 
 @pytest.mark.parametrize("content", [b"", CONTENT, b"a\r\nno final line break"], ids=["empty", "long", "unfinished"])
-def test_a_copy_has_the_same_bytes_and_time_and_is_cut_only_between_lines(volume, tmp_path, content):
+def test_a_copy_has_the_same_bytes_and_time(volume, tmp_path, content):
     source = write_file(tmp_path / "from/x.csv", [])
     source.write_bytes(content)
-    files.copy_files(files.list_parts(volume).withColumn("file_path", F.lit("to/y.csv")), volume, 35_040)
+    counts = files.copy_files(listed(volume).withColumn("file_path", F.lit("y.csv")), volume, volume / "to")
     copy = tmp_path / "to/y.csv"
-    assert file_bytes(copy) == content
-    for part in copy.glob("part-*") if copy.is_dir() else [copy]:
-        assert part.stat().st_mtime == pytest.approx(source.stat().st_mtime, abs=1e-5)
-        assert part == copy or part.read_bytes().endswith(b"\n")
+    assert copy.read_bytes() == content
+    assert copy.stat().st_mtime == pytest.approx(source.stat().st_mtime, abs=1e-5)
+    assert_rows(counts, [("y.csv", len(content.splitlines()), len(content))])
+
+
+def test_a_folder_of_headed_parts_becomes_one_file_with_one_header(volume, tmp_path):
+    for number, lines in enumerate([[], ["Id", "a"], ["Id"], ["Id", "b"], ["c"]]):
+        write_file(tmp_path / f"x.csv/part-{number}.csv", lines)
+    whole = listed(volume)
+    files.copy_files(whole.withColumn("file_path", F.lit("copied.csv")), volume, volume)
+    files.rewrite_files(whole.withColumn("file_path", F.lit("rewritten.csv")), volume, lambda lines: lines)
+    assert (tmp_path / "copied.csv").read_text() == (tmp_path / "rewritten.csv").read_text() == "Id\na\nb\nc\n"
+
+
+def test_rewriting_in_many_parts_changes_no_other_byte(volume, tmp_path):
+    (tmp_path / "x.csv").write_bytes(b"a\r\n\xff not UTF-8\n" + CONTENT + b"a")
+
+    def change(lines):
+        return lines.withColumn("value", F.when(F.col("value") == "a", "bb").otherwise(F.col("value")))
+
+    counts = files.rewrite_files(listed(volume).withColumn("file_path", F.lit("y.csv")), volume, change, 20_000)
+    expected = b"bb\r\n\xff not UTF-8\n" + CONTENT + b"bb"
+    assert (tmp_path / "y.csv").read_bytes() == expected
+    assert_rows(counts, [("y.csv", len(LINES) + 3, len(expected), 2)])
 
 
 def test_the_inventory_of_a_real_tree_counts_empty_files_and_parts(spark, tmp_path):
@@ -77,17 +99,42 @@ def test_the_inventory_of_a_real_tree_counts_empty_files_and_parts(spark, tmp_pa
     )
 
 
-def test_tasks_that_run_again_after_publishing_change_nothing(tmp_path):
-    where = f"file:{tmp_path}", "_drafts"
-    lines = pa.record_batch({"file_path": ["x.csv"] * 3, "part": [0, 0, 1], "micros": [0] * 3, "text": ["a\n"] * 3})
+def test_tasks_that_run_again_after_publishing_change_nothing(volume, tmp_path):
+    where = store_of(volume), "_drafts"
+    same = {"file_path": "x.csv", "micros": 0, "is_changed": False}
+    lines = pa.RecordBatch.from_pylist([same | {"part": at // 2, "text": f"{at}\n"} for at in range(3)])
     for _ in range(2):
         next(file_tasks.write_parts(*where, iter([lines])))
-        drafted = list(file_tasks.write_parts(*where, iter([lines[:1], lines[1:]])))
-        list(file_tasks.publish(*where, iter(drafted)))
-        assert [part.read_text() for part in sorted((tmp_path / "x.csv").iterdir())] == ["a\na\n", "a\n"]
-
-
-def test_times_can_also_be_set_through_hadoop(spark, volume, tmp_path):
-    part = write_file(tmp_path / "_drafts/part-0.csv", ["a"])
-    files._stamp_times(make_frame(spark, [("_drafts/part-0.csv", 1_500_000)], "draft string, micros bigint"), volume)
-    assert part.stat().st_mtime == 1.5
+        parts = pa.Table.from_batches(file_tasks.write_parts(*where, iter([lines[:1], lines[1:]]))).to_pylist()
+        whole = pa.RecordBatch.from_pylist([parts[0] | {"sources": [part["source"] for part in parts]}])
+        list(file_tasks.join_parts(*where, iter([whole, whole])))
+        assert (tmp_path / "x.csv").read_text() == "0\n1\n2\n"
+        assert [part["line_count"] for part in parts] == [2, 1]
+
+
+def test_a_replay_sets_times_through_hadoop_where_tasks_cannot(spark, lake, monkeypatch):
+    monkeypatch.setattr(file_tasks.Store, "keeps_times", False)
+    archive = lines_frame(spark, numbered("")).withColumns({"run_name": F.lit("r"), "entity": F.lit("x")})
+    (landing,) = replay.replay_landing(archive, lake, deliveries=1)
+    assert Path(landing.removeprefix("file:"), "x/r_x.csv").stat().st_mtime == TIME.timestamp()
+
+
+def test_tasks_reach_cloud_storage_with_the_settings_of_the_session():
+    # These credentials are made up for the test.
+    given = {
+        "fs.s3a.access.key": "general",
+        "fs.s3a.bucket.ward.access.key": "for this bucket",
+        "fs.s3a.secret.key": "secret",
+        "fs.s3a.endpoint": "store.example",
+        "fs.azure.account.key.clinic.dfs.example": "key",
+    }
+
+    def settings(prefix: str) -> dict[str, str]:
+        return {name.removeprefix(prefix): value for name, value in given.items() if name.startswith(prefix)}
+
+    s3, azure = (store_at(uri, settings) for uri in ("s3a://ward/a b", "abfss://ward@clinic.dfs.example/a b"))
+    assert s3.path("x.csv") == azure.path("x.csv") == "ward/a b/x.csv"
+    expected = {"access_key": "for this bucket", "secret_key": "secret", "endpoint_override": "store.example"}
+    assert s3.connect.keywords == expected | {"scheme": "https"}
+    assert (azure.connect.args, azure.connect.keywords) == (("clinic",), {"account_key": "key"})
+    assert store_at("other://host:1/a", settings).connect.keywords == {"extra_conf": given}

@@ -4,8 +4,9 @@ from datetime import date
 
 import pytest
 
-from tests.helpers import assert_rows, land, write_file
+from tests.helpers import assert_rows, land
 from wardlake.plans.events import rule_outcomes
+from wardlake.sources.tables import Lake
 from wardlake.specs import parse_spec
 from wardlake.streaming import headed
 from wardlake.streaming.evolving import header_columns, ingest_evolving
@@ -31,7 +32,7 @@ def test_bad_files_fail_the_update_until_they_are_dealt_with(lake, landing, reme
     bad = [land(landing, "visits", "wide", ["ID,COST", "e2,2", "e3,3,3"]), land(landing, "visits", "odd", ["COST,ID"])]
     with pytest.raises(headed.BadFilesError, match=r"odd_visits.csv \(bad_header\), .*wide_visits.csv \(malformed\)"):
         headed.ingest_strict(lake, str(landing), "visits")
-    assert not any(lake.table(name).writes() for name in lake.names())
+    assert not any(lake.table(name).is_written() for name in lake.names())
     for file in bad if remedy == "take away" else ():
         file.unlink()
     for _ in range(2):
@@ -39,12 +40,20 @@ def test_bad_files_fail_the_update_until_they_are_dealt_with(lake, landing, reme
     assert_rows(bronze.read().select("ID"), [("e1",)])
 
 
-def test_a_file_in_parts_has_one_header_and_one_fate(lake, landing):
+def test_every_bad_file_can_be_found_from_the_error(spark, lake, landing):
+    bad = [land(landing, "visits", f"run{number}", ["ID,COST", "e1"]) for number in range(25)]
+    with pytest.raises(headed.BadFilesError, match="25 file") as raised:
+        headed.ingest_strict(lake, str(landing), "visits")
+    assert str(raised.value).endswith(raised.value.listing)
+    assert_rows(spark.read.parquet(raised.value.listing).select("file"), [(f"file:{file}",) for file in bad])
+
+
+def test_a_file_of_many_blocks_has_one_header_and_one_fate(spark, lake, landing):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "10")
     for run, last_line in (("sound", "e3,3"), ("cut", "e3")):
-        folder = landing / "visits" / f"{run}_visits.csv"
-        write_file(folder / "part-0.csv", ["ID,COST", "e1,1"])
-        write_file(folder / "part-1.csv", ["e2,2", last_line])
-    bronze = headed.ingest_strict(lake, str(landing), "visits", set_aside_bad_files=True)
+        land(landing, "visits", run, ["ID,COST", "e1,1", "e2,2", last_line])
+    bronze = headed.ingest_strict(Lake(session, lake.root.uri), str(landing), "visits", set_aside_bad_files=True)
     assert_rows(bronze.read().select("COST"), [(1,), (2,), (3,)])
     assert_rows(lake.read("visits_bronze_files").select("status", "data_lines"), [("loaded", 3), ("malformed", 3)])
 
@@ -77,3 +86,12 @@ def test_the_table_widens_as_headers_change(lake, landing):
     assert_rows(bronze.read().drop(*PROVENANCE), [("1", "2", None, None, None), ("4", None, "5", "3", "6")])
     set_aside = lake.read("notes_bronze_set_aside").select("file_metadata.file_name", "value")
     assert_rows(set_aside, [("a_notes.csv", "too short")])
+
+
+def test_a_file_without_a_header_is_set_aside_and_no_width_stops_the_load(lake, landing):
+    land(landing, "notes", "headless", ["2024-03-09,007,cough", "2024-03-10,008,fever"])
+    land(landing, "notes", "wide", [",".join(f"C{number}" for number in range(2001)), "," * 2000 + "last"])
+    bronze = ingest_evolving(lake, str(landing), "notes")
+    assert len(header_columns(bronze)) == 2001
+    assert_rows(bronze.read().select("C2000"), [("last",)])
+    assert_rows(lake.read("notes_bronze_set_aside").select("file_metadata.file_name"), [("headless_notes.csv",)] * 2)

@@ -3,7 +3,6 @@
 import math
 import random
 from datetime import timedelta
-from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,14 +71,26 @@ def test_the_next_period_starts_strictly_after_the_end(periods):
     assert_rows(found.select("id", "next_start", "next_id"), expected)
 
 
-def test_periods_that_touch_share_an_episode(periods):
-    rows, frame = periods
-    expected = []
+@pytest.mark.parametrize("endless_id", [None, 7, 11])
+def test_periods_that_touch_merge_into_an_episode(periods, endless_id):
+    (rows, frame), never, expected = periods, at("9999-01-01"), []
     for key in {row[0] for row in rows}:
-        group = sorted((start, number, end) for other, number, start, end in rows if other == key)
-        opens = [all(end < start for _, _, end in group[:place]) for place, (start, _, _) in enumerate(group)]
-        expected += zip((number for _, number, _ in group), accumulate(map(int, opens)), strict=True)
-    assert_rows(intervals.number_episodes(frame, ["key"], "id", "starts", "ends").select("id", "episode"), expected)
+        episodes = []
+        for start, end in sorted((s, never if n == endless_id else e) for k, n, s, e in rows if k == key):
+            first, reach, count = episodes.pop() if episodes and start <= episodes[-1][1] else (start, end, 0)
+            episodes.append((first, max(reach, end), count + 1))
+        expected += [(key, start, None if end == never else end, count) for start, end, count in episodes]
+    frame = frame.withColumns({"ends": F.when(~F.col("id").eqNullSafe(endless_id), F.col("ends")), "periods": F.lit(1)})
+    assert_rows(intervals.merge_periods(frame, ["key"], "starts", "ends", ["periods"]), expected)
+
+
+def test_a_merge_tells_its_action_on_each_key(spark):
+    target = make_frame(spark, [("a", 5), (None, None), ("c", 1), ("tie", 1)], "key string, n int")
+    changes = make_frame(spark, [("a", 4), (None, 1), ("b", 1), ("b", None), ("tie", 1)], "key string, n int")
+    assert_rows(
+        versions.merge_actions(target, changes, ["key"], ["n"]),
+        [("a", "kept"), (None, "updated"), ("b", "inserted"), ("c", "untouched"), ("tie", "kept")],
+    )
 
 
 def test_history_skips_repeats_but_not_returns(scattered):

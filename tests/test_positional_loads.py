@@ -6,16 +6,17 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_rows, at, land, records
+from tests.helpers import assert_rows, at, land, records, stored_files
 from wardlake.operators.expectations import ExpectationError
 from wardlake.operators.lines import parse_lines
 from wardlake.plans.events import rule_outcomes
 from wardlake.plans.upserts import PlannedStop
 from wardlake.sources.landing import entity_folder, stream_lines
-from wardlake.specs import SpecError, parse_spec
+from wardlake.specs import STAGED_ENTITIES, SpecError, parse_spec
 from wardlake.streaming.bronze import ingest_entities
 from wardlake.streaming.silver import SilverLoad
 from wardlake.streaming.updates import daily_update, files_to_silver
+from wardlake.streaming.withdrawals import withdraw_files
 
 VISITS = {
     "name": "visits",
@@ -34,8 +35,8 @@ CURRENT = [("e1", "p1", Decimal(12)), ("e2", "p2", Decimal(20)), ("e4", "p4", De
 REJECTED = [("e3", "run1_visits.csv"), ("e2", "run2_visits.csv")]
 
 
-def update(lake, landing, **options):
-    return daily_update(lake.spark, str(landing), lake.root.uri, "visits", None, [VISITS], "visits", **options)
+def update(lake, landing, spec=VISITS, **options):
+    return daily_update(lake.spark, str(landing), lake.root.uri, "visits", None, [spec], "visits", **options)
 
 
 def quarantined(lake):
@@ -73,6 +74,41 @@ def test_a_full_refresh_forgets_expired_files_in_every_layer_and_updates_go_on(l
     assert_rows(quarantined(lake), REJECTED[1:])
 
 
+def test_one_table_is_rebuilt_under_new_rules_from_kept_rows_when_the_files_are_gone(lake, landing, tmp_path):
+    for file in (OLDER, NEWER):
+        land(tmp_path / "expired", "visits", *file)
+    update(lake, tmp_path / "expired")
+    upstream = [stored_files(lake.root / name) for name in ("visits_bronze", "visits_stage")]
+    changed = VISITS | {"expectations": {"drop": [{"description": "cost_negative", "constraint": "cost >= 0"}]}}
+    update(lake, landing, changed, full_refresh="visits")
+    assert_rows(lake.read("visits").select("id", "cost"), [("e1", 12), ("e2", 25), ("e3", 30)])
+    assert_rows(quarantined(lake), [("e4", "run2_visits.csv")])
+    assert [stored_files(lake.root / name) for name in ("visits_bronze", "visits_stage")] == upstream
+    land(landing, "visits", "run3", ["Id,patient,cost", "e5,p5,-1"])
+    assert_rows(quarantined(update(lake, landing, changed)).select("id"), [("e4",), ("e5",)])
+    with pytest.raises(SpecError, match="vists"):
+        update(lake, landing, full_refresh=["vists"])
+
+
+def test_a_withdrawn_file_gives_back_what_it_overwrote_and_stays_out(lake, landing):
+    land(landing, "visits", *OLDER)
+    bad = land(landing, "visits", *NEWER)
+    update(lake, landing)
+    without_it = [("e1", Decimal("10.5")), ("e2", 20)]
+    for _ in range(2):
+        withdraw_files(lake, "visits", [f"file:{bad}"], parse_spec(VISITS))
+        assert_rows(lake.read("visits").select("id", "cost"), without_it)
+    assert_rows(update(lake, landing, full_refresh=True).read("visits").select("id", "cost"), without_it)
+    assert lake.read("visits_stage").count() == 6
+
+
+def test_every_stored_column_of_the_bundled_entities_has_a_comment(spark, lake, landing):
+    landing.mkdir()
+    daily_update(spark, str(landing), lake.root.uri, STAGED_ENTITIES)
+    columns = [column for name in lake.names() for column in lake.read(name).schema]
+    assert len(columns) > 150 and all(column.metadata.get("comment") for column in columns)
+
+
 def test_bronze_keeps_lines_with_their_provenance(lake, landing):
     lines = ["Id,a", "ID,stays", "", "x", "x", "START,b", " Id,stays"]
     file = land(landing / "daily", "payers", "run", lines, "2024-03-09T10:15")
@@ -138,7 +174,7 @@ def test_a_fail_rule_stops_the_update_before_any_write(lake, landing):
     land(landing, "visits", *NEWER)
     with pytest.raises(ExpectationError, match="no_refunds"):
         files_to_silver(lake, str(landing), [VISITS | {"expectations": rules}])
-    assert not any(lake.table(name).writes() for name in ("visits", "visits_quarantine", "flow_events"))
+    assert not any(lake.table(name).is_written() for name in ("visits", "visits_quarantine", "flow_events"))
 
 
 def test_one_bad_spec_stops_all_before_anything_is_read(lake, landing):

@@ -1,65 +1,113 @@
 """Generating, exporting, corrupting and landing runs. All records are made up."""
 
+import csv
 import json
 from collections import Counter
 from decimal import Decimal
 
 import pytest
 
-from tests.helpers import assert_rows, at, file_bytes, records, staged, write_file
-from wardlake.plans import deliveries
+from tests.helpers import assert_rows, at, records, run_sql, save_tables, staged, stored_files, write_file
+from wardlake.plans import deliveries, loads
+from wardlake.plans.sql import statement
 from wardlake.plans.upserts import PlannedStop
 from wardlake.production import export, runs
 from wardlake.production.generator import draw_patient_count, generate_tables
-from wardlake.sources.datasets import read_stage
+from wardlake.production.listings import folder_inventory
+from wardlake.sources import files
+from wardlake.sources.datasets import read_table
+from wardlake.sources.landing import UnreadableFilesError
 from wardlake.sources.storage import Location
 from wardlake.specs import STAGED_ENTITIES, bundled_spec
+from wardlake.streaming.updates import runs_to_silver
 
 VISITS = ["Id,PATIENT,PAYER_COVERAGE", *(f"e{number},p,1.5" for number in range(500))]
 MARKER = "data_quality_output/SUCCESS.txt"
 
 
-def snapshot(folder) -> dict:
-    return {path: (path.read_bytes(), path.stat().st_ino) for path in folder.rglob("*") if path.is_file()}
-
-
 def test_runs_are_corrupted_once_and_landed_once_even_after_a_stop(volume, tmp_path, landing, monkeypatch):
     raw, corrupted = tmp_path / "raw/output/csv", tmp_path / "corrupted/output/csv"
     for name in ("new/encounters.csv", "new/payers.csv", "new/payers.v2.csv", "old/encounters.csv", f"old/{MARKER}"):
         write_file(raw / name, [*VISITS, name], "2024-03-09")
     write_file(raw / "new/claims.csv", [])
-    sources = snapshot(raw)
+    sources = stored_files(raw)
 
     def stop(*arguments):
         raise PlannedStop
 
     with monkeypatch.context() as patch, pytest.raises(PlannedStop):
-        patch.setattr(runs, "copy_files", stop)
+        patch.setattr(files, "copy_files", stop)
         runs.prepare_runs(volume, create_landing_zone=True)
-    first_attempt = file_bytes(corrupted / "new/encounters.csv")
+    first_attempt = (corrupted / "new/encounters.csv").read_bytes()
     assert not (corrupted / "new" / MARKER).exists() and not landing.exists()
 
     rates, landed = runs.prepare_runs(volume, create_landing_zone=True)
     assert_rows(rates.select("run_name", "entity"), [("new", "encounters"), ("new", "claims")])
     assert_rows(landed.groupBy("action").count(), [("copied", 4), ("skipped", 1)])
-    assert file_bytes(landing / "encounters/new_encounters.csv") == first_attempt
-    assert first_attempt != file_bytes(raw / "new/encounters.csv")
+    assert (landing / "encounters/new_encounters.csv").read_bytes() == first_attempt
+    assert first_attempt != (raw / "new/encounters.csv").read_bytes()
     assert (landing / "encounters/new_encounters.csv").stat().st_mtime == at("2024-03-09").timestamp()
     for run, entity in (("old", "encounters"), ("new", "payers"), ("new", "claims")):
-        assert file_bytes(landing / f"{entity}/{run}_{entity}.csv") == file_bytes(raw / f"{run}/{entity}.csv")
-    assert snapshot(raw) == sources
+        assert (landing / f"{entity}/{run}_{entity}.csv").read_bytes() == (raw / f"{run}/{entity}.csv").read_bytes()
+    assert stored_files(raw) == sources
 
-    everything = snapshot(tmp_path)
+    everything = stored_files(tmp_path)
     rates, landed = runs.prepare_runs(volume, create_landing_zone=True)
     assert rates.isEmpty() and landed.where("action = 'copied'").isEmpty()
-    assert snapshot(tmp_path) == everything
+    assert stored_files(tmp_path) == everything
+
+
+def test_a_long_file_of_a_run_with_a_hidden_name_is_corrupted_and_landed_whole(spark, tmp_path, landing):
+    lines = spark.range(1, 120_002).selectExpr(
+        "'_r2' AS run_name",
+        "explode(array('encounters', 'payers')) AS entity",
+        "id AS line_no",
+        "timestamp_seconds(0) AS file_time",
+        f"if(id = 1, '{VISITS[0]}', concat('e', id, ',p,1.5')) AS value",
+    )
+    folder = save_tables(tmp_path / "input", csv_lines=lines, file_listing=spark.sql("SELECT 'other' AS file_path"))
+    landed = {file.entity: file for file in deliveries.corrupt_and_land_runs(spark, folder, str(tmp_path)).collect()}
+    expected = "".join(f"{line}\n" for line in [VISITS[0], *(f"e{number},p,1.5" for number in range(2, 120_002))])
+    assert (landing / "payers/_r2_payers.csv").read_bytes() == expected.encode()
+    with (landing / "encounters/_r2_encounters.csv").open() as file:
+        rows = list(csv.DictReader(file))
+    assert [row["Id"] for row in rows] == [f"e{number}" for number in range(2, 120_002)]
+    changed = sum((row["PATIENT"], row["PAYER_COVERAGE"]) != ("p", "1.5") for row in rows)
+    assert landed["encounters"][3:] == (True, 120_001, changed) and changed > 1000
+    assert landed["payers"][3:] == (False, 120_001, 0)
+    assert_rows(folder_inventory(spark, str(tmp_path)).select("run_name"), [("_r2",)] * 2)
+
+
+def test_runs_reach_silver_on_storage_that_only_hadoop_knows_and_no_file_goes_unread(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.ward.link./data", tmp_path.as_uri())
+    roots = [f"viewfs://ward/data/{name}" for name in ("volume", "arrivals", "lake")]
+    header, specs = bundled_spec("claims").header, [bundled_spec("claims")]
+    write_file(tmp_path / "volume/raw/output/csv/r1/claims.csv", [header, *(f"c{n},p,d,e,,OPEN" for n in range(500))])
+    for _ in range(2):
+        lake = runs_to_silver(session, *roots, specs=specs)
+    assert 0 < lake.read("claims_quarantine").count() == 500 - lake.read("claims").count()
+    write_file(tmp_path / "volume/raw/output/csv/_r2/claims.csv", [header])
+    with pytest.raises(UnreadableFilesError, match="_r2_claims.csv"):
+        runs_to_silver(session, *roots, inject_bad_data=False, specs=specs)
+
+
+def test_every_row_of_every_run_file_is_accounted_for(spark, data_dir):
+    report = loads.run_folders_to_silver(spark, data_dir).toArrow()
+    source_rows = f"""SELECT run_name, entity, count(*) FILTER (NOT regexp_matches(value, '^(Id|ID|START),'))
+        FROM csv_lines WHERE entity IN {STAGED_ENTITIES} GROUP BY ALL"""
+    assert_rows(report.select(["run_name", "entity", "staged_rows"]), run_sql(data_dir, source_rows))
+    without_faults = run_sql(data_dir, statement("silver_by_spec")).select(["entity", "quarantined_rows"])
+    assert_rows(report.group_by("entity").aggregate([("rejected_before", "sum")]), without_faults)
+    excess = {file["entity"] for file in report.to_pylist() if file["quarantined_rows"] != file["rejected_before"]}
+    assert excess == {"encounters", "conditions"}
 
 
 def test_each_step_can_be_switched_off(volume, tmp_path, landing):
     source = write_file(tmp_path / "raw/output/csv/run/encounters.csv", VISITS)
     assert runs.prepare_runs(volume, inject_bad_data=False) == (None, None)
     runs.prepare_runs(volume, inject_bad_data=False, create_landing_zone=True)
-    assert file_bytes(landing / "encounters/run_encounters.csv") == source.read_bytes()
+    assert (landing / "encounters/run_encounters.csv").read_bytes() == source.read_bytes()
 
 
 def test_an_export_reads_back_and_is_written_once(scattered, tmp_path):
@@ -97,12 +145,12 @@ def test_generated_rows_follow_from_the_seed(spark):
     assert patients(1).join(patients(2), "patient_id").isEmpty()
 
 
-def test_a_generated_run_is_linked_and_has_unique_keys(spark, data_dir):
-    rows = records(deliveries.generate_linked_run(spark, data_dir))
+def test_a_generated_run_is_linked_and_has_unique_keys(spark, data_dir, tmp_path):
+    only_specs = save_tables(tmp_path, table_specs=read_table(spark, data_dir, "table_specs"))
+    rows = records(deliveries.generate_linked_run(spark, only_specs))
     patients = {row["patient_id"] for row in rows if row["entity"] == "patients"}
     visits = {(row["patient_id"], row["encounter_id"]) for row in rows if row["entity"] == "encounters"}
-    staged_patients = read_stage(spark, data_dir, "patients").count()
-    assert staged_patients // 2 <= len(patients) <= staged_patients
+    assert len(patients) == draw_patient_count(42, 1, 1000)
     assert {patient for patient, _ in visits} == patients
     assert {(row["patient_id"], row["encounter_id"]) for row in rows if row["entity"] != "patients"} == visits
     keys = Counter(

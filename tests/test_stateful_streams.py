@@ -40,9 +40,8 @@ def test_a_repeat_is_dropped_in_any_later_batch(spark, lake, with_stops):
     for delivery in ([("a",), ("a",), (None,)], [("A",), (None,), ("a",)]):
         source.append(make_frame(spark, delivery, "text string"))
         table = with_stops(lambda: append_distinct(lake, "once", source.stream()))
-    first, second = table.writes()
-    assert_rows(table.written_rows([first]), [("a",), (None,)])
-    assert_rows(table.written_rows([second]), [("A",)])
+    batch = F.regexp_extract("_metadata.file_path", r"batch(\d+)", 1)
+    assert_rows(table.stored_rows().select("text", batch), [("a", "0"), (None, "0"), ("A", "1")])
 
 
 def test_a_correction_moves_its_encounter_between_totals(spark, lake, with_stops):

@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, make_frame, run_sql, save_tables, staged
 from wardlake.operators.expectations import Action, ExpectationError, Rule, counters
@@ -55,7 +54,7 @@ def test_published_tables_have_no_orphans_and_lose_no_row(spark, awkward_dir, la
         assert_rows(kept.union(rejected.select(kept.columns)), current.select(kept.columns))
 
 
-def test_repaired_rows_compete_under_their_own_time_and_leave_the_quarantine(spark, lake):
+def test_repaired_rows_compete_under_their_own_time_and_a_second_repair_changes_nothing(spark, lake):
     rows = [
         {"encounter_id": "newer", "patient_id": "p", "description": "loses", "file_time": "2024-06-01"},
         {"encounter_id": "newer", "description": "wins", "file_time": "2024-06-02"},
@@ -66,12 +65,27 @@ def test_repaired_rows_compete_under_their_own_time_and_leave_the_quarantine(spa
     named = [("newer", "p"), ("older", "p"), ("ambiguous", "p"), ("ambiguous", "P"), ("unknown", None), (None, "p")]
     evidence = make_frame(spark, named, "encounter_id string, patient_id string")
     load = SilverLoad(lake, bundled_spec("encounters"), staged(spark, "encounters", *rows), ["row_id"]).update()
-    integrity.repair_quarantine(load, evidence)
-    writes = load.table.writes(), load.quarantine.writes()
-    assert integrity.repair_quarantine(load, evidence).where(F.col("status") == "repaired").isEmpty()
-    assert (load.table.writes(), load.quarantine.writes()) == writes
-    assert_rows(lake.read("encounters").select("patient_id", "description"), [("p", "wins")] * 2)
-    assert_rows(lake.read("encounters_quarantine").select("encounter_id"), [("ambiguous",), ("unknown",), (None,)])
+    outcomes = [("newer", "repaired"), ("older", "repaired"), ("ambiguous", "ambiguous"), ("unknown", "unknown")]
+    for _ in range(2):
+        assert_rows(integrity.repair_quarantine(load, evidence).select("encounter_id", "status"), outcomes)
+        assert_rows(lake.read("encounters").select("patient_id", "description"), [("p", "wins")] * 2)
+    assert_rows(lake.read("encounters_repairs").select("encounter_id", "status"), outcomes)
+    assert lake.read("encounters_quarantine").count() == 5
+
+
+def test_every_backfill_is_loaded_unless_it_repeats_a_label(spark, lake):
+    for number, label in enumerate([None, None, "named", "named"]):
+        rows = staged(spark, "encounters", {"encounter_id": f"e{min(number, 2)}", "patient_id": "p"}, {})
+        SilverLoad(lake, bundled_spec("encounters"), rows).update(label=label)
+    assert lake.read("encounters").count() == lake.read("encounters_quarantine").count() == 3
+
+
+def test_clustered_appends_hold_every_row_in_order(scattered, awkward_dir):
+    rows = sorted(streams.append_clustered(scattered, awkward_dir).collect(), key=lambda row: row[-2:])
+    assert sorted(row.row_id for row in rows) == list(range(600))
+    assert len({row.data_file for row in rows}) == len({(row.data_file, row.append_no) for row in rows}) > 3
+    order = [(row.append_no, *((value is not None, value) for value in (row.patient_id, row.from_date))) for row in rows]
+    assert order == sorted(order) and {row.append_no for row in rows} == {1, 2, 3}
 
 
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, lake, tmp_path):

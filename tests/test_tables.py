@@ -3,15 +3,17 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.helpers import assert_rows, executed_plan, make_frame
-from wardlake.sources import tables
+from wardlake.sources import buckets, tables
 from wardlake.sources.catalog import register_lake
 from wardlake.sources.scratch import materialize
-from wardlake.sources.tables import Definition
+from wardlake.sources.storage import Location
+from wardlake.sources.tables import Definition, Lake
 
 COLUMNS = "key string, value string, sequence int"
 
@@ -58,33 +60,85 @@ def test_merges_keep_the_newest_row_and_hide_its_sequence(lake, keyed, frame):
     keyed.merge(frame(("a", "first", 5), (None, "no key", None), ("c", "alone", 1)))
     keyed.merge(frame(("a", "late", 4), (None, None, 1), ("b", "old", 1), ("b", "new", 2)), "second")
     assert_rows(lake.read("keyed"), [("a", "first"), (None, None), ("b", "new"), ("c", "alone")])
-    assert_rows(
-        keyed.merge_outcome("second").select("key", "action"),
-        [("a", "kept"), (None, "updated"), ("b", "inserted"), ("c", "untouched")],
-    )
-    assert_rows(
-        keyed.changes(since=1),
-        [("insert", "b", "new"), ("update_preimage", None, "no key"), ("update_postimage", None, None)],
-    )
 
 
-def test_many_merges_are_folded_into_a_snapshot(spark, keyed):
-    for number in range(9):
-        keyed.merge(spark.sql(f"SELECT 'k{number % 2}' AS key, 'v{number}' AS value, {number} AS sequence"))
-    assert_rows(keyed.read(), [("k0", "v8"), ("k1", "v7")])
-    assert "Exchange" not in executed_plan(keyed.read())
-    assert len(keyed.obsolete_folders()) == 9
+def many_rows(spark, count: int, sequence: int = 5):
+    return spark.range(count).selectExpr("string(id) AS key", "md5(string(id)) AS value", f"{sequence} AS sequence")
 
 
-def test_few_changes_to_a_large_table_are_read_without_shuffling_it(spark, keyed, frame, monkeypatch):
-    monkeypatch.setattr(tables, "BROADCAST_LIMIT_BYTES", 5_000)
-    keyed.merge(spark.range(2000).selectExpr("string(id) AS key", "md5(string(id)) AS value", "5 AS sequence"))
-    keyed.merge(frame(("1", "newer", 6), ("2", "older", 4), (None, "new", 1)))
-    assert "LeftAnti" in executed_plan(keyed.read())
+@pytest.mark.parametrize("few_rows", [10, 10_000], ids=["large table", "small table"])
+def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark, keyed, frame, monkeypatch, few_rows):
+    monkeypatch.setattr(tables, "FEW_ROWS", few_rows)
+    keyed.merge(many_rows(spark, 2000))
+    keyed.merge(frame(("1", "newer", 6)))
+    assert sorted(keyed.version().holders.values()) == [1, 1, 1, 2]
+    assert len(keyed.obsolete_folders()) == 1
+    assert len(keyed.stored_rows_for(frame(("1", None, None))).inputFiles()) == 2
+    keyed.merge(frame(("2", "older", 4), (None, "new", 1)))
     assert keyed.read().count() == 2001
     assert_rows(keyed.read().where("length(value) < 32"), [("1", "newer"), (None, "new")])
 
 
+def test_a_current_table_is_read_by_a_plain_scan_from_python_and_sql(spark, lake, keyed):
+    for number in range(9):
+        keyed.merge(spark.sql(f"SELECT 'k{number % 2}' AS key, 'v{number}' AS value, {number} AS sequence"))
+    register_lake(lake, "scanned")
+    for rows in (lake.read("keyed"), spark.table("scanned.keyed")):
+        assert_rows(rows, [("k0", "v8"), ("k1", "v7")])
+        plan = executed_plan(rows.where("value = 'v8'"))
+        assert "Exchange" not in plan and "Window" not in plan and "EqualTo(value,v8)" in plan
+
+
+def test_buckets_are_split_as_the_table_grows_but_not_as_it_is_updated(spark, keyed, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 25)
+    for sequence in range(3):
+        keyed.merge(many_rows(spark, 50, sequence))
+    assert keyed.version().buckets == 4
+    keyed.merge(many_rows(spark, 300, 1))
+    assert keyed.version().buckets == 16
+    assert_rows(keyed.stored_rows().groupBy("sequence").count(), [(2, 50), (1, 250)])
+
+
+def test_of_two_writers_at_once_the_later_is_refused(lake, keyed, frame):
+    def overtaken(held):
+        lake.table("keyed").merge(frame(("a", "first", 1)))
+        return frame(("b", "second", 1))
+
+    with pytest.raises(RuntimeError, match="Another job"):
+        keyed.revise(frame(("b", None, None)), overtaken)
+    assert_rows(keyed.read(), [("a", "first")])
+
+
+def test_a_table_that_feeds_streams_cannot_be_rewritten(lake, spark):
+    table = lake.table("bronze")
+    table.append(spark.range(2))
+    with pytest.raises(ValueError, match="cannot be replaced"):
+        table.replace(table.read())
+    lake.store("replaced", spark.range(2))
+    with pytest.raises(ValueError, match="cannot be streamed"):
+        lake.table("replaced").stream()
+
+
+def test_appending_lists_nothing_that_grows_with_the_table(lake, spark, monkeypatch):
+    table = lake.table("log")
+    table.append(spark.range(1))
+    monkeypatch.delattr(Location, "names")
+    table.append(spark.range(1), "batch")
+    table.append_record({"id": 7}, "record")
+    assert_rows(table.read(), [(0,), (0,), (7,)])
+
+
+def test_clustered_appends_give_each_file_its_own_range_even_within_a_hot_value(scattered, tmp_path):
+    rows = scattered.range(600).selectExpr("id", "named_struct('path', if(id % 2 = 0, 'hot', string(id % 7))) AS file")
+    Lake(scattered, str(tmp_path)).table("lines").append(rows, cluster_by="file.path")
+    table = Lake(scattered, str(tmp_path)).table("lines")
+    files = [[each["path"] for each in pq.read_table(file)["file"].to_pylist()] for file in sorted(table.read().inputFiles())]
+    in_order = [path for paths in files for path in paths]
+    assert table.definition.cluster_by == ["file.path"]
+    assert in_order == sorted(in_order) and len(in_order) == 600
+    assert max(map(len, files)) < 300
+
+
 def test_a_table_with_rows_can_gain_columns_but_not_change_them(lake, keyed, frame):
     keyed.merge(frame(("a", "x", 1)))
     keyed.define(replace(keyed.definition, schema=StructType.fromDDL(f"{COLUMNS}, added int")))
@@ -96,18 +150,15 @@ def test_a_table_with_rows_can_gain_columns_but_not_change_them(lake, keyed, fra
 
 
 def test_tables_are_offered_to_sql_with_comment_and_properties(spark, lake, keyed, frame):
-    history = lake.table("history").define(replace(keyed.definition, keep_history=True))
-    for number, value in enumerate(["old", "old", "new"]):
+    for number, value in enumerate(["old", "new"]):
+        keyed.merge(frame(("a", value, number)))
+        lake.store("replaced", spark.range(number + 1))
+        lake.table("appended").define(Definition(StructType.fromDDL("id bigint COMMENT 'Counts.'")))
+        register_lake(lake, "ward")
         lake.table("appended").append(spark.range(1))
-        for table in (keyed, history):
-            table.merge(frame(("a", value, number)))
-            table.compact()
-        if value == "old":
-            lake.store("replaced", spark.range(number + 1))
-            register_lake(lake, "ward")
     for name in lake.names():
         assert_rows(spark.table(f"ward.{name}"), lake.read(name))
-    assert_rows(spark.table("ward.history"), [("a", "old", 0, 2), ("a", "new", 2, None)])
+    assert_rows(spark.sql("DESCRIBE ward.appended"), [("id", "bigint", "Counts.")])
     assert spark.catalog.getTable("ward.keyed").description == "It's keyed."
     assert_rows(spark.sql("SHOW TBLPROPERTIES ward.keyed ('quality')"), [("quality", "silver")])
 

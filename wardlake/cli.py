@@ -15,6 +15,7 @@ from wardlake.production.faults import corrupt_table
 from wardlake.production.generator import generate_tables
 from wardlake.session import build_session
 from wardlake.sources.catalog import register_lake
+from wardlake.sources.landing import UnreadableFilesError
 from wardlake.sources.storage import Location
 from wardlake.sources.tables import Lake
 from wardlake.specs import STAGED_ENTITIES, SpecError, bundled_spec
@@ -22,6 +23,7 @@ from wardlake.specs.stored import find_spec, load_specifications
 from wardlake.streaming import headed
 from wardlake.streaming.bronze import INGESTED_ENTITIES
 from wardlake.streaming.updates import daily_update
+from wardlake.streaming.withdrawals import withdraw_files
 
 
 def generate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -58,6 +60,11 @@ def update(spark: SparkSession, args: argparse.Namespace) -> None:
         register_lake(lake, args.database)
 
 
+def withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take bad files back out of a current table, and keep them out."""
+    withdraw_files(Lake(spark, args.lake), args.table, args.files)
+
+
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load one table strictly by its header, and upsert it by a stored spec if there are specs."""
     lake = Lake(spark, args.lake)
@@ -116,7 +123,11 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--sub-path", help="a folder between the landing root and the entity folders")
     options.add_argument("--specs", help="a folder of positional specs; by default the bundled ones")
     options.add_argument("--database", help="register the tables in this database of the catalog")
-    options.add_argument("--full-refresh", action="store_true")
+    rebuilt = "rebuild everything from the landing files, or only these comma-separated tables from the layer before"
+    options.add_argument("--full-refresh", nargs="?", const=True, default=False, metavar="TABLES", help=rebuilt)
+
+    options = command(withdraw, "lake", "table")
+    options.add_argument("files", nargs="+", help="paths as the stage table has them in file_metadata.file_path")
 
     options = command(refresh, "landing", "lake")
     options.add_argument("--table", default="encounters")
@@ -139,5 +150,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     try:
         args.action(build_session(args.master), args)
-    except (SpecError, ExpectationError, headed.BadFilesError, FileNotFoundError) as error:
+    except (SpecError, ExpectationError, headed.BadFilesError, UnreadableFilesError, FileNotFoundError) as error:
         raise SystemExit(str(error)) from error

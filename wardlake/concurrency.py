@@ -14,3 +14,8 @@ def map_concurrently(spark: SparkSession, job: Callable, items: Iterable) -> lis
     with ThreadPoolExecutor(_MAX_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [each.result() for each in running]
+
+
+def run_concurrently(spark: SparkSession, *jobs: Callable) -> list:
+    """Like `map_concurrently`, for different jobs without arguments."""
+    return map_concurrently(spark, lambda job: job(), jobs)

@@ -4,8 +4,8 @@
     corrupted/output/csv/<run>/<entity>.csv   the same run with injected faults
     landing/<entity>/<run>_<entity>.csv       the copy that is ingested
 
-A CSV file too large for one task is a folder of the same name, whose `part-*` files hold its
-lines in name order. Everything in this library treats such a folder as one file.
+An exporter may write a CSV file as Spark does: as a folder of that name, whose `part-*` files hold
+its lines in name order. Such a folder counts as one file, and is corrupted and landed as a plain one.
 """
 
 from pyspark.sql import Column

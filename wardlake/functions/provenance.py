@@ -1,6 +1,11 @@
 """The columns that say where a bronze or staged row came from."""
 
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, TimestampType
+
+
+def _column(name: str, data_type: DataType, comment: str) -> StructField:
+    return StructField(name, data_type, metadata={"comment": comment})
+
 
 FILE_METADATA = StructType(
     [
@@ -19,11 +24,12 @@ ROW_ID = "row_id"
 
 STAGED_PROVENANCE = StructType(
     [
-        StructField(ROW_ID, LongType()),
-        StructField("file_metadata", FILE_METADATA),
-        StructField("ingest_time", TimestampType()),
+        _column(ROW_ID, LongType(), "Tells the staged rows of a table apart. Later batches have greater ids."),
+        _column("file_metadata", FILE_METADATA, "The file and block that held the line. Its time orders versions."),
+        _column("ingest_time", TimestampType(), "When the update ran that read the file."),
     ]
 )
+_LINE = _column("value", StringType(), "One line of the file, without its line break.")
 PROVENANCE = tuple(STAGED_PROVENANCE.names)
 
 # Versions of a staged row, oldest first.
@@ -33,3 +39,11 @@ STAGED_ORDER = (FILE_TIME, ROW_ID)
 def entity_columns(columns: list[str]) -> list[str]:
     """The columns of a staged table that hold the record itself."""
     return [name for name in columns if name not in PROVENANCE]
+
+
+def with_comments(schema: StructType, declared: StructType | None = None) -> StructType:
+    """The schema with the comments of provenance columns, and of the `declared` columns with the same names."""
+    known = {column.name: column.metadata for column in (*STAGED_PROVENANCE, _LINE, *(declared or ()))}
+    return StructType(
+        [StructField(each.name, each.dataType, metadata=known.get(each.name, each.metadata)) for each in schema]
+    )

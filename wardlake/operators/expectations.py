@@ -99,7 +99,11 @@ def count_in_passing(rows: DataFrame, rules: Sequence[Rule], consume: Callable[[
 
 def check(rows: DataFrame, rules: Sequence[Rule]) -> Mapping[str, int]:
     """Return the `counters` of the rows, or raise an error that names the violated fail rules."""
-    counts = rows.agg(*counters(rules)).first().asDict()
+    return enforce(rows.agg(*counters(rules)).first().asDict(), rules)
+
+
+def enforce(counts: Mapping[str, int], rules: Sequence[Rule]) -> Mapping[str, int]:
+    """Like `check`, for rows that have been counted already."""
     broken = [
         f"{rule.name} ({rule.constraint}) is violated by {violations} of {counts['row_count']} rows"
         for index, rule in enumerate(rules)

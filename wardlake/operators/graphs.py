@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.frames import union_all
 from wardlake.operators.joins import lookup
-from wardlake.sources.scratch import materialize
+from wardlake.sources.scratch import materialize, scratch_folder, store_in
 
 
 def trace_to_roots(nodes: DataFrame) -> DataFrame:
@@ -74,9 +74,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number
     of edges never grows, and no step gathers a node's neighbours in one place.
     """
-    edges = materialize(edges.select("node", "least").distinct())
+    folder = scratch_folder(edges.sparkSession)
+    edges = store_in(folder, edges.select("node", "least").distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        last_pass, folder = folder, scratch_folder(edges.sparkSession)
+        edges = store_in(folder, _small_star(_large_star(edges)))
+        last_pass.discard()
     return edges
 
 

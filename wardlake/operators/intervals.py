@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.columns import is_true
-from wardlake.operators.ordered import GREATEST, LEAST, SLICE, SUM, Ordering
+from wardlake.operators.ordered import LEAST, SLICE, Ordering
+from wardlake.sources.scratch import materialize
 
 _NEVER = 2**63 - 1
 
@@ -37,16 +38,38 @@ def next_period(periods: DataFrame, keys: Sequence[str], period_id: str, start:
     )
 
 
-def number_episodes(
-    periods: DataFrame, keys: Sequence[str], period_id: str, start: str, end: str
-) -> DataFrame:
-    """Add `episode`, a number shared by the periods of a group that overlap or touch.
+def _gathered(periods: DataFrame, group: Sequence[Column | str], summed: Sequence[str]) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in summed)
+    return periods.groupBy(*group).agg(F.min("_start").alias("_start"), F.max("_end").alias("_end"), *sums)
 
-    A null end never comes. A period opens an episode if it starts after all earlier ones have ended.
+
+def _merge_within(periods: DataFrame, group: Sequence[str], summed: Sequence[str]) -> DataFrame:
+    """A period opens an episode of its group if it starts after all earlier ones have ended."""
+    in_order = Window.partitionBy(*group).orderBy("_start")
+    reach = F.max("_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = periods.withColumn("_opening", F.when(~is_true(F.col("_start") <= reach), F.col("_start")))
+    return _gathered(marked.withColumn("_opening", F.max("_opening").over(in_order)), [*group, "_opening"], summed)
+
+
+def merge_periods(periods: DataFrame, keys: Sequence[str], start: str, end: str, summed: Sequence[str]) -> DataFrame:
+    """One row per episode of a group's periods that overlap or touch, with the sums of some columns.
+
+    A null end never comes. The sorted periods are cut into even slices and merged inside each. Only what
+    touches the edge of a slice is merged again, and that is at most two rows per slice.
     """
-    ordering = Ordering(keys, [start, period_id])
-    ends_at = F.coalesce(F.unix_micros(end), F.lit(_NEVER))
-    reached = ordering.before(ordering.slice(periods), "_reach", GREATEST, ends_at)
-    opens = (~is_true(F.unix_micros(start) <= F.col("_reach"))).cast("int")
-    numbered = ordering.before(reached, "episode", SUM, opens)
-    return numbered.withColumn("episode", F.col("episode") + opens).drop("_reach", SLICE)
+    ends = F.unix_micros(start).alias("_start"), F.coalesce(F.unix_micros(end), F.lit(_NEVER)).alias("_end")
+    ranges = periods.select(*keys, *ends, *summed).repartitionByRange(*keys, "_start", "_end", *summed)
+    pieces = materialize(_merge_within(ranges.withColumn(SLICE, F.spark_partition_id()), [*keys, SLICE], summed))
+
+    def moment(name: str) -> Column:
+        return F.struct(*keys, F.col(name).alias("_at"))
+
+    earlier = Window.partitionBy(F.lit(0)).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    edges = pieces.groupBy(SLICE).agg(F.max(moment("_end")).alias("_last"))
+    placed = pieces.join(F.broadcast(edges.withColumn("_carried", F.max("_last").over(earlier))), SLICE)
+    continues = is_true(moment("_start") <= F.col("_carried"))
+    at_edge = continues | (moment("_end") == F.col("_last"))
+    across = _merge_within(_gathered(placed.where(at_edge), [*keys, SLICE, continues], summed), keys, summed)
+    last_moment = F.timestamp_micros(F.nullif("_end", F.lit(_NEVER))).alias(end)
+    shown = [*keys, F.timestamp_micros("_start").alias(start), last_moment, *summed]
+    return placed.where(~at_edge).select(*shown).union(across.select(*shown))

@@ -10,6 +10,7 @@ from wardlake.functions import csv
 from wardlake.functions.columns import any_of, first_that_applies, quoted
 from wardlake.operators.frames import evaluate_once
 from wardlake.operators.joins import broadcast_if_small, lookup
+from wardlake.sources.scratch import materialize
 
 # How header lines begin. Bronze tables leave out the usual two spellings; typing also leaves out the third.
 USUAL_HEADER_PREFIXES = ("Id,", "START,")
@@ -76,8 +77,8 @@ def parse_problems(lines: DataFrame, schema: StructType, header: str | None = No
 
 
 def first_lines(lines: DataFrame, file: Sequence[str]) -> DataFrame:
-    """The `header` of each file, from lines numbered by `line_no`."""
-    return lines.where("line_no = 1").select(*file, F.col("value").alias("header"))
+    """The `header` of each file, from lines numbered by `line_no`. It is stored, so measuring it is cheap."""
+    return materialize(lines.where("line_no = 1").select(*file, F.col("value").alias("header")))
 
 
 def with_file_columns(lines: DataFrame, files: DataFrame, file: Sequence[str]) -> DataFrame:

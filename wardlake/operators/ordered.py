@@ -5,7 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
+from wardlake.functions.columns import quoted
 from wardlake.operators.joins import lookup
 from wardlake.sources.scratch import materialize
 
@@ -90,6 +92,17 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "pos
     return counted.join(shifts, SLICE).withColumn(name, F.col(name) + F.col("_shift")).drop(SLICE, "_shift")
 
 
+def clustered(rows: DataFrame, columns: Sequence[str], grouped_already: bool = False) -> DataFrame:
+    """Lay rows out so that each file of a write is sorted by the columns, and holds a range of its own.
+
+    Rows with equal values may span files. If they are `grouped_already`, each task only sorts its own.
+    """
+    if columns and not grouped_already:
+        hashable = (quoted(each.name) for each in rows.schema if isinstance(each.dataType, (NumericType, StringType)))
+        rows = rows.repartitionByRange(*columns, F.xxhash64(*columns, *hashable))
+    return rows.sortWithinPartitions(*columns) if columns else rows
+
+
 def top_k(rows: DataFrame, order: Sequence[Column | str], k: int = 1) -> DataFrame:
     """The first `k` rows in the order, with their position. Each task passes on only its own best `k`."""
     position = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order))

@@ -26,18 +26,15 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str])
     return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
 
 
-def merged(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Upsert changes into a target, both with one row per key, and say in `action` what happened.
+def merge_actions(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The `action` that upserting changes into a target takes on each key. Either may repeat keys.
 
     A key is `inserted`, `untouched`, `updated` by a newer change, or `kept` against an older one.
     """
-    sides = union_all(
-        side.withColumn("_stored", F.lit(stored)) for side, stored in ((target, True), (changes, False))
-    )
-    contested = sides.withColumn("_contested", F.count("*").over(Window.partitionBy(*keys)) > 1)
-    stored, both = F.col("_stored"), F.col("_contested")
-    action = first_that_applies({"kept": both & stored, "updated": both, "untouched": stored}, "inserted")
-    return latest(contested, keys, [*order, "_stored"]).select(*target.columns, action.alias("action"))
+    sides = (side.select(*keys, F.struct(*order).alias(name)) for name, side in (("_old", target), ("_new", changes)))
+    old, new = F.max("_old"), F.max("_new")
+    action = first_that_applies({"inserted": old.isNull(), "untouched": new.isNull(), "updated": new > old}, "kept")
+    return union_all(sides).groupBy(*keys).agg(action.alias("action"))
 
 
 def changes_between(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -61,20 +58,36 @@ def changes_between(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> Data
     return differing.select(F.inline(feed)).select("change_type", "_image.*")
 
 
-def history(states: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
+def history(states: DataFrame, keys: Sequence[str], sequence: str, ignored: Sequence[str] = ()) -> DataFrame:
     """Turn one row per key and sequence value into versions with `valid_from` and `valid_to`.
 
-    A state opens a version unless it repeats the one before it. The last version stays open.
+    A state opens a version unless it repeats the one before it in all but the `ignored` columns.
+    The last version stays open.
     """
     content = [name for name in states.columns if name != sequence]
     ordering = Ordering(keys, [sequence])
-    state = F.struct(sequence, F.struct(*content).alias("_content"))
+    compared = F.struct(*(name for name in content if name not in ignored))
+    state = F.struct(sequence, compared.alias("_content"))
     followed = ordering.before(ordering.slice(states), "_previous", GREATEST, state)
-    openings = followed.where(~F.struct(*content).eqNullSafe(F.col("_previous._content")))
+    openings = followed.where(~compared.eqNullSafe(F.col("_previous._content")))
     closed = ordering.after(openings.drop("_previous"), "valid_to", LEAST, F.col(sequence))
     return closed.select(*content, F.col(sequence).alias("valid_from"), "valid_to")
 
 
+def as_of(rows: DataFrame, states: DataFrame, keys: Sequence[str], arrival: str, order: Sequence[str]) -> DataFrame:
+    """Add `known`, a struct of the newest state of the row's key that had arrived when the row did.
+
+    Rows and states are laid out on one time line, along which the newest state is carried, so no pairs are formed.
+    """
+    ranked = F.struct(F.struct(*order).alias("rank"), F.struct("*").alias("state"))
+    time_line = union_all(
+        [states.select(*keys, arrival, ranked.alias("_state")), rows.select(*keys, arrival, F.struct("*").alias("_row"))]
+    )
+    ordering = Ordering(keys, [arrival, F.when(F.isnotnull("_row"), F.xxhash64("_row"))])
+    carried = ordering.before(ordering.slice(time_line), "_known", GREATEST, F.col("_state"))
+    return carried.where(F.isnotnull("_row")).select("_row.*", F.col("_known.state").alias("known"))
+
+
 def late_arrivals(rows: DataFrame, keys: Sequence[str], arrival: str, sequence: str, row_id: str) -> DataFrame:
     """The rows that arrived after a newer version of their key, whose sequence is `newest_known`.
 

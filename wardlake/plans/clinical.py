@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.columns import is_true, money_total
+from wardlake.functions.columns import MONEY_TOTAL, is_true, money_total
 from wardlake.functions.provenance import ROW_ID
 from wardlake.functions.time import MICROS_PER_DAY
 from wardlake.operators.frames import where_all, where_present
-from wardlake.operators.intervals import next_period, number_episodes
+from wardlake.operators.intervals import merge_periods, next_period
 from wardlake.operators.joins import lookup
 from wardlake.operators.ordered import top_k
 from wardlake.sources.datasets import current_rows, read_current, read_source_specs, read_stage
@@ -80,16 +80,12 @@ def readmissions_30_day(spark: SparkSession, data_dir: str, days: int = 30) -> D
 def medication_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's unbroken periods on a medication, from prescriptions that overlap or touch."""
     keys, start, stop = ["patient_id", "medication_code"], "medication_start_date", "medication_stop_date"
-    current = read_current(spark, data_dir, "medications").select(*keys, ROW_ID, start, stop, "total_cost")
+    current = read_current(spark, data_dir, "medications").withColumn("prescriptions", F.lit(1))
     usable = where_present(current, *keys, start).where(~is_true(F.col(stop) < F.col(start)))
-    return (
-        number_episodes(usable, keys, ROW_ID, start, stop)
-        .groupBy(*keys, "episode")
-        .agg(
-            F.min(start).alias("episode_start"),
-            F.when(F.bool_and(F.isnotnull(stop)), F.max(stop)).alias("episode_end"),
-            F.count("*").alias("prescriptions"),
-            money_total("total_cost").alias("total_cost"),
-        )
-        .drop("episode")
+    return merge_periods(usable, keys, start, stop, ["prescriptions", "total_cost"]).select(
+        *keys,
+        F.col(start).alias("episode_start"),
+        F.col(stop).alias("episode_end"),
+        "prescriptions",
+        F.zeroifnull("total_cost").cast(MONEY_TOTAL).alias("total_cost"),
     )

@@ -13,8 +13,7 @@ from wardlake.production.generator import generate_tables
 from wardlake.production.listings import marked_runs, run_files
 from wardlake.sources import replay
 from wardlake.sources.datasets import read_lines_archive, read_source_specs, read_stage, read_table
-from wardlake.sources.files import list_parts
-from wardlake.sources.landing import measure_files, read_numbered_lines
+from wardlake.sources.files import list_parts, read_numbered_lines, whole_files
 from wardlake.sources.scratch import folder_or_scratch
 from wardlake.sources.tables import Lake
 from wardlake.specs import STAGED_ENTITIES, bundled_spec
@@ -28,15 +27,15 @@ _SAMPLE_COUNTS = {
 }
 
 
-def generate_linked_run(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """An invented stand-in for the staged data: linked rows for half as many to as many patients.
+def generate_linked_run(
+    spark: SparkSession, data_dir: str, seed: int = 42, min_records: int = 1, max_records: int = 1000
+) -> DataFrame:
+    """An invented run in the schemas of the specs: linked rows for a number of patients drawn between two bounds.
 
     One row per generated record, with its entity, its links, and all its columns as JSON.
     """
-    staged_patients = read_stage(spark, data_dir, "patients").count()
-    bounds = max(staged_patients // 2, 1), max(staged_patients, 1)
     records = []
-    for spec, rows in generate_tables(spark, read_source_specs(spark, data_dir), seed, *bounds):
+    for spec, rows in generate_tables(spark, read_source_specs(spark, data_dir), seed, min_records, max_records):
         links = [name for name in ("encounter_id", "appointment_id") if name in rows.columns]
         encounter_id = F.coalesce(*links, F.lit(None).cast("string")).alias("encounter_id")
         record = F.to_json(F.struct("*"), {"timeZone": "UTC"}).alias("record")
@@ -93,15 +92,12 @@ def corrupt_unmarked_runs(
 ) -> DataFrame:
     """Write corrupted copies of the archived runs that have no marker, and show every line as it now stands."""
     volume, archive = folder_or_scratch(spark, output_root), read_lines_archive(spark, data_dir)
-    marked = marked_runs(read_table(spark, data_dir, "file_listing"))
-    pending = archive.join(marked, "run_name", "left_anti")
-    if (volume / paths.CORRUPTED).exists():
-        done = marked_runs(list_parts(volume, [paths.CORRUPTED]), paths.CORRUPTED)
-        pending = pending.join(done, "run_name", "left_anti")
-    (volume / paths.CORRUPTED).make_folder()
-    runs.write_corrupted(pending.withColumn("file_name", F.concat("entity", F.lit(".csv"))), volume, seed)
-    runs.mark_corrupted(pending, volume)
-    written = run_files(read_numbered_lines(volume, [paths.CORRUPTED]), paths.CORRUPTED)
+    listing = read_table(spark, data_dir, "file_listing")
+    marked = marked_runs(listing)
+    replay.restore_run_folders(archive.join(marked, "run_name", "left_anti"), volume)
+    runs.corrupt_new_runs(volume, seed, also_listed=listing)
+    copies = run_files(whole_files(list_parts(volume, [paths.CORRUPTED])), paths.CORRUPTED)
+    written = run_files(read_numbered_lines(copies, volume), paths.CORRUPTED)
     rate = F.when(F.col("entity").isin(*faults.FAULT_PLAN), faults.fault_rate("run_name", "entity", seed))
     lines = union_all([written.withColumn("rate", rate), archive.join(marked, "run_name", "left_semi")])
     return lines.select("run_name", "entity", "line_no", F.isnotnull("rate").alias("targeted"), "rate", "value")
@@ -111,10 +107,7 @@ def land_new_files(spark: SparkSession, data_dir: str, output_root: str | None =
     """Land the archived run files that the listing does not show as landed, and measure each copy."""
     volume = folder_or_scratch(spark, output_root)
     replay.restore_run_folders(read_lines_archive(spark, data_dir), volume)
-    report = runs.land_runs(volume, also_listed=read_table(spark, data_dir, "file_listing"))
-    measured = measure_files(volume, [paths.LANDING]).withColumnRenamed("file_path", "landing_path")
-    copies = measured.withColumn("action", F.lit("copied"))
-    return report.join(copies, ["landing_path", "action"], "left").select(*report.columns, "line_count", "byte_count")
+    return runs.land_runs(volume, also_listed=read_table(spark, data_dir, "file_listing"))
 
 
 def corrupt_and_land_runs(
@@ -125,16 +118,6 @@ def corrupt_and_land_runs(
     replay.restore_run_folders(archive, volume)
     listing = read_table(spark, data_dir, "file_listing")
     rates, report = runs.prepare_runs(volume, create_landing_zone=True, seed=seed, also_listed=listing)
-    line, content = ["file_path", "line_no"], F.xxhash64("value")
-    sources = archive.withColumn("file_path", paths.landing_path("run_name", "entity"))
-    compared = (
-        read_numbered_lines(volume, [paths.LANDING])
-        .select(*line, content.alias("after"))
-        .join(sources.select(*line, content.alias("before")), line, "left")
-        .groupBy(F.col("file_path").alias("landing_path"))
-        .agg(F.count("*").alias("line_count"), F.count_if(~F.equal_null("before", "after")).alias("changed_lines"))
-    )
-    landed = report.where("action = 'copied'").join(compared, "landing_path")
-    return landed.join(rates, ["run_name", "entity"], "left").select(
-        "landing_path", "run_name", "entity", F.isnotnull("rate").alias("corrupted"), "line_count", "changed_lines"
-    )
+    landed = report.where("action = 'copied'").join(rates, ["run_name", "entity"], "left").fillna({"changed_lines": 0})
+    corrupted = F.isnotnull("rate").alias("corrupted")
+    return landed.select("landing_path", "run_name", "entity", corrupted, "line_count", "changed_lines")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardlake.functions import paths
 from wardlake.functions.columns import quoted
 from wardlake.functions.provenance import FILE_PATH
+from wardlake.operators.lines import RESCUED
 from wardlake.sources import replay
 from wardlake.sources.datasets import read_lines_archive, read_table
 from wardlake.sources.files import write_files
@@ -39,7 +40,7 @@ def bronze_csv_strict(spark: SparkSession, data_dir: str, output_root: str | Non
             headed.ingest_strict(lake, landing_root, header=header)
         except headed.BadFilesError:
             headed.ingest_strict(lake, landing_root, header=header, set_aside_bad_files=True)
-    loaded = lake.read("encounters_bronze").groupBy(paths.whole_file(FILE_PATH).alias("file")).count()
+    loaded = lake.read("encounters_bronze").groupBy(F.col(FILE_PATH).alias("file")).count()
     files = lake.read("encounters_bronze_files").join(loaded, "file", "left")
     run_name = paths.landed_run("file", "encounters").alias("run_name")
     return files.select(run_name, "status", "data_lines", F.zeroifnull("count").alias("loaded_rows"))
@@ -78,17 +79,27 @@ def table_specs_load(spark: SparkSession, data_dir: str, output_root: str | None
     )
 
 
+def _replay_by_stored_spec(lake: Lake, data_dir: str, **which_spec: str) -> DataFrame:
+    _load_spec_table(lake, data_dir)
+    spec = find_spec(lake, **which_spec)
+    for landing_root in replay.replay_landing(read_lines_archive(lake.spark, data_dir, spec.name), lake):
+        headed.ingest_for_spec(lake, landing_root, spec, set_aside_bad_files=True)
+        headed.refresh_from_spec_table(lake, **which_spec)
+    return lake.read(spec.name)
+
+
 def silver_from_spec_table(
     spark: SparkSession, data_dir: str, output_root: str | None = None, table_name: str = "encounters"
 ) -> DataFrame:
     """A current table built from nothing but its name: projection, key, sequence and rules are looked up."""
-    lake = Lake(spark, output_root)
-    _load_spec_table(lake, data_dir)
-    spec = find_spec(lake, table_name)
-    for landing_root in replay.replay_landing(read_lines_archive(spark, data_dir, table_name), lake):
-        headed.ingest_for_spec(lake, landing_root, spec, set_aside_bad_files=True)
-        headed.refresh_from_spec_table(lake, table_name)
-    return lake.read(table_name)
+    return _replay_by_stored_spec(Lake(spark, output_root), data_dir, table_name=table_name)
+
+
+def files_to_history(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, spec_path: str = "specs/medications_history.json"
+) -> DataFrame:
+    """Every version of every key with its period, kept up to date from the sound files by a spec that keeps history."""
+    return _replay_by_stored_spec(Lake(spark, output_root), data_dir, spec_path=spec_path).drop(RESCUED)
 
 
 def stream_schema_evolution(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:

@@ -9,10 +9,11 @@ from wardlake.functions.provenance import PROVENANCE, ROW_ID, STAGED_ORDER
 from wardlake.functions.time import utc_date
 from wardlake.operators.frames import union_all, where_present
 from wardlake.operators.joins import broadcast_if_small, lookup, orphans
+from wardlake.plans.upserts import stream_to_silver
 from wardlake.sources.datasets import current_rows, read_current, read_source_specs, read_stage
 from wardlake.sources.scratch import materialize
 from wardlake.sources.tables import Lake
-from wardlake.specs import STAGED_ENTITIES, bundled_spec
+from wardlake.specs import STAGED_ENTITIES
 from wardlake.streaming.silver import SilverLoad
 
 # The column by which each entity names its encounter.
@@ -100,16 +101,18 @@ def quarantine_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_quarantine(load: SilverLoad, evidence: DataFrame) -> DataFrame:
-    """Move the quarantined encounters whose patient can be recovered into the current table.
+    """Upsert the quarantined encounters whose patient can be recovered into the current table.
 
     A patient is recovered if the (encounter_id, patient_id) rows of the evidence name exactly one.
     Repaired rows compete under their original file time. Returns every row that lacked only its
     patient, with `candidate_count`, `status` and the recovered `patient_id`.
+
+    The quarantine stays the record of what was rejected, so doing this again gives the same result.
+    What became of its rows is stored as `<name>_repairs`.
     """
     key = ["encounter_id"]
-    quarantined = load.quarantine.read()
-    lost = quarantined.where("patient_id IS NULL AND encounter_id IS NOT NULL")
-    wanted = broadcast_if_small(lost.select(*key).distinct())
+    lost = load.quarantine.read().where("patient_id IS NULL AND encounter_id IS NOT NULL")
+    wanted = broadcast_if_small(materialize(lost.select(*key).distinct()))
     relevant = lookup(where_present(evidence, *key, "patient_id"), wanted, key, "left_semi")
     candidates = relevant.distinct().groupBy(*key).agg(F.count("*").alias("named"), F.min("patient_id").alias("first"))
     count = F.zeroifnull("named")
@@ -118,19 +121,15 @@ def repair_quarantine(load: SilverLoad, evidence: DataFrame) -> DataFrame:
         "status": first_that_applies({"unknown": count == 0, "repaired": count == 1}, "ambiguous"),
         "patient_id": F.when(count == 1, F.col("first")),
     }
-    examined = materialize(lookup(lost, candidates, key).withColumns(findings).drop("named", "first"))
-    repaired = examined.where("status = 'repaired'")
-    if not repaired.isEmpty():
-        # After a stop between these writes the rows are merged again, which changes nothing.
-        load.table.merge(load.as_stored(repaired))
-        load.quarantine.replace(quarantined.join(repaired, ROW_ID, "left_anti"))
+    found = lookup(lost, candidates, key).withColumns(findings).drop("named", "first")
+    examined = load.flow.lake.store(f"{load.spec.name}_repairs", found)
+    load.table.merge(load.as_stored(load.without_withdrawn(examined.where("status = 'repaired'"))))
     return examined
 
 
 def quarantine_repair(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Load the encounters, recover lost patients from other rows of the same encounter, and show the result."""
-    staged = read_stage(spark, data_dir, "encounters")
-    load = SilverLoad(Lake(spark, output_root), bundled_spec("encounters"), staged, [ROW_ID]).update()
+    load = stream_to_silver(Lake(spark, output_root), data_dir, "encounters", deliveries=1)
     evidence = union_all(
         read_stage(spark, data_dir, entity).select(F.col(link).alias("encounter_id"), "patient_id")
         for entity, link in {"encounters": "encounter_id", **ENCOUNTER_LINKS}.items()

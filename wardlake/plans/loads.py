@@ -1,5 +1,9 @@
 """Play the archive of raw lines through the loads that read fields by position."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,15 +11,24 @@ from wardlake.concurrency import map_concurrently
 from wardlake.functions import events, json, paths
 from wardlake.functions.columns import total
 from wardlake.functions.provenance import FILE_PATH, FILE_TIME
+from wardlake.operators.expectations import Action, Rule, rejected
 from wardlake.operators.frames import union_all
+from wardlake.operators.lines import parse_lines
 from wardlake.operators.profiles import profile_columns
 from wardlake.sources import replay
 from wardlake.sources.datasets import read_lines_archive, read_source_specs
+from wardlake.sources.scratch import folder_or_scratch
 from wardlake.sources.tables import Lake
 from wardlake.specs import TableSpec, bundled_spec
 from wardlake.streaming.bronze import ingest_entities, stage_entity
 from wardlake.streaming.event_log import event_table
-from wardlake.streaming.updates import daily_update, files_to_silver
+from wardlake.streaming.updates import daily_update, files_to_silver, runs_to_silver
+
+# Drop rules for encounters that reject negative coverage in place of missing patients.
+COVERAGE_RULES = (
+    Rule("encounter_id_null", "encounter_id IS NOT NULL", Action.DROP),
+    Rule("payer_coverage_negative", "payer_coverage >= 0", Action.DROP, null_ok=True),
+)
 
 
 def daily_landing_to_silver(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -47,10 +60,8 @@ def stage_by_spec(spark: SparkSession, data_dir: str, output_root: str | None =
     lake = Lake(spark, output_root)
 
     def stage(spec: TableSpec) -> DataFrame:
-        bronze = lake.table(f"{spec.name}_bronze")
-        for number, lines in enumerate(replay.split_by_run(read_lines_archive(spark, data_dir, spec.name))):
-            bronze.append(replay.as_bronze(lines), f"delivery{number}")
-            staged = stage_entity(lake, spec, bronze)
+        for lines in replay.replay_table(lake, data_dir, "csv_lines", deliveries=2):
+            staged = stage_entity(lake, spec, replay.as_bronze(lines.where(F.col("entity") == spec.name)))
         profile = profile_columns(staged.read().select(*spec.schema.names))
         return profile.select(F.lit(spec.name).alias("entity"), "*").drop("min_value", "max_value")
 
@@ -105,3 +116,57 @@ def medications_files_to_silver(spark: SparkSession, data_dir: str, output_root:
 def transactions_files_to_silver(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """The current ledger from its files. Rows without an id are quarantined, and negative payments logged."""
     return _entity_to_silver(spark, data_dir, output_root, "claims_transactions")
+
+
+def _both_destinations(lake: Lake, spec: TableSpec) -> DataFrame:
+    """An entity's current and quarantined rows with their `destination`, and the run of the quarantined ones."""
+    set_aside = lake.read(f"{spec.name}_quarantine").withColumn("run_name", paths.landed_run(FILE_PATH, spec.name))
+    tables = {"quarantine": set_aside, "silver": lake.read(spec.name)}
+    both = union_all(rows.withColumn("destination", F.lit(name)) for name, rows in tables.items())
+    return both.select("destination", "run_name", *spec.schema.names)
+
+
+def claims_files_to_silver(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """The current claims from their files, and the rows quarantined for lacking their own or their patient's id."""
+    spec = bundled_spec("claims")
+    return _both_destinations(_replay_to_silver(spark, data_dir, output_root, [spec]), spec)
+
+
+def replay_after_rule_change(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, drop_rules: Sequence[Rule] = COVERAGE_RULES
+) -> DataFrame:
+    """The current and quarantined encounters once they are rebuilt under other drop rules, from the stage alone."""
+    specs = {spec.name: spec for spec in read_source_specs(spark, data_dir) if spec.name in ("encounters", "patients")}
+    lake, names = Lake(spark, output_root), list(specs)
+    update = partial(daily_update, spark, output_root=lake.root.uri, entities=names, silver_entities=names)
+    for landing_root in replay.replay_landing(read_lines_archive(spark, data_dir, *names), lake, deliveries=1):
+        update(landing_root, specs=specs.values())
+    others = (rule for rule in specs["encounters"].rules if rule.action != Action.DROP)
+    specs["encounters"] = replace(specs["encounters"], rules=(*others, *drop_rules))
+    update(None, specs=specs.values(), full_refresh="encounters")
+    return _both_destinations(lake, specs["encounters"])
+
+
+def run_folders_to_silver(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Corrupt, land and load the archived runs, and account for the rows of each file.
+
+    `quarantined_rows` exceeds `rejected_before`, the rows that broke a rule at the source, by the injected blanks.
+    """
+    specs, volume = read_source_specs(spark, data_dir), folder_or_scratch(spark, output_root)
+    replay.restore_run_folders(read_lines_archive(spark, data_dir), volume)
+    lake = runs_to_silver(spark, volume.uri, (volume / paths.LANDING).uri, (volume / "lake").uri, specs=specs)
+
+    def tallies(spec: TableSpec) -> DataFrame:
+        lines = read_lines_archive(spark, data_dir, spec.name)
+        source = rejected(parse_lines(lines, spec.schema, spec.header), spec.rules)
+        landed = paths.landed_run(FILE_PATH, spec.name).alias("run_name")
+        counted = [
+            lines.where("line_no = 1").select("run_name"),
+            lake.read(f"{spec.name}_stage").select(landed, F.lit(1).alias("staged_rows")),
+            source.select("run_name", F.lit(1).alias("rejected_before")),
+            lake.read(f"{spec.name}_quarantine").select(landed, F.lit(1).alias("quarantined_rows")),
+        ]
+        return union_all(counted).withColumn("entity", F.lit(spec.name))
+
+    totals = (total(name).alias(name) for name in ("staged_rows", "rejected_before", "quarantined_rows"))
+    return union_all(map_concurrently(spark, tallies, specs)).groupBy("run_name", "entity").agg(*totals)

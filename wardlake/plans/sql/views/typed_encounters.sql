@@ -1,4 +1,5 @@
 SELECT
+    run_name,
     file_time,
     nullif(fields[1], '') AS encounter_id,
     TRY_CAST(regexp_extract(fields[2], '^\d{4}-\d\d-\d\dT.*Z$') AS TIMESTAMPTZ) AS encounter_start_date,

@@ -1,17 +1,22 @@
-"""Streaming jobs that remember something between batches."""
+"""Streaming jobs that remember something between batches, or lay their batches out."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wardlake.functions.provenance import PROVENANCE, ROW_ID
-from wardlake.functions.time import seconds_between
+from wardlake.functions.provenance import PROVENANCE, ROW_ID, STAGED_PROVENANCE
+from wardlake.functions.time import seconds_between, utc_midnight
 from wardlake.operators.expectations import admitted
 from wardlake.operators.frames import union_all
+from wardlake.operators.joins import lookup
 from wardlake.sources import replay
-from wardlake.sources.tables import Lake
+from wardlake.sources.tables import Definition, Lake
 from wardlake.specs import bundled_spec
 from wardlake.streaming.awaiting import release_when_parent_arrives
 from wardlake.streaming.event_log import EVENT_LOG
+from wardlake.streaming.flow import Flow
 from wardlake.streaming.repeats import append_distinct
 from wardlake.streaming.totals import update_drop_rates, update_payer_totals
 
@@ -42,9 +47,12 @@ def stream_conditions_await_encounter(spark: SparkSession, data_dir: str, output
 
     for conditions, encounters in zip(valid_deliveries("conditions"), valid_deliveries("encounters"), strict=True):
         gate = release_when_parent_arrives(lake, "linked_conditions", conditions, encounters, "encounter_id")
-    states = union_all(table.read().withColumn("status", F.lit(status)) for status, table in gate._asdict().items())
+    # The parents' table also knows of earlier encounter rows that were added to the stage after a release.
+    released = lookup(gate.released.read(), gate.parents.read(), ["encounter_id"])
+    states = {"released": released.withColumn("released_at", F.greatest("ingest_time", "parent_time")), "waiting": gate.waiting.read()}
+    both = union_all(rows.withColumn("status", F.lit(status)) for status, rows in states.items())
     waited = seconds_between("ingest_time", "released_at").alias("wait_seconds")
-    return states.select(ROW_ID, "encounter_id", "status", "released_at", waited)
+    return both.select(ROW_ID, "encounter_id", "status", "released_at", waited)
 
 
 def stream_drop_rate_alerts(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -53,3 +61,23 @@ def stream_drop_rate_alerts(spark: SparkSession, data_dir: str, output_root: str
     for stream in replay.replay_table(lake, data_dir, EVENT_LOG):
         table = update_drop_rates(lake, stream)
     return table.read()
+
+
+def append_clustered(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    cluster_by: Sequence[str] = ("patient_id", "from_date"),
+    cut_offs: Sequence[str] = ("2024-08-01", "2024-11-01"),
+) -> DataFrame:
+    """Append the staged ledger to a clustered table, period by period, and show each row's file and position."""
+    lake, spec = Lake(spark, output_root), bundled_spec("claims_transactions")
+    flow = Flow(lake, f"{spec.name}_clustered")
+    declared = StructType([*STAGED_PROVENANCE, *spec.schema])
+    table = flow.table().define(Definition(declared, spec.comment, {"quality": "bronze"}, cluster_by=cluster_by))
+    period = sum(((F.col("ingest_time") >= utc_midnight(day)).cast("int") for day in cut_offs), F.lit(1))
+    periods = [period == number + 1 for number in range(len(cut_offs) + 1)]
+    for stream in replay.replay_shares(lake, data_dir, f"{spec.name}_stage", periods):
+        flow.drain(stream, table.append)
+    place = F.col("_metadata.file_path").alias("data_file"), (F.col("_metadata.row_index") + 1).alias("position")
+    return table.stored_rows().select(ROW_ID, period.alias("append_no"), "patient_id", "from_date", "amount", *place)

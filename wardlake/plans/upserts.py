@@ -5,15 +5,18 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.functions.columns import first_that_applies
 from wardlake.functions.provenance import FILE_PATH, FILE_TIME, PROVENANCE, ROW_ID, STAGED_ORDER, entity_columns
 from wardlake.functions.time import seconds_between, utc_midnight
 from wardlake.operators import expectations, versions
 from wardlake.operators.frames import union_all, where_present
+from wardlake.operators.joins import lookup
 from wardlake.sources import replay
 from wardlake.sources.datasets import current_rows, read_current, read_stage
 from wardlake.sources.tables import Lake
 from wardlake.specs import bundled_spec
 from wardlake.streaming.silver import SEQUENCE, SilverLoad
+from wardlake.streaming.withdrawals import withdraw_files
 
 
 def latest_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,20 +24,21 @@ def latest_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current(spark, data_dir, "encounters").drop(*PROVENANCE)
 
 
-def _stream_to_silver(lake: Lake, data_dir: str, entity: str) -> SilverLoad:
-    for stream in replay.replay_table(lake, data_dir, f"{entity}_stage"):
+def stream_to_silver(lake: Lake, data_dir: str, entity: str, deliveries: int = 3) -> SilverLoad:
+    """Load the rows of an entity's stage table that the lake has not seen yet."""
+    for stream in replay.replay_table(lake, data_dir, f"{entity}_stage", deliveries=deliveries):
         load = SilverLoad(lake, bundled_spec(entity), stream, [ROW_ID]).update()
     return load
 
 
 def stream_upsert_transactions(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """The current ledger, upserted batch by batch. An older version loses however late it comes."""
-    return _stream_to_silver(Lake(spark, output_root), data_dir, "claims_transactions").table.read()
+    return stream_to_silver(Lake(spark, output_root), data_dir, "claims_transactions").table.read()
 
 
 def encounters_quarantine(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Every encounter row that the incremental load rejects for a missing id, with the file it came from."""
-    load = _stream_to_silver(Lake(spark, output_root), data_dir, "encounters")
+    load = stream_to_silver(Lake(spark, output_root), data_dir, "encounters")
     return load.quarantine.read().select(ROW_ID, FILE_PATH, FILE_TIME, "ingest_time", *load.spec.schema.names)
 
 
@@ -74,18 +78,16 @@ def full_refresh_rebuild(
     The standard refresh keeps what it loaded before; the full one knows only what the source still holds.
     """
     lake, spec = Lake(spark, output_root), bundled_spec("encounters")
-    staged, source = read_stage(spark, data_dir, spec.name), replay.inbox(lake, "expiring_encounters")
     is_early = F.col("ingest_time") < utc_midnight(expired_before)
+    early, later = replay.replay_shares(lake, data_dir, "encounters_stage", [is_early, ~is_early], [{0}, {1}])
 
-    def refresh(mode: str) -> DataFrame:
-        load = SilverLoad(lake, spec, source.stream(), [ROW_ID], full_refresh=mode == "full").update()
+    def refresh(source: DataFrame, mode: str) -> DataFrame:
+        load = SilverLoad(lake, spec, source, [ROW_ID], full_refresh=mode == "full").update()
         shown = ("encounter_id", ROW_ID, "patient_id", "total_claim_cost", "payer_coverage")
         return load.table.stored_rows().select(F.lit(mode).alias("refresh_mode"), *shown)
 
-    source.replace(staged.where(is_early))
-    refresh("standard")
-    source.replace(staged.where(~is_early))
-    return union_all([refresh("standard"), refresh("full")])
+    refresh(early, "standard")
+    return union_all([refresh(later, "standard"), refresh(later, "full")])
 
 
 def medications_merge(
@@ -94,10 +96,43 @@ def medications_merge(
     """Store the earlier medications, merge the later ones in, and show what the merge did to each key."""
     spec, staged = bundled_spec("medications"), read_stage(spark, data_dir, "medications")
     load = SilverLoad(Lake(spark, output_root), spec, staged, [ROW_ID])
-    table, in_batch = load.table, F.col("ingest_time") >= utc_midnight(batch_from)
-    table.merge(load.as_stored(staged.where(~in_batch)), f"before-{batch_from}")
-    table.merge(load.as_stored(staged.where(in_batch)), f"from-{batch_from}")
-    return table.merge_outcome(f"from-{batch_from}").drop(SEQUENCE)
+    in_batch = F.col("ingest_time") >= utc_midnight(batch_from)
+    target, batch = (load.as_stored(staged.where(side)) for side in (~in_batch, in_batch))
+    load.table.merge(target)
+    load.table.merge(batch)
+    actions = versions.merge_actions(target, batch, spec.keys, load.table.definition.order)
+    return lookup(load.table.stored_rows().drop(SEQUENCE), actions, spec.keys)
+
+
+def withdraw_bad_files(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, max_percent: int = 5
+) -> DataFrame:
+    """Load the encounters, withdraw the files in which too many lack a patient, and show what became of each."""
+    lake, staged = Lake(spark, output_root), read_stage(spark, data_dir, "encounters")
+    table = stream_to_silver(lake, data_dir, "encounters", deliveries=1).table
+    before = table.stored_rows().select("encounter_id", F.col(ROW_ID).alias("old_row_id"))
+    is_bad = 100 * F.count_if(F.isnull("patient_id")) > max_percent * F.count("*")
+    files = staged.groupBy(F.col(FILE_PATH).alias("file_path")).agg(is_bad.alias("is_bad"))
+    withdraw_files(lake, "encounters", files.where("is_bad"), staged=staged)
+    outcomes = {"removed": F.isnull(ROW_ID), "kept": F.col(ROW_ID) == F.col("old_row_id")}
+    outcome = first_that_applies(outcomes, "restored").alias("outcome")
+    return before.join(table.stored_rows(), "encounter_id", "left").select(
+        "encounter_id", outcome, "old_row_id", ROW_ID, "patient_id", "total_claim_cost", "payer_coverage"
+    )
+
+
+def encounters_patient_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged encounter with its patient as `known` when it was ingested, or as known only `later` or `never`."""
+    details = ["address", "city", "zip", "income"]
+    visits = read_stage(spark, data_dir, "encounters").select(ROW_ID, "encounter_id", "patient_id", "ingest_time")
+    patients = where_present(read_stage(spark, data_dir, "patients"), "patient_id")
+    states = patients.select("patient_id", "ingest_time", FILE_TIME, ROW_ID, *details)
+    joined = versions.as_of(visits, states, ["patient_id"], "ingest_time", ["file_modification_time", ROW_ID])
+    ever = patients.select("patient_id", F.lit(True).alias("ever")).distinct()
+    status = first_that_applies({"known": F.isnotnull("known"), "later": F.isnotnull("ever")}, "never").alias("status")
+    return lookup(joined, ever, ["patient_id"]).select(
+        *visits.columns, status, F.col("known.row_id").alias("patient_row_id"), *(f"known.{name}" for name in details)
+    )
 
 
 def change_feed(

@@ -72,13 +72,9 @@ def corrupt_table(
     return inject_nulls(negated, columns.blank, spec.keys, rate, seed)
 
 
-def corrupt_lines(lines: DataFrame, seed: int = 42, plan: Mapping[str, Faults] = FAULT_PLAN) -> DataFrame:
-    """Apply the plan to lines that have `file_path`, `run_name`, `entity`, `line_no` and `value`.
-
-    Only the cells that are hit change; the others keep their exact text. Headers stay as they are,
-    and so do lines that are not as wide as their header, whose cells cannot be told apart.
-    """
-    names = csv.split_fields(F.col("header"))
+def plan_faults(files: DataFrame, seed: int = 42, plan: Mapping[str, Faults] = FAULT_PLAN) -> DataFrame:
+    """Give each file with a `run_name`, `entity` and `header` its rate, its width and the places of its faults."""
+    names = csv.split_fields(F.ltrim("header", F.lit("\N{BYTE ORDER MARK}")))
 
     def places(kind: str) -> Column:
         by_entity = {entity: list(getattr(faults, kind)) for entity, faults in plan.items()}
@@ -86,26 +82,37 @@ def corrupt_lines(lines: DataFrame, seed: int = 42, plan: Mapping[str, Faults] =
         wanted = F.coalesce(*listed, F.array().cast("array<string>"))
         return F.array_remove(F.transform(wanted, lambda name: F.array_position(names, name) - 1), -1)
 
+    layout = {"width": F.size(names), "rate": fault_rate("run_name", "entity", seed)}
+    return files.withColumns(layout | {kind: places(kind) for kind in Faults._fields})
+
+
+def apply_faults(lines: DataFrame, seed: int = 42) -> DataFrame:
+    """Corrupt the `value` of lines that have a `line_no` and their file's row of `plan_faults`.
+
+    Only the cells that are hit change; the others keep their exact text. Headers stay as they are,
+    and so do lines that are not as wide as their header, whose cells cannot be told apart.
+    """
+
     def hits(kind: str) -> Column:
         def is_hit(place: Column) -> Column:
             return draws.uniform(seed, kind, "run_name", "entity", "line_no", place) < F.col("rate")
 
         return F.filter(kind, is_hit)
 
-    files = first_lines(lines, ["file_path", "run_name", "entity"]).select(
-        "file_path",
-        "header",
-        F.size(names).alias("width"),
-        fault_rate("run_name", "entity", seed).alias("rate"),
-        *(places(kind).alias(kind) for kind in Faults._fields),
-    )
-    drawn = evaluate_once(with_file_columns(lines, files, ["file_path"]), blanked=hits("blank"), negated=hits("negate"))
+    drawn = evaluate_once(lines, blanked=hits("blank"), negated=hits("negate"))
     cells = csv.split_cells(F.col("value"))
     changes = (F.size("blanked") + F.size("negated") > 0) & is_data_line() & (F.size(cells) == F.col("width"))
     value = F.when(changes, F.array_join(F.transform(cells, _corrupt_cell), ",")).otherwise(F.col("value"))
     return drawn.withColumn("value", value).select(*lines.columns)
 
 
+def corrupt_lines(lines: DataFrame, seed: int = 42, plan: Mapping[str, Faults] = FAULT_PLAN) -> DataFrame:
+    """Apply the plan to a table of lines that have `file_path`, `run_name`, `entity`, `line_no` and `value`."""
+    file = ["file_path", "run_name", "entity"]
+    planned = with_file_columns(lines, plan_faults(first_lines(lines, file), seed, plan), file)
+    return apply_faults(planned, seed).select(*lines.columns)
+
+
 def _corrupt_cell(cell: Column, place: Column) -> Column:
     with_minus, without_minus = F.regexp_replace(cell, r'\A"?', "$0-"), F.replace(cell, F.lit("-"))
     negated = F.when(cell.contains("-"), without_minus).otherwise(with_minus)

@@ -5,78 +5,84 @@ a stop, does only that. `also_listed` names further paths that count as present,
 files that have since been archived.
 """
 
-from itertools import islice
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlake.concurrency import run_concurrently
 from wardlake.functions import paths
 from wardlake.operators.frames import union_all
-from wardlake.production.faults import FAULT_PLAN, corrupt_lines, fault_rate
+from wardlake.operators.joins import broadcast_if_small, lookup
+from wardlake.production.faults import FAULT_PLAN, apply_faults, fault_rate, plan_faults
 from wardlake.production.listings import as_delivered, marked_runs, run_files
-from wardlake.sources.files import copy_files, list_parts, whole_files, write_files
-from wardlake.sources.landing import read_numbered_lines
+from wardlake.sources import files
+from wardlake.sources.scratch import materialize
 from wardlake.sources.storage import Location
 from wardlake.sources.tables import Lake
 
-# Spark's readers take a list of paths, so a large backlog is read in lots of this many files.
-_FILES_PER_LOT = 10_000
-
 
 def _listed(parts: DataFrame, also_listed: DataFrame | None) -> DataFrame:
     return union_all(listing.select("file_path") for listing in (parts, also_listed) if listing is not None)
 
 
-def write_corrupted(lines: DataFrame, volume: Location, seed: int = 42) -> None:
-    """Corrupt numbered lines that have `run_name`, `file_name` and `entity`, into the corrupted area."""
-    placed = lines.withColumn("file_path", paths.run_path(paths.CORRUPTED, "run_name", "file_name"))
-    write_files(corrupt_lines(placed, seed), volume)
-
-
 def mark_corrupted(runs: DataFrame, volume: Location) -> None:
     """Write the marker of each `run_name`. Call this only when all files of the runs are in place."""
     markers = runs.select(paths.run_path(paths.CORRUPTED, "run_name", F.lit(paths.MARKER)).alias("file_path"))
     line = {"line_no": F.lit(1), "value": F.lit(paths.MARKER_TEXT), "file_time": F.current_timestamp()}
-    write_files(markers.distinct().withColumns(line), volume)
+    files.write_files(markers.distinct().withColumns(line), volume)
 
 
 def corrupt_new_runs(volume: Location, seed: int = 42, also_listed: DataFrame | None = None) -> DataFrame:
     """Write a corrupted copy of each raw run that has no marker in either area, and mark it.
 
-    Raw files stay as they are. Returns the (run_name, entity, rate) of each file that faults were drawn for.
+    Raw files stay as they are, and each is read once. Returns the (run_name, entity, rate, changed_lines)
+    of each file that faults were drawn for.
     """
     areas = [paths.RAW, paths.CORRUPTED]
-    parts = list_parts(volume, areas)
+    parts = files.list_parts(volume, areas)
     marked = union_all(marked_runs(_listed(parts, also_listed), area) for area in areas)
-    pending = run_files(parts).join(marked, "run_name", "left_anti")
+    unmarked = run_files(files.whole_files(parts)).join(marked, "run_name", "left_anti")
+    pending = materialize(unmarked.withColumn("file_path", paths.run_path(paths.CORRUPTED, "run_name", "file_name")))
     targeted = F.col("entity").isin(*FAULT_PLAN)
-    has_lines = F.sum("file_size").over(Window.partitionBy("file_path")) > 0
-    files = pending.withColumn("rewrite", targeted & has_lines)
-    to_rewrite = files.where("rewrite").select("file_path").distinct().toLocalIterator()
-    while lot := [file.file_path for file in islice(to_rewrite, _FILES_PER_LOT)]:
-        write_corrupted(run_files(read_numbered_lines(volume, lot)), volume, seed)
-    same_name = paths.run_path(paths.CORRUPTED, "run_name", "file_name")
-    copy_files(files.where("NOT rewrite").withColumn("file_path", same_name), volume)
+    gets_faults = targeted & (F.col("file_size") > 0)
+
+    def corrupt() -> DataFrame:
+        headed = files.with_headers(pending.where(gets_faults).drop("file_name", "landing_path"), volume)
+        return files.rewrite_files(plan_faults(headed, seed), volume, partial(apply_faults, seed=seed))
+
+    copy = partial(files.copy_files, pending.where(~gets_faults), volume, volume)
+    rewritten, _ = run_concurrently(volume.spark, corrupt, copy)
     mark_corrupted(pending, volume)
-    rate = fault_rate("run_name", "entity", seed).alias("rate")
-    return pending.where(targeted).select("run_name", "entity", rate).distinct()
+    rate, changed = fault_rate("run_name", "entity", seed), F.zeroifnull("changed_lines")
+    counted = pending.where(targeted).join(rewritten, "file_path", "left")
+    return counted.groupBy("run_name", "entity").agg(rate.alias("rate"), F.min_by(changed, "file_path").alias("changed_lines"))
 
 
-def land_runs(volume: Location, also_listed: DataFrame | None = None) -> DataFrame:
-    """Copy each run file that has not landed to its entity's landing folder, keeping its modification time.
+def land_runs(volume: Location, also_listed: DataFrame | None = None, landing: Location | None = None) -> DataFrame:
+    """Copy each run file that has not landed to its entity's folder in `landing`, by default the volume's own.
 
     A run with a complete corrupted copy lands from that. Of files that share a landing path, the first
-    by name lands. Returns (run_name, entity, landing_path, action) per file, `copied` or `skipped`.
+    by name lands. Returns (run_name, entity, landing_path, action) per file, `copied` or `skipped`, with
+    the `line_count` and `byte_count` of each copy.
     """
-    (volume / paths.LANDING).make_folder()
-    parts = list_parts(volume, [paths.RAW, paths.CORRUPTED, paths.LANDING])
-    sources = run_files(as_delivered(parts))
-    landed = _listed(parts, also_listed).distinct().select(F.col("file_path").alias("landed_path"))
+    landing = landing or volume / paths.LANDING
+    landing.make_folder()
+    parts, present = run_concurrently(
+        volume.spark, partial(files.list_parts, volume, [paths.RAW, paths.CORRUPTED]), partial(files.list_parts, landing)
+    )
+    present = present.withColumn("file_path", F.concat(F.lit(f"{paths.LANDING}/"), "file_path"))
+    landed = _listed(present, also_listed).distinct().select(F.col("file_path").alias("landed_path"))
     is_first = F.col("file_path") == F.min("file_path").over(Window.partitionBy("landing_path"))
     action = F.when(is_first & F.isnull("landed_path"), "copied").otherwise("skipped")
-    plan = sources.join(landed, F.col("landing_path") == F.col("landed_path"), "left").withColumn("action", action)
-    copy_files(plan.where("action = 'copied'").withColumn("file_path", F.col("landing_path")), volume)
-    return plan.select("file_path", "run_name", "entity", "landing_path", "action").distinct().drop("file_path")
+    sources = run_files(files.whole_files(as_delivered(parts)))
+    plan = materialize(sources.join(landed, F.col("landing_path") == F.col("landed_path"), "left").withColumn("action", action))
+    in_landing = F.substr("landing_path", F.lit(len(paths.LANDING) + 2))
+    plan = plan.withColumn("file_path", F.when(F.col("action") == "copied", in_landing))
+    copies = files.copy_files(plan.where("action = 'copied'"), volume, landing)
+    return plan.join(copies, "file_path", "left").select(
+        "run_name", "entity", "landing_path", "action", "line_count", "byte_count"
+    )
 
 
 def prepare_runs(
@@ -85,18 +91,24 @@ def prepare_runs(
     create_landing_zone: bool = False,
     seed: int = 42,
     also_listed: DataFrame | None = None,
+    landing: Location | None = None,
 ) -> tuple[DataFrame | None, DataFrame | None]:
     """Corrupt new runs, then land them. Returns the report of each step, or None for one that is off."""
     rates = corrupt_new_runs(volume, seed, also_listed) if inject_bad_data else None
-    return rates, land_runs(volume, also_listed) if create_landing_zone else None
+    return rates, land_runs(volume, also_listed, landing) if create_landing_zone else None
 
 
 def archive_volume(volume: Location, lake: Lake, with_lines: bool = False) -> None:
-    """Store a volume's listing as `file_listing` and, if asked, its landed files as `csv_lines`, for the reports."""
-    parts = list_parts(volume, [paths.RAW, paths.CORRUPTED, paths.LANDING])
-    lake.store("file_listing", whole_files(as_delivered(parts)))
+    """Store a volume's listing as `file_listing` and, if asked, add its landed files to `csv_lines`, for the reports."""
+    parts = files.list_parts(volume, [paths.RAW, paths.CORRUPTED, paths.LANDING])
+    listing = files.whole_files(as_delivered(parts))
+    lake.store("file_listing", listing.select("file_path", "file_size", "modified_at"))
     if with_lines:
-        entity = F.split_part("file_path", F.lit("/"), F.lit(2))
+        archive, entity = lake.table("csv_lines"), F.split_part("file_path", F.lit("/"), F.lit(2))
+        landed = listing.where(F.col("file_path").like(f"{paths.LANDING}/%.csv"))
+        if archive.definition:
+            known = archive.read().where("line_no = 1").select(paths.landing_path("run_name", "entity").alias("file_path"))
+            landed = lookup(landed, broadcast_if_small(materialize(known)), ["file_path"], "left_anti")
         run_name = paths.run_of_landing_path("file_path", entity).alias("run_name")
-        lines = read_numbered_lines(volume, [paths.LANDING])
-        lake.store("csv_lines", lines.select(run_name, entity.alias("entity"), "line_no", "file_time", "value"))
+        lines = files.read_numbered_lines(landed, volume)
+        archive.append(lines.select(run_name, entity.alias("entity"), "line_no", "file_time", "value"))

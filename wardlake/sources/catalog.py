@@ -1,20 +1,19 @@
 """Offer a lake's tables to SQL users through the session's catalog, with their comments and properties."""
 
-from collections.abc import Iterable
-
 from wardlake.functions.columns import quoted
-from wardlake.sources.tables import Definition, Lake, Table
+from wardlake.sources.buckets import BUCKET
+from wardlake.sources.tables import Lake, Table
 
 # Marks the catalog entries that belong to a lake, and which may therefore be registered again.
 _OWNER = "wardlake.root"
 
 
 def register_lake(lake: Lake, database: str) -> None:
-    """Register every table under its own name. No data is written or copied.
+    """Register every table under its own name. No data is written or copied, and every read is a plain scan.
 
-    Append-only and keyed tables show later writes to every session that lists their files afresh; as
-    for any Parquet table, one that has used them before needs `REFRESH TABLE`. Register again after
-    a full refresh, a change of columns, or the replacement of a table's content.
+    A table that is appended to shows later rows to every session that lists its files afresh; as for any
+    Parquet table, one that has used them before needs `REFRESH TABLE`. The others show their content as
+    of now, so register again after each update.
     """
     lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
     for name in lake.names():
@@ -22,45 +21,27 @@ def register_lake(lake: Lake, database: str) -> None:
 
 
 def _register(lake: Lake, table: Table, database: str) -> None:
-    definition, live = table.definition, table.live_writes()
-    name, files = (f"{quoted(database)}.{quoted(table.name + suffix)}" for suffix in ("", "_writes"))
+    definition, version, run = table.definition, table.version(), lake.spark.sql
+    name, files = (f"{quoted(database)}.{quoted(table.name + suffix)}" for suffix in ("", "_buckets"))
     properties = {**definition.properties, _OWNER: lake.root.uri}
+    if definition.cluster_by:
+        properties["wardlake.cluster_by"] = ", ".join(definition.cluster_by)
     pairs = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
     described = f"COMMENT {_literal(definition.comment)} TBLPROPERTIES ({pairs})"
-    external = (
-        f"({definition.schema.toDDL()}) USING parquet OPTIONS (recursiveFileLookup 'true')"
-        f" LOCATION {_literal(table.folder.uri)} {described}"
-    )
     for entry in (name, files):
         _unregister(lake, entry)
-    was_replaced = bool(live) and live[0].kind == "snapshot"
-    if not (definition.keys or was_replaced):
-        lake.spark.sql(f"CREATE TABLE {name} {external}")
+    columns = definition.schema.toDDL()
+    if not (definition.keys or version.number):
+        layout = f"OPTIONS (recursiveFileLookup 'true') LOCATION {_literal(table.folder)}"
+        run(f"CREATE TABLE {name} ({columns}) USING parquet {layout} {described}")
         return
-    # Write folders sort by their number. A later snapshot of a keyed table only repeats its winners.
-    write, first = "split_part(_metadata.file_path, '/', -2)", live[0].name if live else ""
-    is_live = f"{write} >= '{first}'" + ("" if definition.keys else f" AND {write} <= '{live[-1].name}'")
-    lake.spark.sql(f"CREATE TABLE {files} {external}")
-    lake.spark.sql(f"CREATE VIEW {name} {described} AS " + _content(definition, f"{files} WHERE {is_live}"))
-    # Creating the view has listed the files, and this session should not hold on to that listing.
-    lake.spark.catalog.refreshTable(files)
-
-
-def _content(definition: Definition, writes: str) -> str:
-    """What `Table.read` returns, in SQL."""
-    shown = _listed(name for name in definition.schema.names if name not in definition.hidden)
-    if not definition.keys:
-        return f"SELECT {shown} FROM {writes}"
-    newest_first = ", ".join(f"{quoted(name)} DESC" for name in definition.order)
-    rank = f"row_number() OVER (PARTITION BY {_listed(definition.row_key)} ORDER BY {newest_first})"
-    winners = f"(SELECT *, {rank} AS _rank FROM {writes}) WHERE _rank = 1"
-    if not definition.keep_history:
-        return f"SELECT {shown} FROM {winners}"
-    sequence = quoted(definition.order[0])
-    by_time = f"OVER (PARTITION BY {_listed(definition.keys)} ORDER BY {sequence})"
-    states = f"SELECT *, struct({shown}) <=> lag(struct({shown})) {by_time} AS _repeats FROM {winners}"
-    period = f"{sequence} AS valid_from, lead({sequence}) {by_time} AS valid_to"
-    return f"SELECT {shown}, {period} FROM ({states}) WHERE NOT _repeats"
+    layout = f"PARTITIONED BY ({BUCKET}) LOCATION {_literal(table.versions)}"
+    run(f"CREATE TABLE {files} ({columns}, {BUCKET} INT) USING parquet {layout} {described}")
+    places = [f"PARTITION ({BUCKET} = {n}) LOCATION {_literal(table.versions / at)}" for n, at in version.folders().items()]
+    if places:
+        run(f"ALTER TABLE {files} ADD {' '.join(places)}")
+    shown = ", ".join(quoted(column) for column in definition.schema.names if column not in definition.hidden)
+    run(f"CREATE VIEW {name} {described} AS SELECT {shown} FROM {files}")
 
 
 def _unregister(lake: Lake, name: str) -> None:
@@ -72,9 +53,5 @@ def _unregister(lake: Lake, name: str) -> None:
         spark.sql(f"DROP {'VIEW' if spark.catalog.getTable(name).tableType == 'VIEW' else 'TABLE'} {name}")
 
 
-def _listed(names: Iterable[str]) -> str:
-    return ", ".join(map(quoted, names))
-
-
-def _literal(text: str) -> str:
+def _literal(text: object) -> str:
     return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,6 +1,6 @@
 """Append to a table under quality rules."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,23 +14,22 @@ from wardlake.sources.scratch import materialize
 from wardlake.sources.tables import Table
 
 
-def append_checked(
-    table: Table,
-    rows: DataFrame,
-    rules: Sequence[Rule],
-    label: str | None = None,
-    part: Callable[[DataFrame, Sequence[Rule]], DataFrame] = expectations.admitted,
-) -> Mapping[str, int]:
-    """Append one delivery's admitted rows, or another `part` of it, and return the counters of all its rows.
+def append_checked(table: Table, rows: DataFrame, rules: Sequence[Rule], label: str | None = None, note: str = "") -> Mapping[str, int]:
+    """Append one delivery's admitted rows, and return the counters of all its rows.
 
     A violated fail rule raises an `ExpectationError` and leaves the table as it was. Without fail
-    rules, counting takes no pass of its own.
+    rules, counting takes no pass of its own, unless the table is clustered and so reads the rows twice.
     """
-    if any(rule.action == Action.FAIL for rule in rules) or (label and table.has(label)):
+
+    def append(passing: DataFrame) -> None:
+        table.append(expectations.admitted(passing, rules), label, note=note)
+
+    is_sampled = table.definition and table.definition.cluster_by and not table.definition.grouped_already
+    if is_sampled or any(rule.action == Action.FAIL for rule in rules) or (label and table.has(label)):
         counts = expectations.check(rows, rules)
-        table.append(part(rows, rules), label)
+        append(rows)
         return counts
-    return expectations.count_in_passing(rows, rules, lambda passing: table.append(part(passing, rules), label))
+    return expectations.count_in_passing(rows, rules, append)
 
 
 def append_sound_files(table: Table, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -42,7 +41,7 @@ def append_sound_files(table: Table, rows: DataFrame, rules: Sequence[Rule]) ->
     violations = F.count_if(expectations.violates(rules, Action.FAIL)).alias("violations")
     files = materialize(by_file.groupBy("file_path").agg(F.count("*").alias("row_count"), violations))
     barred = files.where("violations > 0").select("file_path")
-    if table.writes():
+    if table.is_written():
         barred = materialize(union_all([barred, table.read().select(FILE_PATH)]).distinct())
     table.append(lookup(by_file, broadcast_if_small(barred), ["file_path"], "left_anti").drop("file_path"))
     return files

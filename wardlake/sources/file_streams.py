@@ -1,7 +1,5 @@
 """How this library reads a folder as a stream."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -11,13 +9,11 @@ from wardlake.session import session_preferring
 _ANY_AGE = "365000d"
 
 # A large backlog is taken in several batches, so that a stop costs at most one.
-BY_BYTES = {"maxBytesPerTrigger": 512 << 30}
-
-# Weighing every small file as 4 MiB, as Spark does, leaves the large ones to too few tasks.
-MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k"}
+_BATCH_BYTES = 512 << 30
 
 _SETTINGS = {
-    **MANY_SMALL_FILES,
+    # Weighing every small file as 4 MiB, as Spark does, leaves the large ones to too few tasks.
+    "spark.sql.files.openCostInBytes": "256k",
     # State without a time limit outgrows the heap, so it is kept on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,12 +21,14 @@ _SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Parsing a wide row can generate a method too long for the JVM to compile, which then has to be split.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A batch is written into a folder per outcome, for which Spark would otherwise sort it.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
     # Adaptive execution may merge and split the partitions of a cached batch as of any other.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
-def stream_reader(spark: SparkSession, batch_limit: Mapping[str, int] = BY_BYTES) -> DataStreamReader:
+def stream_reader(spark: SparkSession) -> DataStreamReader:
     """A reader with settings that suit these loads. They do not affect the caller's session."""
     cores = str(spark.sparkContext.defaultParallelism)
     # Spark would start one task per new file just to look up its size.
@@ -38,4 +36,4 @@ def stream_reader(spark: SparkSession, batch_limit: Mapping[str, int] = BY_BYTES
     if spark.sparkContext.master.startswith("local"):
         # State partitions are never merged at run time, and the default of 200 swamps one machine.
         settings["spark.sql.shuffle.partitions"] = cores
-    return session_preferring(spark, settings).readStream.options(maxFileAge=_ANY_AGE, **batch_limit)
+    return session_preferring(spark, settings).readStream.options(maxFileAge=_ANY_AGE, maxBytesPerTrigger=_BATCH_BYTES)

@@ -1,6 +1,6 @@
 """The task-side half of `wardlake.sources.files`: functions from Arrow batches to Arrow batches.
 
-They are safe to run twice, as Spark does after losing an executor. A part is written under a name
+They are safe to run twice, as Spark does after losing an executor. Content is written under a name
 of its own and renamed when complete, and a file that is in place already is left alone.
 """
 
@@ -8,91 +8,90 @@ import hashlib
 import itertools
 import os
 import posixpath
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 
+COUNTS = ("line_count", "byte_count", "changed_lines")
 LISTED = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64(), "micros": pa.int64()})
-DRAFTED = pa.schema({"file_path": pa.string(), "draft": pa.string(), "micros": pa.int64()})
+WRITTEN = pa.schema({"file_path": pa.string()} | dict.fromkeys(COUNTS, pa.int64()))
+DRAFTED = pa.schema([*WRITTEN, ("part", pa.int64()), ("source", pa.string()), ("micros", pa.int64())])
+RANGE = ("first_source", "source", "start", "end")
 
-_BUFFER_BYTES = 8 << 20
+# What this library and Spark's writers leave next to the data. Every other name is listed.
+_BOOKKEEPING = re.compile(r"_draft-[0-9a-f]{32}|_temporary|_SUCCESS|\..+\.crc")
+
+_BUFFER_BYTES = 4 << 20
 _PROBE_BYTES = 64 << 10
+_LINES_AT_ONCE = 10_000
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def _rows(batches: Batches) -> Iterator[dict]:
-    return itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
+@dataclass(frozen=True)
+class Store:
+    """A folder, as the way to connect to its file system and its path there."""
+
+    connect: Callable[[], fs.FileSystem]
+    base: str
+
+    @cached_property
+    def files(self) -> fs.FileSystem:
+        return self.connect()
+
+    @property
+    def keeps_times(self) -> bool:
+        """Whether tasks can set modification times, which they can only on a mounted file system."""
+        return self.connect is fs.LocalFileSystem
 
+    def path(self, relative: str) -> str:
+        if {"", ".", ".."} & set(relative.split("/")):
+            raise ValueError(f"{relative!r} is not a path below {self.base}.")
+        return f"{self.base}/{relative}"
 
-def open_store(root: str) -> tuple[fs.FileSystem, str]:
-    """The file system that holds a folder, and the folder's path in it."""
-    if root.startswith("file:"):
-        return fs.LocalFileSystem(), root.removeprefix("file:")
-    return fs.FileSystem.from_uri(root)
+    def exists(self, relative: str) -> bool:
+        return self.files.get_file_info(self.path(relative)).type != fs.FileType.NotFound
 
+    def open(self, relative: str) -> pa.NativeFile:
+        return self.files.open_input_file(self.path(relative))
 
-def list_folders(root: str, recursive: bool, batches: Batches) -> Batches:
-    """Replace each folder row by what the folder holds, leaving out hidden names. File rows pass."""
-    store, base = open_store(root)
+    def create(self, relative: str) -> pa.NativeFile:
+        self.files.create_dir(posixpath.dirname(self.path(relative)))
+        return self.files.open_output_stream(self.path(relative), compression=None, buffer_size=1 << 20)
+
+    def move(self, source: str, target: str, micros: int | None = None) -> None:
+        if micros is not None and self.keeps_times:
+            os.utime(self.path(source), ns=(micros * 1000,) * 2)
+        self.files.create_dir(posixpath.dirname(self.path(target)))
+        self.files.move(self.path(source), self.path(target))
+
+
+def list_folders(store: Store, recursive: bool, batches: Batches) -> Batches:
+    """Replace each folder row by what the folder holds. File rows pass."""
     for batch in batches:
         yield batch.filter(pc.invert(batch["is_folder"])).cast(LISTED)
         for folder in batch.filter(batch["is_folder"])["path"].to_pylist():
-            selector = fs.FileSelector(posixpath.join(base, folder), allow_not_found=True, recursive=recursive)
+            selector = fs.FileSelector(posixpath.join(store.base, folder), allow_not_found=True, recursive=recursive)
             entries = (
                 {
-                    "path": posixpath.relpath(info.path, base),
+                    "path": posixpath.relpath(info.path, store.base),
                     "is_folder": not info.is_file,
                     "size": info.size,
                     "micros": (info.mtime_ns or 0) // 1000,
                 }
-                for info in store.get_file_info(selector)
+                for info in store.files.get_file_info(selector)
             )
-            shown = [entry for entry in entries if not any(name[0] in "_." for name in entry["path"].split("/"))]
+            shown = [entry for entry in entries if not any(map(_BOOKKEEPING.fullmatch, entry["path"].split("/")))]
             yield pa.RecordBatch.from_pylist(shown, LISTED)
 
 
-def _draft_folder(drafts: str, file_path: str) -> str:
-    return f"{drafts}/{hashlib.sha256(file_path.encode()).hexdigest()}"
-
-
-def _write_part(root: str, drafts: str, part: dict, content: Iterable) -> pa.RecordBatch:
-    if {"", ".", ".."} & set(part["file_path"].split("/")):
-        raise ValueError(f"{part['file_path']!r} is not a path below {root}.")
-    store, base = open_store(root)
-    folder = _draft_folder(drafts, part["file_path"])
-    store.create_dir(f"{base}/{folder}")
-    attempt = f"{base}/{drafts}/{uuid4().hex}"
-    with store.open_output_stream(attempt) as sink:
-        sink.writelines(content)
-    if part["micros"] is not None and isinstance(store, fs.LocalFileSystem):
-        os.utime(attempt, ns=(part["micros"] * 1000,) * 2)
-    draft = f"{folder}/part-{part['part']:08d}.csv"
-    store.move(attempt, f"{base}/{draft}")
-    return pa.RecordBatch.from_pylist([{**part, "draft": draft}], DRAFTED)
-
-
-def _stretches(batches: Batches) -> Iterator[tuple[dict, pa.Buffer]]:
-    """Join the adjacent lines of each part, without turning them into Python objects."""
-    for batch in batches:
-        changed = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file_path", "part")))
-        starts = [0, *(at + 1 for at in pc.indices_nonzero(changed).to_pylist())]
-        lines = pa.ListArray.from_arrays([*starts, len(batch)], batch["text"].cast(pa.string()))
-        parts = batch.drop_columns("text").take(starts).to_pylist()
-        yield from zip(parts, (text.as_buffer() for text in pc.binary_join(lines, "")), strict=True)
-
-
-def write_parts(root: str, drafts: str, batches: Batches) -> Batches:
-    """Write sorted (file_path, part, micros, text) rows as draft parts."""
-    by_part = itertools.groupby(_stretches(batches), lambda stretch: (stretch[0]["file_path"], stretch[0]["part"]))
-    for _, stretches in by_part:
-        part, first = next(stretches)
-        yield _write_part(root, drafts, part, itertools.chain([first], (text for _, text in stretches)))
-
-
 def _next_line_start(source: pa.NativeFile, offset: int) -> int:
     """The first position at or after the offset where a line begins, or the end of the file."""
     while 0 < offset < source.size():
@@ -103,24 +102,99 @@ def _next_line_start(source: pa.NativeFile, offset: int) -> int:
     return min(offset, source.size())
 
 
-def copy_parts(root: str, drafts: str, batches: Batches) -> Batches:
-    """Copy the lines that begin between `start` and `end` of each `source` into a draft part."""
-    store, base = open_store(root)
-    for part in _rows(batches):
-        with store.open_input_file(f"{base}/{part['source']}") as source:
-            start, end = (_next_line_start(source, part[edge]) for edge in ("start", "end"))
-            chunks = (source.read_at(min(_BUFFER_BYTES, end - at), at) for at in range(start, end, _BUFFER_BYTES))
-            yield _write_part(root, drafts, part, chunks)
+def _first_line(store: Store, name: str) -> bytes:
+    with store.open(name) as source:
+        return source.read_at(_next_line_start(source, 1), 0)
+
+
+def _whole_lines(store: Store, first_source: str, source: str, start: int = 0, end: int = 1 << 62) -> Iterator[bytes]:
+    """The lines that begin in a range of bytes, many at a time. A later part of a file does not repeat its header."""
+    if not start and source != first_source and _first_line(store, source) == _first_line(store, first_source):
+        start = 1
+    with store.open(source) as file:
+        at, end = _next_line_start(file, start), _next_line_start(file, end)
+        while at < end:
+            stop = min(_next_line_start(file, at + _BUFFER_BYTES), end)
+            yield file.read_at(stop - at, at)
+            at = stop
+
+
+def read_ranges(store: Store, batches: Batches) -> Batches:
+    """Replace the `RANGE` columns by a row per line: its `index` in the range, and its `text` with the line break."""
+    for batch in batches:
+        carried = batch.drop_columns(RANGE)
+        for row, place in enumerate(batch.select(RANGE).to_pylist()):
+            index = 0
+            for chunk in _whole_lines(store, **place):
+                breaks = np.flatnonzero(np.frombuffer(chunk, np.uint8)[:-1] == ord("\n"))
+                offsets = pa.py_buffer(np.concatenate([[0], breaks + 1, [len(chunk)]]).astype(np.int32))
+                lines = pa.Array.from_buffers(pa.binary(), len(breaks) + 1, [None, offsets, pa.py_buffer(chunk)])
+                for start in range(0, len(lines), _LINES_AT_ONCE):
+                    lot = lines[start : start + _LINES_AT_ONCE]
+                    repeated = carried.take(np.full(len(lot), row))
+                    yield repeated.append_column("index", pa.array(index + np.arange(len(lot)))).append_column("text", lot)
+                    index += len(lot)
+
+
+def _write(store: Store, drafts: str, content: Iterable) -> str:
+    attempt = f"{drafts}/{uuid4().hex}"
+    with store.create(attempt) as sink:
+        sink.writelines(content)
+    return attempt
+
+
+def _stretches(batches: Batches) -> Iterator[tuple[dict, pa.Buffer]]:
+    """Join and count the adjacent lines of each part, without turning them into Python objects."""
+    for batch in filter(len, batches):
+        is_new = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file_path", "part")))
+        cuts = [0, *(at + 1 for at in pc.indices_nonzero(is_new).to_pylist()), len(batch)]
+        texts = pc.binary_join(pa.ListArray.from_arrays(cuts, batch["text"].cast(pa.binary())), b"")
+        parts = batch.select(["file_path", "part", "micros"]).take(cuts[:-1]).to_pylist()
+        for part, text, (start, end) in zip(parts, texts, itertools.pairwise(cuts), strict=True):
+            counts = end - start, text.as_buffer().size, batch["is_changed"][start:end].true_count
+            yield part | dict(zip(COUNTS, counts, strict=True)), text.as_buffer()
+
+
+def write_parts(store: Store, drafts: str, batches: Batches) -> Batches:
+    """Write (file_path, part, micros, text, is_changed) rows, in which each part's lines are adjacent, as drafts."""
+    by_part = itertools.groupby(_stretches(batches), lambda stretch: (stretch[0]["file_path"], stretch[0]["part"]))
+    for (file_path, number), stretches in by_part:
+        attempt, totals = f"{drafts}/{uuid4().hex}", dict.fromkeys(COUNTS, 0)
+        with store.create(attempt) as sink:
+            for part, text in stretches:
+                sink.write(text)
+                totals = part | {name: totals[name] + part[name] for name in COUNTS}
+        draft = f"{drafts}/{hashlib.sha256(file_path.encode()).hexdigest()}-{number}"
+        store.move(attempt, draft)
+        yield pa.RecordBatch.from_pylist([totals | {"source": draft}], DRAFTED)
+
+
+def join_parts(store: Store, drafts: str, batches: Batches) -> Batches:
+    """Put each `file_path` in place as one plain file, made of its drafted `sources` in order."""
+    for batch in batches:
+        for file in batch.to_pylist():
+            if not store.exists(file["file_path"]):
+                first, *others = file["sources"]
+                content = (chunk for part in file["sources"] for chunk in _whole_lines(store, part, part))
+                store.move(_write(store, drafts, content) if others else first, file["file_path"], file["micros"])
+        yield batch.select(WRITTEN.names)
+
+
+def _counted(origin: Store, sources: Sequence[str], counts: dict) -> Iterator[bytes]:
+    is_unfinished = False
+    for chunk in itertools.chain.from_iterable(_whole_lines(origin, sources[0], source) for source in sources):
+        counts["line_count"] += chunk.count(b"\n", 0, -1) + 1
+        counts["byte_count"] += len(chunk) + is_unfinished
+        yield b"\n" + chunk if is_unfinished else chunk
+        is_unfinished = not chunk.endswith(b"\n")
 
 
-def publish(root: str, drafts: str, batches: Batches) -> Batches:
-    """Rename each drafted file into place: a single part as a plain file, several as a folder."""
-    store, base = open_store(root)
+def copy_files(origin: Store, store: Store, drafts: str, batches: Batches) -> Batches:
+    """Copy the `sources` of each `file_path` into one plain file, and count what passes."""
     for batch in batches:
-        for file_path in batch["file_path"].to_pylist():
-            folder, target = f"{base}/{_draft_folder(drafts, file_path)}", f"{base}/{file_path}"
-            if store.get_file_info(target).type == fs.FileType.NotFound:
-                parts = store.get_file_info(fs.FileSelector(folder))
-                store.create_dir(posixpath.dirname(target))
-                store.move(parts[0].path if len(parts) == 1 else folder, target)
-        yield batch
+        copies = [file | dict.fromkeys(COUNTS, 0) for file in batch.to_pylist()]
+        for file in copies:
+            attempt = _write(store, drafts, _counted(origin, file["sources"], file))
+            if not store.exists(file["file_path"]):
+                store.move(attempt, file["file_path"], file["micros"])
+        yield pa.RecordBatch.from_pylist(copies, WRITTEN)

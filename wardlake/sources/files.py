@@ -1,9 +1,12 @@
-"""List, write and copy files under exact names, with the work spread over the executors.
+"""List, read, write and copy files under exact names, with the work spread over the executors.
 
-Spark's own sinks choose their file names and its sources skip empty files, so these jobs use
-Arrow's file systems inside tasks. Paths in the frames are relative to a root. A file appears whole
-or not at all, and one that exists is never overwritten. A file too large for one task is written
-by several, as a folder of parts.
+Spark's own sinks choose their file names, and its sources skip empty files and some names, so these
+jobs use Arrow's file systems inside tasks. Paths in the frames are relative to a root. Whatever its
+size, a file is written as one plain file: many tasks draft its parts, and one joins them. It appears
+whole or not at all, and one that exists is never overwritten.
+
+Files keep the modification times that they are given if the root is a mounted file system. Elsewhere
+a file has the time at which it was written.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,15 +16,20 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from wardlake.functions import paths
 from wardlake.operators.frames import literal_rows
+from wardlake.operators.joins import broadcast_if_small, lookup
 from wardlake.sources import file_tasks
 from wardlake.sources.scratch import materialize
-from wardlake.sources.storage import Location
+from wardlake.sources.storage import Draft, Location
+from wardlake.sources.stores import store_of
+
+LINES_PER_PART = 100_000
+BYTES_PER_PART = 64 << 20
 
-LINES_PER_PART = 50_000
-BYTES_PER_PART = 512 << 20
+_PART_BITS = 32
 
 # The task functions travel with the job, so the executors need not have this package installed.
 cloudpickle.register_pickle_by_value(file_tasks)
@@ -37,10 +45,10 @@ def list_parts(root: Location, folders: Sequence[str] = ("",)) -> DataFrame:
 
     One row per stored file: `source` is its own path, and `file_path` that of the whole it is a part of.
     """
-    schema = from_arrow_schema(file_tasks.LISTED)
+    schema, store = from_arrow_schema(file_tasks.LISTED), store_of(root)
     tops = literal_rows(root.spark, [{"path": folder, "is_folder": True} for folder in folders], schema.toDDL())
-    children = tops.mapInArrow(partial(file_tasks.list_folders, root.uri, False), schema)
-    entries = _spread(children, "path").mapInArrow(partial(file_tasks.list_folders, root.uri, True), schema)
+    children = tops.mapInArrow(partial(file_tasks.list_folders, store, False), schema)
+    entries = _spread(children, "path").mapInArrow(partial(file_tasks.list_folders, store, True), schema)
     return materialize(
         entries.where("NOT is_folder").select(
             paths.whole_file("path").alias("file_path"),
@@ -52,12 +60,74 @@ def list_parts(root: Location, folders: Sequence[str] = ("",)) -> DataFrame:
 
 
 def whole_files(parts: DataFrame) -> DataFrame:
-    """Fold the output of `list_parts` into a listing of `file_path`, `file_size` and `modified_at`."""
+    """Fold the output of `list_parts` into `file_path`, `file_size`, `modified_at` and the non-empty `sources`."""
     return parts.groupBy("file_path").agg(
-        F.sum("file_size").alias("file_size"), F.max("modified_at").alias("modified_at")
+        F.sum("file_size").alias("file_size"),
+        F.max("modified_at").alias("modified_at"),
+        F.sort_array(F.collect_list(F.when(F.col("file_size") > 0, F.col("source")))).alias("sources"),
+        F.max("file_size").alias("largest_source"),
     )
 
 
+def _read_ranges(ranges: DataFrame, root: Location) -> DataFrame:
+    """The lines in byte ranges of `whole_files`, as `value` and its `line_break`, with the files' other columns.
+
+    `line_no` rises through a file from 1, but jumps at the start of every further `part`.
+    """
+    work = ranges.withColumn("first_source", F.get("sources", 0)).drop("sources", "largest_source", "file_size")
+    schema = StructType([*work.drop(*file_tasks.RANGE).schema, *StructType.fromDDL("index bigint, text binary")])
+    lines = _spread(work, "file_path", "part").mapInArrow(partial(file_tasks.read_ranges, store_of(root)), schema)
+    endings = (F.when(F.endswith("text", F.lit(ending)), F.lit(ending)) for ending in (b"\r\n", b"\n"))
+    ended = lines.withColumn("line_break", F.coalesce(*endings, F.lit(b"")))
+    value = F.substr("text", F.lit(1), F.length("text") - F.length("line_break")).cast("string")
+    line_no = F.shiftleft("part", _PART_BITS) + F.col("index") + 1
+    return ended.withColumns({"value": value, "line_no": line_no}).drop("text", "index")
+
+
+def _read_lines(files: DataFrame, root: Location, bytes_per_part: int) -> DataFrame:
+    per_source = F.ceil(F.col("largest_source") / bytes_per_part)
+    sources = files.select("*", F.posexplode("sources").alias("place", "source"))
+    ranges = sources.withColumn("step", F.explode(F.sequence(F.lit(0), per_source - 1))).withColumns(
+        {
+            "part": F.col("place") * per_source + F.col("step"),
+            "start": F.col("step") * bytes_per_part,
+            "end": (F.col("step") + 1) * bytes_per_part,
+        }
+    )
+    return _read_ranges(ranges.drop("place", "step"), root)
+
+
+def with_headers(files: DataFrame, root: Location) -> DataFrame:
+    """Add the first line of each of some `whole_files` as its `header`, and leave out those that have none."""
+    first_byte = {"source": F.get("sources", 0), "part": F.lit(0), "start": F.lit(0), "end": F.lit(1)}
+    described = files.where("file_size > 0").select("file_path", "sources", F.struct("*").alias("file"))
+    return materialize(_read_ranges(described.withColumns(first_byte), root).select("file.*", F.col("value").alias("header")))
+
+
+def read_numbered_lines(files: DataFrame, root: Location, bytes_per_part: int = BYTES_PER_PART) -> DataFrame:
+    """Some `whole_files` as (file_path, line_no, file_time, value), counting lines from 1."""
+    part, needed = ["file_path", "part"], files.select("file_path", "modified_at", "sources", "largest_source")
+    lines = materialize(_read_lines(needed, root, bytes_per_part))
+    sizes = lines.groupBy(*part).agg(F.count("*").alias("lines"), F.max("line_no").alias("last"))
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("part"))
+    shifts = materialize(sizes.select(*part, (lines_so_far - F.col("last")).alias("shift")))
+    return lookup(lines, broadcast_if_small(shifts), part).select(
+        "file_path", (F.col("line_no") + F.col("shift")).alias("line_no"), F.col("modified_at").alias("file_time"), "value"
+    )
+
+
+def _write_and_join(work: DataFrame, root: Location, drafts: Draft) -> DataFrame:
+    where = store_of(root), drafts.name
+    parts = work.mapInArrow(partial(file_tasks.write_parts, *where), from_arrow_schema(file_tasks.DRAFTED))
+    # The shuffle makes joining wait until every part is complete.
+    files = _spread(parts, "file_path").groupBy("file_path").agg(
+        F.sort_array(F.collect_list(F.struct("part", "source")))["source"].alias("sources"),
+        F.max("micros").alias("micros"),
+        *(F.sum(name).alias(name) for name in file_tasks.COUNTS),
+    )
+    return files.mapInArrow(partial(file_tasks.join_parts, *where), from_arrow_schema(file_tasks.WRITTEN))
+
+
 def write_files(lines: DataFrame, root: Location, lines_per_part: int = LINES_PER_PART) -> None:
     """Write (file_path, line_no, value, file_time) rows as text files with those modification times."""
     part = F.call_function("div", F.col("line_no") - 1, F.lit(lines_per_part))
@@ -66,42 +136,38 @@ def write_files(lines: DataFrame, root: Location, lines_per_part: int = LINES_PE
         .repartition("file_path", "part")
         .sortWithinPartitions(F.xxhash64("file_path", "part"), "file_path", "line_no")
     )
-    text = F.concat("value", F.lit("\n")).alias("text")
-    work = in_order.select("file_path", "part", F.unix_micros("file_time").alias("micros"), text)
-    _draft_and_publish(work, file_tasks.write_parts, root)
+    text, micros = F.concat("value", F.lit("\n")).alias("text"), F.unix_micros("file_time").alias("micros")
+    work = in_order.select("file_path", "part", micros, text, F.lit(False).alias("is_changed"))
+    with root.draft() as drafts:
+        _write_and_join(work, root, drafts).write.format("noop").mode("append").save()
+
 
+def rewrite_files(
+    files: DataFrame, root: Location, change: Callable[[DataFrame], DataFrame], bytes_per_part: int = BYTES_PER_PART
+) -> DataFrame:
+    """Copy `whole_files` from their `sources` to their `file_path`, passing each line's `value` through `change`.
 
-def copy_files(parts: DataFrame, root: Location, bytes_per_part: int = BYTES_PER_PART) -> None:
-    """Copy rows of `list_parts` from their `source` to their `file_path`, keeping bytes and times."""
-    starts = F.sequence(F.lit(0), F.greatest(F.col("file_size") - 1, F.lit(0)), F.lit(bytes_per_part))
-    work = parts.withColumn("start", F.explode(starts)).select(
+    `change` sees the files' other columns too, and must work row by row, since the lines are not shuffled.
+    Returns each file's `line_count`, `byte_count` and `changed_lines`.
+    """
+    lines = change(_read_lines(files, root, bytes_per_part).withColumn("original", F.col("value")))
+    work = lines.select(
         "file_path",
-        (F.row_number().over(Window.partitionBy("file_path").orderBy("source", "start")) - 1).alias("part"),
+        "part",
         F.unix_micros("modified_at").alias("micros"),
-        "source",
-        "start",
-        (F.col("start") + bytes_per_part).alias("end"),
+        F.concat(F.col("value").cast("binary"), "line_break").alias("text"),
+        (F.col("value") != F.col("original")).alias("is_changed"),
     )
-    _draft_and_publish(_spread(work, "file_path", "part"), file_tasks.copy_parts, root)
-
-
-def _draft_and_publish(work: DataFrame, make_parts: Callable, root: Location) -> None:
-    drafts = root.draft()
-    where = (root.uri, drafts.name)
-    try:
-        parts = work.mapInArrow(partial(make_parts, *where), from_arrow_schema(file_tasks.DRAFTED))
-        if not root.uri.startswith("file:"):
-            parts = _stamp_times(materialize(parts), root)
-        # The shuffle makes publishing wait until every part is complete.
-        files = parts.select("file_path").distinct()
-        published = files.mapInArrow(partial(file_tasks.publish, *where), files.schema)
-        published.write.format("noop").mode("append").save()
-    finally:
-        drafts.discard()
-
-
-def _stamp_times(parts: DataFrame, root: Location) -> DataFrame:
-    """Set modification times through Hadoop, since tasks can do so only on a mounted file system."""
-    for part in parts.where("micros IS NOT NULL").toLocalIterator():
-        (root / part.draft).set_modified(part.micros // 1000)
-    return parts
+    with root.draft() as drafts:
+        return materialize(_write_and_join(work, root, drafts))
+
+
+def copy_files(files: DataFrame, origin: Location, root: Location) -> DataFrame:
+    """Copy `whole_files` from their `sources` below the origin to their `file_path` below the root.
+
+    Returns the `line_count` and `byte_count` of each, as counted while copying.
+    """
+    work = _spread(files.select("file_path", "sources", F.unix_micros("modified_at").alias("micros")), "file_path")
+    with root.draft() as drafts:
+        copy = partial(file_tasks.copy_files, store_of(origin), store_of(root), drafts.name)
+        return materialize(work.mapInArrow(copy, from_arrow_schema(file_tasks.WRITTEN))).drop("changed_lines")

@@ -1,25 +1,21 @@
 """Read CSV files as lines of text, together with the file that each line came from."""
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions import paths
+from wardlake.functions import csv
 from wardlake.functions.provenance import FILE_METADATA, FILE_PATH
-from wardlake.operators.joins import broadcast_if_small, lookup
-from wardlake.session import session_preferring
-from wardlake.sources.file_streams import BY_BYTES, MANY_SMALL_FILES, stream_reader
-from wardlake.sources.scratch import materialize
+from wardlake.operators.frames import cached
+from wardlake.sources.file_streams import stream_reader
+from wardlake.sources.scratch import materialized
 from wardlake.sources.storage import Location
 
-_CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
-
-def _escaped(path: str) -> str:
-    """The path in a form that Spark does not take for a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+class UnreadableFilesError(RuntimeError):
+    """Landed files have names that Spark's file sources pass over."""
 
 
 def entity_folder(spark: SparkSession, landing_root: str, entity: str, sub_path: str | None = None) -> Location:
@@ -32,65 +28,26 @@ def entity_folder(spark: SparkSession, landing_root: str, entity: str, sub_path:
     return root / entity
 
 
-def stream_lines(folder: Location, whole_files: bool = False) -> DataFrame:
-    """Each line of each new CSV file in the folder, as `file_metadata`, `ingest_time` and `value`.
-
-    With `whole_files`, batches have no size limit, so all parts of a file are in the same batch.
-    """
-    # As a pattern, the name may match nothing: an entity has no folder until its first file lands.
-    parent, name = folder.uri.rsplit("/", 1)
-    reader = stream_reader(folder.spark, {} if whole_files else BY_BYTES).options(**_CSV_FILES)
-    lines = reader.text(f"{_escaped(parent)}/{{{name}}}")
+def stream_lines(folder: Location) -> DataFrame:
+    """Each line of each new CSV file in the folder, as `file_metadata`, `ingest_time` and `value`."""
+    if skipped := folder.names_matching("[_.]*.csv"):
+        raise UnreadableFilesError(f"Spark skips names that start with _ or a dot. Rename in {folder}: {', '.join(skipped)}")
+    reader = stream_reader(folder.spark).options(recursiveFileLookup="true", pathGlobFilter="*.csv")
     metadata = F.struct(*(f"_metadata.{name}" for name in FILE_METADATA.names))
+    lines = reader.text(folder.as_pattern())
     return lines.select(metadata.alias("file_metadata"), F.current_timestamp().alias("ingest_time"), "value")
 
 
-def file_headers(batch: DataFrame) -> DataFrame:
-    """The `header` of each `file` in a batch of `stream_lines`: the first line of its first block."""
-    first_blocks = batch.where("file_metadata.file_block_start = 0").select(
-        paths.whole_file(FILE_PATH).alias("file"),
-        F.struct("file_metadata.file_name", F.monotonically_increasing_id()).alias("position"),
-        "value",
-    )
-    return first_blocks.groupBy("file").agg(F.min_by("value", "position").alias("header"))
-
-
-def _read_text(root: Location, relative_paths: Sequence[str]) -> DataFrame:
-    reader = session_preferring(root.spark, MANY_SMALL_FILES).read.options(**_CSV_FILES)
-    return reader.text([_escaped(f"{root}/{path}") for path in relative_paths])
-
+@contextmanager
+def split_batch(batch: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Read and split a batch of `stream_lines` once, for a load that needs several looks at it.
 
-def _relative_file(root: Location, uri: str) -> Column:
-    return F.substr(paths.decoded(paths.whole_file(uri)), F.lit(len(root.uri) + 2)).alias("file_path")
-
-
-def measure_files(root: Location, relative_paths: Sequence[str]) -> DataFrame:
-    """The `line_count` and `byte_count` of each non-empty CSV file at or below some paths."""
-    lines = _read_text(root, relative_paths).select("_metadata.file_path", "_metadata.file_size")
-    parts = lines.toDF("part", "bytes").groupBy("part", "bytes").count()
-    totals = F.sum("count").alias("line_count"), F.sum("bytes").alias("byte_count")
-    return materialize(parts.groupBy(_relative_file(root, "part")).agg(*totals), root.spark)
-
-
-def read_numbered_lines(root: Location, relative_paths: Sequence[str]) -> DataFrame:
-    """The CSV files at or below some paths as (file_path, line_no, file_time, value), counting lines from 1.
-
-    Positions are consecutive within a block of a file, so only the blocks' sizes need to be put in order.
+    Gives its lines with their `file`, `fields` and `width`, and each file's first line as `header`.
     """
-    placed = _read_text(root, relative_paths).select(
-        F.col("_metadata.file_path").alias("part"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("_metadata.file_modification_time").alias("file_time"),
-        "value",
-    )
-    lines = materialize(placed, root.spark)
-    block = ["part", "block"]
-    sizes = lines.groupBy(*block).agg(
-        _relative_file(root, "part"), F.count("*").alias("lines"), F.max("position").alias("last")
+    split = batch.withColumns(
+        {"file": F.col(FILE_PATH), "position": F.monotonically_increasing_id(), "fields": csv.split_fields(F.col("value"))}
     )
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy(*block))
-    # Stored, so that a caller's filter on paths is evaluated per block and not pushed down to every line.
-    shifts = materialize(sizes.select(*block, "file_path", (lines_so_far - F.col("last")).alias("shift")))
-    line_no = (F.col("position") + F.col("shift")).alias("line_no")
-    return lookup(lines, broadcast_if_small(shifts), block).select("file_path", line_no, "file_time", "value")
+    with materialized(split.withColumn("width", F.size("fields"))) as lines:
+        first_blocks = lines.where("file_metadata.file_block_start = 0")
+        with cached(first_blocks.groupBy("file").agg(F.min_by("value", "position").alias("header"))) as headers:
+            yield lines, headers

@@ -1,31 +1,48 @@
 """Play stored tables back as the arrivals they record, to backfill or rehearse an incremental load.
 
 Every row is delivered exactly once and unchanged. Each function yields after a delivery, so that the
-caller can run an update before the next one. Deliveries are kept in the `_replay` folder of the
-lake that they feed, so a second replay into that lake finds them there and adds nothing.
+caller can run an update before the next one. A later replay into the same lake delivers just what the
+table has gained since.
 """
 
-from collections.abc import Iterator
+import json
+from collections.abc import Collection, Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions import draws, paths
 from wardlake.functions.provenance import FILE_METADATA
-from wardlake.session import session_preferring
-from wardlake.sources.datasets import parquet_table
+from wardlake.operators.frames import union_all
+from wardlake.sources.datasets import parquet_table, read_table
 from wardlake.sources.file_streams import stream_reader
 from wardlake.sources.files import write_files
 from wardlake.sources.storage import Location
-from wardlake.sources.tables import Lake, Table
+from wardlake.sources.stores import store_of
+from wardlake.sources.tables import Lake
 
 _FOLDER = "_replay"
-_FILES_TO_FILL_A_BATCH = 5
 
 
-def inbox(lake: Lake, name: str) -> Table:
-    """A table for the deliveries of one source to a lake."""
-    return Table(lake.root / _FOLDER, name, generation=0)
+def replay_shares(
+    lake: Lake, data_dir: str, name: str, shares: Sequence[Column], turns: Iterable[Collection[int]] | None = None
+) -> Iterator[DataFrame]:
+    """Yield a stream of a table for each turn, which names the shares of its rows that are on offer then.
+
+    By default, one share is added at each turn. Every share is a stream of its own over the table's
+    files, so nothing is copied, and the query that reads them keeps its progress per share and file.
+    """
+    reader = stream_reader(lake.spark).schema(read_table(lake.spark, data_dir, name).schema)
+    if path := parquet_table(lake.spark, data_dir, name):
+        files = Location(lake.spark, path)
+        pattern, reader = files.as_pattern(), reader.option("basePath", path) if files.is_folder() else reader
+    else:
+        pattern = Lake(lake.spark, data_dir).table(name).batch_pattern()
+    nothing = (lake.root / _FOLDER / "nothing").as_pattern()
+    for on_offer in turns or (range(count + 1) for count in range(len(shares))):
+        yield union_all(
+            reader.parquet(pattern if number in on_offer else nothing).where(share) for number, share in enumerate(shares)
+        )
 
 
 def replay_table(
@@ -34,59 +51,53 @@ def replay_table(
     """Yield a stream that has grown by another even share of a table's rows.
 
     The shares follow a number or time column if one is named. Otherwise rows are dealt out in turn,
-    so that versions and repeats of a row arrive in different batches and out of order. Two kinds of
-    table are streamed where they lie instead: a lake's, which may go on growing, and one with enough
-    files to fill every batch.
+    so that versions and repeats of a row arrive in different batches and out of order.
     """
-    path = parquet_table(lake.spark, data_dir, name)
-    if path is None:
-        yield Lake(lake.spark, data_dir).table(name).stream()
-        return
-    without_sorting = session_preferring(lake.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(deliveries + 1)})
-    rows, folder = without_sorting.read.parquet(path), lake.root / _FOLDER / f"{name}-{in_order_of or 'dealt'}"
-    if not folder.exists():
-        files_per_batch = len(rows.inputFiles()) // deliveries
-        if in_order_of is None and files_per_batch >= _FILES_TO_FILL_A_BATCH:
-            yield stream_reader(lake.spark, {"maxFilesPerTrigger": files_per_batch}).schema(rows.schema).parquet(path)
-            return
-        draft = (lake.root / _FOLDER).draft()
-        dealt = rows.withColumn("delivery", _delivery(rows, in_order_of, deliveries))
-        dealt.write.partitionBy("delivery").parquet(draft.uri)
-        draft.publish_as(folder)
-    for count in range(1, deliveries + 1):
-        so_far = ",".join(map(str, range(count)))
-        reader = stream_reader(lake.spark).schema(rows.schema).option("recursiveFileLookup", "true")
-        yield reader.parquet(f"{folder}/delivery={{{so_far}}}")
-
-
-def _delivery(rows: DataFrame, in_order_of: str | None, deliveries: int) -> Column:
     if in_order_of is None:
-        return F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
-    arrival = F.col(in_order_of).cast("double")
-    shares = [count / deliveries for count in range(1, deliveries + 1)]
-    cuts = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-    return sum((F.when(arrival > cut, 1).otherwise(0) for cut in cuts[:-1]), F.lit(0))
-
-
-def split_by_run(lines: DataFrame, deliveries: int = 2) -> Iterator[DataFrame]:
-    """Deal archived lines out by whole runs, regardless of their times, so that some arrive late."""
-    delivery = draws.between(0, deliveries - 1, draws.uniform(0, "delivery", "run_name"))
-    return (lines.where(delivery == number) for number in range(deliveries))
+        delivery = F.col("_metadata.row_index") % deliveries
+    else:
+        cuts = _cuts(lake, data_dir, name, in_order_of, deliveries)
+        delivery = sum((F.when(F.col(in_order_of).cast("double") > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    return replay_shares(lake, data_dir, name, [delivery == number for number in range(deliveries)])
+
+
+def _cuts(lake: Lake, data_dir: str, name: str, column: str, deliveries: int) -> list[float]:
+    """Where the shares end. The lake remembers this, since its progress holds only for the same shares."""
+    saved = lake.root / _FOLDER / f"{name}-{column}-{deliveries}.json"
+    if not saved.exists():
+        shares = [count / deliveries for count in range(1, deliveries + 1)]
+        ends = read_table(lake.spark, data_dir, name).agg(F.percentile_approx(F.col(column).cast("double"), shares, 100))
+        draft = (lake.root / _FOLDER).draft()
+        draft.write_bytes(json.dumps((ends.first()[0] or [])[:-1]).encode())
+        draft.publish_as(saved)
+    return json.loads(saved.read_text())
 
 
 def replay_landing(lines: DataFrame, lake: Lake, deliveries: int = 2) -> Iterator[str]:
-    """Yield a landing root in which more of the archived files have landed."""
+    """Yield a landing root in which more of the archived runs have landed, regardless of their times."""
     volume = lake.root / _FOLDER
     (volume / paths.LANDING).make_folder()
-    for delivered in split_by_run(lines, deliveries):
-        write_files(delivered.withColumn("file_path", paths.landing_path("run_name", "entity")), volume)
+    delivery = draws.between(0, deliveries - 1, draws.uniform(0, "delivery", "run_name"))
+    for number in range(deliveries):
+        _restore(lines.where(delivery == number), paths.landing_path("run_name", "entity"), volume)
         yield (volume / paths.LANDING).uri
 
 
 def restore_run_folders(lines: DataFrame, volume: Location) -> None:
     """Write archived lines back into the raw area of a volume, as the exporter left them."""
-    file_path = paths.run_path(paths.RAW, "run_name", F.concat("entity", F.lit(".csv")))
-    write_files(lines.withColumn("file_path", file_path), volume)
+    write_files(lines.withColumn("file_path", paths.run_path(paths.RAW, "run_name", F.concat("entity", F.lit(".csv")))), volume)
+
+
+def _restore(lines: DataFrame, file_path: Column, volume: Location) -> None:
+    """Write files with their archived times, by which a load orders versions.
+
+    Only Hadoop's own client can set times on storage that is not mounted, and tasks have none.
+    """
+    placed = lines.withColumn("file_path", file_path)
+    write_files(placed, volume)
+    if not store_of(volume).keeps_times:
+        for path, millis in placed.where("line_no = 1").select("file_path", F.unix_millis("file_time")).toLocalIterator():
+            (volume / path).set_modified(millis)
 
 
 def as_bronze(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Scratch space that every executor can reach, and that outlives the loss of any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,12 +16,12 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.split("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     return tempfile.gettempdir()
 
 
-def scratch_folder(spark: SparkSession) -> Location:
+def scratch_folder(spark: SparkSession) -> Draft:
     """A new, empty folder in the shared folder, which is removed when the application ends."""
     folder = Draft(Location(spark, shared_folder(spark)), "wardlake")
     folder.make_folder()
@@ -32,12 +34,19 @@ def folder_or_scratch(spark: SparkSession, path: str | None) -> Location:
     return Location(spark, path) if path else scratch_folder(spark)
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute the rows once into a scratch table, which cuts their lineage and fixes their content.
+def store_in(folder: Location, rows: DataFrame) -> DataFrame:
+    """Write the rows into a scratch folder, and return them as stored."""
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
-    The result belongs to the session of the rows, unless another `reader` is given.
-    """
-    spark = reader or rows.sparkSession
-    folder = (scratch_folder(spark) / "rows").uri
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a scratch table, which cuts their lineage and fixes their content."""
+    return store_in(scratch_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for rows that are needed only inside the block. Their space is freed after it."""
+    with scratch_folder(rows.sparkSession) as folder:
+        yield store_in(folder, rows)

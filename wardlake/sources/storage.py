@@ -1,11 +1,17 @@
 """Folder operations through the Hadoop file system that Spark itself uses for a path."""
 
+import re
 from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def escaped(path: "Location | str") -> str:
+    """The path in a form that Spark does not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 class Location:
     """A file or folder on any file system that the session can reach. `location / name` lies inside it."""
 
@@ -24,6 +30,19 @@ class Location:
     def __str__(self) -> str:
         return self.uri
 
+    def parent(self) -> "Location":
+        above = Location(self.spark, "", parent=self)
+        above.uri = self.uri.rsplit("/", 1)[0]
+        return above
+
+    def as_pattern(self) -> str:
+        """A pattern that matches just this path. Unlike the path itself, a stream accepts it if nothing is there."""
+        folder, name = escaped(self).rsplit("/", 1)
+        return f"{folder}/{{{name}}}"
+
+    def is_folder(self) -> bool:
+        return self._fs.isDirectory(self._path)
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -32,16 +51,24 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        # Joined in the JVM, because fetching the entries one by one costs a call each.
-        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
-        listed = self._class("scala.Predef").genericWrapArray(paths).mkString("\n")
-        return sorted(path.rsplit("/", 1)[1] for path in listed.split("\n") if path)
+        return self._names(self._fs.listStatus(self._path)) if self.exists() else []
+
+    def names_matching(self, pattern: str) -> list[str]:
+        """The sorted names in this folder that match a pattern such as `*.csv`."""
+        matches = self._class("org.apache.hadoop.fs.GlobFilter")(pattern)
+        return self._names(self._fs.listStatus(self._path, matches)) if self.exists() else []
 
-    def size(self) -> int:
-        """The bytes stored at or below this path."""
-        return self._fs.getContentSummary(self._path).getLength()
+    def resolved(self) -> str:
+        """The URI of this path on the file system that really holds it, behind any mount table."""
+        if not self.uri.startswith("viewfs:"):
+            return self.uri
+        if self.exists():
+            return self._fs.resolvePath(self._path).toString()
+        return f"{self.parent().resolved()}/{self.uri.rsplit('/', 1)[1]}"
+
+    def settings(self, prefix: str) -> dict[str, str]:
+        """The session's Hadoop settings whose names have the prefix, without it."""
+        return dict(self.spark._jsparkSession.sessionState().newHadoopConf().getPropsWithPrefix(prefix))
 
     def set_modified(self, epoch_millis: int) -> None:
         self._fs.setTimes(self._path, epoch_millis, -1)
@@ -69,6 +96,12 @@ class Location:
         """A fresh name inside this folder, hidden from Spark's readers by its underscore."""
         return Draft(self, "_draft")
 
+    def _names(self, statuses) -> list[str]:
+        # Joined in the JVM, because fetching the entries one by one costs a call each.
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listed = self._class("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rsplit("/", 1)[1] for path in listed.split("\n") if path)
+
     @cached_property
     def _path(self):
         return self._class("org.apache.hadoop.fs.Path")(self.uri)
@@ -84,13 +117,26 @@ class Draft(Location):
         self.name = f"{prefix}-{uuid4().hex}"
         super().__init__(parent.spark, self.name, parent)
 
-    def publish_as(self, target: Location) -> None:
-        """Rename the draft in one step. If the target exists already, it stays and the draft goes."""
+    def part(self, name: str) -> "Draft":
+        """Something inside this draft, which can be published on its own."""
+        inner = Draft(self, name)
+        inner.name, inner.uri = name, f"{self.uri}/{name}"
+        return inner
+
+    def publish_as(self, target: Location) -> bool:
+        """Rename the draft in one step. If the target exists already, it stays, the draft goes, and this is false."""
         if not target.exists() and self._fs.rename(self._path, target._path):
-            return
+            return True
         if not target.exists():
             raise OSError(f"Could not rename {self} to {target}.")
         self.discard()
+        return False
+
+    def __enter__(self) -> "Draft":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.discard()
 
     def discard(self) -> None:
         self._fs.delete(self._path, True)

@@ -1,19 +1,19 @@
-"""Stored tables: folders of plain Parquet that are only ever added to.
+"""Stored tables: folders of plain Parquet that are read by a plain scan.
 
-    <lake>/<table>/v<generation>/<number>-<rows|snapshot>-<label>/part-*.parquet
+    <lake>/<table>/v<generation>/batches/<label>/    a table that is appended to
+    <lake>/<table>/v<generation>/versions/<number>/  a table that is replaced or upserted
 
 A write goes to a hidden draft and becomes visible by one rename, so readers see all of it or none.
-It carries a label, and a write whose label is there already is skipped, which makes a replayed
-batch harmless. A table's content is its last snapshot plus the rows written since. Nothing is
-overwritten or deleted; `Table.obsolete_folders` tells a retention job what may go.
+It may carry a label, and a write whose label is there already is skipped, which makes a replayed
+batch harmless. Nothing is overwritten or deleted; `Table.obsolete_folders` tells a retention job
+what may go.
 """
 
 import io
 import json
 import re
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from uuid import uuid4
 
 import pyarrow as pa
@@ -24,24 +24,26 @@ from pyspark.sql.types import StructType
 
 from wardlake.operators import versions
 from wardlake.operators.frames import union_all
-from wardlake.operators.joins import BROADCAST_LIMIT_BYTES, broadcast_if_small, lookup
+from wardlake.operators.joins import broadcast_if_small, lookup
+from wardlake.operators.ordered import clustered
+from wardlake.sources import buckets
+from wardlake.sources.buckets import BUCKET, Version
 from wardlake.sources.file_streams import stream_reader
-from wardlake.sources.scratch import folder_or_scratch
-from wardlake.sources.storage import Draft, Location
+from wardlake.sources.scratch import folder_or_scratch, materialize
+from wardlake.sources.storage import Draft, Location, escaped
 
-# Merges are folded into a snapshot once they are many, or several and large next to the last snapshot.
-# The cost of rewriting a table is thereby spread over the changes that made it necessary.
-_COMPACT_AFTER_SEVERAL = 8
-_COMPACT_AFTER_MANY = 64
-_COMPACT_AT_SHARE = 0.25
+# Up to this size, shuffling a table costs less than first setting aside the rows that a batch does not touch.
+FEW_ROWS = 500_000
+
+Change = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Definition:
     """What a table holds.
 
-    With `keys`, it holds the row per key that is greatest in `order`. With `keep_history` as well,
-    it holds one per key and value of the first order column, and readers get periods of validity.
+    With `keys`, rows are stored by key, and an upsert keeps the one that is greatest in `order`. Without,
+    each append is laid out by `cluster_by`; if rows come `grouped_already`, that takes no shuffle.
     `hidden` columns are stored but not shown.
     """
 
@@ -51,11 +53,8 @@ class Definition:
     keys: Sequence[str] = ()
     order: Sequence[str] = ()
     hidden: Sequence[str] = ()
-    keep_history: bool = False
-
-    @property
-    def row_key(self) -> list[str]:
-        return [*self.keys, self.order[0]] if self.keep_history else list(self.keys)
+    cluster_by: Sequence[str] = ()
+    grouped_already: bool = False
 
     def misfits(self, schema: StructType) -> list[str]:
         """The columns of a schema that the table lacks or holds under another type."""
@@ -64,7 +63,7 @@ class Definition:
 
     def extends(self, earlier: "Definition") -> bool:
         """Whether rows stored under the earlier definition mean the same under this one."""
-        return not self.misfits(earlier.schema) and self.row_key == earlier.row_key
+        return not self.misfits(earlier.schema) and list(self.keys) == list(earlier.keys)
 
     def to_json(self) -> str:
         return json.dumps({**vars(self), "schema": self.schema.toNullable().jsonValue()}, indent=1)
@@ -75,25 +74,15 @@ class Definition:
         return cls(**{**stored, "schema": StructType.fromJson(stored["schema"])})
 
 
-class Write(NamedTuple):
-    """One completed write to a table."""
-
-    number: int
-    kind: str
-    label: str
-
-    @property
-    def name(self) -> str:
-        return f"{self.number:08d}-{self.kind}-{self.label}"
-
-
 class Table:
-    """One generation of a stored table. Several jobs may append at once; only one may replace or merge."""
+    """One generation of a stored table. Several jobs may append at once; only one may replace or upsert."""
 
     def __init__(self, root: Location, name: str, generation: int):
         self.spark, self.name, self.generation = root.spark, name, generation
         self.folder = root / f"{name}/v{generation}"
+        self.batches, self.versions = self.folder / "batches", self.folder / "versions"
         self._definition: Definition | None = None
+        self._version = Version()
 
     @property
     def definition(self) -> Definition | None:
@@ -107,141 +96,185 @@ class Table:
         earlier, text = self.definition, definition.to_json()
         if earlier and earlier.to_json() == text:
             return self
-        if earlier and self.writes() and not definition.extends(earlier):
+        if earlier and self.is_written() and not definition.extends(earlier):
             raise ValueError(f"The columns or keys of {self.name} changed; it needs a full refresh.")
         draft = self.folder.draft()
         draft.write_bytes(text.encode())
-        draft.publish_as(self.folder / f"_definition-{len(self._definition_files()):04d}.json")
+        draft.publish_as(self.folder / f"_definition-{len(self._definition_files()) if earlier else 0:04d}.json")
         self._definition = Definition.from_json(text)
         return self
 
-    def writes(self) -> list[Write]:
-        """All completed writes, oldest first."""
-        matches = (re.fullmatch(r"(\d+)-(rows|snapshot)-(.+)", name) for name in self.folder.names())
-        return [Write(int(match[1]), match[2], match[3]) for match in matches if match]
+    def version(self) -> Version:
+        """The newest content of a table that is replaced or upserted. Number 0 is that before any write."""
+        self._version = buckets.newest_version(self.versions, self._version)
+        return self._version
 
-    def live_writes(self, as_of: int | None = None) -> list[Write]:
-        """The writes that make up the content: the last snapshot and everything after it."""
-        writes = [write for write in self.writes() if as_of is None or write.number <= as_of]
-        snapshots = [at for at, write in enumerate(writes) if write.kind == "snapshot"]
-        return writes[max(snapshots, default=0) :]
+    def is_written(self) -> bool:
+        return self.batches.exists() or self.version().number > 0
 
     def has(self, label: str) -> bool:
-        return any(write.label == label for write in self.writes())
+        """Whether any append had the label, or the last write of another kind."""
+        return self._batch(label).exists() or self.version().label == label
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows. Like every write, this defines the table by its rows if it is new."""
-        self._write(rows, "rows", label)
+    def append(
+        self, rows: DataFrame, label: str | None = None, cluster_by: Sequence[str] | None = None, note: str = ""
+    ) -> None:
+        """Add rows. Like every write, this defines the table by its rows if it is new.
+
+        `cluster_by` may name nested columns, and holds for later appends too. A `note` is kept with the rows.
+        """
+        target, definition = self._batch(label or uuid4().hex), self._definition_for(rows)
+        if definition.keys or self.version().number:
+            raise ValueError(f"{self.name} is replaced or upserted, so it cannot be appended to.")
+        if cluster_by is not None:
+            names = [cluster_by] if isinstance(cluster_by, str) else cluster_by
+            definition = self.define(replace(definition, cluster_by=names)).definition
+        if not target.exists():
+            draft = self.folder.draft()
+            clustered(rows, definition.cluster_by, definition.grouped_already).write.parquet(draft.uri)
+            if note:
+                (draft / "_note").write_bytes(note.encode())
+            self._publish(draft, target)
+
+    def append_draft(self, draft: Draft, label: str) -> None:
+        """Add Parquet files that fit the table and lie on its file system already."""
+        if not self._batch(label).exists():
+            self._publish(draft, self._batch(label))
 
     def append_record(self, record: Mapping, label: str) -> None:
-        """Add a single row, such as a log entry, without the cost of a Spark job."""
-        if not self.has(_checked_name(label)):
-            content = io.BytesIO()
+        """Add a single row, such as a log entry, as one small file and without the cost of a Spark job."""
+        if not self._batch(label).exists():
+            content, draft = io.BytesIO(), self.folder.draft()
             pq.write_table(pa.Table.from_pylist([record], to_arrow_schema(self._required_definition().schema)), content)
-            draft = self.folder.draft()
-            (draft / "part-00000.parquet").write_bytes(content.getvalue())
-            self._publish(draft, "rows", label)
+            draft.write_bytes(content.getvalue())
+            self._publish(draft, self._batch(label))
+
+    def note(self, label: str) -> str:
+        return (self._batch(label) / "_note").read_text()
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make the rows the whole content. They may be computed from the present content."""
-        self._write(rows, "snapshot", label)
+        """Make the rows the whole content. They may be computed from the present content.
+
+        A table that is appended to refuses this, since its streams would take the rows for new ones.
+        """
+        if self._definition_for(rows).keys or self.batches.exists():
+            raise ValueError(f"{self.name} is appended to or upserted, so it cannot be replaced.")
+        if not (label and self.has(label)):
+            draft, number = self.folder.draft(), self.version().number + 1
+            rows.write.parquet(f"{draft}/{BUCKET}=0")
+            self._publish_version(draft, Version(number, label, buckets=1))
 
     def merge(self, rows: DataFrame, label: str | None = None) -> None:
-        """Upsert into a keyed table, at a cost that follows the size of the batch and not of the table.
+        """Upsert into a keyed table. Only the buckets of the rows' keys are rewritten.
 
-        The batch's winners are stored, and they meet the earlier ones when the table is read.
+        The rows are read more than once, so they should be stored or cheap.
         """
         definition = self._required_definition()
-        self.append(versions.latest(rows, definition.row_key, definition.order), label)
-        base, *merges = self.live_writes()
-        if len(merges) >= _COMPACT_AFTER_MANY or (
-            len(merges) >= _COMPACT_AFTER_SEVERAL and self._size(merges) >= _COMPACT_AT_SHARE * self._size([base])
-        ):
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold all writes into one snapshot, which is then read without a shuffle."""
-        if len(self.live_writes()) > 1:
-            self.replace(self.stored_rows())
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The content as readers see it: now, or just after the write with the given number."""
-        definition = self._required_definition()
-        rows = self.stored_rows(as_of)
-        if definition.keep_history:
-            sequence = definition.order[0]
-            states = rows.drop(*(name for name in definition.hidden if name != sequence))
-            return versions.history(states, definition.keys, sequence)
-        return rows.drop(*definition.hidden)
-
-    def stored_rows(self, as_of: int | None = None) -> DataFrame:
-        """The content with its hidden columns. Later writes do not change the returned frame."""
-        definition = self._required_definition()
-        live, key, order = self.live_writes(as_of), definition.row_key, definition.order
-        if not key or len(live) <= 1:
-            return self.written_rows(live)
-        has_few_changes = self._size(live[1:]) <= BROADCAST_LIMIT_BYTES
-        has_large_base = self._size(live[:1]) > 4 * BROADCAST_LIMIT_BYTES
-        if not (has_few_changes and has_large_base):
-            return versions.latest(self.written_rows(live), key, order)
-        # Only the rows that the changes touch need to go through a shuffle.
-        base, changes = self.written_rows(live[:1]), self.written_rows(live[1:])
-        touched = broadcast_if_small(changes.select(*key).distinct())
-        contenders = union_all([lookup(base, touched, key, "left_semi"), changes])
-        return union_all([lookup(base, touched, key, "left_anti"), versions.latest(contenders, key, order)])
 
-    def stored_rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows of a keyed table whose key occurs in `wanted`, picked before versions are compared."""
-        definition = self._required_definition()
-        keys = broadcast_if_small(wanted.select(*definition.keys).distinct())
-        picked = lookup(self.written_rows(self.live_writes()), keys, definition.keys, "left_semi")
-        return versions.latest(picked, definition.row_key, definition.order)
+        def with_newest(held: DataFrame) -> DataFrame:
+            return versions.latest(union_all([held, rows]), definition.keys, definition.order)
 
-    def written_rows(self, writes: Sequence[Write]) -> DataFrame:
-        """The rows of some writes as they were written."""
-        schema = self._required_definition().schema
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{write.name}" for write in writes))
+        rewrite = self.revise if self.version().rows > FEW_ROWS else self._rewrite_buckets
+        rewrite(rows, with_newest, label)
 
-    def merge_outcome(self, label: str) -> DataFrame:
-        """The stored rows just after the merge with that label, with the `action` that it took on each key."""
-        definition = self._required_definition()
-        (merge,) = (write for write in self.writes() if write.label == label)
-        before = self.stored_rows(as_of=merge.number - 1)
-        return versions.merged(before, self.written_rows([merge]), definition.row_key, definition.order)
+    def revise(self, wanted: DataFrame, change: Change, label: str | None = None) -> None:
+        """Replace the stored rows whose key occurs in `wanted` by what `change` makes of them.
 
-    def changes(self, since: int) -> DataFrame:
-        """The change feed of a keyed table, from just after the write with that number until now."""
-        definition = self._required_definition()
-        keys = [*definition.keys, "valid_from"] if definition.keep_history else definition.keys
-        return versions.changes_between(self.read(since), self.read(), keys)
+        The other rows of their buckets are copied, and not shuffled as long as the keys are few.
+        """
+        keys = self._required_definition().keys
+
+        def change_wanted(stored: DataFrame) -> DataFrame:
+            touched = self._distinct_keys(wanted)
+            return union_all([lookup(stored, touched, keys, "left_anti"), change(lookup(stored, touched, keys, "left_semi"))])
+
+        self._rewrite_buckets(wanted, change_wanted, label)
+
+    def read(self) -> DataFrame:
+        """The content as readers see it. Later writes do not change the returned frame."""
+        return self.stored_rows().drop(*self._required_definition().hidden)
+
+    def stored_rows(self) -> DataFrame:
+        """The content with its hidden columns."""
+        return self._scan([self.batches]) if self.batches.exists() else self._scan_buckets(self.version())
+
+    def stored_rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows of a keyed table whose key occurs in `wanted`. Only their buckets are read."""
+        version = self.version()
+        stored = self._scan_buckets(version, self._count_by_bucket(wanted, version) if version.holders else ())
+        return lookup(stored, self._distinct_keys(wanted), self.definition.keys, "left_semi") if version.holders else stored
 
     def stream(self) -> DataFrame:
-        """The content of an append-only table, write by write, as a stream."""
-        pattern = "[0-9]*"
-        if self.obsolete_folders():
-            pattern = "{" + ",".join(write.name for write in self.live_writes()) + "}"
+        """The content of a table that is appended to, as a stream."""
         reader = stream_reader(self.spark).schema(self._required_definition().schema)
-        return reader.parquet(f"{self.folder}/{pattern}")
+        return reader.parquet(self.batch_pattern())
 
-    def obsolete_folders(self) -> list[str]:
-        """The writes that a snapshot has superseded. Only `as_of` reads still need their files."""
-        first_live = min((write.number for write in self.live_writes()), default=0)
-        return [f"{self.folder}/{write.name}" for write in self.writes() if write.number < first_live]
+    def batch_pattern(self) -> str:
+        """A path pattern that matches every append, past and future."""
+        if self._required_definition().keys or self.version().number:
+            raise ValueError(f"{self.name} is replaced or upserted, so it cannot be streamed.")
+        return f"{escaped(self.batches)}/*"
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        label = _checked_name(label or uuid4().hex)
-        if self.has(label):
+    def obsolete_folders(self) -> list[str]:
+        """The buckets that later versions have superseded. Only readers that began earlier still need them."""
+        version = self.version()
+        return [
+            f"{self.versions}/{number}/{BUCKET}={bucket}"
+            for number in range(1, version.number)
+            for bucket in buckets.written_buckets(self.versions / str(number))
+            if version.holders.get(bucket) != number
+        ]
+
+    def _rewrite_buckets(self, wanted: DataFrame, change: Change, label: str | None) -> None:
+        """Replace the buckets of some keys. If they would grow too full, all are split into more."""
+        old = self.version()
+        if label and old.label == label or not (touched := self._count_by_bucket(wanted, old)):
             return
+        rows, count = old.rows + sum(touched.values()), old.buckets
+        if rows > count * buckets.ROWS_PER_BUCKET:
+            rows += self._scan_buckets(old).count() - old.rows
+        while rows > count * buckets.ROWS_PER_BUCKET:
+            count *= 2
+        kept = {bucket: holder for bucket, holder in old.holders.items() if bucket not in touched and count == old.buckets}
+        new, draft = Version(old.number + 1, label, count, rows, kept), self.folder.draft()
+        changed = change(self._scan_buckets(old, old.holders.keys() - kept.keys()))
+        placed = changed.select("*", new.bucket_of(self._definition_for(changed).keys))
+        placed.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(draft.uri)
+        self._publish_version(draft, new)
+
+    def _count_by_bucket(self, rows: DataFrame, version: Version) -> dict[int, int]:
+        return dict(rows.groupBy(version.bucket_of(self._required_definition().keys)).count().collect())
+
+    def _distinct_keys(self, rows: DataFrame) -> DataFrame:
+        return broadcast_if_small(materialize(rows.select(*self.definition.keys).distinct()))
+
+    def _scan_buckets(self, version: Version, wanted: Collection[int] | None = None) -> DataFrame:
+        return self._scan([self.versions / folder for folder in version.folders(wanted).values()])
+
+    def _scan(self, folders: Sequence[Location]) -> DataFrame:
+        reader = self.spark.read.schema(self._required_definition().schema).option("recursiveFileLookup", "true")
+        return reader.parquet(*map(escaped, folders))
+
+    def _publish_version(self, draft: Draft, version: Version) -> None:
+        holders = {**version.holders, **dict.fromkeys(buckets.written_buckets(draft), version.number)}
+        complete = replace(version, holders=holders)
+        complete.save(draft)
+        if not self._publish(draft, self.versions / str(version.number)):
+            raise RuntimeError(f"Another job changed {self.name} meanwhile, so this write was given up.")
+        self._version = complete
+
+    def _publish(self, draft: Draft, target: Location) -> bool:
+        target.parent().make_folder()
+        return draft.publish_as(target)
+
+    def _batch(self, label: str) -> Location:
+        return self.batches / _checked_name(label)
+
+    def _definition_for(self, rows: DataFrame) -> Definition:
         definition = self.definition or self.define(Definition(rows.schema)).definition
         if misfits := definition.misfits(rows.schema):
             raise ValueError(f"{self.name} has no place for the columns {misfits}.")
-        draft = self.folder.draft()
-        rows.write.parquet(draft.uri)
-        self._publish(draft, kind, label)
-
-    def _publish(self, draft: Draft, kind: str, label: str) -> None:
-        number = max((write.number for write in self.writes()), default=0) + 1
-        draft.publish_as(self.folder / Write(number, kind, label).name)
+        return definition
 
     def _definition_files(self) -> list[str]:
         return [name for name in self.folder.names() if name.startswith("_definition-")]
@@ -251,9 +284,6 @@ class Table:
             return definition
         raise LookupError(f"There is no table at {self.folder}.")
 
-    def _size(self, writes: Sequence[Write]) -> int:
-        return sum((self.folder / write.name).size() for write in writes)
-
 
 class Lake:
     """A folder of tables. Without a root, they are kept in scratch space until the application ends.

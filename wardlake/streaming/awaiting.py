@@ -5,17 +5,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.frames import cached, union_all, where_present
+from wardlake.operators.frames import union_all, where_present
 from wardlake.operators.joins import lookup
+from wardlake.sources.scratch import materialized
 from wardlake.sources.tables import Definition, Lake, Table
 from wardlake.streaming.flow import Flow
 
 
 class Gate(NamedTuple):
-    """The rows that have passed, with their `released_at`, and those that have not."""
+    """The rows that have passed, with their `released_at`, those that have not, and each key's first `parent_time`."""
 
     released: Table
     waiting: Table
+    parents: Table
 
 
 def release_when_parent_arrives(lake: Lake, name: str, children: DataFrame, parents: DataFrame, key: str) -> Gate:
@@ -24,6 +26,7 @@ def release_when_parent_arrives(lake: Lake, name: str, children: DataFrame, pare
     Both streams have `ingest_time` and arrive in its order. There is no limit on waiting. A join of
     the two streams would therefore keep every child in its state for good, with all children of a
     hot key in one partition. This keeps only the children that still wait, in a table anyone can read.
+    A batch looks only at the stored parents and children that share a key with it.
     """
     flow = Flow(lake, name)
     arrivals = where_present(parents, key).select(
@@ -33,15 +36,16 @@ def release_when_parent_arrives(lake: Lake, name: str, children: DataFrame, pare
     with_release_time = [*children.columns, F.greatest("ingest_time", "parent_time").alias("released_at")]
     known = flow.table("_parents").define(Definition(arrivals.schema, keys=[key], order=["earliness"]))
     released = flow.table().define(Definition(both.select(*with_release_time).schema))
-    waiting = flow.table("_waiting").define(Definition(children.schema))
+    waiting = flow.table("_waiting").define(Definition(children.schema, keys=[key]))
 
     def release(batch: DataFrame, label: str) -> None:
-        known.merge(batch.where(has_parent).select(*arrivals.columns), label)
-        candidates = union_all([waiting.read(), batch.where(~has_parent).select(*children.columns)])
-        # The waiting rows are replaced last, so a replay starts from the same candidates.
-        with cached(lookup(candidates, known.stored_rows_for(candidates), [key])) as matched:
-            released.append(matched.where(has_parent).select(*with_release_time), label)
-            waiting.replace(matched.where(~has_parent).select(*children.columns), label)
+        with materialized(batch) as arrived:
+            known.merge(arrived.where(has_parent).select(*arrivals.columns), label)
+            candidates = union_all([waiting.stored_rows_for(arrived), arrived.where(~has_parent).select(*children.columns)])
+            # The waiting rows change last, so a replay starts from the same candidates.
+            with materialized(lookup(candidates, known.stored_rows_for(arrived), [key])) as matched:
+                released.append(matched.where(has_parent).select(*with_release_time), label)
+                waiting.revise(matched, lambda _: matched.where(~has_parent).select(*children.columns), label)
 
     flow.drain(both, release)
-    return Gate(released, waiting)
+    return Gate(released, waiting, known)

@@ -1,22 +1,27 @@
 """Bronze and stage: the raw lines of landing files, and the typed rows made from them."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardlake.concurrency import map_concurrently
-from wardlake.functions.provenance import FILE_PATH, ROW_ID
+from wardlake.functions.provenance import FILE_PATH, ROW_ID, STAGED_PROVENANCE, with_comments
 from wardlake.operators.lines import USUAL_HEADER_PREFIXES, is_header, parse_lines
 from wardlake.sources.landing import entity_folder, stream_lines
 from wardlake.sources.tables import Definition, Lake, Table
 from wardlake.specs import TableSpec
-from wardlake.streaming.flow import Flow
+from wardlake.streaming.flow import Flow, label_before
 
 INGESTED_ENTITIES = (
     "patients, encounters, claims_transactions, conditions, medications, claims, devices, payers, imaging_studies"
 )
 
+# The range that `monotonically_increasing_id` sets aside for each partition.
+_IDS_PER_PARTITION = 1 << 33
+
 
 def entity_names(entities: str | Iterable[str]) -> list[str]:
     """The distinct names in a list, which may be given as comma-separated text."""
@@ -31,12 +36,9 @@ def ingest_entity(
     lines = stream_lines(entity_folder(lake.spark, landing_root, entity, sub_path))
     flow = Flow(lake, f"{entity}_bronze", full_refresh)
     comment = f"The lines of every {entity} file that has landed."
-    bronze = flow.table().define(Definition(lines.schema, comment, {"quality": "bronze"}))
-
-    def append(batch: DataFrame, label: str) -> None:
-        flow.append_and_log(bronze, batch.sortWithinPartitions(FILE_PATH), label)
-
-    flow.drain(lines.where(~is_header(USUAL_HEADER_PREFIXES)), append)
+    layout = {"cluster_by": [FILE_PATH], "grouped_already": True}
+    bronze = flow.table().define(Definition(with_comments(lines.schema), comment, {"quality": "bronze"}, **layout))
+    flow.drain(lines.where(~is_header(USUAL_HEADER_PREFIXES)), partial(flow.append_and_log, bronze))
     return bronze
 
 
@@ -55,22 +57,21 @@ def ingest_entities(
     return dict(zip(names, tables, strict=True))
 
 
-def stage_entity(lake: Lake, spec: TableSpec, bronze: Table) -> Table:
-    """Type the new rows of a bronze table into `<entity>_stage`. No rule is applied and repeats stay."""
-    flow = Flow(lake, f"{spec.name}_stage", source=bronze)
-    typed = parse_lines(bronze.stream(), spec.schema, spec.header)
+def stage_entity(lake: Lake, spec: TableSpec, bronze: Table | DataFrame, full_refresh: bool = False) -> Table:
+    """Type the new rows of a bronze table, or of a stream in its shape, into `<entity>_stage`.
 
-    def numbered(rows: DataFrame, first_id: int) -> DataFrame:
-        return rows.select((F.monotonically_increasing_id() + first_id).alias(ROW_ID), "*")
-
-    stage = flow.table().define(Definition(numbered(typed, 0).schema, spec.comment, spec.properties))
-    flow.drain(typed, lambda batch, label: flow.append_and_log(stage, numbered(batch, _next_id(stage)), label))
-    return stage
+    No rule is applied and repeats stay.
+    """
+    source, lines = (bronze, bronze.stream()) if isinstance(bronze, Table) else (None, bronze)
+    flow, typed = Flow(lake, f"{spec.name}_stage", full_refresh, source), parse_lines(lines, spec.schema, spec.header)
+    schema = with_comments(StructType([STAGED_PROVENANCE[ROW_ID], *typed.schema]), spec.schema)
+    stage = flow.table().define(Definition(schema, spec.comment, spec.properties))
 
+    def append(batch: DataFrame, label: str) -> None:
+        first_id = int(stage.note(earlier)) if (earlier := label_before(label)) else 1
+        numbered = batch.select((F.monotonically_increasing_id() + first_id).alias(ROW_ID), "*")
+        next_id = first_id + batch.rdd.getNumPartitions() * _IDS_PER_PARTITION
+        flow.append_and_log(stage, numbered, label, note=str(next_id))
 
-def _next_id(stage: Table) -> int:
-    """Row ids rise from write to write, so the last write with rows holds the greatest."""
-    for write in reversed(stage.writes()):
-        if greatest := stage.written_rows([write]).agg(F.max(ROW_ID)).first()[0]:
-            return greatest + 1
-    return 1
+    flow.drain(typed, append)
+    return stage

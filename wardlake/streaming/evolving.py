@@ -6,16 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from wardlake.functions import csv, paths
-from wardlake.functions.provenance import FILE_PATH, PROVENANCE
-from wardlake.operators.frames import cached, evaluate_once
+from wardlake.functions import csv
+from wardlake.functions.provenance import PROVENANCE, with_comments
 from wardlake.operators.lines import is_data_line, with_file_columns
-from wardlake.sources.landing import entity_folder, file_headers, stream_lines
+from wardlake.sources.landing import entity_folder, split_batch, stream_lines
 from wardlake.sources.tables import Definition, Lake, Table
 from wardlake.streaming.flow import Flow
 
-# Headers that bring more names than this are data lines of files without a header.
-MAX_COLUMNS = 2000
+# A number, a date or time, or a UUID: what records hold and headers do not.
+_DATA_VALUE = r"\A(?:[-+]?[\d.]+|\d{4}-\d\d-\d\d.*|\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12})\z"
 
 
 def header_columns(bronze: Table) -> dict[str, str]:
@@ -28,37 +27,46 @@ def ingest_evolving(lake: Lake, landing_root: str, entity: str, full_refresh: bo
     """Append new files to `<entity>_bronze` as trimmed text, matching fields to columns by header name.
 
     A new name adds a column, in which earlier rows read as null. Lines that are not as wide as
-    their header cannot be matched, and go to `<entity>_bronze_set_aside` with their file.
+    their header cannot be matched, and go to `<entity>_bronze_set_aside` with their file. So do all
+    lines of a file that has no header, which shows in that half the fields of its first line are data.
     """
-    stream = stream_lines(entity_folder(lake.spark, landing_root, entity), whole_files=True)
+    stream = stream_lines(entity_folder(lake.spark, landing_root, entity))
     flow = Flow(lake, f"{entity}_bronze", full_refresh)
-    set_aside = flow.table("_set_aside").define(Definition(stream.schema))
+    set_aside = flow.table("_set_aside").define(Definition(with_comments(stream.schema)))
     bronze = flow.table()
     if not bronze.definition:
         comment = f"The fields of every {entity} file, by header name."
-        bronze.define(Definition(stream.drop("value").schema, comment, {"quality": "bronze"}))
+        bronze.define(Definition(with_comments(stream.drop("value").schema), comment, {"quality": "bronze"}))
 
     def load(batch: DataFrame, label: str) -> None:
-        names = csv.header_names(F.col("header"))
-        with cached(file_headers(batch).withColumn("names", names)) as headers:
-            layouts = headers.withColumn("columns", _column_names(F.col("names")))
+        with split_batch(batch) as (lines, headers):
+            names = csv.header_names(F.col("header"))
+            layouts = headers.withColumn("names", F.when(_are_names(names), names))
+            layouts = layouts.withColumn("columns", _column_names(F.col("names")))
             columns = _widen(bronze, layouts)
-            places = F.array(*(F.array_position("columns", column).cast("int") - 1 for column in columns))
-            files = layouts.select("file", "header", F.size("names").alias("width"), places.alias("places"))
-            lines = with_file_columns(batch.withColumn("file", paths.whole_file(FILE_PATH)), files, ["file"])
-            records = evaluate_once(lines.where(is_data_line()), fields=csv.split_fields(F.col("value")))
-            fits = F.size("fields") == F.col("width")
+            wanted = F.lit(columns).cast("array<string>")
+            places = F.transform(wanted, lambda column: F.array_position("columns", column).cast("int") - 1)
+            files = layouts.select("file", "header", F.array_size("names").alias("expected"), places.alias("places"))
+            records = with_file_columns(lines, files, ["file"])
+            fits = F.col("width").eqNullSafe(F.col("expected"))
+            is_misfit = ~fits & F.when(F.isnull("expected"), F.col("value") != "").otherwise(is_data_line())
             values = (
                 csv.non_empty(csv.trimmed(F.get("fields", F.get("places", at)))).alias(column)
                 for at, column in enumerate(columns)
             )
-            set_aside.append(records.where(~fits).select(*stream.columns), label)
-            flow.append_and_log(bronze, records.where(fits).select("file_metadata", "ingest_time", *values), label)
+            set_aside.append(records.where(is_misfit).select(*stream.columns), label)
+            matched = records.where(fits & is_data_line()).select("file_metadata", "ingest_time", *values)
+            flow.append_and_log(bronze, matched, label)
 
     flow.drain(stream, load)
     return bronze
 
 
+def _are_names(fields: Column) -> Column:
+    data = F.size(F.filter(fields, lambda field: field.rlike(_DATA_VALUE)))
+    return (data == 0) | (2 * data < F.size(F.array_remove(fields, "")))
+
+
 def _column_names(names: Column) -> Column:
     """Header names as column names. Those that are empty, reserved or repeated get a number."""
 
@@ -73,11 +81,9 @@ def _column_names(names: Column) -> Column:
 def _widen(bronze: Table, layouts: DataFrame) -> list[str]:
     """Add the batch's new names to the table, and return all its header columns."""
     known = header_columns(bronze)
-    seen = layouts.select(F.inline(F.arrays_zip("columns", "names"))).distinct().take(MAX_COLUMNS + 1)
+    seen = layouts.select(F.inline(F.arrays_zip("columns", "names"))).distinct().collect()
     new = sorted((column, name) for column, name in seen if column not in known)
     added = [StructField(column, StringType(), metadata={"header": name}) for column, name in new]
-    if len(known) + len(added) > MAX_COLUMNS:
-        raise ValueError(f"The headers would give {bronze.name} more than {MAX_COLUMNS} columns.")
     definition = bronze.definition
     bronze.define(replace(definition, schema=StructType([*definition.schema, *added])))
     return [*known, *(column.name for column in added)]

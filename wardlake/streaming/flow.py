@@ -14,6 +14,14 @@ from wardlake.streaming import event_log
 # PySpark connects its callbacks on first use, which is not safe from several threads at once.
 _CALLBACK_SETUP = Lock()
 
+_BATCH = ".batch"
+
+
+def label_before(label: str) -> str | None:
+    """The label of a flow's preceding batch, or None for its first."""
+    flow, number = label.rsplit(_BATCH, 1)
+    return f"{flow}{_BATCH}{int(number) - 1}" if int(number) else None
+
 
 class Flow:
     """Progress and tables belong to a numbered generation.
@@ -39,7 +47,7 @@ class Flow:
         """The table named after the flow, or a companion such as `_quarantine`."""
         return self.lake.table(self.name + suffix, self.generation)
 
-    def drain(self, stream: DataFrame, handle: Callable[[DataFrame, str], None], mode: str = "append") -> None:
+    def drain(self, stream: DataFrame, handle: Callable[[DataFrame, str], None]) -> None:
         """Call `handle(batch, label)` for everything that has arrived, and return.
 
         A batch that did not finish comes again with the same label, so writes under that label
@@ -49,13 +57,13 @@ class Flow:
 
         def handle_batch(batch: DataFrame, batch_id: int) -> None:
             try:
-                handle(batch, f"{self.name}.v{self.generation}.batch{batch_id}")
+                handle(batch, f"{self.name}.v{self.generation}{_BATCH}{batch_id}")
             except Exception as error:
                 errors.append(error)
                 raise
 
         with _CALLBACK_SETUP:
-            writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch)
+            writer = stream.writeStream.foreachBatch(handle_batch)
         query = writer.option("checkpointLocation", self.progress.uri).trigger(availableNow=True).start()
         try:
             query.awaitTermination()
@@ -70,6 +78,6 @@ class Flow:
         """Record a batch's `expectations.counters` in the lake's event log, once."""
         event_log.log_batch(self.lake, self.name, label, counts, rules)
 
-    def append_and_log(self, table: Table, rows: DataFrame, label: str, rules: Sequence[Rule] = ()) -> None:
+    def append_and_log(self, table: Table, rows: DataFrame, label: str, rules: Sequence[Rule] = (), note: str = "") -> None:
         """Append the rows of a batch that the rules admit, and log its counts."""
-        self.log(label, append_checked(table, rows, rules, label), rules)
+        self.log(label, append_checked(table, rows, rules, label, note), rules)

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from wardlake.functions import csv, paths
+from wardlake.functions import csv
 from wardlake.functions.columns import first_that_applies, quoted
-from wardlake.functions.provenance import FILE_PATH, PROVENANCE
+from wardlake.functions.provenance import PROVENANCE, with_comments
 from wardlake.operators.expectations import Action, Rule
-from wardlake.operators.frames import cached, evaluate_once
 from wardlake.operators.lines import RESCUED, conform, is_data_line, type_fields, with_file_columns
 from wardlake.operators.profiles import infer_types
-from wardlake.sources.landing import entity_folder, file_headers, stream_lines
-from wardlake.sources.scratch import materialize
+from wardlake.sources.landing import entity_folder, split_batch, stream_lines
+from wardlake.sources.scratch import materialized
+from wardlake.sources.storage import Draft
 from wardlake.sources.tables import Definition, Lake, Table
 from wardlake.specs import TableSpec
 from wardlake.specs.stored import find_spec
@@ -28,7 +28,14 @@ _FILES_NAMED_IN_ERROR = 20
 
 
 class BadFilesError(RuntimeError):
-    """An update met files with a changed header or malformed lines, and wrote nothing."""
+    """An update met files with a changed header or malformed lines, and changed no table.
+
+    `listing` is a Parquet folder with the `file` and `status` of every one of them.
+    """
+
+    def __init__(self, message: str, listing: str):
+        super().__init__(message)
+        self.listing = listing
 
 
 def ingest_strict(
@@ -49,7 +56,7 @@ def ingest_strict(
     fails the update. Run it again after taking such files away, or with `set_aside_bad_files`.
     `<table_name>_bronze_files` records what became of every file.
     """
-    stream = stream_lines(entity_folder(lake.spark, landing_root, table_name), whole_files=True)
+    stream = stream_lines(entity_folder(lake.spark, landing_root, table_name))
     flow = Flow(lake, f"{table_name}_bronze", full_refresh)
     bronze = flow.table()
     report = flow.table("_files").define(Definition(StructType.fromDDL(_FILE_COLUMNS)))
@@ -58,29 +65,27 @@ def ingest_strict(
 
     def define_columns(names: Sequence[str], types: Mapping[str, DataType]) -> None:
         columns = [StructField(name, types.get(name, StringType())) for name in (*names, RESCUED)]
-        schema = StructType([*stream.select(*_KEPT).schema, *columns])
+        schema = StructType([*with_comments(stream.select(*_KEPT).schema), *columns])
         bronze.define(Definition(schema, f"The records of every sound {table_name} file.", {"quality": "bronze"}))
 
     def append_sound(lines: DataFrame, files: DataFrame, names: Sequence[str], label: str) -> None:
-        sound = with_file_columns(lines, files, ["file"]).where((F.col("status") == "loaded") & is_data_line())
-        records = evaluate_once(sound, fields=csv.split_fields(F.col("value")))
-        if not bronze.writes():
+        records = with_file_columns(lines, files, ["file"]).where((F.col("status") == "loaded") & is_data_line())
+        if not bronze.is_written():
             define_columns(names, hints if hints.keys() >= set(names) else _inferred_types(records, names) | hints)
         flow.append_and_log(bronze, type_fields(records, _record_schema(bronze), _KEPT), label)
 
     def load(batch: DataFrame, label: str) -> None:
-        lines = batch.withColumn("file", paths.whole_file(FILE_PATH))
-        with cached(file_headers(batch)) as headers:
+        with split_batch(batch) as (lines, headers):
             names = _record_schema(bronze).names or _commonest_names(headers)
-            files = materialize(_file_statuses(with_file_columns(lines, headers, ["file"]), names))
-        lines_by_status = dict(files.groupBy("status").sum("data_lines").collect())
-        if lines_by_status.keys() - {"loaded"} and not set_aside_bad_files:
-            raise _bad_files_error(files)
-        if lines_by_status.get("loaded"):
-            append_sound(lines, files, names, label)
-        report.append(files, label)
-
-    if not bronze.writes():
+            with materialized(_file_statuses(with_file_columns(lines, headers, ["file"]), names)) as files:
+                lines_by_status = dict(files.groupBy("status").sum("data_lines").collect())
+                if lines_by_status.keys() - {"loaded"} and not set_aside_bad_files:
+                    raise _bad_files_error(files, Draft(lake.root / "_errors", label).uri)
+                if lines_by_status.get("loaded"):
+                    append_sound(lines, files, names, label)
+                report.append(files, label)
+
+    if not bronze.is_written():
         define_columns(given_names, hints)
     flow.drain(stream, load)
     return bronze
@@ -97,7 +102,7 @@ def _commonest_names(headers: DataFrame) -> list[str]:
 
 
 def _file_statuses(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    misshapen = is_data_line() & (F.size(csv.split_fields(F.col("value"))) != len(names))
+    misshapen = is_data_line() & (F.col("width") != len(names))
     faults = {
         "bad_header": csv.header_names(F.col("header")) != F.lit(list(names)).cast("array<string>"),
         "malformed": F.bool_or(misshapen),
@@ -107,10 +112,11 @@ def _file_statuses(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def _bad_files_error(files: DataFrame) -> BadFilesError:
-    bad = files.where("status != 'loaded'").orderBy("file").take(_FILES_NAMED_IN_ERROR + 1)
-    named = ", ".join(f"{each.file} ({each.status})" for each in bad[:_FILES_NAMED_IN_ERROR])
-    return BadFilesError(f"Cannot load {named}{' and more' if len(bad) > _FILES_NAMED_IN_ERROR else ''}.")
+def _bad_files_error(files: DataFrame, listing: str) -> BadFilesError:
+    bad = files.where("status != 'loaded'")
+    bad.write.parquet(listing)
+    named = ", ".join(f"{each.file} ({each.status})" for each in bad.orderBy("file").take(_FILES_NAMED_IN_ERROR))
+    return BadFilesError(f"Cannot load {bad.count()} file(s), first {named}. All are listed in {listing}", listing)
 
 
 def _inferred_types(records: DataFrame, names: Sequence[str]) -> dict[str, DataType]:
@@ -130,19 +136,23 @@ def append_conformed(lake: Lake, spec: TableSpec, full_refresh: bool = False) ->
     bronze = lake.table(f"{spec.name}_bronze")
     flow = Flow(lake, spec.name, full_refresh, bronze)
     rows = conform(bronze.stream(), spec.sources, spec.schema, _KEPT)
-    table = flow.table().define(Definition(rows.schema, spec.comment, spec.properties, hidden=_KEPT))
+    table = flow.table().define(Definition(with_comments(rows.schema, spec.schema), spec.comment, spec.properties, hidden=_KEPT))
     flow.drain(rows, lambda batch, label: flow.append_and_log(table, batch, label, spec.rules))
     return table
 
 
-def refresh_from_spec_table(lake: Lake, table_name: str, full_refresh: bool = False) -> Table:
-    """Upsert the new rows of `<table_name>_bronze` as the spec stored under that name prescribes.
+def refresh_from_spec_table(
+    lake: Lake, table_name: str | None = None, full_refresh: bool = False, spec_path: str | None = None
+) -> Table:
+    """Upsert the new rows of a bronze table as the spec stored under the table's name, or under a path, prescribes.
 
-    A row with no part of its key cannot be upserted, so it is quarantined whatever the spec's rules say.
+    A row with no part of its key is the current row of nothing, so it is quarantined whatever the spec's
+    rules say. A history keeps such rows too.
     """
-    spec = find_spec(lake, table_name)
-    has_key = " OR ".join(f"{quoted(key)} IS NOT NULL" for key in spec.keys)
-    spec = replace(spec, rules=(*spec.rules, Rule(f"{table_name}_key_missing", has_key, Action.DROP)))
-    bronze = lake.table(f"{table_name}_bronze")
+    spec = find_spec(lake, table_name, spec_path)
+    if not spec.keep_history:
+        has_key = " OR ".join(f"{quoted(key)} IS NOT NULL" for key in spec.keys)
+        spec = replace(spec, rules=(*spec.rules, Rule(f"{spec.name}_key_missing", has_key, Action.DROP)))
+    bronze = lake.table(f"{spec.name}_bronze")
     rows = conform(bronze.stream(), spec.sources, spec.schema, _KEPT)
     return SilverLoad(lake, spec, rows, full_refresh=full_refresh, source=bronze).update().table

@@ -9,16 +9,17 @@ from wardlake.operators.frames import cached
 from wardlake.sources.tables import Definition, Lake, Table
 from wardlake.streaming.flow import Flow
 
+_SALTS = 256
+
 
 def drain_first_sightings(flow: Flow, stream: DataFrame, handle: Callable[[DataFrame, str], None]) -> None:
     """Like `Flow.drain`, with batches that hold only the distinct rows which no earlier batch held.
 
-    `dropDuplicates` would shuffle every copy of a row to one task. An aggregation merges copies
-    before the shuffle, and its state remembers in which batches a row was first and last seen.
-    There is no watermark, since a repeat may come at any time.
+    A single `dropDuplicates` would shuffle every copy of a row to one task. So copies are first dropped
+    under a salt, which lets only a few through to the step that decides. There is no watermark, since a
+    repeat may come at any time.
     """
-    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    sightings = seen.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_first"))
+    thinned = stream.withColumn("_salt", F.spark_partition_id() % _SALTS).dropDuplicates().drop("_salt")
 
     def handle_new(batch: DataFrame, label: str) -> None:
         with cached(batch):
@@ -26,7 +27,7 @@ def drain_first_sightings(flow: Flow, stream: DataFrame, handle: Callable[[DataF
             batch.count()
             handle(batch, label)
 
-    flow.drain(sightings.where("_is_first").drop("_is_first"), handle_new, mode="update")
+    flow.drain(thinned.dropDuplicates(), handle_new)
 
 
 def append_distinct(lake: Lake, name: str, stream: DataFrame, full_refresh: bool = False) -> Table:

@@ -1,23 +1,44 @@
 """Silver: check typed rows, quarantine the rejected ones, and keep the current row of each key."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from wardlake.operators import expectations
+from wardlake.functions.provenance import FILE_PATH, with_comments
+from wardlake.operators import expectations, versions
 from wardlake.operators.expectations import Action
-from wardlake.sources.checked_writes import append_checked
+from wardlake.operators.frames import union_all
+from wardlake.operators.joins import broadcast_if_small, lookup
+from wardlake.operators.lines import RESCUED
+from wardlake.sources.scratch import materialized
+from wardlake.sources.storage import escaped
 from wardlake.sources.tables import Definition, Lake, Table
 from wardlake.specs import TableSpec
 from wardlake.streaming.flow import Flow
 
 SEQUENCE = "_sequence"
 
+_PERIOD = {"valid_from": "When this version first held.", "valid_to": "When the next one took over, if it has."}
 
-def _carry_on(output: str) -> None:
-    """The default for `after_write`."""
+
+def _carry_on(*arguments) -> None:
+    """The default for `before_upsert` and `after_write`."""
+
+
+def withdrawn_files(lake: Lake, name: str) -> Table:
+    """The `file_path` of each file that a table is to do without. It outlives full refreshes."""
+    return lake.table(f"{name}_withdrawn", generation=0)
+
+
+def by_file(rows: DataFrame, files: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join of rows with provenance to stored `file_path` values."""
+    paths = broadcast_if_small(files.select(F.col("file_path").alias("_file")))
+    return lookup(rows.withColumn("_file", F.col(FILE_PATH)), paths, ["_file"], how).drop("_file")
 
 
 class SilverLoad:
@@ -26,6 +47,9 @@ class SilverLoad:
     Among versions with the same sequence value, the greatest in `tie_break` wins. By default these
     are the record's own fields, which makes the outcome independent of the order of arrival. The
     sequence and tie-break values are stored out of sight, so that a late, older row still loses.
+
+    If the spec keeps history, `<name>` holds every version with its period. `<name>_states` then holds
+    each key's row for every sequence value, since a late row may fall between two that were equal.
     """
 
     def __init__(
@@ -41,47 +65,80 @@ class SilverLoad:
         self.flow = Flow(lake, spec.name, full_refresh, source)
         tie_break = tie_break or [name for name in spec.schema.names if name not in spec.keys]
         self._carried = [name for name in tie_break if name not in spec.schema.names]
-        current = Definition(
-            self.as_stored(rows).schema,
+        stored = Definition(
+            with_comments(self.as_stored(rows).schema, spec.schema),
             spec.comment,
             {**spec.properties, "quality": "silver"},
             keys=spec.keys,
             order=[SEQUENCE, *tie_break],
             hidden=[SEQUENCE, *self._carried],
-            keep_history=spec.keep_history,
         )
-        rejected = Definition(rows.schema, f"The {spec.name} rows that a rule dropped.", {"quality": "bronze"})
-        self.table = self.flow.table().define(current)
+        if spec.keep_history:
+            self._states = self.flow.table("_states").define(stored)
+            kind = stored.schema[SEQUENCE].dataType
+            period = (StructField(name, kind, metadata={"comment": text}) for name, text in _PERIOD.items())
+            stored = replace(stored, schema=StructType([*stored.schema[: len(spec.schema)], *period]), hidden=())
+        self.table = self.flow.table().define(stored)
+        comment = f"The {spec.name} rows that a rule dropped."
+        rejected = Definition(with_comments(rows.schema, spec.schema), comment, {"quality": "bronze"})
         self.quarantine = self.flow.table("_quarantine").define(rejected)
 
     def as_stored(self, rows: DataFrame) -> DataFrame:
         """Typed rows in the shape that the table stores."""
-        sequence = F.expr(self.spec.sequence_by).alias(SEQUENCE)
+        sequence = F.expr(self.spec.sequence_by).alias(SEQUENCE, metadata={"comment": "Orders the versions of a key."})
         return rows.select(*self.spec.schema.names, sequence, *self._carried)
 
-    def update(self, after_write: Callable[[str], None] = _carry_on) -> "SilverLoad":
-        """Load a stream's new rows, or all rows of a batch frame as a one-off backfill.
+    def without_withdrawn(self, rows: DataFrame) -> DataFrame:
+        withdrawn = withdrawn_files(self.flow.lake, self.spec.name)
+        return by_file(rows, withdrawn.read(), "left_anti") if withdrawn.definition else rows
 
+    def update(self, after_write: Callable[[str], None] = _carry_on, label: str | None = None) -> "SilverLoad":
+        """Load a stream's new rows, or all rows of a batch frame as a backfill.
+
+        Every backfill is loaded, unless it repeats the `label` of an earlier one.
         `after_write` is told of each finished output of a batch: `quarantine`, `silver` and `log`.
         """
         if self.rows.isStreaming:
             self.flow.drain(self.rows, partial(self.write_batch, after_write=after_write))
         else:
-            self.write_batch(self.rows, f"{self.flow.name}.v{self.flow.generation}.backfill", after_write)
+            self.write_batch(self.rows, f"{self.flow.name}.v{self.flow.generation}.{label or uuid4().hex}", after_write)
         return self
 
-    def write_batch(self, batch: DataFrame, label: str, after_write: Callable[[str], None] = _carry_on) -> None:
+    def write_batch(
+        self,
+        batch: DataFrame,
+        label: str,
+        after_write: Callable[[str], None] = _carry_on,
+        before_upsert: Callable[[DataFrame, str], None] = _carry_on,
+    ) -> None:
         """Write one batch's outputs, each at most once. A violated fail rule stops it before any write.
 
-        The batch is read twice, which for wide rows is cheaper than caching it.
+        The batch is read once: counted, and drafted with a folder per outcome. The rejected rows then
+        enter the quarantine by a rename, and the upsert reads only the columns that each of its steps needs.
         """
-        rules = self.spec.rules
-        if any(rule.action == Action.DROP for rule in rules):
-            counts = append_checked(self.quarantine, batch, rules, label, part=expectations.rejected)
-        else:
-            counts = expectations.check(batch, rules)
-        after_write("quarantine")
-        self.table.merge(self.as_stored(expectations.admitted(batch, rules)), label)
-        after_write("silver")
+        rules, is_rejected = self.spec.rules, expectations.violates(self.spec.rules, Action.DROP)
+        with self.quarantine.folder.draft() as draft:
+
+            def write_draft(rows: DataFrame) -> None:
+                rows.withColumn("_rejected", is_rejected).write.partitionBy("_rejected").parquet(draft.uri)
+
+            counts = expectations.count_in_passing(self.without_withdrawn(batch), rules, write_draft)
+            expectations.enforce(counts, rules)
+            if (rejected := draft.part("_rejected=true")).exists():
+                self.quarantine.append_draft(rejected, label)
+            after_write("quarantine")
+            if (admitted := draft.part("_rejected=false")).exists():
+                arriving = self.as_stored(self.table.spark.read.schema(batch.schema).parquet(escaped(admitted)))
+                before_upsert(arriving, label)
+                upsert = self._extend_history if self.spec.keep_history else self.table.merge
+                upsert(arriving, label)
+            after_write("silver")
         self.flow.log(label, counts, rules)
         after_write("log")
+
+    def _extend_history(self, arriving: DataFrame, label: str) -> None:
+        """Store the arriving states, and work out the periods of their keys anew."""
+        keys, order = self.spec.keys, self._states.definition.order
+        self._states.revise(arriving, lambda held: versions.latest(union_all([held, arriving]), [*keys, SEQUENCE], order), label)
+        states = self._states.stored_rows_for(arriving).drop(*self._carried)
+        self.table.revise(arriving, lambda _: versions.history(states, keys, SEQUENCE, ignored=[RESCUED]), label)

@@ -1,6 +1,7 @@
 """Stored totals that each batch adjusts, instead of summing all rows again."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from wardlake.functions.provenance import ROW_ID
 from wardlake.functions.time import utc_date
 from wardlake.operators import expectations, versions
 from wardlake.operators.frames import union_all
+from wardlake.sources.scratch import materialized
 from wardlake.sources.tables import Definition, Lake, Table
 from wardlake.specs import bundled_spec
 from wardlake.streaming.flow import Flow
@@ -43,16 +45,14 @@ def update_payer_totals(lake: Lake, encounters: DataFrame, full_refresh: bool =
     totals = load.flow.table("_payer_totals").define(Definition(StructType.fromDDL(_PAYER_TOTALS)))
     keys, order = load.spec.keys, load.table.definition.order
 
-    def apply(batch: DataFrame, label: str) -> None:
+    def adjust(arriving: DataFrame, label: str) -> None:
         if not totals.has(label):
-            arriving = load.as_stored(expectations.admitted(batch, load.spec.rules))
-            before = load.table.stored_rows_for(arriving)
-            after = versions.latest(union_all([before, arriving]), keys, order)
-            changes = union_all([_contribution(before, -1), _contribution(after, 1)])
-            totals.replace(adjusted(totals, changes, ["payer_id", "month_start"]).where("encounter_count > 0"), label)
-        load.write_batch(batch, label)
-
-    load.flow.drain(encounters, apply)
+            with materialized(load.table.stored_rows_for(arriving)) as before:
+                after = versions.latest(union_all([before, arriving]), keys, order)
+                changes = union_all([_contribution(before, -1), _contribution(after, 1)])
+                totals.replace(adjusted(totals, changes, ["payer_id", "month_start"]).where("encounter_count > 0"), label)
+
+    load.flow.drain(encounters, partial(load.write_batch, before_upsert=adjust))
     return totals
 
 

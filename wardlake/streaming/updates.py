@@ -6,48 +6,89 @@ from pyspark.sql import SparkSession
 
 from wardlake.concurrency import map_concurrently
 from wardlake.operators.lines import parse_lines
+from wardlake.production.runs import prepare_runs
 from wardlake.sources.landing import entity_folder, stream_lines
+from wardlake.sources.storage import Location
 from wardlake.sources.tables import Lake
 from wardlake.specs import STAGED_ENTITIES, SpecError, TableSpec, bundled_spec, parse_specs
 from wardlake.streaming.bronze import INGESTED_ENTITIES, entity_names, ingest_entity, stage_entity
 from wardlake.streaming.silver import SilverLoad
 
+Names = str | Iterable[str]
 Specs = Iterable[str | Mapping | TableSpec]
 
 
+def _tables_to_refresh(full_refresh: Names | bool, layers: Mapping[str, list[str]]) -> set[str]:
+    tables = {entity + suffix for suffix, entities in layers.items() for entity in entities}
+    if isinstance(full_refresh, bool):
+        return {f"{entity}_bronze" for entity in layers["_bronze"] if full_refresh}
+    if unknown := set(entity_names(full_refresh)) - tables:
+        raise SpecError(f"{sorted(unknown)} cannot be refreshed; this update writes {sorted(tables)}.")
+    return set(entity_names(full_refresh))
+
+
 def daily_update(
     spark: SparkSession,
-    landing_root: str,
+    landing_root: str | None,
     output_root: str,
-    entities: str | Iterable[str] = INGESTED_ENTITIES,
+    entities: Names = INGESTED_ENTITIES,
     sub_path: str | None = None,
     specs: Specs | None = None,
-    silver_entities: str | Iterable[str] = "encounters",
-    full_refresh: bool = False,
+    silver_entities: Names = "encounters",
+    full_refresh: Names | bool = False,
 ) -> Lake:
     """Bring a lake up to date with the files that have landed since the last update.
 
     Every listed entity gets a bronze table, those with a spec a stage table, and the silver entities
     among those a current table and a quarantine. Each step saves its own progress, so a stopped
     update is resumed by running it again.
+
+    `full_refresh` is true to rebuild everything from the landing files, or names tables such as `encounters`
+    or `patients_stage`. Those and the tables made from them are rebuilt from the layer before, which stays
+    as it is. That needs no landing area, and without a `landing_root` no file is read at all.
     """
     by_name = {spec.name: spec for spec in parse_specs(map(bundled_spec, STAGED_ENTITIES) if specs is None else specs)}
-    ingested, current = entity_names(entities), entity_names(silver_entities)
-    if unspecified := [name for name in current if name in ingested and name not in by_name]:
+    ingested = entity_names(entities)
+    staged, current = ([name for name in ingested if name in names] for names in (by_name, entity_names(silver_entities)))
+    if unspecified := [name for name in current if name not in staged]:
         raise SpecError(f"{unspecified} cannot reach silver without a spec.")
+    refreshed = _tables_to_refresh(full_refresh, {"_bronze": ingested, "_stage": staged, "": current})
+    keeps_bronze = not any(f"{entity}_bronze" in refreshed for entity in ingested)
+    reads_files = landing_root and (not (refreshed and keeps_bronze) or Location(spark, landing_root).exists())
+    if not (reads_files or keeps_bronze):
+        raise FileNotFoundError("Bronze tables cannot be rebuilt without a landing area.")
     lake = Lake(spark, output_root)
 
     def update_entity(entity: str) -> None:
-        bronze = ingest_entity(lake, landing_root, entity, sub_path, full_refresh)
-        if spec := by_name.get(entity):
-            stage = stage_entity(lake, spec, bronze)
+        if reads_files:
+            bronze = ingest_entity(lake, landing_root, entity, sub_path, f"{entity}_bronze" in refreshed)
+        else:
+            bronze = lake.table(f"{entity}_bronze")
+        if entity in staged:
+            stage = stage_entity(lake, by_name[entity], bronze, f"{entity}_stage" in refreshed)
             if entity in current:
-                SilverLoad(lake, spec, stage.stream(), source=stage).update()
+                SilverLoad(lake, by_name[entity], stage.stream(), None, entity in refreshed, stage).update()
 
     map_concurrently(spark, update_entity, ingested)
     return lake
 
 
+def runs_to_silver(
+    spark: SparkSession,
+    raw_root: str,
+    landing_root: str,
+    output_root: str,
+    inject_bad_data: bool = True,
+    specs: Specs | None = None,
+    seed: int = 42,
+) -> Lake:
+    """Corrupt and land the new runs of the volume at `raw_root`, and take every entity with a spec to silver."""
+    checked = parse_specs(map(bundled_spec, STAGED_ENTITIES) if specs is None else specs)
+    prepare_runs(Location(spark, raw_root), inject_bad_data, True, seed, landing=Location(spark, landing_root))
+    names = [spec.name for spec in checked]
+    return daily_update(spark, landing_root, output_root, names, specs=checked, silver_entities=names)
+
+
 def files_to_silver(
     lake: Lake, landing_root: str, specs: Specs, sub_path: str | None = None, full_refresh: bool = False
 ) -> None:
