@@ -9,7 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.sources.file_tasks import open_store
+from wardlake.sources.file_tasks import Store
 
 MAX_GAP_BYTES = 64 << 10
 MAX_READ_BYTES = 4 << 20
@@ -21,11 +21,9 @@ class PartFile:
     A repeated task thus replaces its own file by an equal one, and can never replace a different one.
     """
 
-    def __init__(self, folder: str):
-        self._store, self._folder = open_store(folder)
-        self._store.create_dir(self._folder)
-        self._draft = f"{self._folder}/_draft-{uuid4().hex}"
-        self._sink = self._store.open_output_stream(self._draft, compression=None, buffer_size=1 << 20)
+    def __init__(self, folder: Store):
+        self._folder, self._draft = folder, f"_draft-{uuid4().hex}"
+        self._sink = folder.create(self._draft)
         self._digest = hashlib.sha256()
         self.size = 0
 
@@ -39,7 +37,7 @@ class PartFile:
     def publish(self, prefix: str, extension: str) -> str:
         self._sink.close()
         name = f"{prefix}-{self._digest.hexdigest()[:16]}{extension}"
-        self._store.move(self._draft, f"{self._folder}/{name}")
+        self._folder.move(self._draft, name)
         return name
 
 
@@ -65,11 +63,10 @@ def coalesce_ranges(entries: Iterable[dict], max_gap: int, max_read: int) -> Ite
         yield start, end, group
 
 
-def read_ranges(folder: str, entries: Iterable[dict], max_gap: int = MAX_GAP_BYTES) -> Iterator[tuple[dict, bytes]]:
+def read_ranges(folder: Store, entries: Iterable[dict], max_gap: int = MAX_GAP_BYTES) -> Iterator[tuple[dict, bytes]]:
     """The bytes of each of some sorted (file, offset, length) entries. Neighbours are fetched in one read."""
-    store, base = open_store(folder)
     for name, of_file in groupby(entries, itemgetter("file")):
-        with store.open_input_file(f"{base}/{name}") as source:
+        with folder.open(name) as source:
             for start, end, group in coalesce_ranges(of_file, max_gap, MAX_READ_BYTES):
                 content = source.read_at(end - start, start)
                 if len(content) != end - start:

@@ -100,7 +100,7 @@ def learn_profiles(
     labelled = docs.select(F.col(language_column).cast("string").alias("language"), text_or_empty(text_column).alias("text"))
     counted = labelled.dropna().mapInArrow(_count_per_language, "language string, ngram string, count bigint")
     totals = counted.groupBy("language", "ngram").agg(F.sum("count").alias("count"))
-    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "ngram"))
+    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), F.length("ngram"), "ngram"))
     best = totals.select("language", rank.alias("rank"), "ngram").where(F.col("rank") <= profile_size)
     profiles: Profiles = {}
     for language, _, ngram in sorted(best.collect()):

@@ -25,8 +25,10 @@ from wardlake.llm.binary_files import PartFile, in_reading_order, read_ranges
 from wardlake.llm.rows import text_or_empty
 from wardlake.llm.tasks import Batches, batches_of, once_per_worker, rows_of, text_blocks
 from wardlake.llm.tokens import TOKEN_IDS, DocumentEncoder, Vocabulary, checksum
+from wardlake.sources.file_tasks import Store
 from wardlake.sources.scratch import materialize
 from wardlake.sources.storage import Location
+from wardlake.sources.stores import store_of
 
 FILE_BYTES = 1 << 30
 FILE_DOCUMENTS = 1 << 20
@@ -98,7 +100,7 @@ class TokenFiles:
             (F.col("block_offset") + whole_bytes(skipped)).alias("offset"),
             whole_bytes(skipped % 8 + F.col("n_tokens") * F.col("bits") + 7).alias("length"),
         )
-        read = partial(_read_ids, (self.folder / "tokens").uri)
+        read = partial(_read_ids, store_of(self.folder / "tokens"))
         return in_reading_order(ranges).mapInArrow(read, from_arrow_schema(DOCUMENTS))
 
 
@@ -116,7 +118,7 @@ def write_token_files(
     encoder = once_per_worker(docs.sparkSession, partial(DocumentEncoder, vocabulary.definition, vocabulary.end_id))
     texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), text_or_empty(text_column).alias("text"))
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    write = partial(_write_files, (files.folder / "tokens").uri, encoder, bits, file_bytes)
+    write = partial(_write_files, store_of(files.folder / "tokens"), encoder, bits, file_bytes)
     in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     places = materialize(in_order.mapInArrow(write, from_arrow_schema(_PLACES)))
     sizes = places.groupBy("file").agg(F.sum("n_tokens").alias("size"))
@@ -128,7 +130,7 @@ def write_token_files(
     return files
 
 
-def _write_files(folder: str, encoder, bits: int, file_bytes: int, batches: Batches) -> Batches:
+def _write_files(folder: Store, encoder, bits: int, file_bytes: int, batches: Batches) -> Batches:
     """Write a task's documents into files whose names sort in order. Here, `start` counts within the file."""
     blocks = (batch[block] for batch in batches for block in text_blocks(batch["text"]))
     for number, first in enumerate(blocks):
@@ -148,7 +150,7 @@ def _write_files(folder: str, encoder, bits: int, file_bytes: int, batches: Batc
             yield pa.record_batch([*columns, pa.repeat(name, len(columns[0]))], schema=_PLACES)
 
 
-def _read_ids(folder: str, batches: Batches) -> Batches:
+def _read_ids(folder: Store, batches: Batches) -> Batches:
     def documents() -> Iterator[dict]:
         for entry, packed in read_ranges(folder, rows_of(batches)):
             ids = unpack_ids(packed, entry["bits"], entry["n_tokens"], entry["first_bit"])

@@ -30,8 +30,10 @@ from wardlake.llm.binary_files import MAX_GAP_BYTES, PartFile, in_reading_order,
 from wardlake.llm.rows import identity, keep_winners, stored_with_numbers
 from wardlake.llm.tasks import Batches, batches_of, rows_of
 from wardlake.operators.joins import broadcast_if_small, lookup
+from wardlake.sources.file_tasks import Store
 from wardlake.sources.scratch import materialize
 from wardlake.sources.storage import Location
+from wardlake.sources.stores import store_of
 
 FILE_BYTES = 1 << 30
 FILE_RECORDS = 50_000
@@ -74,7 +76,7 @@ class WarcArchive:
         A revisit has no `payload`, but the size and the digest of the one it stands for.
         """
         entries = (self.index() if selected is None else selected).select(*INDEX.names)
-        read = partial(_read_records, (self.folder / "records").uri, max_gap)
+        read = partial(_read_records, store_of(self.folder / "records"), max_gap)
         return in_reading_order(entries).mapInArrow(read, from_arrow_schema(RECORDS))
 
     def read_pages(self, selected: DataFrame | None = None) -> DataFrame:
@@ -100,7 +102,7 @@ def write_warc(
     archive = WarcArchive.open(pages.sparkSession, path)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     planned = _plan_records(pages, min_revisit_bytes, f"{archive.folder} {date}")
-    write = partial(_write_files, (archive.folder / "records").uri, date, file_bytes)
+    write = partial(_write_files, store_of(archive.folder / "records"), date, file_bytes)
     planned.mapInArrow(write, from_arrow_schema(INDEX)).write.parquet((archive.folder / "index").uri)
     return archive
 
@@ -177,7 +179,7 @@ def _page_record(entry: dict, payload: bytes, date: str) -> bytes:
     return _gzip_member(fields, _head("HTTP/1.1 200 OK", http) + payload)
 
 
-def _write_files(folder: str, date: str, file_bytes: int, batches: Batches) -> Batches:
+def _write_files(folder: Store, date: str, file_bytes: int, batches: Batches) -> Batches:
     """Write a task's records, and give out each file's index rows once the file is complete."""
     planned = rows_of(batches)
     for number, first in enumerate(planned):
@@ -216,7 +218,7 @@ def _parse_record(member: bytes) -> dict:
     }
 
 
-def _read_records(folder: str, max_gap: int, batches: Batches) -> Batches:
+def _read_records(folder: Store, max_gap: int, batches: Batches) -> Batches:
     def records() -> Iterator[dict]:
         for entry, member in read_ranges(folder, rows_of(batches), max_gap):
             record = _parse_record(member)
