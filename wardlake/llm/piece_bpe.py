@@ -163,11 +163,13 @@ class PieceCodec:
         size = len(self._is_visible)
         if len(ids) and not 0 <= ids.min() <= ids.max() < size:
             raise ValueError(f"Token ids must lie between 0 and {size - 1}.")
-        visible = np.append(np.flatnonzero(self._is_visible[ids]), len(ids))
+        is_visible = self._is_visible[ids]
+        # Bytes on either side of a control id do not join into a character.
+        cuts, visible = np.union1d(offsets, np.flatnonzero(~is_visible)), np.append(np.flatnonzero(is_visible), len(ids))
         first = visible[np.searchsorted(visible, offsets[:-1])]
         ids[first[first < offsets[1:]]] += size
-        joined = pc.binary_join(as_lists(offsets, self._surfaces.take(ids)), b"")
-        return pa.array(map(_as_text, joined.to_pylist()), pa.string())
+        stretches = pc.binary_join(as_lists(cuts, self._surfaces.take(ids)), b"").to_pylist()
+        return pc.binary_join(as_lists(np.searchsorted(cuts, offsets), pa.array(map(_as_text, stretches), pa.string())), "")
 
     def round_trip(self, texts: pa.StringArray) -> pa.StructArray:
         ids = self.encode(texts)
