@@ -25,7 +25,9 @@ PLACEHOLDER_NUMBER = "000-00-0000"
 TRAITS = ("first", "last", "birthdate", "birthplace")
 
 # How closely two values can agree, with how often those of one person are assumed to before any is seen.
+# Surnames also change by marriage.
 LEVELS = {"same": 0.7, "slip": 0.2, "similar": 0.05, "different": 0.05}
+_SURNAME_LEVELS = LEVELS | {"same": 0.5, "different": 0.25}
 
 # How often two strangers agree that closely, unless one of their values is more common than this.
 _CHANCE_OF_TEXTS = {"same": 0.0, "slip": 0.002, "similar": 0.02, "different": 1.0}
@@ -100,10 +102,9 @@ def learn_weights(forms: DataFrame) -> MatchWeights:
     """Learn from the duplicates that identity numbers reveal. Few of them leave the assumed shares in force."""
 
     def shares(trait: str) -> Column:
-        seen = F.count(trait) + _ASSUMED_LINKS
-        return F.struct(
-            *(((F.count_if(F.col(trait) == level) + share * _ASSUMED_LINKS) / seen).alias(level) for level, share in LEVELS.items())
-        )
+        assumed = _SURNAME_LEVELS if trait == "last" else LEVELS
+        tallies = {level: F.count_if(F.col(trait) == level) + assumed[level] * _ASSUMED_LINKS for level in LEVELS}
+        return F.struct(*((tally / (F.count(trait) + _ASSUMED_LINKS)).alias(level) for level, tally in tallies.items()))
 
     pairs = _compared(identity_links(forms).distinct(), forms)
     known = pairs.agg(F.count("*").alias("links"), *(shares(trait).alias(trait) for trait in TRAITS)).first()

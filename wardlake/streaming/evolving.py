@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from wardlake.functions import csv
 from wardlake.functions.provenance import PROVENANCE, with_comments
+from wardlake.operators.frames import evaluate_once
 from wardlake.operators.lines import is_data_line, with_file_columns
 from wardlake.sources.landing import entity_folder, split_batch, stream_lines
 from wardlake.sources.tables import Definition, Lake, Table
@@ -41,8 +42,8 @@ def ingest_evolving(lake: Lake, landing_root: str, entity: str, full_refresh: bo
     def load(batch: DataFrame, label: str) -> None:
         with split_batch(batch) as (lines, headers):
             names = csv.header_names(F.col("header"))
-            layouts = headers.withColumn("names", F.when(_are_names(names), names))
-            layouts = layouts.withColumn("columns", _column_names(F.col("names")))
+            named = evaluate_once(headers, names=F.when(_are_names(names), names))
+            layouts = evaluate_once(named, columns=_column_names(F.col("names")))
             columns = _widen(bronze, layouts)
             wanted = F.lit(columns).cast("array<string>")
             places = F.transform(wanted, lambda column: F.array_position("columns", column).cast("int") - 1)
