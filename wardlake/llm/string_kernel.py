@@ -17,6 +17,7 @@ from wardlake.llm.arrays import ranges, raw_bytes, run_starts, scramble
 _FEATURE_BITS = 22
 _GAP_BITS = 3
 _WORDS_AT_ONCE = 512
+_ROWS_AT_ONCE = 64
 _NEWTON_STEPS = 30
 
 
@@ -79,8 +80,8 @@ class SubsequenceKernel:
         by_feature = np.argsort(theirs.feature, kind="stable")
         theirs = Embedding(*(column[by_feature] for column in theirs))
         result = np.empty((len(words), len(landmarks)), np.float32)
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            ours, rows = self.embed(words[start : start + _WORDS_AT_ONCE]), result[start : start + _WORDS_AT_ONCE]
+        for start in range(0, len(words), _ROWS_AT_ONCE):
+            ours, rows = self.embed(words[start : start + _ROWS_AT_ONCE]), result[start : start + _ROWS_AT_ONCE]
             first, stop = (np.searchsorted(theirs.feature, ours.feature, side) for side in ("left", "right"))
             shared = ranges(first, stop - first)
             cell = np.repeat(ours.word * len(landmarks), stop - first) + theirs.word[shared]

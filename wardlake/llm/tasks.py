@@ -1,5 +1,6 @@
 """Run vectorised Python over a column of texts, a block of bounded size at a time."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -19,6 +20,12 @@ Batches = Iterator[pa.RecordBatch]
 TextFunction = Callable[[pa.StringArray], pa.Array]
 
 
+def release_memory() -> None:
+    """Hand freed memory back. A worker lives through many jobs, and would hold the peak of each of its allocators."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def once_per_worker(spark: SparkSession, build: Callable) -> Callable:
     """A getter for tasks. Each Python worker builds the value once, and keeps it for the tasks that follow."""
     shared = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(build)})
@@ -26,6 +33,8 @@ def once_per_worker(spark: SparkSession, build: Callable) -> Callable:
     def built():
         slot = shared.value
         if "value" not in slot:
+            gc.collect()
+            release_memory()
             slot["value"] = cloudpickle.loads(slot["recipe"])()
         return slot["value"]
 
@@ -42,7 +51,9 @@ def blocks_of(sizes: np.ndarray, max_size: int) -> Iterator[slice]:
 
 
 def text_blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
-    return blocks_of(pc.binary_length(texts).to_numpy(), max_bytes)
+    """Like `blocks_of`, by bytes. What the work on the blocks has freed is released after the last one."""
+    yield from blocks_of(pc.binary_length(texts).to_numpy(), max_bytes)
+    release_memory()
 
 
 def map_texts(

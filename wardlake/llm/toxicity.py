@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 from wardlake.llm.arrays import cut_bytes, ranges, run_starts
 from wardlake.llm.rows import text_or_empty
 from wardlake.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
-from wardlake.llm.tasks import map_texts, text_blocks
+from wardlake.llm.tasks import map_texts, release_memory, text_blocks
 from wardlake.llm.words import WordCache, code_points, every_character, lowered_code_points
 
 THRESHOLD = 0.5
 
 _LONGEST_WORD = 32
 _BLOCK_BYTES = 2 << 20
+_SPLIT_BYTES = 256 << 10
 _STEM_LETTERS = (3, 4, 5, 6, 7, 8, 10, _LONGEST_WORD)
 _LEAST_LIFT = 15
 _LEAST_GAIN = 1.0
@@ -69,6 +70,15 @@ class _Splitter:
         self._is_letter, self._is_space = np.strings.isalpha(every_character()), np.strings.isspace(every_character())
 
     def __call__(self, texts: pa.StringArray) -> _Words:
+        parts, sentences = [], 0
+        for block in text_blocks(texts, _SPLIT_BYTES):
+            letters, sentence, text = self._split(texts[block])
+            parts.append((letters, np.stack([sentence + sentences, text + block.start], dtype=np.int32)))
+            sentences += sentence.max(initial=0)
+        letters, numbers = zip(*parts, strict=True)
+        return _Words(pa.concat_arrays(letters), *np.concatenate(numbers, axis=1))
+
+    def _split(self, texts: pa.StringArray) -> _Words:
         points, text_ends = lowered_code_points(texts)
         is_space, at = self._is_space[points], np.flatnonzero(self._is_letter[points])
         starts = run_starts(np.cumsum(is_space, dtype=np.int32)[at])
@@ -118,10 +128,23 @@ def _index_words(*groups: pa.StringArray) -> tuple[pa.BinaryArray, list[_Occurre
             word = coded.indices[len(vocabulary) :].to_numpy()
             parts.append(np.stack([word, sentence + sentences, text + block.start], dtype=np.int32))
             vocabulary, sentences = coded.dictionary, sentences + sentence.max(initial=0)
+            release_memory()
         indexed.append(_Occurrences(*np.concatenate(parts, axis=1)))
     return vocabulary, indexed
 
 
+def _first_in_context(word: np.ndarray, size: int) -> np.ndarray:
+    """Whether each occurrence is the first of its word between just these neighbours."""
+    context = word.astype(np.int64)
+    for shift in (1, -1):
+        context *= size
+        context += np.roll(word, shift)
+    order, is_first = np.argsort(context, kind="stable"), np.zeros(len(word), bool)
+    context.sort()
+    is_first[order] = np.append(True, context[1:] != context[:-1])
+    return is_first
+
+
 def _witnesses(vocabulary: pa.BinaryArray, toxic: _Occurrences, clean: _Occurrences) -> np.ndarray:
     """The words that make sentences toxic, most frequent first.
 
@@ -129,8 +152,7 @@ def _witnesses(vocabulary: pa.BinaryArray, toxic: _Occurrences, clean: _Occurren
     are taken for toxic that hold a stem which clean texts all but lack, and which explains labels that
     better stems leave open. A word counts once between the same neighbours, so copies add no evidence.
     """
-    size, words = len(vocabulary), toxic.word.astype(np.uint64)
-    fresh = np.unique((np.roll(words, 1) * size + words) * size + np.roll(words, -1), return_index=True)[1]
+    size, fresh = len(vocabulary), _first_in_context(toxic.word, len(vocabulary))
     word, text = toxic.word[fresh], toxic.text[fresh]
     odds = len(word) / len(clean.word)
     in_toxic = np.bincount(word, minlength=size)
@@ -141,6 +163,7 @@ def _witnesses(vocabulary: pa.BinaryArray, toxic: _Occurrences, clean: _Occurren
         stem, length = beginnings.dictionary_encode().indices.to_numpy(), pc.binary_length(beginnings).to_numpy()
         telling = ((np.bincount(stem, excess) >= beyond_chance)[stem] & (excess > 0))[word]
         held = word[telling]
+        release_memory()
         holders.append([stem[held] + np.int64(number * size), length[held], held, text[telling]])
     found = _explaining_words(*np.concatenate(holders, axis=1))
     return found[np.argsort(-in_toxic[found], kind="stable")]
@@ -188,6 +211,7 @@ def _fit_sentences(
     above = pa.concat_arrays([vocabulary.take(insults), _with_insertions(vocabulary.take(insults))])
     harmless = np.setdiff1d(np.random.default_rng(0).choice(clean.word, 2 * training.landmarks), insults)
     for _ in range(training.passes):
+        release_memory()
         landmarks = np.concatenate([insults[: training.landmarks // 2], harmless])[: training.landmarks]
         words, signs = pa.concat_arrays([above, vocabulary.take(harmless)]), np.repeat([1, -1], [len(above), len(harmless)])
         machine = fit_machine(training.kernel, words, signs, vocabulary.take(landmarks), training.cost)
