@@ -19,7 +19,7 @@ from wardlake.llm.token_files import TokenFiles, pack_ids, unpack_ids, write_tok
 from wardlake.llm.tokens import DocumentEncoder, Vocabulary, vocabulary_path
 from wardlake.llm.words import WordCache
 
-FRAGMENTS = [" ", "\n", "\x1c", "\x85", " ", "́", "e", "Σ", "'s", "'", "1", ".", "<|endoftext|>"]
+FRAGMENTS = ["Word", "J", "\x7f", ",", " ", "\n", "\x1c", "\x85", " ", "́", "e", "Σ", "'s", "'", "1", ".", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("bits", [1, 3, 8, 15, 16, 17, 31])

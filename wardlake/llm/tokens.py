@@ -3,18 +3,23 @@
 import os
 import zlib
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from wardlake.llm.arrays import as_lists, list_lengths, offsets_of
+from wardlake.llm.arrays import as_lists, cut_bytes, list_lengths, offsets_of, raw_bytes
 from wardlake.llm.words import WordCache, join_per_text, split_words
 from wardlake.sources.storage import Location
 
 TOKEN_IDS = pa.list_(pa.int32())
 
+_WORDS_PER_LINE = 64
+_PUNCTUATION = '.,;:!?)"'
+_SEPARATOR = "\N{DELETE}"
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in a folder, by default in the one that TOKENIZER_DIR names."""
@@ -44,34 +49,62 @@ class Vocabulary:
         return max(self.end_id, *Tokenizer.from_str(self.definition).get_vocab().values())
 
 
+def _with_fewer_spellings(texts: pa.StringArray) -> pa.StringArray:
+    """Lower the capital that opens a word, and set punctuation apart from a small letter before it."""
+    content, offsets = raw_bytes(texts)
+    is_small = (content >= ord("a")) & (content <= ord("z"))
+    opens_word = (content[:-2] <= ord(" ")) & (content[1:-1] >= ord("A")) & (content[1:-1] <= ord("Z")) & is_small[2:]
+    lowered = content.copy()
+    lowered[1:-1][opens_word] += ord("a") - ord("A")
+    ends = np.flatnonzero(is_small[:-1] & ~is_small[1:]) + 1
+    marks = ends[np.isin(content[ends], list(_PUNCTUATION.encode()))]
+    return cut_bytes(np.insert(lowered, marks, ord(" ")), offsets + np.searchsorted(marks, offsets), pa.string())
+
+
 class DocumentEncoder:
     """Turns texts into their ids, without special tokens or truncation, each followed by the end id.
 
     If the tokenizer drops white space, a text's ids are those of its words, so each distinct word is
-    encoded only once. Any other tokenizer is given whole texts.
+    encoded only once. If it also ignores case and splits off punctuation, `Word,` and `word` share that
+    work. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str, end_id: int):
+        # Spark gives each task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer, self._end_id = Tokenizer.from_str(definition), end_id
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._drops_white_space = self._ids(" a \t b\r\n\v\fc ") == self._ids("a") + self._ids("b") + self._ids("c")
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join(["", *added, *(f"Word{mark}{mark}s" for mark in _PUNCTUATION)])
+        self._ignores_spelling = self._ids(probe) == self._ids(_with_fewer_spellings(pa.array([probe]))[0].as_py())
+        self._separator_ids = self._ids(_SEPARATOR)
         self._word_ids = WordCache(self._encode_words, TOKEN_IDS)
 
     def __call__(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, one after the other, and the offsets of each text's ids."""
         if self._drops_white_space:
-            words, word_offsets = split_words(texts)
+            words, word_offsets = split_words(_with_fewer_spellings(texts) if self._ignores_spelling else texts)
             per_text = join_per_text(self._word_ids(words), word_offsets)
         else:
-            per_text = pa.array(map(self._ids, texts.to_pylist()), TOKEN_IDS)
+            per_text = self._encode_each(texts)
         lengths = list_lengths(per_text)
         return np.insert(per_text.flatten().to_numpy(), np.cumsum(lengths), self._end_id), offsets_of(lengths + 1)
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode_each(self, texts: pa.StringArray) -> pa.ListArray:
+        return pa.array(map(self._ids, texts.to_pylist()), TOKEN_IDS)
 
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
-        encoded = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
-        return as_lists(offsets, np.array(encoded.ids, np.int32))
+        """Encode many words as one line, unless one of them gives the id that is to separate them."""
+        lots = (words[start : start + _WORDS_PER_LINE].to_pylist() for start in range(0, len(words), _WORDS_PER_LINE))
+        lines = [f" {_SEPARATOR} ".join([*lot, ""]) for lot in lots]
+        encoded = self._tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(line.ids for line in encoded), np.int32)
+        ends = np.flatnonzero(np.isin(ids, self._separator_ids))
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return as_lists(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
