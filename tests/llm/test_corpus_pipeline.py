@@ -29,7 +29,9 @@ def test_each_stage_removes_what_was_planted_for_it_and_leaves_the_rest_unchange
     for name, stage in filters:
         kept = materialize(stage(spark, docs, data_dir))
         assert kept.columns == docs.columns and kept.exceptAll(docs).isEmpty()
-        assert_rows(kept.where("doc_id > 10000").select("doc_id"), [(each,) for each in ids.values() if each > ids[name]])
+        assert_rows(
+            kept.where("doc_id > 10000").select("doc_id"), [(each,) for each in ids.values() if each > ids[name]]
+        )
         if name == "language_id":
             assert clean.join(kept, "doc_id", "left_anti").count() <= 0.02 * clean.count()
         docs = kept
@@ -38,6 +40,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_leaves_the_rest_unchange
 
 
 def test_empty_tables_give_no_pieces(spark, data_dir, tmp_path):
-    folder = save_tables(tmp_path, **{name: read_table(spark, data_dir, name).limit(0) for name in ("documents", "labels")})
+    folder = save_tables(
+        tmp_path, **{name: read_table(spark, data_dir, name).limit(0) for name in ("documents", "labels")}
+    )
     result = corpus_pipeline.run(spark, folder)
     assert result.isEmpty() and "sequence_id" in result.columns

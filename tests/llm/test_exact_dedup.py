@@ -18,7 +18,9 @@ def by_dictionary(rows) -> list[tuple]:
     groups = defaultdict(list)
     for doc_id, text in sorted(rows, key=lambda row: (-len(row[1] or ""), nulls_last(row[0]))):
         groups[hashlib.sha256(b"".join((text or "").encode().split())).hexdigest()].append(doc_id)
-    return [(each, ids[0], len(ids), not place, digest) for digest, ids in groups.items() for place, each in enumerate(ids)]
+    return [
+        (each, ids[0], len(ids), not place, digest) for digest, ids in groups.items() for place, each in enumerate(ids)
+    ]
 
 
 def ignoring_white_space(docs, **options):
@@ -29,7 +31,10 @@ def ignoring_white_space(docs, **options):
 def test_trees_of_any_height_agree_with_a_dictionary(scattered, monkeypatch, fan_in):
     monkeypatch.setattr(exact_dedup, "ROWS_PER_RUN", 64)
     draw = random.Random(fan_in)
-    texts = (draw.choice(["hot", f"t {draw.randrange(900)}", f"t{draw.randrange(900)}"]) + " " * draw.randrange(3) for _ in range(1500))
+    texts = (
+        draw.choice(["hot", f"t {draw.randrange(900)}", f"t{draw.randrange(900)}"]) + " " * draw.randrange(3)
+        for _ in range(1500)
+    )
     rows = list(zip(draw.sample(range(-5000, 5000), 1500), texts, strict=True))
     assert_rows(ignoring_white_space(documents(scattered, rows), fan_in=fan_in), by_dictionary(rows))
 

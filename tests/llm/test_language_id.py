@@ -30,12 +30,16 @@ def profiles(scattered):
 
 
 def test_profiles_rank_the_ngrams_of_all_texts_of_a_language(profiles):
-    texts = {name: " ".join(text for text, label in TRAINING if label == name) for name in ALPHABETS} | {"long": LONG_TEXT}
+    texts = {name: " ".join(text for text, label in TRAINING if label == name) for name in ALPHABETS} | {
+        "long": LONG_TEXT
+    }
     assert profiles == {name: plain_profile(text, 400) for name, text in texts.items()}
 
 
 def test_the_nearest_profile_is_that_of_the_plain_out_of_place_distance(spark, profiles):
-    texts = [*(prose(seed, 1 + seed % 40, "aeioulmnéüßkpt"[seed % 9 :]).title() for seed in range(700)), LONG_TEXT, "qqq"]
+    texts = [
+        *(prose(seed, 1 + seed % 40, "aeioulmnéüßkpt"[seed % 9 :]).title() for seed in range(700)), LONG_TEXT, "qqq"
+    ]
 
     def nearest(text: str) -> tuple[str, float]:
         own = plain_profile(text, 300)
@@ -53,11 +57,16 @@ def test_the_nearest_profile_is_that_of_the_plain_out_of_place_distance(spark, p
 def test_texts_without_letters_are_undetermined_and_rejected(odd_docs, no_docs, profiles):
     identified = identify_languages(odd_docs, profiles)
     assert_rows(identified.where("lang_pred = 'und'").select("doc_id", "score"), [(n, 0.0) for n in (1, 2, 3, 4, None)])
-    assert_rows(keep_languages(odd_docs, profiles), odd_docs.where(F.col("text").rlike("[a-z]")))
+    assert_rows(keep_languages(odd_docs, profiles, min_score=0.1), odd_docs.where(F.col("text").rlike("[a-z]")))
     assert keep_languages(odd_docs.where("doc_id = 6"), profiles, wanted=["soft"]).isEmpty()
     assert identify_languages(no_docs, profiles).isEmpty()
 
 
+def test_texts_in_an_unknown_language_are_rejected(spark, profiles):
+    texts = [prose(9, 30, letters) for letters in (ALPHABETS["hard"], "жшщяю", "qxzjvwya")]
+    assert_rows(keep_languages(documents(spark, list(enumerate(texts))), profiles).select("doc_id"), [(0,)])
+
+
 def test_without_labels_nothing_is_determined_and_nothing_rejected(odd_docs):
     profiles = learn_profiles(odd_docs.withColumn("lang", F.lit(None)))
     assert_rows(identify_languages(odd_docs, profiles).select("lang_pred", "score").distinct(), [("und", 0.0)])

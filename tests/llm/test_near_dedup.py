@@ -70,10 +70,16 @@ def test_corrected_estimates_are_unbiased_and_the_same_in_spark_and_numpy(spark,
     texts = [" ".join(variant(words, draw, changes)) for changes in range(120)]
     signatures = scheme.sketch(pa.array(texts)).field("signature").to_pylist()
     estimates = scheme.estimates(np.array(signatures[0]), np.array(signatures).T)
-    errors = estimates - [len(each & shingles(texts[0])) / len(each | shingles(texts[0])) for each in map(shingles, texts)]
+    errors = estimates - [
+        len(each & shingles(texts[0])) / len(each | shingles(texts[0])) for each in map(shingles, texts)
+    ]
     assert abs(errors.mean()) < 0.03 and errors.std() < 0.11
-    pairs = make_frame(spark, [(signatures[0], each) for each in signatures], "ours array<bigint>, theirs array<bigint>")
-    assert [row[0] for row in pairs.select(scheme.estimate(pairs.ours, pairs.theirs)).collect()] == pytest.approx(estimates)
+    pairs = make_frame(
+        spark, [(signatures[0], each) for each in signatures], "ours array<bigint>, theirs array<bigint>"
+    )
+    assert [
+        row[0] for row in pairs.select(scheme.estimate(pairs.ours, pairs.theirs)).collect()
+    ] == pytest.approx(estimates)
 
 
 def test_components_do_not_depend_on_how_many_tasks_share_the_links(spark):
@@ -85,7 +91,9 @@ def test_components_do_not_depend_on_how_many_tasks_share_the_links(spark):
 
 
 def test_a_large_component_with_an_outsider_is_split_into_small_tiles_and_not_copied(spark):
-    members = spark.range(3000).select(F.col("id").alias("node"), F.lit(0).alias("group"), F.sign("id").alias("component"))
+    members = spark.range(3000).select(
+        F.col("id").alias("node"), F.lit(0).alias("group"), F.sign("id").alias("component")
+    )
     sizes = [tile["count"] for tile in links._tiles(members, F.lit(1), 100).groupBy("tile").count().collect()]
     assert sum(sizes) == 2999 + 30 and max(sizes) < 150
 

@@ -26,7 +26,9 @@ def spark_hash(*parts: bytes) -> int:
 def plain_fingerprint(text: str | None, scheme: OrderMinHash) -> str:
     tokens, seen, kmers = re.findall(scheme.token, text or "", re.ASCII), Counter(), []
     for position in range(max(len(tokens) - scheme.k + 1, 1)):
-        kmer = spark_hash(struct.pack("<i", scheme.seed), *map(str.encode, tokens[position : position + scheme.k])) >> 32
+        kmer = spark_hash(
+            struct.pack("<i", scheme.seed), *map(str.encode, tokens[position : position + scheme.k])
+        ) >> 32
         numbered = spark_hash(struct.pack("<Q", kmer << 32), struct.pack("<i", seen[kmer])) >> 32
         kmers.append(numbered if seen[kmer] else kmer)
         seen[kmer] += 1
@@ -61,7 +63,9 @@ def test_likeness_falls_with_edits_and_notices_order_and_repeats(spark):
     likeness = scheme.likeness(scheme.fingerprint("text"), scheme.fingerprint("other"))
     pairs = make_frame(spark, rows, "kind string, text string, other string").select("kind", likeness).collect()
     found = {kind: mean(share for each, share in pairs if each == kind) for kind in variants}
-    expected = {"same": 1, "few edits": 0.85, "many edits": 0.22, "halves swapped": 0.5, "said twice": 0.25, "unrelated": 0}
+    expected = {
+        "same": 1, "few edits": 0.85, "many edits": 0.22, "halves swapped": 0.5, "said twice": 0.25, "unrelated": 0
+    }
     assert found == pytest.approx(expected, abs=0.06) and found["same"] == 1
 
 

@@ -55,7 +55,9 @@ def test_instruction_examples_are_packed_whole_under_all_three_limits(scattered)
     assert sorted(number for sequence in sequences for number in sequence["doc_ids"]) == list(range(400))
     for sequence in sequences:
         ids, mask = ([value for number in sequence["doc_ids"] for value in rows[number][part]] for part in (1, 2))
-        assert sequence["token_ids"] == ids + [-1] * (64 - len(ids)) and sequence["loss_mask"] == mask + [False] * (64 - len(ids))
+        assert sequence["token_ids"] == ids + [-1] * (64 - len(ids)) and sequence["loss_mask"] == mask + [False] * (
+            64 - len(ids)
+        )
         assert len(ids) <= 64 and len(sequence["doc_ids"]) <= 5 and sum(mask) <= 24
     assert len(sequences) <= 1.1 * sum(sum(mask) for _, _, mask in rows) / 24
 
@@ -70,9 +72,13 @@ def test_examples_are_cut_where_a_limit_forces_it(spark):
 
 
 def test_every_id_of_odd_documents_lies_in_one_piece(odd_docs, no_docs, vocabulary, library_ids):
-    pieces = cut_documents(odd_docs, vocabulary, Limits()).withColumns({"offset": F.lit("replaced"), "row": F.lit("stays")})
+    pieces = cut_documents(odd_docs, vocabulary, Limits()).withColumns(
+        {"offset": F.lit("replaced"), "row": F.lit("stays")}
+    )
     placed = place_pieces(pieces, Limits())
-    assert_rows(placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"), expected_pieces(ODD_ROWS, library_ids))
+    assert_rows(
+        placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"), expected_pieces(ODD_ROWS, library_ids)
+    )
     assert max(sequence_lengths(placed)) == 2048 and placed.first()["row"] == "stays"
     assert jobs.pack_documents(no_docs).isEmpty()
 

@@ -14,7 +14,27 @@ from tests.llm.samples import ODD_ROWS, prose
 from wardlake.llm import jobs, piece_bpe
 from wardlake.llm.tokens import vocabulary_path
 
-FRAGMENTS = [" ", "  ", " " * 15, "▁", "\n", "\r", "\t", ";", "the", "ing", "a", "aa", "é", "明", "😀", "\x00", "<s>", "<0x41>", "=="]
+FRAGMENTS = [
+    " ",
+    "  ",
+    " " * 15,
+    "▁",
+    "\n",
+    "\r",
+    "\t",
+    ";",
+    "the",
+    "ing",
+    "a",
+    "aa",
+    "é",
+    "明",
+    "😀",
+    "\x00",
+    "<s>",
+    "<0x41>",
+    "==",
+]
 
 
 @pytest.fixture(scope="module")

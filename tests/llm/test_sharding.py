@@ -25,7 +25,9 @@ def assert_even_and_gapless(rows, shards: int) -> None:
     sizes = Counter(dict.fromkeys(range(shards), 0))
     sizes.update(row.shard for row in rows)
     assert len(sizes) == shards and max(sizes.values()) - min(sizes.values()) <= 1
-    assert sorted((row.shard, row.slot) for row in rows) == [(n, slot) for n in range(shards) for slot in range(sizes[n])]
+    assert sorted((row.shard, row.slot) for row in rows) == [
+        (n, slot) for n in range(shards) for slot in range(sizes[n])
+    ]
 
 
 def test_every_shard_and_every_prefix_of_one_has_the_mixture(corpus):
@@ -53,7 +55,9 @@ def test_written_shards_hold_whole_rows_in_slot_order(odd_docs, tmp_path):
 
 
 def test_the_job_sizes_odd_rows_and_copes_with_fewer_rows_than_shards(spark, odd_docs, no_docs, tmp_path):
-    result = jobs.mixed_shards(spark, save_tables(tmp_path, documents=odd_docs.withColumn("source", F.lit("s"))), shards=20)
+    result = jobs.mixed_shards(
+        spark, save_tables(tmp_path, documents=odd_docs.withColumn("source", F.lit("s"))), shards=20
+    )
     contents = [(doc_id, (text or "").encode()) for doc_id, text in ODD_ROWS]
     expected = [(doc_id, len(content) + 1, zlib.crc32(content), "rows", None) for doc_id, content in contents]
     assert_rows(result.drop("shard", "slot", "source"), expected)

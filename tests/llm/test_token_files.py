@@ -19,7 +19,9 @@ from wardlake.llm.token_files import TokenFiles, pack_ids, unpack_ids, write_tok
 from wardlake.llm.tokens import DocumentEncoder, Vocabulary, vocabulary_path
 from wardlake.llm.words import WordCache
 
-FRAGMENTS = ["Word", "J", "\x7f", ",", " ", "\n", "\x1c", "\x85", " ", "́", "e", "Σ", "'s", "'", "1", ".", "<|endoftext|>"]
+FRAGMENTS = [
+    "Word", "J", "\x7f", ",", " ", "\n", "\x1c", "\x85", " ", "́", "e", "Σ", "'s", "'", "1", ".", "<|endoftext|>"
+]
 
 
 @pytest.mark.parametrize("bits", [1, 3, 8, 15, 16, 17, 31])
@@ -27,7 +29,9 @@ def test_ids_take_just_their_bits_and_unpack_from_anywhere(bits):
     ids = np.random.default_rng(bits).integers(1 << bits, size=70_001)
     packed = pack_ids(ids, bits)
     assert len(packed) == -(-len(ids) * bits // 8)
-    assert int.from_bytes(packed[:bits], "little") == sum(int(each) << bits * place for place, each in enumerate(ids[:8]))
+    assert int.from_bytes(packed[:bits], "little") == sum(
+        int(each) << bits * place for place, each in enumerate(ids[:8])
+    )
     assert np.array_equal(unpack_ids(packed, bits, len(ids) - 5, 5 * bits), ids[5:])
     with pytest.raises(ValueError):
         pack_ids(np.array([1 << bits]), bits)

@@ -83,7 +83,9 @@ def test_without_both_labels_nothing_is_flagged(sentences, usable):
 
 
 def test_the_training_sample_keeps_its_bounds_under_any_partitioning(sentences):
-    labelled, bounds = sentences.dropna().withColumn("toxic", F.col("toxic") == 1), Training(max_texts=100, max_bytes=5500)
+    labelled, bounds = sentences.dropna().withColumn("toxic", F.col("toxic") == 1), Training(
+        max_texts=100, max_bytes=5500
+    )
     sample = toxicity._sample(labelled.union(labelled), bounds)
     assert sample == toxicity._sample(labelled.repartition(5), bounds)
     totals = sample.group_by("toxic").aggregate([("size", "count"), ("size", "sum")]).sort_by("toxic").to_pydict()

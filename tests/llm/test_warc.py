@@ -35,7 +35,9 @@ def test_odd_pages_come_back_and_each_payload_is_stored_once(odd_docs, tmp_path)
     read = records(archive.read_records())
     assert len({record["record_id"] for record in read}) == len(ODD_ROWS)
     assert sorted(record["payload_digest"] for record in read) == sorted(digest(html) for _, html in ODD_ROWS)
-    revisits = [(each["page_id"], each["refers_to"], each["payload_bytes"]) for each in read if each["record_type"] == "revisit"]
+    revisits = [
+        (each["page_id"], each["refers_to"], each["payload_bytes"]) for each in read if each["record_type"] == "revisit"
+    ]
     assert sorted(revisits, key=str) == [(1, 2, 0), (7, 7, 14), (None, 2, 0), (None, 7, 14)]
 
 
@@ -44,7 +46,9 @@ def test_no_pages_give_an_empty_archive(no_docs, tmp_path):
 
 
 def test_files_follow_the_standard_and_small_payloads_are_not_revisited(spark, tmp_path):
-    rows = [(number, f"http://example.org/{number}", html) for number, html in enumerate(["é", "é", "longer", "longer"])]
+    rows = [
+        (number, f"http://example.org/{number}", html) for number, html in enumerate(["é", "é", "longer", "longer"])
+    ]
     archive = write_warc(make_frame(spark, rows, PAGES), str(tmp_path), 3, at("2024-03-09"), file_bytes=1)
     kinds = {}
     for entry in records(archive.index()):
@@ -74,8 +78,12 @@ def test_only_the_selected_records_are_read_and_damage_is_noticed(spark, tmp_pat
 
 def test_neighbouring_ranges_share_a_read_up_to_the_limits():
     places = [(0, 10), (10, 10), (25, 5), (36, 4), (40, 500), (540, 1)]
-    reads = coalesce_ranges(({"offset": offset, "length": length} for offset, length in places), max_gap=5, max_read=100)
-    assert [(start, end, len(group)) for start, end, group in reads] == [(0, 30, 3), (36, 40, 1), (40, 540, 1), (540, 541, 1)]
+    reads = coalesce_ranges(
+        ({"offset": offset, "length": length} for offset, length in places), max_gap=5, max_read=100
+    )
+    assert [(start, end, len(group)) for start, end, group in reads] == [
+        (0, 30, 3), (36, 40, 1), (40, 540, 1), (540, 541, 1)
+    ]
 
 
 def test_a_task_that_runs_again_leaves_one_file_and_replaces_no_other(volume, tmp_path):

@@ -43,7 +43,8 @@ def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def cut_bytes(content: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
     """The strings or binaries that lie between the byte offsets."""
-    return pa.Array.from_buffers(kind, len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(content)])
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -104,7 +104,8 @@ def _groups_of_copies(received: pa.Table) -> pa.Table:
     groups = merged[merged["copies"] > 1]
     digests = pa.array(groups["digest"].copy().view("V32").tolist(), pa.binary())
     keep_id = pa.array((groups["id"] ^ _SIGN).view(np.int64), mask=groups["lacks_id"] > 0)
-    return pa.table([digests, keep_id, groups["row"].astype(np.int64), groups["copies"].astype(np.int64)], schema=_GROUPS)
+    numbers = (groups[name].astype(np.int64) for name in ("row", "copies"))
+    return pa.table([digests, keep_id, *numbers], schema=_GROUPS)
 
 
 def _merge_tree(digests: DataFrame, fan_in: int) -> DataFrame:

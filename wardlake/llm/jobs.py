@@ -44,7 +44,8 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 def warc_round_trip(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Archive all pages, with equal payloads stored once, and describe each record as it is read back."""
     archive = write_warc(read_table(spark, data_dir, "pages"), folder_or_scratch(spark, output_root).uri)
-    return archive.read_records().select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    records = archive.read_records()
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +72,9 @@ def mixed_shards(spark: SparkSession, data_dir: str, shards: int = 8, seed: int
     sized = read_table(spark, data_dir, "documents").select(
         "doc_id", "source", (F.octet_length(text).cast("bigint") + 1).alias("size"), F.crc32(text).alias("text_crc32")
     )
-    placed = assign_shards(sized, shards, seed).withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
-    return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard", "source")
+    law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    placed = assign_shards(sized, shards, seed)
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "source")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +99,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:
     """Each document with the smallest id among those that a chain of near copies connects it with."""
     found = find_near_duplicates(read_table(spark, data_dir, "documents"), MinHashScheme(threshold))
-    return found.select("doc_id", "n_shingles", "component_id", "kept")
+    return found.select("doc_id", "n_shingles", "component_id", F.equal_null("doc_id", "component_id").alias("kept"))
 
 
 def token_file_round_trip(
@@ -106,7 +108,8 @@ def token_file_round_trip(
     """Store all documents as packed ids, and give each one's position, length and checksum as it is read back."""
     vocabulary = Vocabulary.load(spark, vocabulary_path(WORD_VOCABULARY, tokenizer_dir), END_ID)
     folder = folder_or_scratch(spark, output_root).uri
-    return write_token_files(read_table(spark, data_dir, "documents"), folder, vocabulary).read_documents().drop("token_ids")
+    files = write_token_files(read_table(spark, data_dir, "documents"), folder, vocabulary)
+    return files.read_documents().drop("token_ids")
 
 
 # DuckDB statements of two results, for the tests to compare with.

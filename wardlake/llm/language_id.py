@@ -97,14 +97,15 @@ def learn_profiles(
 
     Tasks add up their own counts first, and only `profile_size` n-grams per language leave the cluster.
     """
-    labelled = docs.select(F.col(language_column).cast("string").alias("language"), text_or_empty(text_column).alias("text"))
+    language = F.col(language_column).cast("string").alias("language")
+    labelled = docs.select(language, text_or_empty(text_column).alias("text"))
     counted = labelled.dropna().mapInArrow(_count_per_language, "language string, ngram string, count bigint")
     totals = counted.groupBy("language", "ngram").agg(F.sum("count").alias("count"))
     rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), F.length("ngram"), "ngram"))
     best = totals.select("language", rank.alias("rank"), "ngram").where(F.col("rank") <= profile_size)
     profiles: Profiles = {}
-    for language, _, ngram in sorted(best.collect()):
-        profiles.setdefault(language, []).append(ngram)
+    for name, _, ngram in sorted(best.collect()):
+        profiles.setdefault(name, []).append(ngram)
     return profiles
 
 
@@ -165,7 +166,7 @@ def keep_languages(
     docs: DataFrame,
     profiles: Profiles,
     wanted: Collection[str] | None = None,
-    min_score: float = 0.1,
+    min_score: float = 0.3,
     text_column: str = "text",
 ) -> DataFrame:
     """The documents that reach `min_score` in a wanted language, by default in any that has a profile.

@@ -115,8 +115,8 @@ def _remaining_links(
     buckets: DataFrame, known: DataFrame, nodes: DataFrame, texts: DataFrame, scheme: MinHashScheme, block_nodes: int
 ) -> DataFrame:
     """The links between `known` components among the members of buckets, whose least nodes are done with."""
-    tests = (partial(test, scheme, scheme.least_estimate()) for test in (_by_signatures, _by_full_sets))
-    by_signatures, by_full_sets = tests
+    by_signatures = partial(_by_signatures, scheme, scheme.least_estimate())
+    by_full_sets = partial(_by_full_sets, scheme, scheme.least_estimate())
     members = materialize(with_component(buckets, known).join(nodes.select("node", "signature"), "node"))
     neighbours = components(links_within_groups(members, by_signatures, F.lit(1), block_nodes))
     wanted = neighbours.select(F.explode(F.array("node", "least")).alias("node"), F.col("least").alias("group"))
@@ -142,7 +142,8 @@ def find_near_duplicates(
     buckets = _buckets(nodes)
     known = components(_links_to_least(buckets, nodes, texts, scheme))
     remaining = _remaining_links(buckets.drop("least"), known, nodes, texts, scheme, block_nodes)
-    grouped = with_component(nodes.select("node", "set_key", "claim", "copies"), components(known.unionByName(remaining)))
+    complete = components(known.unionByName(remaining))
+    grouped = with_component(nodes.select("node", "set_key", "claim", "copies"), complete)
     winners = grouped.groupBy("component").agg(F.min("claim").alias("winner"), F.sum("copies").alias("size"))
     shared = lookup(grouped, winners.where("size > 1"), ["component"], "inner").select(
         "set_key", "size", F.col("winner.doc_id").alias("winner_id"), F.col("winner.row").alias("winner_row")

@@ -89,12 +89,13 @@ class OrderMinHash:
     def likeness(self, left: Column, right: Column) -> Column:
         """The share of tuples on which two fingerprints agree."""
 
-        def agreements(ours: Column, theirs: Column) -> Column:
-            starts = F.sequence(F.lit(1), F.lit(self.tuples * _DIGITS), F.lit(_DIGITS))
-            return F.size(F.filter(starts, lambda at: F.substring(ours, at, _DIGITS) == F.substring(theirs, at, _DIGITS)))
+        def agreements(both: Column) -> Column:
+            def agrees(start: Column) -> Column:
+                return F.substring(both[0], start, _DIGITS) == F.substring(both[1], start, _DIGITS)
 
-        agreed = _let(left.cast("binary"), lambda ours: _let(right.cast("binary"), lambda theirs: agreements(ours, theirs)))
-        return agreed / self.tuples
+            return F.size(F.filter(F.sequence(F.lit(1), F.lit(self.tuples * _DIGITS), F.lit(_DIGITS)), agrees))
+
+        return _let(F.array(left, right).cast("array<binary>"), agreements) / self.tuples
 
     def _kmers(self, tokens: Column) -> Column:
         def kmer(position: Column) -> Column:

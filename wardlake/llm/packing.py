@@ -47,7 +47,9 @@ class Limits:
             raise ValueError("Every limit must be 1 or more.")
 
 
-def _cut(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, mask: np.ndarray | None, limits: Limits) -> pa.RecordBatch:
+def _cut(
+    doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, mask: np.ndarray | None, limits: Limits
+) -> pa.RecordBatch:
     """Cut each example into the longest pieces that the limits allow. Without a mask, every id bears loss."""
     loss_before = np.arange(len(ids) + 1) if mask is None else offsets_of(mask)
     cuts = [0]
@@ -165,7 +167,8 @@ def place_pieces(pieces: DataFrame, limits: Limits, seed: int = 0, pool_pieces:
     even_size = -(-total // -(-total // pool_pieces))
     shuffled = number_rows(stored.drop("piece"), ["draw", "row"]).drop("draw")
     pools = shuffled.withColumn("pool", F.call_function("div", F.col("position") - 1, F.lit(even_size))).groupBy("pool")
-    placed = stored.select("row", "piece").join(pools.applyInArrow(pack, "row long, sequence_id long, offset long"), "row")
+    places = pools.applyInArrow(pack, "row bigint, sequence_id bigint, offset bigint")
+    placed = stored.select("row", "piece").join(places, "row")
     return unwrap(placed, "piece", {"sequence_id": F.col("sequence_id"), "offset": F.col("offset")})
 
 

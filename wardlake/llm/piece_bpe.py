@@ -48,7 +48,8 @@ def load_piece_model(spark: SparkSession, path: str) -> PieceModel:
     every_id = range(source.get_piece_size())
     byte_ids = [source.piece_to_id(f"<0x{value:02X}>") for value in range(256)]
     surfaces = {id_: bytes([value]) for value, id_ in enumerate(byte_ids)}
-    surfaces |= {id_: source.decode([id_]).encode() for id_ in every_id if source.is_control(id_) or source.is_unknown(id_)}
+    special = (id_ for id_ in every_id if source.is_control(id_) or source.is_unknown(id_))
+    surfaces |= {id_: source.decode([id_]).encode() for id_ in special}
     ids = {source.id_to_piece(id_).replace(SPACE_MARK, " "): id_ for id_ in every_id if id_ not in surfaces}
     surfaces |= {id_: piece.encode() for piece, id_ in ids.items()}
     model = PieceModel(ids, list(map(source.get_score, every_id)), byte_ids, [surfaces[id_] for id_ in every_id])
@@ -165,11 +166,13 @@ class PieceCodec:
             raise ValueError(f"Token ids must lie between 0 and {size - 1}.")
         is_visible = self._is_visible[ids]
         # Bytes on either side of a control id do not join into a character.
-        cuts, visible = np.union1d(offsets, np.flatnonzero(~is_visible)), np.append(np.flatnonzero(is_visible), len(ids))
+        cuts = np.union1d(offsets, np.flatnonzero(~is_visible))
+        visible = np.append(np.flatnonzero(is_visible), len(ids))
         first = visible[np.searchsorted(visible, offsets[:-1])]
         ids[first[first < offsets[1:]]] += size
         stretches = pc.binary_join(as_lists(cuts, self._surfaces.take(ids)), b"").to_pylist()
-        return pc.binary_join(as_lists(np.searchsorted(cuts, offsets), pa.array(map(_as_text, stretches), pa.string())), "")
+        texts = pa.array(map(_as_text, stretches), pa.string())
+        return pc.binary_join(as_lists(np.searchsorted(cuts, offsets), texts), "")
 
     def round_trip(self, texts: pa.StringArray) -> pa.StructArray:
         ids = self.encode(texts)

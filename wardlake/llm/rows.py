@@ -32,7 +32,8 @@ def keep_winners(docs: DataFrame, identity_columns: list[Column], verdicts: Data
     The verdicts have the `IDENTITY` columns. Only identities that lose a row are joined, so the
     documents are not shuffled as long as those are few.
     """
-    outcomes = verdicts.groupBy(*IDENTITY).agg(F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay"))
+    one_stays, all_stay = F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay")
+    outcomes = verdicts.groupBy(*IDENTITY).agg(one_stays, all_stay)
     contested = materialize(outcomes.where("NOT all_stay").drop("all_stay"))
     wrapped = docs.select(F.struct("*").alias("doc"), *identity_columns)
     winners = lookup(wrapped, broadcast_if_small(contested), IDENTITY, "left_anti").select("doc")

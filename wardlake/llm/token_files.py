@@ -37,7 +37,9 @@ _PLACES = pa.schema(
     dict.fromkeys(["doc_id", "n_tokens", "ids_crc32", "start", "block_offset", "in_block"], pa.int64())
     | {"file": pa.string()}
 )
-DOCUMENTS = pa.schema(dict.fromkeys(["doc_id", "start", "n_tokens", "ids_crc32"], pa.int64()) | {"token_ids": TOKEN_IDS})
+DOCUMENTS = pa.schema(
+    dict.fromkeys(["doc_id", "start", "n_tokens", "ids_crc32"], pa.int64()) | {"token_ids": TOKEN_IDS}
+)
 
 # A multiple of 8, so that every lot of ids ends on a byte.
 _IDS_AT_ONCE = 1 << 16

@@ -25,6 +25,8 @@ from wardlake.llm.rows import text_or_empty
 from wardlake.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
 from wardlake.llm.tasks import map_texts, release_memory, text_blocks
 from wardlake.llm.words import WordCache, code_points, every_character, lowered_code_points
+from wardlake.operators.frames import union_all
+from wardlake.sources.scratch import materialize
 
 THRESHOLD = 0.5
 
@@ -103,16 +105,12 @@ class _Occurrences(NamedTuple):
 def _sample(labelled: DataFrame, training: Training) -> pa.Table:
     """The distinct texts of each label that come first by hash and fit the bounds. Only hashes are ranked."""
     keyed = labelled.withColumns({"draw": F.xxhash64("text"), "size": F.octet_length("text")})
-    in_turn = Window.partitionBy("toxic").orderBy("draw", "size")
-    chosen = (
-        keyed.drop("text")
-        .where(F.col("size").between(1, training.max_bytes))
-        .distinct()
-        .withColumn("turn", F.row_number().over(in_turn))
-        .where(F.col("turn") <= training.max_texts)
-        .withColumn("bytes", F.sum("size").over(in_turn))
-        .where(F.col("bytes") <= training.max_bytes)
+    keys = materialize(keyed.drop("text").where(F.col("size").between(1, training.max_bytes)).distinct())
+    first = union_all(
+        keys.where(F.col("toxic") == label).orderBy("draw", "size").limit(training.max_texts) for label in (True, False)
     )
+    bytes_so_far = F.sum("size").over(Window.partitionBy("toxic").orderBy("draw", "size"))
+    chosen = first.withColumn("bytes", bytes_so_far).where(F.col("bytes") <= training.max_bytes)
     sample = keyed.join(F.broadcast(chosen), ["toxic", "draw", "size"], "left_semi").distinct()
     return sample.toArrow().sort_by("draw")
 
@@ -213,7 +211,8 @@ def _fit_sentences(
     for _ in range(training.passes):
         release_memory()
         landmarks = np.concatenate([insults[: training.landmarks // 2], harmless])[: training.landmarks]
-        words, signs = pa.concat_arrays([above, vocabulary.take(harmless)]), np.repeat([1, -1], [len(above), len(harmless)])
+        words = pa.concat_arrays([above, vocabulary.take(harmless)])
+        signs = np.repeat([1, -1], [len(above), len(harmless)])
         machine = fit_machine(training.kernel, words, signs, vocabulary.take(landmarks), training.cost)
         margins = machine.margin_function()(vocabulary)
         worst = _worst_per_sentence(clean, margins)
@@ -252,7 +251,8 @@ def _fit(toxic_texts: pa.StringArray, clean_texts: pa.StringArray, training: Tra
         vocabulary, (toxic, clean) = _index_words(toxic_texts, clean_texts)
         if len(toxic.word) and len(clean.word) and len(insults := _witnesses(vocabulary, toxic, clean)):
             machine, margins = _fit_sentences(vocabulary, insults, clean, training)
-            return ToxicityModel(machine, _calibrate(*(_evidence(margins[each.word], each.text) for each in (toxic, clean))))
+            evidence = (_evidence(margins[each.word], each.text) for each in (toxic, clean))
+            return ToxicityModel(machine, _calibrate(*evidence))
     return ToxicityModel(flags_nothing, np.array(_DEFAULT_CALIBRATION))
 
 
@@ -289,6 +289,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_column: str = "text") -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_column: str = "text"
+) -> DataFrame:
     """The documents that score below the threshold, unchanged."""
     return docs.where(_score(docs, model, text_column) < threshold)

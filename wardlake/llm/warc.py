@@ -115,7 +115,8 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int, capture: str) -> Dat
     described = ["url", F.length("payload").cast("bigint").alias("payload_bytes"), F.sha1("payload").alias("sha1")]
     large = pages.where(F.length("payload") >= min_revisit_bytes)
     digests = stored_with_numbers(large.select(*same_page, *described, content.alias("content")))
-    groups = digests.groupBy("content").agg(F.max(F.struct("doc_id", "url", "row")).alias("original"), F.count("*").alias("pages"))
+    original = F.max(F.struct("doc_id", "url", "row")).alias("original")
+    groups = digests.groupBy("content").agg(original, F.count("*").alias("pages"))
     copies = lookup(digests, broadcast_if_small(materialize(groups.where("pages > 1"))), ["content"], "inner")
     copies = copies.withColumn("kept", F.col("row") == F.col("original.row"))
     responses = keep_winners(pages, same_page, copies).select(
