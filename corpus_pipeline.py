@@ -22,7 +22,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that resemble no language named in `lang`, null and letterless ones too. If none is named, all stay."""
+    """Drop texts like no language named in `lang`, null and letterless ones too. If none is named, all stay."""
     return keep_languages(docs, learn_profiles(docs))
 
 
