@@ -105,7 +105,9 @@ def is_strict_json(text: str) -> bool:
     return True
 
 
-JSON_FRAGMENTS = [*'{}[],:" \\1x', '"a"', '"a":', '{"a":1}', '{"a":1,"a":2}', "[]", "null", "-0.5e1", "01", "NaN", "}]", "\n"]
+JSON_FRAGMENTS = [
+    *'{}[],:" \\1x', '"a"', '"a":', '{"a":1}', '{"a":1,"a":2}', "[]", "null", "-0.5e1", "01", "NaN", "}]", "\n"
+]
 
 
 @settings(max_examples=3, deadline=None, database=None, derandomize=True)
@@ -113,7 +115,9 @@ JSON_FRAGMENTS = [*'{}[],:" \\1x', '"a"', '"a":', '{"a":1}', '{"a":1,"a":2}', "[
 def test_parsing_agrees_with_a_strict_parser(spark, draw):
     texts = {"".join(draw.choices(JSON_FRAGMENTS, k=draw.randrange(7))) for _ in range(5000)}
     texts |= {'1},{"y":2', '{"a":{"b":"A"}},"x":1', '{"a":{"b":"X"}}}] junk', '1,"x"] junk'}
-    parsed = make_frame(spark, [(text,) for text in texts], "text string").select("text", json.parse("text").isNotNull())
+    parsed = make_frame(spark, [(text,) for text in texts], "text string").select(
+        "text", json.parse("text").isNotNull()
+    )
     assert_rows(parsed, [(text, is_strict_json(text)) for text in texts])
 
 

@@ -50,7 +50,9 @@ SLIPS = {
     "wrong initial": lambda person: {"first": "Q" + person["first"][1:]},
     "no first name": lambda person: {"first": None},
     "year off by one": lambda person: {"birthdate": person["birthdate"].replace(year=person["birthdate"].year + 1)},
-    "both misspelt": lambda person: {"first": person["first"] + "h", "last": "X" + person["last"][1:], "birthplace": None},
+    "both misspelt": lambda person: {
+        "first": person["first"] + "h", "last": "X" + person["last"][1:], "birthplace": None
+    },
 }
 
 
@@ -81,7 +83,9 @@ def test_duplicates_without_identity_numbers_are_found_and_look_alikes_are_not(s
 
 
 def test_a_crowded_block_costs_linear_work(spark):
-    crowd = [{"patient_id": f"p{n}", "first": f"Baby{n}", "last": "Doe", "birthdate": date(1900, 1, 1)} for n in range(1000)]
+    crowd = [
+        {"patient_id": f"p{n}", "first": f"Baby{n}", "last": "Doe", "birthdate": date(1900, 1, 1)} for n in range(1000)
+    ]
     forms = patient_matching.comparable_forms(staged(spark, "patients", *crowd))
     compared = patient_matching.find_matches(forms, patient_matching.learn_weights(forms), min_probability=0)
     assert compared.count() < 60 * len(crowd)

@@ -84,7 +84,9 @@ def test_clustered_appends_hold_every_row_in_order(scattered, awkward_dir):
     rows = sorted(streams.append_clustered(scattered, awkward_dir).collect(), key=lambda row: row[-2:])
     assert sorted(row.row_id for row in rows) == list(range(600))
     assert len({row.data_file for row in rows}) == len({(row.data_file, row.append_no) for row in rows}) > 3
-    order = [(row.append_no, *((value is not None, value) for value in (row.patient_id, row.from_date))) for row in rows]
+    order = [
+        (row.append_no, *((value is not None, value) for value in (row.patient_id, row.from_date))) for row in rows
+    ]
     assert order == sorted(order) and {row.append_no for row in rows} == {1, 2, 3}
 
 

@@ -132,7 +132,9 @@ def test_clustered_appends_give_each_file_its_own_range_even_within_a_hot_value(
     rows = scattered.range(600).selectExpr("id", "named_struct('path', if(id % 2 = 0, 'hot', string(id % 7))) AS file")
     Lake(scattered, str(tmp_path)).table("lines").append(rows, cluster_by="file.path")
     table = Lake(scattered, str(tmp_path)).table("lines")
-    files = [[each["path"] for each in pq.read_table(file)["file"].to_pylist()] for file in sorted(table.read().inputFiles())]
+    files = [
+        [each["path"] for each in pq.read_table(file)["file"].to_pylist()] for file in sorted(table.read().inputFiles())
+    ]
     in_order = [path for paths in files for path in paths]
     assert table.definition.cluster_by == ["file.path"]
     assert in_order == sorted(in_order) and len(in_order) == 600

@@ -46,7 +46,9 @@ def report(spark, data_root, tmp_path):
         for name, rows in (dict.fromkeys(STAGED_ENTITIES, []) | tables).items():
             file = f"{name}_stage.parquet" if name in STAGED_ENTITIES else f"{name}.parquet"
             numbered = [{"row_id": row_id, **values} for row_id, values in enumerate(rows)]
-            pq.write_table(pa.Table.from_pylist(numbered, pq.read_schema(data_root / "sf0.001" / file)), tmp_path / file)
+            pq.write_table(
+                pa.Table.from_pylist(numbered, pq.read_schema(data_root / "sf0.001" / file)), tmp_path / file
+            )
         return all_jobs()[job](session, str(tmp_path))
 
     return run
@@ -72,7 +74,9 @@ def test_key_constraints(report):
 
 
 def test_quality_report(report):
-    progress = {"status": "OK", "metrics": {"z": "é", "num_output_records": "7"}, "data_quality": {"dropped_records": "n/a"}}
+    progress = {
+        "status": "OK", "metrics": {"z": "é", "num_output_records": "7"}, "data_quality": {"dropped_records": "n/a"}
+    }
     log = [
         *[event("twice", {"flow_progress": progress})] * 2,
         event("odd members", {"a": 5, "b": {"Status": "OK", "metrics": None}}),
@@ -106,7 +110,9 @@ def test_json_extract_takes_exactly_the_well_formed_texts(report):
 def test_event_log_table_names(report):
     def call(call_id: int, day: int, name, **properties) -> dict:
         named = {f"spark.internal.streaming_table.internal_{key}": value for key, value in properties.items()}
-        return {"call_id": call_id, "called_at": DAY[day], "response": json.dumps({"full_name": name, "properties": named})}
+        return {
+            "call_id": call_id, "called_at": DAY[day], "response": json.dumps({"full_name": name, "properties": named})
+        }
 
     calls = [
         call(9, 1, "t", catalog="old", schema="old"),
@@ -117,7 +123,9 @@ def test_event_log_table_names(report):
         call(5, 2, 7, catalog="c", schema="s"),
         {"call_id": 6, "called_at": DAY[3], "response": '{"full_name": "t"'},
     ]
-    assert_rows(report("event_log_table_names", api_calls=calls), [("t", "c", "s", "c.s.__event_log"), ("T", "c", None, None)])
+    assert_rows(
+        report("event_log_table_names", api_calls=calls), [("t", "c", "s", "c.s.__event_log"), ("T", "c", None, None)]
+    )
 
 
 def test_rule_failure_trend(report):
@@ -125,10 +133,19 @@ def test_rule_failure_trend(report):
         result = {"dataset": "d", "name": name, "passed_records": passed, "failed_records": failed}
         return event(event_id, {"flow_progress": {"data_quality": {"expectations": [result]}}}, DAY[day])
 
-    log = [*[results("a", 1, 0, 4)] * 2, results("b", 7, "3", 1), results("c", 8, "n/a", None), results("d", 8, 1, 1, name=5)]
+    log = [
+        *[results("a", 1, 0, 4)] * 2,
+        results("b", 7, "3", 1),
+        results("c", 8, "n/a", None),
+        results("d", 8, 1, 1, name=5),
+    ]
     assert_rows(
         report("rule_failure_trend", flow_events=log).drop("dataset", "rule_name"),
-        [(date(2024, 6, 1), 0, 4, 1.0, 1.0), (date(2024, 6, 7), 3, 1, 0.25, 0.625), (date(2024, 6, 8), 0, 0, None, 0.25)],
+        [
+            (date(2024, 6, 1), 0, 4, 1.0, 1.0),
+            (date(2024, 6, 7), 3, 1, 0.25, 0.625),
+            (date(2024, 6, 8), 0, 0, None, 0.25),
+        ],
     )
 
 
@@ -153,7 +170,9 @@ def test_sequence_conflicts(report):
         visit("untimed", "P", time=None),
         visit("untimed", None, time=DAY[2]),
     ]
-    assert_rows(report("sequence_conflicts", encounters=encounters), [("untimed", None, 3, 2, ("description", "patient_id"))])
+    assert_rows(
+        report("sequence_conflicts", encounters=encounters), [("untimed", None, 3, 2, ("description", "patient_id"))]
+    )
 
 
 def test_layer_reconciliation(report):
@@ -194,7 +213,9 @@ def test_encounter_date_checks(report):
         "late": (DAY[5], None),
         "undated": (None, DAY[1]),
     }
-    encounters = [visit(name, encounter_start_date=start, encounter_end_date=end) for name, (start, end) in periods.items()]
+    encounters = [
+        visit(name, encounter_start_date=start, encounter_end_date=end) for name, (start, end) in periods.items()
+    ]
     stranger = visit("stranger", "unknown", encounter_start_date=DAY[1])
     life = row(patient_id="p", birthdate=date(2024, 6, 2), deathdate=date(2024, 6, 4))
     assert_rows(
@@ -268,7 +289,9 @@ def test_encounter_charge_reconciliation(report):
 
 
 def test_patient_summary(report):
-    diagnoses = [("e1", "1", None), ("e2", "1", None), ("e1", "2", date(2024, 1, 1)), ("e1", None, None), (None, "3", None)]
+    diagnoses = [
+        ("e1", "1", None), ("e2", "1", None), ("e1", "2", date(2024, 1, 1)), ("e1", None, None), (None, "3", None)
+    ]
     result = report(
         "patient_summary",
         patients=[row(patient_id=each) for each in ("p", "p", "idle", None)],
@@ -300,7 +323,9 @@ def test_learned_amount_bounds(report):
         return entry("t", type="CHARGE", procedure_code=code, amount=amount, ingested=ingested)
 
     later = [charge("common", "45"), charge("common", "45.01"), charge("rare", "-30"), charge(None, "-30.01")]
-    earlier = [*(charge("common", str(amount), DAY[1]) for amount in range(1, 21)), *[charge("rare", "100", DAY[1])] * 4]
+    earlier = [
+        *(charge("common", str(amount), DAY[1]) for amount in range(1, 21)), *[charge("rare", "100", DAY[1])] * 4
+    ]
     assert_rows(
         report("learned_amount_bounds", claims_transactions=later + earlier).drop("procedure_code", "amount"),
         [(0, -25, 45, False), (1, -25, 45, True), (2, -30, 54, False), (3, -30, 54, True)],
@@ -329,7 +354,9 @@ def test_double_postings(report):
 
 
 def test_fault_coverage(report):
-    encounters = [visit("e", total_claim_cost=cost, payer_coverage=covered) for cost, covered in ((1, 1), (1, 0), (0, 1))]
+    encounters = [
+        visit("e", total_claim_cost=cost, payer_coverage=covered) for cost, covered in ((1, 1), (1, 0), (0, 1))
+    ]
     result = report("fault_coverage", encounters=encounters, medications=[row(total_cost=Decimal(1))])
     assert_rows(
         result.where("exposed_rows > 0"),
@@ -360,7 +387,9 @@ def test_encounters_patient_as_of(report):
     ]
     encounters = [*(visit("e", ingested=DAY[day]) for day in (1, 2, 4, 5)), visit("e", None)]
     assert_rows(
-        report("encounters_patient_as_of", patients=patients, encounters=encounters).select("row_id", "status", "city", "zip"),
+        report("encounters_patient_as_of", patients=patients, encounters=encounters).select(
+            "row_id", "status", "city", "zip"
+        ),
         [
             (0, "later", None, None),
             (1, "known", "first", "1"),

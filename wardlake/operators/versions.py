@@ -80,9 +80,8 @@ def as_of(rows: DataFrame, states: DataFrame, keys: Sequence[str], arrival: str,
     Rows and states are laid out on one time line, along which the newest state is carried, so no pairs are formed.
     """
     ranked = F.struct(F.struct(*order).alias("rank"), F.struct("*").alias("state"))
-    time_line = union_all(
-        [states.select(*keys, arrival, ranked.alias("_state")), rows.select(*keys, arrival, F.struct("*").alias("_row"))]
-    )
+    whole_rows = rows.select(*keys, arrival, F.struct("*").alias("_row"))
+    time_line = union_all([states.select(*keys, arrival, ranked.alias("_state")), whole_rows])
     ordering = Ordering(keys, [arrival, F.when(F.isnotnull("_row"), F.xxhash64("_row"))])
     carried = ordering.before(ordering.slice(time_line), "_known", GREATEST, F.col("_state"))
     return carried.where(F.isnotnull("_row")).select("_row.*", F.col("_known.state").alias("known"))

@@ -96,7 +96,10 @@ def silver_from_spec_table(
 
 
 def files_to_history(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, spec_path: str = "specs/medications_history.json"
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    spec_path: str = "specs/medications_history.json",
 ) -> DataFrame:
     """Every version of every key with its period, kept up to date from the sound files by a spec that keeps history."""
     return _replay_by_stored_spec(Lake(spark, output_root), data_dir, spec_path=spec_path).drop(RESCUED)

@@ -48,8 +48,9 @@ def stream_conditions_await_encounter(spark: SparkSession, data_dir: str, output
     for conditions, encounters in zip(valid_deliveries("conditions"), valid_deliveries("encounters"), strict=True):
         gate = release_when_parent_arrives(lake, "linked_conditions", conditions, encounters, "encounter_id")
     # The parents' table also knows of earlier encounter rows that were added to the stage after a release.
-    released = lookup(gate.released.read(), gate.parents.read(), ["encounter_id"])
-    states = {"released": released.withColumn("released_at", F.greatest("ingest_time", "parent_time")), "waiting": gate.waiting.read()}
+    matched = lookup(gate.released.read(), gate.parents.read(), ["encounter_id"])
+    released = matched.withColumn("released_at", F.greatest("ingest_time", "parent_time"))
+    states = {"released": released, "waiting": gate.waiting.read()}
     both = union_all(rows.withColumn("status", F.lit(status)) for status, rows in states.items())
     waited = seconds_between("ingest_time", "released_at").alias("wait_seconds")
     return both.select(ROW_ID, "encounter_id", "status", "released_at", waited)

@@ -54,9 +54,9 @@ def corrupt_new_runs(volume: Location, seed: int = 42, also_listed: DataFrame |
     copy = partial(files.copy_files, pending.where(~gets_faults), volume, volume)
     rewritten, _ = run_concurrently(volume.spark, corrupt, copy)
     mark_corrupted(pending, volume)
-    rate, changed = fault_rate("run_name", "entity", seed), F.zeroifnull("changed_lines")
-    counted = pending.where(targeted).join(rewritten, "file_path", "left")
-    return counted.groupBy("run_name", "entity").agg(rate.alias("rate"), F.min_by(changed, "file_path").alias("changed_lines"))
+    rate = fault_rate("run_name", "entity", seed).alias("rate")
+    changed = F.min_by(F.zeroifnull("changed_lines"), "file_path").alias("changed_lines")
+    return pending.where(targeted).join(rewritten, "file_path", "left").groupBy("run_name", "entity").agg(rate, changed)
 
 
 def land_runs(volume: Location, also_listed: DataFrame | None = None, landing: Location | None = None) -> DataFrame:
@@ -68,17 +68,16 @@ def land_runs(volume: Location, also_listed: DataFrame | None = None, landing: L
     """
     landing = landing or volume / paths.LANDING
     landing.make_folder()
-    parts, present = run_concurrently(
-        volume.spark, partial(files.list_parts, volume, [paths.RAW, paths.CORRUPTED]), partial(files.list_parts, landing)
-    )
+    listings = partial(files.list_parts, volume, [paths.RAW, paths.CORRUPTED]), partial(files.list_parts, landing)
+    parts, present = run_concurrently(volume.spark, *listings)
     present = present.withColumn("file_path", F.concat(F.lit(f"{paths.LANDING}/"), "file_path"))
     landed = _listed(present, also_listed).distinct().select(F.col("file_path").alias("landed_path"))
     is_first = F.col("file_path") == F.min("file_path").over(Window.partitionBy("landing_path"))
     action = F.when(is_first & F.isnull("landed_path"), "copied").otherwise("skipped")
     sources = run_files(files.whole_files(as_delivered(parts)))
-    plan = materialize(sources.join(landed, F.col("landing_path") == F.col("landed_path"), "left").withColumn("action", action))
+    decided = sources.join(landed, F.col("landing_path") == F.col("landed_path"), "left").withColumn("action", action)
     in_landing = F.substr("landing_path", F.lit(len(paths.LANDING) + 2))
-    plan = plan.withColumn("file_path", F.when(F.col("action") == "copied", in_landing))
+    plan = materialize(decided.withColumn("file_path", F.when(F.col("action") == "copied", in_landing)))
     copies = files.copy_files(plan.where("action = 'copied'"), volume, landing)
     return plan.join(copies, "file_path", "left").select(
         "run_name", "entity", "landing_path", "action", "line_count", "byte_count"
@@ -99,7 +98,7 @@ def prepare_runs(
 
 
 def archive_volume(volume: Location, lake: Lake, with_lines: bool = False) -> None:
-    """Store a volume's listing as `file_listing` and, if asked, add its landed files to `csv_lines`, for the reports."""
+    """Store a volume's listing as `file_listing` and, if asked, add its new landed files to `csv_lines`."""
     parts = files.list_parts(volume, [paths.RAW, paths.CORRUPTED, paths.LANDING])
     listing = files.whole_files(as_delivered(parts))
     lake.store("file_listing", listing.select("file_path", "file_size", "modified_at"))
@@ -107,7 +106,8 @@ def archive_volume(volume: Location, lake: Lake, with_lines: bool = False) -> No
         archive, entity = lake.table("csv_lines"), F.split_part("file_path", F.lit("/"), F.lit(2))
         landed = listing.where(F.col("file_path").like(f"{paths.LANDING}/%.csv"))
         if archive.definition:
-            known = archive.read().where("line_no = 1").select(paths.landing_path("run_name", "entity").alias("file_path"))
+            first_lines = archive.read().where("line_no = 1")
+            known = first_lines.select(paths.landing_path("run_name", "entity").alias("file_path"))
             landed = lookup(landed, broadcast_if_small(materialize(known)), ["file_path"], "left_anti")
         run_name = paths.run_of_landing_path("file_path", entity).alias("run_name")
         lines = files.read_numbered_lines(landed, volume)

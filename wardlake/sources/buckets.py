@@ -7,7 +7,7 @@ note of which earlier version holds each of the others.
 """
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column
@@ -40,6 +40,19 @@ class Version:
         wanted = self.holders.keys() if buckets is None else self.holders.keys() & buckets
         return {bucket: f"{self.holders[bucket]}/{BUCKET}={bucket}" for bucket in sorted(wanted)}
 
+    def successor(self, label: str | None, arriving: Mapping[int, int], count_rows: Callable[[], int]) -> "Version":
+        """The next version with just the buckets that it takes over, given the arriving rows per bucket.
+
+        If the buckets would grow too full, they are all split. The stored rows are counted only then.
+        """
+        rows, buckets = self.rows + sum(arriving.values()), self.buckets
+        if rows > buckets * ROWS_PER_BUCKET:
+            rows = count_rows() + sum(arriving.values())
+        while rows > buckets * ROWS_PER_BUCKET:
+            buckets *= 2
+        untouched = {bucket: holder for bucket, holder in self.holders.items() if bucket not in arriving}
+        return Version(self.number + 1, label, buckets, rows, untouched if buckets == self.buckets else {})
+
     def save(self, folder: Location) -> None:
         (folder / _NOTE).write_bytes(json.dumps(asdict(self)).encode())
 

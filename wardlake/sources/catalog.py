@@ -37,7 +37,9 @@ def _register(lake: Lake, table: Table, database: str) -> None:
         return
     layout = f"PARTITIONED BY ({BUCKET}) LOCATION {_literal(table.versions)}"
     run(f"CREATE TABLE {files} ({columns}, {BUCKET} INT) USING parquet {layout} {described}")
-    places = [f"PARTITION ({BUCKET} = {n}) LOCATION {_literal(table.versions / at)}" for n, at in version.folders().items()]
+    places = [
+        f"PARTITION ({BUCKET} = {n}) LOCATION {_literal(table.versions / at)}" for n, at in version.folders().items()
+    ]
     if places:
         run(f"ALTER TABLE {files} ADD {' '.join(places)}")
     shown = ", ".join(quoted(column) for column in definition.schema.names if column not in definition.hidden)

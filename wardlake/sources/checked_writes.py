@@ -14,7 +14,9 @@ from wardlake.sources.scratch import materialize
 from wardlake.sources.tables import Table
 
 
-def append_checked(table: Table, rows: DataFrame, rules: Sequence[Rule], label: str | None = None, note: str = "") -> Mapping[str, int]:
+def append_checked(
+    table: Table, rows: DataFrame, rules: Sequence[Rule], label: str | None = None, note: str = ""
+) -> Mapping[str, int]:
     """Append one delivery's admitted rows, and return the counters of all its rows.
 
     A violated fail rule raises an `ExpectationError` and leaves the table as it was. Without fail

@@ -132,7 +132,8 @@ def read_ranges(store: Store, batches: Batches) -> Batches:
                 for start in range(0, len(lines), _LINES_AT_ONCE):
                     lot = lines[start : start + _LINES_AT_ONCE]
                     repeated = carried.take(np.full(len(lot), row))
-                    yield repeated.append_column("index", pa.array(index + np.arange(len(lot)))).append_column("text", lot)
+                    numbered = repeated.append_column("index", pa.array(index + np.arange(len(lot))))
+                    yield numbered.append_column("text", lot)
                     index += len(lot)
 
 

@@ -101,7 +101,8 @@ def with_headers(files: DataFrame, root: Location) -> DataFrame:
     """Add the first line of each of some `whole_files` as its `header`, and leave out those that have none."""
     first_byte = {"source": F.get("sources", 0), "part": F.lit(0), "start": F.lit(0), "end": F.lit(1)}
     described = files.where("file_size > 0").select("file_path", "sources", F.struct("*").alias("file"))
-    return materialize(_read_ranges(described.withColumns(first_byte), root).select("file.*", F.col("value").alias("header")))
+    first_lines = _read_ranges(described.withColumns(first_byte), root)
+    return materialize(first_lines.select("file.*", F.col("value").alias("header")))
 
 
 def read_numbered_lines(files: DataFrame, root: Location, bytes_per_part: int = BYTES_PER_PART) -> DataFrame:
@@ -111,9 +112,8 @@ def read_numbered_lines(files: DataFrame, root: Location, bytes_per_part: int =
     sizes = lines.groupBy(*part).agg(F.count("*").alias("lines"), F.max("line_no").alias("last"))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("part"))
     shifts = materialize(sizes.select(*part, (lines_so_far - F.col("last")).alias("shift")))
-    return lookup(lines, broadcast_if_small(shifts), part).select(
-        "file_path", (F.col("line_no") + F.col("shift")).alias("line_no"), F.col("modified_at").alias("file_time"), "value"
-    )
+    line_no, file_time = (F.col("line_no") + F.col("shift")).alias("line_no"), F.col("modified_at").alias("file_time")
+    return lookup(lines, broadcast_if_small(shifts), part).select("file_path", line_no, file_time, "value")
 
 
 def _write_and_join(work: DataFrame, root: Location, drafts: Draft) -> DataFrame:

@@ -31,7 +31,7 @@ def entity_folder(spark: SparkSession, landing_root: str, entity: str, sub_path:
 def stream_lines(folder: Location) -> DataFrame:
     """Each line of each new CSV file in the folder, as `file_metadata`, `ingest_time` and `value`."""
     if skipped := folder.names_matching("[_.]*.csv"):
-        raise UnreadableFilesError(f"Spark skips names that start with _ or a dot. Rename in {folder}: {', '.join(skipped)}")
+        raise UnreadableFilesError(f"Spark skips names that start with _ or a dot. Rename {skipped} in {folder}.")
     reader = stream_reader(folder.spark).options(recursiveFileLookup="true", pathGlobFilter="*.csv")
     metadata = F.struct(*(f"_metadata.{name}" for name in FILE_METADATA.names))
     lines = reader.text(folder.as_pattern())
@@ -44,9 +44,8 @@ def split_batch(batch: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
 
     Gives its lines with their `file`, `fields` and `width`, and each file's first line as `header`.
     """
-    split = batch.withColumns(
-        {"file": F.col(FILE_PATH), "position": F.monotonically_increasing_id(), "fields": csv.split_fields(F.col("value"))}
-    )
+    placed = batch.withColumns({"file": F.col(FILE_PATH), "position": F.monotonically_increasing_id()})
+    split = placed.withColumn("fields", csv.split_fields(F.col("value")))
     with materialized(split.withColumn("width", F.size("fields"))) as lines:
         first_blocks = lines.where("file_metadata.file_block_start = 0")
         with cached(first_blocks.groupBy("file").agg(F.min_by("value", "position").alias("header"))) as headers:

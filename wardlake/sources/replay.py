@@ -40,9 +40,8 @@ def replay_shares(
         pattern = Lake(lake.spark, data_dir).table(name).batch_pattern()
     nothing = (lake.root / _FOLDER / "nothing").as_pattern()
     for on_offer in turns or (range(count + 1) for count in range(len(shares))):
-        yield union_all(
-            reader.parquet(pattern if number in on_offer else nothing).where(share) for number, share in enumerate(shares)
-        )
+        sources = (pattern if number in on_offer else nothing for number in range(len(shares)))
+        yield union_all(reader.parquet(source).where(share) for source, share in zip(sources, shares, strict=True))
 
 
 def replay_table(
@@ -66,7 +65,8 @@ def _cuts(lake: Lake, data_dir: str, name: str, column: str, deliveries: int) ->
     saved = lake.root / _FOLDER / f"{name}-{column}-{deliveries}.json"
     if not saved.exists():
         shares = [count / deliveries for count in range(1, deliveries + 1)]
-        ends = read_table(lake.spark, data_dir, name).agg(F.percentile_approx(F.col(column).cast("double"), shares, 100))
+        arrival = F.col(column).cast("double")
+        ends = read_table(lake.spark, data_dir, name).agg(F.percentile_approx(arrival, shares, 100))
         draft = (lake.root / _FOLDER).draft()
         draft.write_bytes(json.dumps((ends.first()[0] or [])[:-1]).encode())
         draft.publish_as(saved)
@@ -85,7 +85,8 @@ def replay_landing(lines: DataFrame, lake: Lake, deliveries: int = 2) -> Iterato
 
 def restore_run_folders(lines: DataFrame, volume: Location) -> None:
     """Write archived lines back into the raw area of a volume, as the exporter left them."""
-    write_files(lines.withColumn("file_path", paths.run_path(paths.RAW, "run_name", F.concat("entity", F.lit(".csv")))), volume)
+    file_path = paths.run_path(paths.RAW, "run_name", F.concat("entity", F.lit(".csv")))
+    write_files(lines.withColumn("file_path", file_path), volume)
 
 
 def _restore(lines: DataFrame, file_path: Column, volume: Location) -> None:
@@ -96,7 +97,8 @@ def _restore(lines: DataFrame, file_path: Column, volume: Location) -> None:
     placed = lines.withColumn("file_path", file_path)
     write_files(placed, volume)
     if not store_of(volume).keeps_times:
-        for path, millis in placed.where("line_no = 1").select("file_path", F.unix_millis("file_time")).toLocalIterator():
+        times = placed.where("line_no = 1").select("file_path", F.unix_millis("file_time"))
+        for path, millis in times.toLocalIterator():
             (volume / path).set_modified(millis)
 
 

@@ -186,7 +186,8 @@ class Table:
 
         def change_wanted(stored: DataFrame) -> DataFrame:
             touched = self._distinct_keys(wanted)
-            return union_all([lookup(stored, touched, keys, "left_anti"), change(lookup(stored, touched, keys, "left_semi"))])
+            others, held = (lookup(stored, touched, keys, how) for how in ("left_anti", "left_semi"))
+            return union_all([others, change(held)])
 
         self._rewrite_buckets(wanted, change_wanted, label)
 
@@ -201,8 +202,10 @@ class Table:
     def stored_rows_for(self, wanted: DataFrame) -> DataFrame:
         """The stored rows of a keyed table whose key occurs in `wanted`. Only their buckets are read."""
         version = self.version()
-        stored = self._scan_buckets(version, self._count_by_bucket(wanted, version) if version.holders else ())
-        return lookup(stored, self._distinct_keys(wanted), self.definition.keys, "left_semi") if version.holders else stored
+        if not version.holders:
+            return self._scan([])
+        stored = self._scan_buckets(version, self._count_by_bucket(wanted, version))
+        return lookup(stored, self._distinct_keys(wanted), self.definition.keys, "left_semi")
 
     def stream(self) -> DataFrame:
         """The content of a table that is appended to, as a stream."""
@@ -226,18 +229,13 @@ class Table:
         ]
 
     def _rewrite_buckets(self, wanted: DataFrame, change: Change, label: str | None) -> None:
-        """Replace the buckets of some keys. If they would grow too full, all are split into more."""
+        """Replace all rows in the buckets of some keys by what `change` makes of them."""
         old = self.version()
-        if label and old.label == label or not (touched := self._count_by_bucket(wanted, old)):
+        touched = {} if label and old.label == label else self._count_by_bucket(wanted, old)
+        if not touched:
             return
-        rows, count = old.rows + sum(touched.values()), old.buckets
-        if rows > count * buckets.ROWS_PER_BUCKET:
-            rows += self._scan_buckets(old).count() - old.rows
-        while rows > count * buckets.ROWS_PER_BUCKET:
-            count *= 2
-        kept = {bucket: holder for bucket, holder in old.holders.items() if bucket not in touched and count == old.buckets}
-        new, draft = Version(old.number + 1, label, count, rows, kept), self.folder.draft()
-        changed = change(self._scan_buckets(old, old.holders.keys() - kept.keys()))
+        new, draft = old.successor(label, touched, lambda: self._scan_buckets(old).count()), self.folder.draft()
+        changed = change(self._scan_buckets(old, old.holders.keys() - new.holders.keys()))
         placed = changed.select("*", new.bucket_of(self._definition_for(changed).keys))
         placed.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(draft.uri)
         self._publish_version(draft, new)

@@ -41,7 +41,8 @@ def release_when_parent_arrives(lake: Lake, name: str, children: DataFrame, pare
     def release(batch: DataFrame, label: str) -> None:
         with materialized(batch) as arrived:
             known.merge(arrived.where(has_parent).select(*arrivals.columns), label)
-            candidates = union_all([waiting.stored_rows_for(arrived), arrived.where(~has_parent).select(*children.columns)])
+            new_children = arrived.where(~has_parent).select(*children.columns)
+            candidates = union_all([waiting.stored_rows_for(arrived), new_children])
             # The waiting rows change last, so a replay starts from the same candidates.
             with materialized(lookup(candidates, known.stored_rows_for(arrived), [key])) as matched:
                 released.append(matched.where(has_parent).select(*with_release_time), label)

@@ -78,6 +78,8 @@ class Flow:
         """Record a batch's `expectations.counters` in the lake's event log, once."""
         event_log.log_batch(self.lake, self.name, label, counts, rules)
 
-    def append_and_log(self, table: Table, rows: DataFrame, label: str, rules: Sequence[Rule] = (), note: str = "") -> None:
+    def append_and_log(
+        self, table: Table, rows: DataFrame, label: str, rules: Sequence[Rule] = (), note: str = ""
+    ) -> None:
         """Append the rows of a batch that the rules admit, and log its counts."""
         self.log(label, append_checked(table, rows, rules, label, note), rules)

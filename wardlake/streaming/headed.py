@@ -136,7 +136,8 @@ def append_conformed(lake: Lake, spec: TableSpec, full_refresh: bool = False) ->
     bronze = lake.table(f"{spec.name}_bronze")
     flow = Flow(lake, spec.name, full_refresh, bronze)
     rows = conform(bronze.stream(), spec.sources, spec.schema, _KEPT)
-    table = flow.table().define(Definition(with_comments(rows.schema, spec.schema), spec.comment, spec.properties, hidden=_KEPT))
+    schema = with_comments(rows.schema, spec.schema)
+    table = flow.table().define(Definition(schema, spec.comment, spec.properties, hidden=_KEPT))
     flow.drain(rows, lambda batch, label: flow.append_and_log(table, batch, label, spec.rules))
     return table
 

@@ -15,7 +15,6 @@ from wardlake.operators.expectations import Action
 from wardlake.operators.frames import union_all
 from wardlake.operators.joins import broadcast_if_small, lookup
 from wardlake.operators.lines import RESCUED
-from wardlake.sources.scratch import materialized
 from wardlake.sources.storage import escaped
 from wardlake.sources.tables import Definition, Lake, Table
 from wardlake.specs import TableSpec
@@ -139,6 +138,10 @@ class SilverLoad:
     def _extend_history(self, arriving: DataFrame, label: str) -> None:
         """Store the arriving states, and work out the periods of their keys anew."""
         keys, order = self.spec.keys, self._states.definition.order
-        self._states.revise(arriving, lambda held: versions.latest(union_all([held, arriving]), [*keys, SEQUENCE], order), label)
+
+        def with_arrivals(held: DataFrame) -> DataFrame:
+            return versions.latest(union_all([held, arriving]), [*keys, SEQUENCE], order)
+
+        self._states.revise(arriving, with_arrivals, label)
         states = self._states.stored_rows_for(arriving).drop(*self._carried)
         self.table.revise(arriving, lambda _: versions.history(states, keys, SEQUENCE, ignored=[RESCUED]), label)

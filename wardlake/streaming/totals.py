@@ -11,7 +11,7 @@ from wardlake.functions import events
 from wardlake.functions.columns import MONEY_TOTAL, is_true, total
 from wardlake.functions.provenance import ROW_ID
 from wardlake.functions.time import utc_date
-from wardlake.operators import expectations, versions
+from wardlake.operators import versions
 from wardlake.operators.frames import union_all
 from wardlake.sources.scratch import materialized
 from wardlake.sources.tables import Definition, Lake, Table
@@ -50,7 +50,8 @@ def update_payer_totals(lake: Lake, encounters: DataFrame, full_refresh: bool =
             with materialized(load.table.stored_rows_for(arriving)) as before:
                 after = versions.latest(union_all([before, arriving]), keys, order)
                 changes = union_all([_contribution(before, -1), _contribution(after, 1)])
-                totals.replace(adjusted(totals, changes, ["payer_id", "month_start"]).where("encounter_count > 0"), label)
+                sums = adjusted(totals, changes, ["payer_id", "month_start"])
+                totals.replace(sums.where("encounter_count > 0"), label)
 
     load.flow.drain(encounters, partial(load.write_batch, before_upsert=adjust))
     return totals

@@ -49,7 +49,8 @@ def daily_update(
     """
     by_name = {spec.name: spec for spec in parse_specs(map(bundled_spec, STAGED_ENTITIES) if specs is None else specs)}
     ingested = entity_names(entities)
-    staged, current = ([name for name in ingested if name in names] for names in (by_name, entity_names(silver_entities)))
+    staged = [name for name in ingested if name in by_name]
+    current = [name for name in ingested if name in entity_names(silver_entities)]
     if unspecified := [name for name in current if name not in staged]:
         raise SpecError(f"{unspecified} cannot reach silver without a spec.")
     refreshed = _tables_to_refresh(full_refresh, {"_bronze": ingested, "_stage": staged, "": current})
