@@ -116,6 +116,8 @@ def write_token_files(
 ) -> TokenFiles:
     """Encode the documents, and store their ids in a new folder. Each task writes one range of document ids."""
     files = TokenFiles.open(docs.sparkSession, path)
+    if (files.folder / "index").exists():
+        raise FileExistsError(f"{files.folder} holds token files already.")
     bits = max(vocabulary.greatest_id().bit_length(), 1)
     encoder = once_per_worker(docs.sparkSession, partial(DocumentEncoder, vocabulary.definition, vocabulary.end_id))
     texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), text_or_empty(text_column).alias("text"))
