@@ -28,4 +28,4 @@ SELECT
     value[3] AS distinct_count
 FROM counts
 JOIN declared USING (entity)
-WHERE name <> 'file_time'
+WHERE name NOT IN ('run_name', 'file_time')
