@@ -9,7 +9,7 @@ frequent n-grams, and equally near languages, go in a fixed order. Output column
 the same name.
 """
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection
 from functools import partial
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wardlake.llm.arrays import run_starts
 from wardlake.llm.rows import text_or_empty
-from wardlake.llm.tasks import Batches, map_texts, text_blocks
+from wardlake.llm.tasks import Batches, limit_batches, map_texts, text_blocks
 from wardlake.llm.words import every_character, lowered_code_points
 
 UNDETERMINED = "und"
@@ -78,16 +78,15 @@ def _add_counts(keys, counts, more_keys, more_counts) -> tuple[np.ndarray, np.nd
 
 
 def _count_per_language(batches: Batches) -> Batches:
-    ngrams = _Ngrams()
+    ngrams, totals = _Ngrams(), defaultdict(lambda: ((), ()))
     for batch in batches:
-        for language in batch["language"].unique():
-            texts, totals = batch["text"].filter(pc.equal(batch["language"], language)), Counter()
+        for language in batch["language"].unique().to_pylist():
+            texts = batch["text"].filter(pc.equal(batch["language"], language))
             for block in text_blocks(texts):
-                keys, counts = ngrams.count(texts[block], per_text=False)
-                totals.update(dict(zip(keys.tolist(), counts.tolist(), strict=True)))
-            if totals:
-                columns = [pa.repeat(language, len(totals)), list(map(ngrams.spell, totals)), list(totals.values())]
-                yield pa.record_batch(columns, ["language", "ngram", "count"])
+                totals[language] = _add_counts(*totals[language], *ngrams.count(texts[block], per_text=False))
+    for language, (keys, counts) in totals.items():
+        columns = [pa.repeat(language, len(keys)), pa.array(map(ngrams.spell, keys.tolist()), pa.string()), counts]
+        yield pa.record_batch(columns, ["language", "ngram", "count"])
 
 
 def learn_profiles(
@@ -97,6 +96,7 @@ def learn_profiles(
 
     Tasks add up their own counts first, and only `profile_size` n-grams per language leave the cluster.
     """
+    limit_batches(docs.sparkSession)
     language = F.col(language_column).cast("string").alias("language")
     labelled = docs.select(language, text_or_empty(text_column).alias("text"))
     counted = labelled.dropna().mapInArrow(_count_per_language, "language string, ngram string, count bigint")

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardlake.llm.arrays import as_lists, list_lengths, offsets_of
 from wardlake.llm.rows import stored_with_numbers, text_or_empty, unwrap
-from wardlake.llm.tasks import Batches, blocks_of, once_per_worker, text_blocks
+from wardlake.llm.tasks import Batches, blocks_of, limit_batches, once_per_worker, text_blocks
 from wardlake.llm.tokens import TOKEN_IDS, DocumentEncoder, Vocabulary, checksum
 from wardlake.operators.ordered import number_rows
 
@@ -76,6 +76,7 @@ def cut_documents(
     docs: DataFrame, vocabulary: Vocabulary, limits: Limits, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Encode whole texts, and cut them into `PIECES`. All ids bear loss, which a null `loss_mask` stands for."""
+    limit_batches(docs.sparkSession)
     encoder = once_per_worker(docs.sparkSession, partial(DocumentEncoder, vocabulary.definition, vocabulary.end_id))
 
     def cut(batches: Batches) -> Batches:
@@ -107,6 +108,7 @@ def cut_examples(
                 ids, mask = (field.to_numpy(zero_copy_only=False) for field in tokens.flatten().flatten())
                 yield _cut(batch["doc_id"][block], ids, offsets_of(list_lengths(tokens)), mask, limits)
 
+    limit_batches(examples.sparkSession)
     tokens = F.zip_with(
         F.col(ids_column).cast("array<int>"),
         F.coalesce(F.col(mask_column).cast("array<boolean>"), F.array()),

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from wardlake.llm.rows import text_or_empty
 
 BLOCK_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_AT_ONCE = 256
 _ROW_BYTES = 512
 
@@ -20,6 +22,14 @@ Batches = Iterator[pa.RecordBatch]
 TextFunction = Callable[[pa.StringArray], pa.Array]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session hand Python a little less than a block at a time, unless its owner has set a size.
+
+    A batch is held several times over, on both sides, and Spark's default is 64 MiB.
+    """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, str(BLOCK_BYTES * 15 // 16)))
+
+
 def release_memory() -> None:
     """Hand freed memory back. A worker lives through many jobs, and would hold the peak of each of its allocators."""
     pa.default_memory_pool().release_unused()
@@ -51,9 +61,9 @@ def blocks_of(sizes: np.ndarray, max_size: int) -> Iterator[slice]:
 
 
 def text_blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Like `blocks_of`, by bytes. What the work on the blocks has freed is released after the last one."""
+    """Like `blocks_of`, by bytes. What Arrow has freed meanwhile is released after the last block."""
     yield from blocks_of(pc.binary_length(texts).to_numpy(), max_bytes)
-    release_memory()
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(
@@ -64,6 +74,7 @@ def map_texts(
     block_bytes: int = BLOCK_BYTES,
 ) -> Column:
     """A column of what the function that `build` makes returns for each text. Null is passed as empty."""
+    limit_batches(spark)
     function = once_per_worker(spark, build)
 
     @F.arrow_udf(returns)

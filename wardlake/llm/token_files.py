@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardlake.llm.binary_files import PartFile, in_reading_order, read_ranges
 from wardlake.llm.rows import text_or_empty
-from wardlake.llm.tasks import Batches, batches_of, once_per_worker, rows_of, text_blocks
+from wardlake.llm.tasks import Batches, batches_of, limit_batches, once_per_worker, rows_of, text_blocks
 from wardlake.llm.tokens import TOKEN_IDS, DocumentEncoder, Vocabulary, checksum
 from wardlake.sources.file_tasks import Store
 from wardlake.sources.scratch import materialize
@@ -119,6 +119,7 @@ def write_token_files(
     if (files.folder / "index").exists():
         raise FileExistsError(f"{files.folder} holds token files already.")
     bits = max(vocabulary.greatest_id().bit_length(), 1)
+    limit_batches(docs.sparkSession)
     encoder = once_per_worker(docs.sparkSession, partial(DocumentEncoder, vocabulary.definition, vocabulary.end_id))
     texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), text_or_empty(text_column).alias("text"))
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]

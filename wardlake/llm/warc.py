@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from wardlake.functions import draws
 from wardlake.llm.binary_files import MAX_GAP_BYTES, PartFile, in_reading_order, read_ranges
 from wardlake.llm.rows import identity, keep_winners, stored_with_numbers
-from wardlake.llm.tasks import Batches, batches_of, rows_of
+from wardlake.llm.tasks import Batches, batches_of, limit_batches, rows_of
 from wardlake.operators.joins import broadcast_if_small, lookup
 from wardlake.sources.file_tasks import Store
 from wardlake.sources.scratch import materialize
@@ -101,6 +101,7 @@ def write_warc(
     """
     archive = WarcArchive.open(pages.sparkSession, path)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    limit_batches(pages.sparkSession)
     planned = _plan_records(pages, min_revisit_bytes, f"{archive.folder} {date}")
     write = partial(_write_files, store_of(archive.folder / "records"), date, file_bytes)
     planned.mapInArrow(write, from_arrow_schema(INDEX)).write.parquet((archive.folder / "index").uri)
