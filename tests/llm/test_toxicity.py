@@ -99,3 +99,12 @@ def test_held_out_documents_are_judged_without_their_labels(spark, data_root, tm
     held_out = scores.join(labels, "doc_id").where("held_out").collect()
     assert mean(row.predicted for row in held_out if row.toxic) >= 0.85
     assert mean(row.predicted for row in held_out if not row.toxic) <= 0.01
+
+
+def test_a_few_dozen_sentences_are_enough_to_learn_from(spark):
+    frames = ["you are a {}", "what a {} they are", "that {} again", "go away, {}", "{} of the year"]
+    words = dict.fromkeys(INSULTS, 1) | dict.fromkeys(["friend", "genius", "neighbour"], 0)
+    rows = [(frame.format(word), label) for frame in frames for word, label in words.items()]
+    model = train_toxicity(make_frame(spark, rows, "text string, toxic int"))
+    scored = score_toxicity(documents(spark, [(1, "such a nitwiit"), (0, "such a friend")]), model)
+    assert_rows(scored.select("doc_id", "predicted"), [(1, 1), (0, 0)])

@@ -20,32 +20,34 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.llm.arrays import cut_bytes, ranges, run_starts
+from wardlake.llm.arrays import run_starts
 from wardlake.llm.rows import text_or_empty
+from wardlake.llm.sentences import Occurrences, SentenceSplitter, index_words
 from wardlake.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
 from wardlake.llm.tasks import map_texts, release_memory, text_blocks
-from wardlake.llm.words import WordCache, code_points, every_character, lowered_code_points
+from wardlake.llm.witnesses import find_witnesses
+from wardlake.llm.words import WordCache
 from wardlake.operators.frames import union_all
 from wardlake.sources.scratch import materialize
 
 THRESHOLD = 0.5
 
-_LONGEST_WORD = 32
 _BLOCK_BYTES = 2 << 20
-_SPLIT_BYTES = 256 << 10
-_STEM_LETTERS = (3, 4, 5, 6, 7, 8, 10, _LONGEST_WORD)
-_LEAST_LIFT = 15
-_LEAST_GAIN = 1.0
 _DEFAULT_CALIBRATION = (0.0, 6.0, 0.0)
 _CALIBRATION_STEPS = 500
 
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. Of each label, at most `max_texts` whole texts with `max_bytes` in all are used."""
+    """How a model is fitted.
+
+    Of each label, at most `max_texts` whole texts with `max_bytes` in all are used. So that no text
+    crowds out the others, none is longer than `max_text_bytes`.
+    """
 
     max_texts: int = 10_000
     max_bytes: int = 16 << 20
+    max_text_bytes: int = 1 << 20
     landmarks: int = 1024
     kernel: SubsequenceKernel = SubsequenceKernel()
     cost: float = 20.0
@@ -59,53 +61,10 @@ class ToxicityModel(NamedTuple):
     calibration: np.ndarray
 
 
-class _Words(NamedTuple):
-    """The words of some texts in order, with the number of each one's sentence and text."""
-
-    letters: pa.BinaryArray
-    sentence: np.ndarray
-    text: np.ndarray
-
-
-class _Splitter:
-    def __init__(self):
-        self._is_letter, self._is_space = np.strings.isalpha(every_character()), np.strings.isspace(every_character())
-
-    def __call__(self, texts: pa.StringArray) -> _Words:
-        parts, sentences = [], 0
-        for block in text_blocks(texts, _SPLIT_BYTES):
-            letters, sentence, text = self._split(texts[block])
-            parts.append((letters, np.stack([sentence + sentences, text + block.start], dtype=np.int32)))
-            sentences += sentence.max(initial=0)
-        letters, numbers = zip(*parts, strict=True)
-        return _Words(pa.concat_arrays(letters), *np.concatenate(numbers, axis=1))
-
-    def _split(self, texts: pa.StringArray) -> _Words:
-        points, text_ends = lowered_code_points(texts)
-        is_space, at = self._is_space[points], np.flatnonzero(self._is_letter[points])
-        starts = run_starts(np.cumsum(is_space, dtype=np.int32)[at])
-        line = np.searchsorted(np.flatnonzero(points == ord("\n")), at[starts])
-        is_single = np.diff(starts, append=len(at)) == 1
-        starts = np.delete(starts, np.flatnonzero(is_single[1:] & is_single[:-1] & (line[1:] == line[:-1])) + 1)
-        starts = ranges(starts, -(-np.diff(starts, append=len(at)) // _LONGEST_WORD), _LONGEST_WORD)
-        spaces = np.flatnonzero(is_space)
-        stops = spaces[(points[spaces] == ord("\n")) | np.isin(points[spaces - 1], code_points(".!?"))]
-        letters = cut_bytes(points[at], 4 * np.append(starts, len(at)), pa.binary())
-        return _Words(letters, np.searchsorted(stops, at[starts]), np.searchsorted(text_ends, at[starts]))
-
-
-class _Occurrences(NamedTuple):
-    """Like `_Words`, with each word as its place in a vocabulary."""
-
-    word: np.ndarray
-    sentence: np.ndarray
-    text: np.ndarray
-
-
 def _sample(labelled: DataFrame, training: Training) -> pa.Table:
     """The distinct texts of each label that come first by hash and fit the bounds. Only hashes are ranked."""
     keyed = labelled.withColumns({"draw": F.xxhash64("text"), "size": F.octet_length("text")})
-    keys = materialize(keyed.drop("text").where(F.col("size").between(1, training.max_bytes)).distinct())
+    keys = materialize(keyed.drop("text").where(F.col("size").between(1, training.max_text_bytes)).distinct())
     first = union_all(
         keys.where(F.col("toxic") == label).orderBy("draw", "size").limit(training.max_texts) for label in (True, False)
     )
@@ -115,74 +74,6 @@ def _sample(labelled: DataFrame, training: Training) -> pa.Table:
     return sample.toArrow().sort_by("draw")
 
 
-def _index_words(*groups: pa.StringArray) -> tuple[pa.BinaryArray, list[_Occurrences]]:
-    """One vocabulary for several groups of texts, and the words of each group."""
-    split, vocabulary, indexed = _Splitter(), pa.nulls(0, pa.binary()), []
-    for texts in groups:
-        parts, sentences = [], 0
-        for block in text_blocks(texts, _BLOCK_BYTES):
-            letters, sentence, text = split(texts[block])
-            coded = pa.concat_arrays([vocabulary, letters]).dictionary_encode()
-            word = coded.indices[len(vocabulary) :].to_numpy()
-            parts.append(np.stack([word, sentence + sentences, text + block.start], dtype=np.int32))
-            vocabulary, sentences = coded.dictionary, sentences + sentence.max(initial=0)
-            release_memory()
-        indexed.append(_Occurrences(*np.concatenate(parts, axis=1)))
-    return vocabulary, indexed
-
-
-def _first_in_context(word: np.ndarray, size: int) -> np.ndarray:
-    """Whether each occurrence is the first of its word between just these neighbours."""
-    context = word.astype(np.int64)
-    for shift in (1, -1):
-        context *= size
-        context += np.roll(word, shift)
-    order, is_first = np.argsort(context, kind="stable"), np.zeros(len(word), bool)
-    context.sort()
-    is_first[order] = np.append(True, context[1:] != context[:-1])
-    return is_first
-
-
-def _witnesses(vocabulary: pa.BinaryArray, toxic: _Occurrences, clean: _Occurrences) -> np.ndarray:
-    """The words that make sentences toxic, most frequent first.
-
-    A toxic text holds at least one toxic sentence, but its label does not say which. Those sentences
-    are taken for toxic that hold a stem which clean texts all but lack, and which explains labels that
-    better stems leave open. A word counts once between the same neighbours, so copies add no evidence.
-    """
-    size, fresh = len(vocabulary), _first_in_context(toxic.word, len(vocabulary))
-    word, text = toxic.word[fresh], toxic.text[fresh]
-    odds = len(word) / len(clean.word)
-    in_toxic = np.bincount(word, minlength=size)
-    excess = in_toxic - _LEAST_LIFT * odds * np.bincount(clean.word, minlength=size)
-    beyond_chance, holders = np.log(size) / np.log1p(1 / odds), []
-    for number, letters in enumerate(_STEM_LETTERS):
-        beginnings = pc.binary_slice(vocabulary, 0, 4 * letters)
-        stem, length = beginnings.dictionary_encode().indices.to_numpy(), pc.binary_length(beginnings).to_numpy()
-        telling = ((np.bincount(stem, excess) >= beyond_chance)[stem] & (excess > 0))[word]
-        held = word[telling]
-        release_memory()
-        holders.append([stem[held] + np.int64(number * size), length[held], held, text[telling]])
-    found = _explaining_words(*np.concatenate(holders, axis=1))
-    return found[np.argsort(-in_toxic[found], kind="stable")]
-
-
-def _explaining_words(stem: np.ndarray, length: np.ndarray, word: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Greedily cover texts by the stems of their words, long ones first. Each stem halves the weight of its texts."""
-    _, first, stem = np.unique(stem, return_index=True, return_inverse=True)
-    unexplained, chosen = np.ones(text.max(initial=0) + 1), word[:0]
-    while len(stem):
-        stems, texts = np.divmod(np.unique(stem * len(unexplained) + text), len(unexplained))
-        gains = np.bincount(stems, unexplained[texts], len(first))
-        best = np.argmax((gains - _LEAST_GAIN) * length[first])
-        if gains[best] <= _LEAST_GAIN:
-            break
-        unexplained[texts[stems == best]] /= 2
-        chosen = np.union1d(chosen, word[stem == best])
-        stem, word, text = np.stack([stem, word, text])[:, ~np.isin(word, chosen)]
-    return chosen
-
-
 def _with_insertions(words: pa.BinaryArray) -> pa.BinaryArray:
     """Each word with a foreign letter put in, at each of a few places inside it."""
     foreign = "\N{REPLACEMENT CHARACTER}".encode("utf-32-le")
@@ -190,7 +81,7 @@ def _with_insertions(words: pa.BinaryArray) -> pa.BinaryArray:
     return pa.array([word[:at] + foreign + word[at:] for word, at in places], pa.binary())
 
 
-def _worst_per_sentence(clean: _Occurrences, margins: np.ndarray) -> np.ndarray:
+def _worst_per_sentence(clean: Occurrences, margins: np.ndarray) -> np.ndarray:
     """The distinct words that give the sentences their margins, highest first."""
     starts, own = run_starts(clean.sentence), margins.astype(np.float32)[clean.word]
     is_worst = own == np.repeat(np.maximum.reduceat(own, starts), np.diff(starts, append=len(own)))
@@ -199,7 +90,7 @@ def _worst_per_sentence(clean: _Occurrences, margins: np.ndarray) -> np.ndarray:
 
 
 def _fit_sentences(
-    vocabulary: pa.BinaryArray, insults: np.ndarray, clean: _Occurrences, training: Training
+    vocabulary: pa.BinaryArray, insults: np.ndarray, clean: Occurrences, training: Training
 ) -> tuple[KernelMachine, np.ndarray]:
     """Put the witnesses of toxic sentences above the margin, and the worst word of each clean one below it.
 
@@ -248,8 +139,8 @@ def _calibrate(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
 def _fit(toxic_texts: pa.StringArray, clean_texts: pa.StringArray, training: Training) -> ToxicityModel:
     flags_nothing = KernelMachine(training.kernel, pa.nulls(0, pa.binary()), np.empty(0), -1.0)
     if len(toxic_texts) and len(clean_texts):
-        vocabulary, (toxic, clean) = _index_words(toxic_texts, clean_texts)
-        if len(toxic.word) and len(clean.word) and len(insults := _witnesses(vocabulary, toxic, clean)):
+        vocabulary, (toxic, clean) = index_words(toxic_texts, clean_texts)
+        if len(toxic.word) and len(clean.word) and len(insults := find_witnesses(vocabulary, toxic, clean)):
             machine, margins = _fit_sentences(vocabulary, insults, clean, training)
             evidence = (_evidence(margins[each.word], each.text) for each in (toxic, clean))
             return ToxicityModel(machine, _calibrate(*evidence))
@@ -269,7 +160,7 @@ def train_toxicity(
 class _Scorer:
     def __init__(self, model: ToxicityModel):
         margins = model.machine.margin_function()
-        self._split, self._calibration = _Splitter(), model.calibration
+        self._split, self._calibration = SentenceSplitter(), model.calibration
         self._margins = WordCache(lambda words: pa.array(margins(words)), pa.float64(), max_bytes=24 << 20)
 
     def __call__(self, texts: pa.StringArray) -> pa.DoubleArray:
