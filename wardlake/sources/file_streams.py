@@ -11,6 +11,8 @@ _ANY_AGE = "365000d"
 # A large backlog is taken in several batches, so that a stop costs at most one.
 _BATCH_BYTES = 512 << 30
 
+_PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
 _SETTINGS = {
     # Weighing every small file as 4 MiB, as Spark does, leaves the large ones to too few tasks.
     "spark.sql.files.openCostInBytes": "256k",
@@ -36,4 +38,6 @@ def stream_reader(spark: SparkSession) -> DataStreamReader:
     if spark.sparkContext.master.startswith("local"):
         # State partitions are never merged at run time, and the default of 200 swamps one machine.
         settings["spark.sql.shuffle.partitions"] = cores
+        # On a local disk, the default manager starts several shell commands for each file of saved progress.
+        settings["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
     return session_preferring(spark, settings).readStream.options(maxFileAge=_ANY_AGE, maxBytesPerTrigger=_BATCH_BYTES)
