@@ -67,7 +67,7 @@ def test_repaired_rows_compete_under_their_own_time_and_a_second_repair_changes_
     load = SilverLoad(lake, bundled_spec("encounters"), staged(spark, "encounters", *rows), ["row_id"]).update()
     outcomes = [("newer", "repaired"), ("older", "repaired"), ("ambiguous", "ambiguous"), ("unknown", "unknown")]
     for _ in range(2):
-        assert_rows(integrity.repair_quarantine(load, evidence).select("encounter_id", "status"), outcomes)
+        assert_rows(integrity.repair_quarantine(load, load.rows, evidence).select("encounter_id", "status"), outcomes)
         assert_rows(lake.read("encounters").select("patient_id", "description"), [("p", "wins")] * 2)
     assert_rows(lake.read("encounters_repairs").select("encounter_id", "status"), outcomes)
     assert lake.read("encounters_quarantine").count() == 5

@@ -7,8 +7,10 @@ from wardlake.concurrency import map_concurrently
 from wardlake.functions.columns import first_that_applies, is_true, names_where
 from wardlake.functions.provenance import PROVENANCE, ROW_ID, STAGED_ORDER
 from wardlake.functions.time import utc_date
+from wardlake.operators.expectations import admitted
 from wardlake.operators.frames import union_all, where_present
 from wardlake.operators.joins import broadcast_if_small, lookup, orphans
+from wardlake.operators.versions import latest
 from wardlake.plans.upserts import stream_to_silver
 from wardlake.sources.datasets import current_rows, read_current, read_source_specs, read_stage
 from wardlake.sources.scratch import materialize
@@ -100,7 +102,7 @@ def quarantine_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def repair_quarantine(load: SilverLoad, evidence: DataFrame) -> DataFrame:
+def repair_quarantine(load: SilverLoad, staged: DataFrame, evidence: DataFrame) -> DataFrame:
     """Upsert the quarantined encounters whose patient can be recovered into the current table.
 
     A patient is recovered if the (encounter_id, patient_id) rows of the evidence name exactly one.
@@ -108,7 +110,8 @@ def repair_quarantine(load: SilverLoad, evidence: DataFrame) -> DataFrame:
     patient, with `candidate_count`, `status` and the recovered `patient_id`.
 
     The quarantine stays the record of what was rejected, so doing this again gives the same result.
-    What became of its rows is stored as `<name>_repairs`.
+    What became of its rows is stored as `<name>_repairs`. The encounters in question are worked out anew
+    from their `staged` rows, which takes back an earlier repair that newer evidence contradicts.
     """
     key = ["encounter_id"]
     lost = load.quarantine.read().where("patient_id IS NULL AND encounter_id IS NOT NULL")
@@ -123,7 +126,9 @@ def repair_quarantine(load: SilverLoad, evidence: DataFrame) -> DataFrame:
     }
     found = lookup(lost, candidates, key).withColumns(findings).drop("named", "first")
     examined = load.flow.lake.store(f"{load.spec.name}_repairs", found)
-    load.table.merge(load.as_stored(load.without_withdrawn(examined.where("status = 'repaired'"))))
+    valid = lookup(admitted(staged, load.spec.rules), wanted, key, "left_semi")
+    contenders = load.as_stored(load.without_withdrawn(union_all([valid, examined.where("status = 'repaired'")])))
+    load.table.revise(examined, lambda _: latest(contenders, key, load.table.definition.order))
     return examined
 
 
@@ -134,7 +139,7 @@ def quarantine_repair(spark: SparkSession, data_dir: str, output_root: str | Non
         read_stage(spark, data_dir, entity).select(F.col(link).alias("encounter_id"), "patient_id")
         for entity, link in {"encounters": "encounter_id", **ENCOUNTER_LINKS}.items()
     )
-    examined = repair_quarantine(load, evidence)
+    examined = repair_quarantine(load, read_stage(spark, data_dir, "encounters"), evidence)
     current = load.table.stored_rows_for(examined).select(ROW_ID, F.lit(True).alias("is_current"))
     becomes_current = is_true(F.col("is_current")).alias("becomes_current")
     return examined.join(current, ROW_ID, "left").select(
