@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, records, save_tables, staged
 from wardlake.models import encounter_costs, patient_matching
+from wardlake.operators.versions import latest
 from wardlake.plans import identities, learned_checks
 from wardlake.sources.datasets import read_current, read_stage
 from wardlake.specs import STAGED_ENTITIES
@@ -58,8 +59,10 @@ SLIPS = {
 
 def test_duplicates_without_identity_numbers_are_found_and_look_alikes_are_not(spark, data_root, tmp_path):
     current, traits = read_current(spark, str(data_root / "sf0.1"), "patients"), list(patient_matching.TRAITS)
-    complete = current.dropna(subset=traits).where("day(birthdate) != 29").orderBy("patient_id")
-    people = iter(records(complete.select("patient_id", *traits).limit(550)))
+    complete = current.dropna(subset=traits).where("day(birthdate) != 29")
+    # One id per birth date, so that nobody gets both a twin and a copy without a first name, which would fit either.
+    different = latest(complete, ["birthdate"], ["patient_id"]).orderBy("patient_id")
+    people = iter(records(different.select("patient_id", *traits).limit(550)))
     copies = [
         person | slip(person) | {"patient_id": f"~{kind}/{person['patient_id']}"}
         for kind, slip in SLIPS.items()
@@ -76,7 +79,7 @@ def test_duplicates_without_identity_numbers_are_found_and_look_alikes_are_not(s
     found = Counter(patient_id.split("/")[0] for patient_id in {match.patient_id for match in right})
     assert {kind: found[f"~{kind}"] for kind in SLIPS if found[f"~{kind}"] < 45} == {}
     assert len(right) >= 0.95 * len(matches)
-    assert not any(match.patient_id.startswith(("~twin", "~placeholder")) for match in matches)
+    assert [match for match in matches if match.patient_id.startswith(("~twin", "~placeholder"))] == []
     numbers = {row[0]: row[1:4] for row in patient_matching.comparable_forms(patients).collect()}
     pairs = (zip(numbers[match.patient_id], numbers[match.matched_patient_id], strict=True) for match in matches)
     assert not any(own and own == other for pair in pairs for own, other in pair)
