@@ -180,7 +180,7 @@ class Table:
     def revise(self, wanted: DataFrame, change: Change, label: str | None = None) -> None:
         """Replace the stored rows whose key occurs in `wanted` by what `change` makes of them.
 
-        The other rows of their buckets are copied, and not shuffled as long as the keys are few.
+        The other rows of their buckets are set aside by a join, which is a broadcast as long as the keys are few.
         """
         keys = self._required_definition().keys
 
@@ -237,7 +237,10 @@ class Table:
         new, draft = old.successor(label, touched, lambda: self._scan_buckets(old).count()), self.folder.draft()
         changed = change(self._scan_buckets(old, old.holders.keys() - new.holders.keys()))
         placed = changed.select("*", new.bucket_of(self._definition_for(changed).keys))
-        placed.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(draft.uri)
+        if new.buckets > buckets.FEWEST_BUCKETS:
+            # Otherwise every task would write a small file into every bucket.
+            placed = placed.hint("rebalance", BUCKET)
+        placed.write.partitionBy(BUCKET).parquet(draft.uri)
         self._publish_version(draft, new)
 
     def _count_by_bucket(self, rows: DataFrame, version: Version) -> dict[int, int]:
