@@ -87,7 +87,10 @@ class OrderMinHash:
         return _let(_let(kmers, _number_occurrences), self._signature)
 
     def likeness(self, left: Column, right: Column) -> Column:
-        """The share of tuples on which two fingerprints agree."""
+        """An estimate of the share of k-mers that two texts have in common and in the same order.
+
+        A tuple agrees only if all its k-mers do, so this is a root of the share of tuples that agree.
+        """
 
         def agreements(both: Column) -> Column:
             def agrees(start: Column) -> Column:
@@ -95,7 +98,8 @@ class OrderMinHash:
 
             return F.size(F.filter(F.sequence(F.lit(1), F.lit(self.tuples * _DIGITS), F.lit(_DIGITS)), agrees))
 
-        return _let(F.array(left, right).cast("array<binary>"), agreements) / self.tuples
+        agreeing = _let(F.array(left, right).cast("array<binary>"), agreements) / self.tuples
+        return F.pow(agreeing, 1 / self.tuple_size)
 
     def _kmers(self, tokens: Column) -> Column:
         def kmer(position: Column) -> Column:
