@@ -73,7 +73,8 @@ def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark, keyed, frame, monk
     keyed.merge(frame(("1", "newer", 6)))
     assert sorted(keyed.version().holders.values()) == [1, 1, 1, 2]
     assert len(keyed.obsolete_folders()) == 1
-    assert len(keyed.stored_rows_for(frame(("1", None, None))).inputFiles()) == 2
+    read = keyed.stored_rows_for(frame(("1", None, None))).inputFiles()
+    assert len({Path(file).parent for file in read if buckets.BUCKET in file}) == 1
     keyed.merge(frame(("2", "older", 4), (None, "new", 1)))
     assert keyed.read().count() == 2001
     assert_rows(keyed.read().where("length(value) < 32"), [("1", "newer"), (None, "new")])
