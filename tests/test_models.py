@@ -94,6 +94,26 @@ def test_a_crowded_block_costs_linear_work(spark):
     assert compared.count() < 60 * len(crowd)
 
 
+def test_a_pair_that_differs_in_one_trait_is_compared_however_common_its_names_are(spark):
+    person = {"first": "Maria", "last": "Garcia", "birthdate": date(1980, 5, 5), "birthplace": "Lowell"}
+    namesakes = [
+        person | {"patient_id": f"{name} {n}", name: f"N{n}", "birthplace": f"Town{n}"}
+        for name in ("first", "last")
+        for n in range(100)
+    ]
+    changes = {
+        "~initial": {"first": "Zaria"},
+        "~married": {"last": "Zimmer"},
+        "~date": {"birthdate": date(1981, 6, 6)},
+        "~place": {"birthplace": "Worcester"},
+    }
+    copies = [person | change | {"patient_id": kind} for kind, change in changes.items()]
+    patients = staged(spark, "patients", person | {"patient_id": "original"}, *namesakes, *copies)
+    forms = patient_matching.comparable_forms(patients)
+    compared = patient_matching.find_matches(forms, patient_matching.learn_weights(forms), min_probability=0)
+    assert {row.patient_id for row in compared.where("matched_patient_id = 'original'").collect()} == set(changes)
+
+
 def test_files_with_faults_that_no_rule_names_stand_out(spark, data_root, tmp_path):
     tables = {f"{name}_stage": read_stage(spark, str(data_root / "sf0.01"), name) for name in STAGED_ENTITIES}
     visits = tables["encounters_stage"]

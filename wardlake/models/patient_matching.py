@@ -3,7 +3,8 @@
 Matching by name follows Fellegi and Sunter, "A Theory for Record Linkage" (1969). Records that are alike
 in every trait become one profile, so placeholders cost no more than one person. Profiles meet in blocks
 under several independent keys, each of which survives a different kind of slip. Inside a block they are
-sorted and compared with their neighbours, so the work stays linear however large a block is.
+sorted and compared with their neighbours, so the work stays linear however large a block is. Profiles
+that differ in just one trait also meet in a block of the other three, where no mere namesake comes between.
 """
 
 import math
@@ -114,7 +115,11 @@ def learn_weights(forms: DataFrame) -> MatchWeights:
 
 
 def _blocks() -> Column:
-    """A profile's block keys: its birth date with either name less any one letter, or both names with less."""
+    """A profile's block keys.
+
+    These are its birth date with either name less any one letter, both names with a part of that date,
+    and all traits but any one. Only in the last kind does a missing value agree with another.
+    """
 
     def key(*parts: Column | str) -> Column:
         return F.when(~any_of(map(F.isnull, parts)), F.xxhash64(*parts))
@@ -125,10 +130,12 @@ def _blocks() -> Column:
 
         return F.transform(F.sequence(F.lit(1), F.zeroifnull(F.length(name)) + 1), without_letter)
 
+    def all_but(left_out: str) -> Column:
+        return F.xxhash64(F.lit(f"without {left_out}"), *(trait for trait in TRAITS if trait != left_out))
+
     year, month, day = (part("birthdate") for part in (F.year, F.month, F.day))
-    with_both_names = ([month, day], [year], ["birthplace"])
-    by_names = F.array(*(key(F.lit(kind), "first", "last", *rest) for kind, rest in enumerate(with_both_names)))
-    return F.array_distinct(F.array_compact(F.concat(with_birth_date("first"), with_birth_date("last"), by_names)))
+    exact = F.array(key("first", "last", month, day), key("first", "last", year), *map(all_but, TRAITS))
+    return F.array_distinct(F.array_compact(F.concat(with_birth_date("first"), with_birth_date("last"), exact)))
 
 
 def _candidates(forms: DataFrame, neighbours: int) -> DataFrame:
