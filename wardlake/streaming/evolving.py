@@ -51,18 +51,20 @@ def ingest_evolving(lake: Lake, landing_root: str, entity: str, full_refresh: bo
             records = with_file_columns(lines, files, ["file"])
             fits = F.col("width").eqNullSafe(F.col("expected"))
             is_misfit = ~fits & F.when(F.isnull("expected"), F.col("value") != "").otherwise(is_data_line())
-            values = (
-                csv.non_empty(csv.trimmed(F.get("fields", F.get("places", at)))).alias(column)
-                for at, column in enumerate(columns)
-            )
             set_aside.append(records.where(is_misfit).select(*stream.columns), label)
-            matched = records.where(fits & is_data_line()).select("file_metadata", "ingest_time", *values)
-            flow.append_and_log(bronze, matched, label)
+            flow.append_and_log(bronze, _in_columns(records.where(fits & is_data_line()), columns), label)
 
     flow.drain(stream, load)
     return bronze
 
 
+def _in_columns(records: DataFrame, columns: list[str]) -> DataFrame:
+    """Put the fields at `places` into the columns. They are trimmed as one array, which keeps a wide plan small."""
+    cells = F.transform("places", lambda place: csv.non_empty(csv.trimmed(F.get("fields", place))))
+    values = (F.col("cells")[at].alias(column) for at, column in enumerate(columns))
+    return evaluate_once(records, cells=cells).select("file_metadata", "ingest_time", *values)
+
+
 def _are_names(fields: Column) -> Column:
     data = F.size(F.filter(fields, lambda field: field.rlike(_DATA_VALUE)))
     return (data == 0) | (2 * data < F.size(F.array_remove(fields, "")))
