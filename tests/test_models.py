@@ -3,9 +3,10 @@
 import math
 from collections import Counter
 from datetime import date
-from itertools import islice
+from itertools import islice, product
 from statistics import mean, median
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, records, save_tables, staged
@@ -85,13 +86,42 @@ def test_duplicates_without_identity_numbers_are_found_and_look_alikes_are_not(s
     assert not any(own and own == other for pair in pairs for own, other in pair)
 
 
-def test_a_crowded_block_costs_linear_work(spark):
+def test_a_crowded_block_costs_linear_work_unless_its_pairs_qualify(spark):
     crowd = [
         {"patient_id": f"p{n}", "first": f"Baby{n}", "last": "Doe", "birthdate": date(1900, 1, 1)} for n in range(1000)
     ]
     forms = patient_matching.comparable_forms(staged(spark, "patients", *crowd))
-    compared = patient_matching.find_matches(forms, patient_matching.learn_weights(forms), min_probability=0)
-    assert compared.count() < 60 * len(crowd)
+    weights = patient_matching.learn_weights(forms)
+    assert patient_matching.find_matches(forms, weights, min_probability=0).count() == math.comb(len(crowd), 2)
+    assert patient_matching._candidates(forms, weights, min_probability=0.5).count() == 0
+
+
+@pytest.fixture(scope="module")
+def crowded_block(spark):
+    """Several hundred made-up people who differ only by first name, weighed as a part of a large table."""
+    family = {"last": "Okafor", "birthdate": date(1900, 1, 1), "birthplace": "Lowell"}
+    between = map("".join, product("DFGHJ", ("al", "em", "ir", "os", "ut"), ("ba", "ke", "li", "no"), "dlmr"))
+    people = [family | {"patient_id": str(name), "first": name} for name in (None, "Catharine", *between, "Katherine")]
+    forms = patient_matching.comparable_forms(staged(spark, "patients", *people))
+    return forms, patient_matching.learn_weights(forms)._replace(patients=10_000_000)
+
+
+def test_duplicates_are_found_however_many_names_sort_between_them(crowded_block):
+    pairs = {match[:2] for match in patient_matching.find_matches(*crowded_block).collect()}
+    assert {("Katherine", "Catharine"), ("None", "Katherine")} <= pairs
+
+
+@pytest.mark.parametrize("patients", [30_000, 10_000_000])
+def test_a_crowded_block_gives_the_same_matches_as_scoring_every_pair(crowded_block, patients):
+    forms, weights = crowded_block[0], crowded_block[1]._replace(patients=patients)
+    counted = patient_matching._with_counts(forms)
+    own, other = (counted.select(F.struct("*").alias(side)) for side in ("own", "other"))
+    pairs = patient_matching._compared(own.crossJoin(other).where("own.patient_id > other.patient_id"))
+    scored = pairs.select("own.patient_id", "other.patient_id", patient_matching._probability(weights)).collect()
+    for threshold in (0.5, max(pair[2] for pair in scored)):
+        expected = sorted(pair[:3] for pair in scored if pair[2] >= threshold)
+        matches = patient_matching.find_matches(forms, weights, threshold).collect()
+        assert expected and sorted(match[:3] for match in matches) == expected
 
 
 def test_a_pair_that_differs_in_one_trait_is_compared_however_common_its_names_are(spark):

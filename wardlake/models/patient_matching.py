@@ -2,9 +2,9 @@
 
 Matching by name follows Fellegi and Sunter, "A Theory for Record Linkage" (1969). Records that are alike
 in every trait become one profile, so placeholders cost no more than one person. Profiles meet in blocks
-under several independent keys, each of which survives a different kind of slip. Inside a block they are
-sorted and compared with their neighbours, so the work stays linear however large a block is. Profiles
-that differ in just one trait also meet in a block of the other three, where no mere namesake comes between.
+under several independent keys, each of which survives a different kind of slip. Every pair of a block that
+is probable enough is found. A profile leaves a block only if the counts of its values prove that it has no
+such partner there. All others are compared pair by pair, in tiles of bounded size that any task can take.
 """
 
 import math
@@ -18,7 +18,6 @@ from wardlake.functions.columns import any_of, first_that_applies, is_true
 from wardlake.operators.frames import union_all
 from wardlake.operators.graphs import link_to_least
 from wardlake.operators.joins import lookup
-from wardlake.operators.ordered import number_rows
 from wardlake.sources.scratch import materialize
 
 IDENTITY_NUMBERS = ("ssn", "drivers", "passport")
@@ -38,6 +37,9 @@ _ASSUMED_LINKS = 20
 _LEAST_DUPLICATE_RATE = 0.02
 _TWIN_RATE = 0.015
 
+_DIGITS = 6
+_TILE_SIDE = 256
+
 
 class MatchWeights(NamedTuple):
     """How many other ids a patient has on average, and how often such ids agree at each level of a trait."""
@@ -86,17 +88,23 @@ def _date_levels(own: Column, other: Column) -> dict[str, Column]:
     }
 
 
-def _compared(links: DataFrame, forms: DataFrame) -> DataFrame:
-    """Add both ends of each link as `own` and `other`, and each trait's level; null if either value is missing."""
+def _with_ends(links: DataFrame, forms: DataFrame) -> DataFrame:
+    """Both ends of each link, as `own` and `other`."""
+    for end, side in (("node", "own"), ("least", "other")):
+        links = lookup(links, forms.select(F.col("patient_id").alias(end), F.struct("*").alias(side)), [end])
+    return links.select("own", "other")
+
+
+def _compared(pairs: DataFrame) -> DataFrame:
+    """Add the level at which `own` and `other` agree in each trait; null if either value is missing."""
 
     def level(trait: str) -> Column:
         own, other = F.col(f"own.{trait}"), F.col(f"other.{trait}")
         near = _date_levels(own, other) if trait == "birthdate" else _text_levels(own, other)
         return first_that_applies({"same": own == other, **near, "different": own != other})
 
-    for end, side in (("node", "own"), ("least", "other")):
-        links = lookup(links, forms.select(F.col("patient_id").alias(end), F.struct("*").alias(side)), [end])
-    return links.withColumns({trait: level(trait) for trait in TRAITS})
+    # A generator keeps later filters from working a level out anew wherever they mention it.
+    return pairs.select("*", F.inline(F.array(F.struct(*(level(trait).alias(trait) for trait in TRAITS)))))
 
 
 def learn_weights(forms: DataFrame) -> MatchWeights:
@@ -107,7 +115,7 @@ def learn_weights(forms: DataFrame) -> MatchWeights:
         tallies = {level: F.count_if(F.col(trait) == level) + assumed[level] * _ASSUMED_LINKS for level in LEVELS}
         return F.struct(*((tally / (F.count(trait) + _ASSUMED_LINKS)).alias(level) for level, tally in tallies.items()))
 
-    pairs = _compared(identity_links(forms).distinct(), forms)
+    pairs = _compared(_with_ends(identity_links(forms).distinct(), forms))
     known = pairs.agg(F.count("*").alias("links"), *(shares(trait).alias(trait) for trait in TRAITS)).first()
     patients = max(forms.count(), 1)
     rate = max(known.links / patients, _LEAST_DUPLICATE_RATE)
@@ -138,17 +146,8 @@ def _blocks() -> Column:
     return F.array_distinct(F.array_compact(F.concat(with_birth_date("first"), with_birth_date("last"), exact)))
 
 
-def _candidates(forms: DataFrame, neighbours: int) -> DataFrame:
-    """Links from each id to the least of its profile, and between the least ids of neighbouring profiles."""
-    members = forms.select(F.col("patient_id").alias("node"), *TRAITS)
-    profiles = members.groupBy(*TRAITS).agg(F.min("node").alias("node"))
-    blocked = materialize(profiles.withColumn("block", F.explode(_blocks())))
-    shared = lookup(blocked, blocked.groupBy("block").count().where("count > 1"), ["block"], "left_semi")
-    lined_up = number_rows(shared, ["block", *TRAITS]).select("block", "position", "node")
-    following = F.explode(F.sequence(F.col("position") + 1, F.col("position") + neighbours)).alias("position")
-    pairs = lined_up.select("block", following, F.col("node").alias("partner")).join(lined_up, ["block", "position"])
-    ordered = pairs.select(F.greatest("node", "partner").alias("node"), F.least("node", "partner").alias("least"))
-    return union_all([ordered.distinct(), link_to_least(members, "node", list(TRAITS)).select("node", "least")])
+def _chances(trait: str) -> Mapping[str, float]:
+    return _CHANCE_OF_DATES if trait == "birthdate" else _CHANCE_OF_TEXTS
 
 
 def _probability(weights: MatchWeights) -> Column:
@@ -159,31 +158,95 @@ def _probability(weights: MatchWeights) -> Column:
 
     def by_chance(trait: str) -> Column:
         commonness = F.greatest(f"own.{trait}_count", f"other.{trait}_count") / weights.patients
-        return F.greatest(by_level(trait, _CHANCE_OF_DATES if trait == "birthdate" else _CHANCE_OF_TEXTS), commonness)
+        return F.greatest(by_level(trait, _chances(trait)), commonness)
 
     first_name, *family = (by_level(trait, weights.agreement[trait]) for trait in TRAITS)
     duplicates = weights.duplicate_rate * first_name * math.prod(family)
     twins = _TWIN_RATE * by_chance("first") * math.prod(family)
     strangers = weights.patients * math.prod(map(by_chance, TRAITS))
-    return F.round(duplicates / (duplicates + twins + strangers), 6)
+    return F.round(duplicates / (duplicates + twins + strangers), _DIGITS)
 
 
-def find_matches(
-    forms: DataFrame, weights: MatchWeights, min_probability: float = 0.5, neighbours: int = 20
-) -> DataFrame:
-    """Link patients to lesser ids that are probably the same person, and with which they share no identity number.
+def _highest_probability(weights: MatchWeights) -> Column:
+    """A bound on `_probability` between a profile and any other of its block.
 
-    Common names and placeholder values prove little, and a missing value counts neither way.
+    Each trait is taken at the level that speaks least for chance, or as missing. A partner's counts can only
+    add to that chance, and a value can be the same only if it recurs in the block.
     """
+
+    def least_odds(trait: str) -> Column:
+        commonness = F.col(f"{trait}_count") / weights.patients
+        odds = {
+            level: F.try_divide(F.greatest(F.lit(_chances(trait)[level]), commonness), F.lit(share))
+            for level, share in weights.agreement[trait].items()
+        }
+        odds["same"] = F.when(F.col(f"{trait}_in_block") > 1, odds["same"])
+        return F.least(F.lit(1.0), F.when(F.isnotnull(trait), F.least(*odds.values())))
+
+    twins, strangers = _TWIN_RATE * least_odds("first"), weights.patients * math.prod(map(least_odds, TRAITS))
+    return weights.duplicate_rate / (weights.duplicate_rate + twins + strangers) + 10**-_DIGITS
+
+
+def _block_members(counted: DataFrame, weights: MatchWeights, min_probability: float) -> DataFrame:
+    """Each `profile`, as the row of its least id, with every `block` in which it may have a match."""
+    profiles = counted.groupBy(*TRAITS).agg(F.min_by(F.struct("*"), "patient_id").alias("profile")).select("profile.*")
+    blocked = materialize(profiles.withColumn("block", F.explode(_blocks())))
+    members = shared = materialize(
+        lookup(blocked, blocked.groupBy("block").count().where("count > 1"), ["block"], "left_semi")
+    )
+    for trait in TRAITS:
+        recurring = shared.groupBy("block", trait).count().where("count > 1")
+        members = lookup(members, recurring.withColumnRenamed("count", f"{trait}_in_block"), ["block", trait])
+    hopeful = members.where(_highest_probability(weights) >= min_probability)
+    return materialize(hopeful.select("block", F.struct(*counted.columns).alias("profile")))
+
+
+def _pairs_in_blocks(members: DataFrame) -> DataFrame:
+    """Any two profiles of a block, as `own` and `other`. A block is dealt into lots, and two lots make a tile."""
+    sized = lookup(members, members.groupBy("block").count().where("count > 1"), ["block"], "inner")
+    lots, tile = F.ceil(F.col("count") / _TILE_SIDE), ["block", "own_lot", "other_lot"]
+
+    def side(name: str, opposite: str) -> DataFrame:
+        copies = sized.select(
+            "block",
+            F.col("profile").alias(name),
+            F.pmod(F.xxhash64("profile.patient_id"), lots).alias(f"{name}_lot"),
+            F.explode(F.sequence(F.lit(0), lots - 1)).alias(f"{opposite}_lot"),
+        )
+        # A tile is small but stands for much work, which adaptive execution would bunch up.
+        return copies.repartition(members.sparkSession.sparkContext.defaultParallelism, *tile)
+
+    met = side("own", "other").join(side("other", "own").hint("merge"), tile)
+    return met.where(F.col("own.patient_id") > F.col("other.patient_id")).select("own", "other")
+
+
+def _with_counts(forms: DataFrame) -> DataFrame:
+    """Add how many patients have the same value, for each trait."""
     counted = forms
     for trait in TRAITS:
         counted = lookup(counted, forms.groupBy(trait).agg(F.count("*").alias(f"{trait}_count")), [trait])
-    compared = _compared(_candidates(forms, neighbours), materialize(counted))
+    return materialize(counted)
+
+
+def _candidates(forms: DataFrame, weights: MatchWeights, min_probability: float) -> DataFrame:
+    """Each id with the least of its profile, and the least ids of two profiles once for each block they share."""
+    counted = _with_counts(forms)
+    alike = link_to_least(forms.select(F.col("patient_id").alias("node"), *TRAITS), "node", list(TRAITS))
+    return union_all([_pairs_in_blocks(_block_members(counted, weights, min_probability)), _with_ends(alike, counted)])
+
+
+def find_matches(forms: DataFrame, weights: MatchWeights, min_probability: float = 0.5) -> DataFrame:
+    """Link patients to lesser ids that are probably the same person, and with which they share no identity number.
+
+    Common names and placeholder values prove little, and a missing value counts neither way. Pairs are scored
+    where they are formed, so only matches are shuffled.
+    """
+    compared = _compared(_candidates(forms, weights, min_probability))
     shares_number = any_of(is_true(F.col(f"own.{name}") == F.col(f"other.{name}")) for name in IDENTITY_NUMBERS)
-    scored = materialize(compared.where(~shares_number)).withColumn("probability", _probability(weights))
-    return scored.where(F.col("probability") >= min_probability).select(
-        F.col("node").alias("patient_id"),
-        F.col("least").alias("matched_patient_id"),
-        "probability",
+    scored = compared.where(~shares_number).select(
+        F.col("own.patient_id").alias("patient_id"),
+        F.col("other.patient_id").alias("matched_patient_id"),
+        _probability(weights).alias("probability"),
         *(F.col(trait).alias(f"{trait}_agreement") for trait in TRAITS),
     )
+    return scored.where(F.col("probability") >= min_probability).distinct()
