@@ -68,6 +68,24 @@ def test_disguised_insults_are_found_in_texts_of_any_length(spark, model):
     assert [row.predicted for row in scored] == [1] * 9 + [0] * 2
 
 
+def test_an_insult_is_found_wherever_spaces_split_it(spark, model):
+    split = [f"{insult[:at]} {insult[at:]}" for insult in INSULTS for at in range(1, len(insult))]
+    texts = [f"with {insult} ahead" for insult in (*split, "ni tw it", "nu mb sk ul l")]
+    assert score_toxicity(documents(spark, list(enumerate(texts))), model).where("predicted = 0").collect() == []
+
+
+def test_phrases_of_ordinary_words_are_learned_and_ordinary_runs_stay_harmless(spark):
+    draw, phrases = random.Random(2), ["pond scum", "waste of space"]
+    ordinary, rows = [*HARMLESS[:40], *" ".join(phrases).split(), "ni tw it"], []
+    for number in range(900):
+        words = draw.sample(ordinary, 8) + [draw.choice([*phrases, "nitwit"])] * (number % 4 == 0)
+        rows.append((" ".join(draw.sample(words, len(words))) + ".", int(number % 4 == 0)))
+    model = train_toxicity(make_frame(spark, rows, "text string, toxic int"), Training(landmarks=128))
+    texts = ["such pond scum", "a waste of space", "nitwit", "scum of pond", "a pond. Scum", "space waste", "ni tw it"]
+    scored = score_toxicity(documents(spark, list(enumerate(texts))), model).orderBy("doc_id").collect()
+    assert [row.predicted for row in scored] == [1] * 3 + [0] * 4
+
+
 def test_odd_rows_are_scored_and_kept_unchanged(spark, odd_docs, no_docs, model):
     scored = score_toxicity(odd_docs, model).collect()
     assert len(scored) == len(ODD_ROWS) and all(0 <= row.score <= 1 for row in scored)

@@ -3,7 +3,8 @@
 A sentence has the margin of its worst word, as in the multiple-instance machine of Andrews et al.
 (2002), and a document that of its worst sentence, so an insult is not diluted by a long text. How much
 a lone insult counts is learned from the labels. The kernel tolerates inserted and missing letters. Other
-characters inside a word are skipped, and letters that are spaced out are read as one word.
+characters inside a word are skipped, and letters that are spaced out are read as one word. So are
+neighbouring words that spell an insult, which may be a phrase of ordinary words.
 
 Every row is scored by its whole text alone, so ids and repeated rows play no part. A null text, or
 one without a letter, scores 0. Training leaves out null labels and texts, counts a repeated text once,
@@ -21,11 +22,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.llm.arrays import run_starts
+from wardlake.llm.phrases import Phrasebook
 from wardlake.llm.rows import text_or_empty
 from wardlake.llm.sentences import Occurrences, SentenceSplitter, index_words
 from wardlake.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
 from wardlake.llm.tasks import map_texts, release_memory, text_blocks
-from wardlake.llm.witnesses import find_witnesses
+from wardlake.llm.witnesses import compile_phrasebook, find_phrases, find_witnesses
 from wardlake.llm.words import WordCache
 from wardlake.operators.frames import union_all
 from wardlake.sources.scratch import materialize
@@ -55,10 +57,11 @@ class Training:
 
 
 class ToxicityModel(NamedTuple):
-    """The machine, and the weights that turn a text's margins into a probability."""
+    """The machine, the weights that turn a text's margins into a probability, and the runs to read as a word."""
 
     machine: KernelMachine
     calibration: np.ndarray
+    phrasebook: Phrasebook = Phrasebook()
 
 
 def _sample(labelled: DataFrame, training: Training) -> pa.Table:
@@ -137,14 +140,22 @@ def _calibrate(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
 
 
 def _fit(toxic_texts: pa.StringArray, clean_texts: pa.StringArray, training: Training) -> ToxicityModel:
-    flags_nothing = KernelMachine(training.kernel, pa.nulls(0, pa.binary()), np.empty(0), -1.0)
-    if len(toxic_texts) and len(clean_texts):
-        vocabulary, (toxic, clean) = index_words(toxic_texts, clean_texts)
-        if len(toxic.word) and len(clean.word) and len(insults := find_witnesses(vocabulary, toxic, clean)):
-            machine, margins = _fit_sentences(vocabulary, insults, clean, training)
-            evidence = (_evidence(margins[each.word], each.text) for each in (toxic, clean))
-            return ToxicityModel(machine, _calibrate(*evidence))
-    return ToxicityModel(flags_nothing, np.array(_DEFAULT_CALIBRATION))
+    empty_machine = KernelMachine(training.kernel, pa.nulls(0, pa.binary()), np.empty(0), -1.0)
+    flags_nothing = ToxicityModel(empty_machine, np.array(_DEFAULT_CALIBRATION))
+    if not (len(toxic_texts) and len(clean_texts)):
+        return flags_nothing
+    vocabulary, (toxic, clean) = index_words(toxic_texts, clean_texts)
+    if not (len(toxic.word) and len(clean.word)):
+        return flags_nothing
+    words = find_witnesses(vocabulary, toxic, clean)
+    coded = pa.concat_arrays([vocabulary, find_phrases(vocabulary, toxic, clean, words)]).dictionary_encode()
+    phrases, vocabulary = coded.indices[len(vocabulary) :].to_numpy(), coded.dictionary
+    if not len(insults := np.append(words, np.setdiff1d(phrases, words))):
+        return flags_nothing
+    machine, margins = _fit_sentences(vocabulary, insults, clean, training)
+    phrasebook = compile_phrasebook(vocabulary.take(insults), margins[insults], vocabulary, toxic, clean)
+    evidence = (_evidence(phrasebook.raised(margins, vocabulary, each), each.text) for each in (toxic, clean))
+    return ToxicityModel(machine, _calibrate(*evidence), phrasebook)
 
 
 def train_toxicity(
@@ -160,12 +171,14 @@ def train_toxicity(
 class _Scorer:
     def __init__(self, model: ToxicityModel):
         margins = model.machine.margin_function()
-        self._split, self._calibration = SentenceSplitter(), model.calibration
+        self._split, self._calibration, self._phrasebook = SentenceSplitter(), model.calibration, model.phrasebook
         self._margins = WordCache(lambda words: pa.array(margins(words)), pa.float64(), max_bytes=24 << 20)
 
     def __call__(self, texts: pa.StringArray) -> pa.DoubleArray:
         words = self._split(texts)
-        scores, evidence = np.zeros(len(texts)), _evidence(self._margins(words.letters).to_numpy(), words.text)
+        in_order = Occurrences(np.arange(len(words.letters)), words.sentence, words.text)
+        margins = self._phrasebook.raised(self._margins(words.letters).to_numpy(), words.letters, in_order)
+        scores, evidence = np.zeros(len(texts)), _evidence(margins, words.text)
         scores[words.text[run_starts(words.text)]] = _logistic(evidence @ self._calibration)
         return pa.array(scores)
 

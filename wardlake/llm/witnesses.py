@@ -1,9 +1,12 @@
-"""Work out which sentences of toxic texts are the toxic ones, and by which word: their witness."""
+"""Work out which sentences of toxic texts are the toxic ones, and by which word or phrase: their witness."""
+
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from wardlake.llm.phrases import Phrasebook, Runs, all_runs, runs_spelling, spell
 from wardlake.llm.sentences import LONGEST_WORD, Occurrences
 from wardlake.llm.tasks import release_memory
 
@@ -49,6 +52,45 @@ def find_witnesses(vocabulary: pa.BinaryArray, toxic: Occurrences, clean: Occurr
     return found[np.argsort(-in_toxic[found], kind="stable")]
 
 
+def _counts(keys: np.ndarray, among: np.ndarray) -> np.ndarray:
+    among = np.sort(among)
+    return np.searchsorted(among, keys, "right") - np.searchsorted(among, keys)
+
+
+def find_phrases(
+    vocabulary: pa.BinaryArray, toxic: Occurrences, clean: Occurrences, insults: np.ndarray
+) -> pa.BinaryArray:
+    """The runs of words that are witnesses for the toxic texts that hold no insult, each written as one word."""
+    is_open = ~np.isin(toxic.text, toxic.text[np.isin(toxic.word, insults)])
+    rest, odds = Occurrences(*(column[is_open] for column in toxic)), len(toxic.word) / len(clean.word)
+    seen = np.concatenate([runs.spelling for runs in chain([Runs()], all_runs(vocabulary, rest))])
+    seen.sort()
+    beyond_chance = np.log1p(len(seen)) / np.log1p(1 / odds)
+    repeats = max(int(beyond_chance) - 1, 1)
+    runs = runs_spelling(np.unique(seen[repeats:][seen[repeats:] == seen[:-repeats]]), vocabulary, rest)
+    neighbours = (rest.word.take(at, mode="wrap") for at in (runs.first - 1, runs.last + 1))
+    runs = runs.take(np.unique(np.stack([runs.spelling.view(np.int64), *neighbours]), axis=1, return_index=True)[1])
+    runs = runs.take(_counts(runs.spelling, runs.spelling) >= beyond_chance)
+    in_clean = _counts(runs.spelling, runs_spelling(np.unique(runs.spelling), vocabulary, clean).spelling)
+    runs = runs.take(_counts(runs.spelling, runs.spelling) - _LEAST_LIFT * odds * in_clean >= beyond_chance)
+    _, example, phrase = np.unique(runs.spelling, return_index=True, return_inverse=True)
+    chosen = runs.take(example[_explaining_words(phrase, np.ones(len(phrase)), phrase, rest.text[runs.first])])
+    spans = (rest.word[first : last + 1] for first, last in zip(chosen.first, chosen.last, strict=True))
+    return pa.array([b"".join(vocabulary.take(span).to_pylist()) for span in spans], pa.binary())
+
+
+def compile_phrasebook(
+    insults: pa.BinaryArray, margins: np.ndarray, vocabulary: pa.BinaryArray, toxic: Occurrences, clean: Occurrences
+) -> Phrasebook:
+    """List the insults, with the runs that spell one but are too frequent in clean texts to be witnesses."""
+    spellings, sizes = spell(insults)
+    order, longest, odds = np.argsort(spellings), int(sizes.max()), len(toxic.word) / len(clean.word)
+    in_toxic, in_clean = (runs_spelling(spellings, vocabulary, each, longest).form for each in (toxic, clean))
+    forms, counts = np.unique(in_clean, return_counts=True)
+    ordinary = forms[_counts(forms, in_toxic) <= _LEAST_LIFT * odds * counts]
+    return Phrasebook(spellings[order], margins[order], ordinary, longest)
+
+
 def _telling_stems(
     vocabulary: pa.BinaryArray, word: np.ndarray, text: np.ndarray, excess: np.ndarray, least_excess: float
 ) -> np.ndarray:
