@@ -62,6 +62,31 @@ def test_a_copy_has_the_same_bytes_and_time(volume, tmp_path, content):
     assert_rows(counts, [("y.csv", len(content.splitlines()), len(content))])
 
 
+def test_a_large_file_is_copied_and_counted_in_byte_ranges(volume, tmp_path, monkeypatch):
+    (tmp_path / "x.csv").write_bytes(CONTENT * 3)
+    join = file_tasks.join_parts
+
+    def join_several(store, drafts, batches):
+        for batch in batches:
+            assert all(store.open(part).size() < 2 * len(CONTENT) for part in batch["sources"][0].as_py())
+            yield from join(store, drafts, iter([batch]))
+
+    monkeypatch.setattr(file_tasks, "join_parts", join_several)
+    counts = files.copy_files(listed(volume).withColumn("file_path", F.lit("y.csv")), volume, volume, 20_000)
+    assert (tmp_path / "y.csv").read_bytes() == CONTENT * 3
+    assert_rows(counts, [("y.csv", 3 * len(LINES), 3 * len(CONTENT))])
+
+
+def test_parts_without_a_final_line_break_do_not_run_together(volume, tmp_path):
+    for number, content in enumerate([b"Id\na", b"Id\n", b"Id\nb", b"Id\n"]):
+        write_file(tmp_path / f"x.csv/part-{number}.csv", []).write_bytes(content)
+    whole = listed(volume)
+    copied = files.copy_files(whole.withColumn("file_path", F.lit("copied.csv")), volume, volume)
+    files.rewrite_files(whole.withColumn("file_path", F.lit("rewritten.csv")), volume, lambda lines: lines)
+    assert (tmp_path / "copied.csv").read_text() == (tmp_path / "rewritten.csv").read_text() == "Id\na\nb"
+    assert_rows(copied, [("copied.csv", 3, 6)])
+
+
 def test_a_folder_of_headed_parts_becomes_one_file_with_one_header(volume, tmp_path):
     for number, lines in enumerate([[], ["Id", "a"], ["Id"], ["Id", "b"], ["c"]]):
         write_file(tmp_path / f"x.csv/part-{number}.csv", lines)

@@ -9,7 +9,9 @@ import itertools
 import os
 import posixpath
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import shutil
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
@@ -170,32 +172,60 @@ def write_parts(store: Store, drafts: str, batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist([totals | {"source": draft}], DRAFTED)
 
 
-def join_parts(store: Store, drafts: str, batches: Batches) -> Batches:
-    """Put each `file_path` in place as one plain file, made of its drafted `sources` in order."""
-    for batch in batches:
-        for file in batch.to_pylist():
-            if not store.exists(file["file_path"]):
-                first, *others = file["sources"]
-                content = (chunk for part in file["sources"] for chunk in _whole_lines(store, part, part))
-                store.move(_write(store, drafts, content) if others else first, file["file_path"], file["micros"])
-        yield batch.select(WRITTEN.names)
+def _counted(content: Iterable[bytes], counts: dict) -> Iterator[bytes]:
+    for chunk in content:
+        counts["line_count"] += chunk.count(b"\n", 0, -1) + 1
+        counts["byte_count"] += len(chunk)
+        yield chunk
 
 
-def _counted(origin: Store, sources: Sequence[str], counts: dict) -> Iterator[bytes]:
-    is_unfinished = False
-    for chunk in itertools.chain.from_iterable(_whole_lines(origin, sources[0], source) for source in sources):
-        counts["line_count"] += chunk.count(b"\n", 0, -1) + 1
-        counts["byte_count"] += len(chunk) + is_unfinished
-        yield b"\n" + chunk if is_unfinished else chunk
-        is_unfinished = not chunk.endswith(b"\n")
+def copy_ranges(origin: Store, store: Store, drafts: str, batches: Batches) -> Batches:
+    """Copy the lines of each `RANGE` into a draft, and count what passes. An empty file has no `source`."""
+    for batch in batches:
+        parts = [part | dict.fromkeys(COUNTS, 0) for part in batch.to_pylist()]
+        for part in parts:
+            content = _whole_lines(origin, *(part[name] for name in RANGE)) if part["source"] else ()
+            part["source"] = _write(store, drafts, _counted(content, part))
+        yield pa.RecordBatch.from_pylist(parts, DRAFTED)
+
+
+def _missing_breaks(store: Store, parts: Sequence[str]) -> dict[str, bytes]:
+    """The parts that have content, each with what must follow it so that the next one begins on a new line."""
+    breaks = {}
+    for part in reversed(parts):
+        with store.open(part) as file:
+            if size := file.size():
+                breaks[part] = b"\n" if breaks and file.read_at(1, size - 1) != b"\n" else b""
+    return dict(reversed(breaks.items()))
+
+
+def _concatenate(store: Store, drafts: str, endings: Mapping[str, bytes]) -> str:
+    """Draft one file of parts and their endings. A mounted file system moves the bytes itself if it can."""
+    if store.connect is not fs.LocalFileSystem:
+        ended = (itertools.chain(_whole_lines(store, part, part), [ending]) for part, ending in endings.items())
+        return _write(store, drafts, itertools.chain.from_iterable(ended))
+    attempt = f"{drafts}/{uuid4().hex}"
+    with open(store.path(attempt), "wb") as sink:
+        for part, ending in endings.items():
+            with open(store.path(part), "rb", buffering=0) as source:
+                with suppress(AttributeError, OSError):
+                    while os.copy_file_range(source.fileno(), sink.fileno(), 1 << 30):
+                        pass
+                # This goes on from wherever the system stopped, so a lasting error is raised here.
+                shutil.copyfileobj(source, sink, _BUFFER_BYTES)
+            sink.write(ending)
+            sink.flush()
+    return attempt
 
 
-def copy_files(origin: Store, store: Store, drafts: str, batches: Batches) -> Batches:
-    """Copy the `sources` of each `file_path` into one plain file, and count what passes."""
+def join_parts(store: Store, drafts: str, batches: Batches) -> Batches:
+    """Put each `file_path` in place as one plain file, made of its drafted `sources` in order."""
     for batch in batches:
-        copies = [file | dict.fromkeys(COUNTS, 0) for file in batch.to_pylist()]
-        for file in copies:
-            attempt = _write(store, drafts, _counted(origin, file["sources"], file))
+        files = batch.to_pylist()
+        for file in files:
+            first, *others = file["sources"]
+            breaks = _missing_breaks(store, file["sources"]) if others else {}
+            file["byte_count"] += sum(map(len, breaks.values()))
             if not store.exists(file["file_path"]):
-                store.move(attempt, file["file_path"], file["micros"])
-        yield pa.RecordBatch.from_pylist(copies, WRITTEN)
+                store.move(_concatenate(store, drafts, breaks) if others else first, file["file_path"], file["micros"])
+        yield pa.RecordBatch.from_pylist(files, WRITTEN)

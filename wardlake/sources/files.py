@@ -84,9 +84,10 @@ def _read_ranges(ranges: DataFrame, root: Location) -> DataFrame:
     return ended.withColumns({"value": value, "line_no": line_no}).drop("text", "index")
 
 
-def _read_lines(files: DataFrame, root: Location, bytes_per_part: int) -> DataFrame:
-    per_source = F.ceil(F.col("largest_source") / bytes_per_part)
-    sources = files.select("*", F.posexplode("sources").alias("place", "source"))
+def _byte_ranges(files: DataFrame, bytes_per_part: int) -> DataFrame:
+    """A row for each `part` of some `whole_files`. An empty file has one, without a `source`."""
+    per_source = F.greatest(F.ceil(F.col("largest_source") / bytes_per_part), F.lit(1))
+    sources = files.select("*", F.posexplode_outer("sources").alias("place", "source"))
     ranges = sources.withColumn("step", F.explode(F.sequence(F.lit(0), per_source - 1))).withColumns(
         {
             "part": F.col("place") * per_source + F.col("step"),
@@ -94,7 +95,11 @@ def _read_lines(files: DataFrame, root: Location, bytes_per_part: int) -> DataFr
             "end": (F.col("step") + 1) * bytes_per_part,
         }
     )
-    return _read_ranges(ranges.drop("place", "step"), root)
+    return ranges.drop("place", "step")
+
+
+def _read_lines(files: DataFrame, root: Location, bytes_per_part: int) -> DataFrame:
+    return _read_ranges(_byte_ranges(files, bytes_per_part).where("source IS NOT NULL"), root)
 
 
 def with_headers(files: DataFrame, root: Location) -> DataFrame:
@@ -116,9 +121,11 @@ def read_numbered_lines(files: DataFrame, root: Location, bytes_per_part: int =
     return lookup(lines, broadcast_if_small(shifts), part).select("file_path", line_no, file_time, "value")
 
 
-def _write_and_join(work: DataFrame, root: Location, drafts: Draft) -> DataFrame:
+def _write_and_join(
+    work: DataFrame, root: Location, drafts: Draft, write: Callable = file_tasks.write_parts
+) -> DataFrame:
     where = store_of(root), drafts.name
-    parts = work.mapInArrow(partial(file_tasks.write_parts, *where), from_arrow_schema(file_tasks.DRAFTED))
+    parts = work.mapInArrow(partial(write, *where), from_arrow_schema(file_tasks.DRAFTED))
     # The shuffle makes joining wait until every part is complete.
     files = _spread(parts, "file_path").groupBy("file_path").agg(
         F.sort_array(F.collect_list(F.struct("part", "source")))["source"].alias("sources"),
@@ -162,12 +169,14 @@ def rewrite_files(
         return materialize(_write_and_join(work, root, drafts))
 
 
-def copy_files(files: DataFrame, origin: Location, root: Location) -> DataFrame:
+def copy_files(files: DataFrame, origin: Location, root: Location, bytes_per_part: int = BYTES_PER_PART) -> DataFrame:
     """Copy `whole_files` from their `sources` below the origin to their `file_path` below the root.
 
-    Returns the `line_count` and `byte_count` of each, as counted while copying.
+    Returns the `line_count` and `byte_count` of each, as counted by the tasks that copy its byte ranges.
     """
-    work = _spread(files.select("file_path", "sources", F.unix_micros("modified_at").alias("micros")), "file_path")
+    first_source, micros = F.get("sources", 0).alias("first_source"), F.unix_micros("modified_at").alias("micros")
+    ranges = _byte_ranges(files.select("file_path", "sources", "largest_source", first_source, micros), bytes_per_part)
+    work = _spread(ranges.select("file_path", "part", "micros", *file_tasks.RANGE), "file_path", "part")
+    copy = partial(file_tasks.copy_ranges, store_of(origin))
     with root.draft() as drafts:
-        copy = partial(file_tasks.copy_files, store_of(origin), store_of(root), drafts.name)
-        return materialize(work.mapInArrow(copy, from_arrow_schema(file_tasks.WRITTEN))).drop("changed_lines")
+        return materialize(_write_and_join(work, root, drafts, copy)).drop("changed_lines")
