@@ -1,8 +1,12 @@
+import io
 import os
+import re
+from contextlib import redirect_stdout
 from pathlib import Path
+from threading import Lock
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.awkward_tables import write_awkward_tables
 from wardlake.session import build_session
@@ -58,6 +62,22 @@ def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def shuffled_columns(monkeypatch) -> list[str]:
+    """Gains the names of the columns in each shuffle that is planned for a Parquet write."""
+    names, write, printing = [], DataFrameWriter.parquet, Lock()
+
+    def note_and_write(writer, *arguments, **options):
+        with printing, redirect_stdout(io.StringIO()) as plan:
+            writer._df.explain("formatted")
+        for columns in re.findall(r"\) Exchange\nInput (.*)", plan.getvalue()):
+            names.extend(re.findall(r"(\w+)#", columns))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return names
+
+
 @pytest.fixture
 def landing(tmp_path) -> Path:
     return tmp_path / "landing"

@@ -8,6 +8,7 @@ from tests.helpers import assert_rows, make_frame, run_sql, save_tables, staged
 from wardlake.operators.expectations import Action, ExpectationError, Rule, counters
 from wardlake.plans import integrity, quality, streams, upserts
 from wardlake.plans.sql import statement
+from wardlake.sources import tables
 from wardlake.sources.checked_writes import append_checked
 from wardlake.sources.datasets import read_current, read_stage
 from wardlake.specs import bundled_spec
@@ -30,6 +31,13 @@ def test_a_second_run_into_the_same_folder_changes_nothing(spark, awkward_dir, l
     assert_rows(job(spark, awkward_dir, lake.root.uri), first)
 
 
+def test_a_large_ledger_is_upserted_without_shuffling_its_rows(scattered, awkward_dir, monkeypatch, shuffled_columns):
+    monkeypatch.setattr(tables, "FEW_ROWS", 0)
+    ledger = upserts.stream_upsert_transactions(scattered, awkward_dir)
+    assert_rows(ledger, run_sql(awkward_dir, statement("stream_upsert_transactions")))
+    assert "claims_transaction_id" in shuffled_columns and "notes" not in shuffled_columns
+
+
 def test_counted_rows_flow_on_unchanged(spark, awkward_dir, lake):
     quality.expectation_counts(spark, awkward_dir, lake.root.uri)
     assert_rows(lake.read("encounters_checked"), read_stage(spark, awkward_dir, "encounters"))

@@ -80,6 +80,29 @@ def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark, keyed, frame, monk
     assert_rows(keyed.read().where("length(value) < 32"), [("1", "newer"), (None, "new")])
 
 
+def test_a_large_merge_shuffles_only_keys_and_order(spark, keyed, frame, monkeypatch, shuffled_columns):
+    monkeypatch.setattr(tables, "FEW_ROWS", 10)
+    keyed.merge(many_rows(spark, 200))
+    batch = frame(("1", "newer", 6), ("1", "newer", 6), ("2", "older", 4), ("3", "undated", None), (None, "new", None))
+    for _ in range(2):
+        keyed.merge(batch)
+    assert "key" in shuffled_columns and "value" not in shuffled_columns
+    unchanged = many_rows(spark, 200).where("key != '1'")
+    assert_rows(keyed.stored_rows(), unchanged.union(frame(("1", "newer", 6), (None, "new", None))))
+
+
+def test_stored_rows_stay_out_of_the_shuffle_into_many_buckets(spark, keyed, frame, monkeypatch, shuffled_columns):
+    monkeypatch.setattr(tables, "FEW_ROWS", 10)
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 25)
+    keyed.merge(many_rows(spark, 100))
+    shuffled_columns.clear()
+    keyed.revise(frame(("1", None, None)), lambda held: held.selectExpr("key", "sequence + 1 AS sequence"))
+    assert keyed.version().buckets == 8
+    assert "key" in shuffled_columns and "value" not in shuffled_columns
+    assert_rows(keyed.stored_rows(), many_rows(spark, 100).where("key != '1'").union(frame(("1", None, 6))))
+    assert_rows(keyed.stored_rows_for(frame(("7", None, None))), many_rows(spark, 100).where("key = '7'"))
+
+
 def test_a_current_table_is_read_by_a_plain_scan_from_python_and_sql(spark, lake, keyed):
     for number in range(9):
         keyed.merge(spark.sql(f"SELECT 'k{number % 2}' AS key, 'v{number}' AS value, {number} AS sequence"))

@@ -26,16 +26,25 @@ from wardlake.operators import versions
 from wardlake.operators.frames import union_all
 from wardlake.operators.joins import broadcast_if_small, lookup
 from wardlake.operators.ordered import clustered
+from wardlake.operators.positions import POSITION, mark, marked, with_position
+from wardlake.session import session_preferring
 from wardlake.sources import buckets
 from wardlake.sources.buckets import BUCKET, Version
 from wardlake.sources.file_streams import stream_reader
-from wardlake.sources.scratch import folder_or_scratch, materialize
+from wardlake.sources.scratch import folder_or_scratch, materialize, store_in
 from wardlake.sources.storage import Draft, Location, escaped
 
 # Up to this size, shuffling a table costs less than first setting aside the rows that a batch does not touch.
 FEW_ROWS = 500_000
 
+# Rows are mostly random ids in hexadecimal, which Snappy cannot shrink.
+COMPRESSION = "zstd"
+
+# A task meets the rows of a few buckets. With a file open for each, it need not sort them, and so does not spill.
+_LARGE_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 Change = Callable[[DataFrame], DataFrame]
+Split = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
 
 @dataclass(frozen=True)
@@ -161,35 +170,47 @@ class Table:
             raise ValueError(f"{self.name} is appended to or upserted, so it cannot be replaced.")
         if not (label and self.has(label)):
             draft, number = self.folder.draft(), self.version().number + 1
-            rows.write.parquet(f"{draft}/{BUCKET}=0")
+            rows.write.parquet(f"{draft}/{BUCKET}=0", compression=COMPRESSION)
             self._publish_version(draft, Version(number, label, buckets=1))
 
-    def merge(self, rows: DataFrame, label: str | None = None) -> None:
+    def merge(self, rows: DataFrame, label: str | None = None, scanned: bool = False) -> None:
         """Upsert into a keyed table. Only the buckets of the rows' keys are rewritten.
 
-        The rows are read more than once, so they should be stored or cheap.
+        The rows are read more than once, so they should be stored or cheap. In a large table, versions compete
+        by their key and order alone, and the winners are fetched by position. For that the rows are first
+        copied, unless they are `scanned`: read one for one from Parquet files that are not the table's.
         """
         definition = self._required_definition()
 
-        def with_newest(held: DataFrame) -> DataFrame:
-            return versions.latest(union_all([held, rows]), definition.keys, definition.order)
+        def newest(*sides: DataFrame) -> DataFrame:
+            return versions.latest(union_all(sides), definition.keys, definition.order)
+
+        with self.folder.draft() as scratch:
+
+            def split(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+                arriving = rows if scanned else store_in(scratch, union_all([self._scan([]), rows]))
+                winners = mark(newest(with_position(stored), with_position(arriving)))
+                return marked(stored, winners), marked(arriving, winners)
 
-        rewrite = self.revise if self.version().rows > FEW_ROWS else self._rewrite_buckets
-        rewrite(rows, with_newest, label)
+            self._rewrite_buckets(rows, lambda stored: newest(stored, rows), split, label)
 
     def revise(self, wanted: DataFrame, change: Change, label: str | None = None) -> None:
         """Replace the stored rows whose key occurs in `wanted` by what `change` makes of them.
 
-        The other rows of their buckets are set aside by a join, which is a broadcast as long as the keys are few.
+        The other rows of their buckets are set aside by a join, which in a large table reads only their keys.
         """
         keys = self._required_definition().keys
 
-        def change_wanted(stored: DataFrame) -> DataFrame:
+        def sides(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
             touched = self._distinct_keys(wanted)
             others, held = (lookup(stored, touched, keys, how) for how in ("left_anti", "left_semi"))
-            return union_all([others, change(held)])
+            return others, change(held.drop(*POSITION))
 
-        self._rewrite_buckets(wanted, change_wanted, label)
+        def split(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+            others, changed = sides(with_position(stored))
+            return marked(stored, mark(others)), changed
+
+        self._rewrite_buckets(wanted, lambda stored: union_all(sides(stored)), split, label)
 
     def read(self) -> DataFrame:
         """The content as readers see it. Later writes do not change the returned frame."""
@@ -228,19 +249,32 @@ class Table:
             if version.holders.get(bucket) != number
         ]
 
-    def _rewrite_buckets(self, wanted: DataFrame, change: Change, label: str | None) -> None:
-        """Replace all rows in the buckets of some keys by what `change` makes of them."""
+    def _rewrite_buckets(self, wanted: DataFrame, change: Change, split: Split, label: str | None) -> None:
+        """Replace all rows in the buckets of some keys by what `change` makes of them.
+
+        For a large table, `split` gives the same rows in two parts: the stored ones that stay, which lie
+        by bucket already and are never shuffled, and the new ones.
+        """
         old = self.version()
         touched = {} if label and old.label == label else self._count_by_bucket(wanted, old)
         if not touched:
             return
         new, draft = old.successor(label, touched, lambda: self._scan_buckets(old).count()), self.folder.draft()
-        changed = change(self._scan_buckets(old, old.holders.keys() - new.holders.keys()))
-        placed = changed.select("*", new.bucket_of(self._definition_for(changed).keys))
-        if new.buckets > buckets.FEWEST_BUCKETS:
-            # Otherwise every task would write a small file into every bucket.
-            placed = placed.hint("rebalance", BUCKET)
-        placed.write.partitionBy(BUCKET).parquet(draft.uri)
+        rewritten, bucket = old.holders.keys() - new.holders.keys(), new.bucket_of(self.definition.keys)
+
+        def gathered(rows: DataFrame) -> DataFrame:
+            if new.buckets > buckets.FEWEST_BUCKETS:
+                # Otherwise every task would write a small file into every bucket.
+                return rows.select("*", bucket).hint("rebalance", BUCKET).drop(BUCKET)
+            return rows
+
+        if new.rows > FEW_ROWS:
+            staying, added = split(self._scan_buckets(old, rewritten, session_preferring(self.spark, _LARGE_WRITE)))
+            changed = union_all([staying, gathered(added)])
+        else:
+            changed = gathered(change(self._scan_buckets(old, rewritten)))
+        self._definition_for(changed)
+        changed.select("*", bucket).write.partitionBy(BUCKET).parquet(draft.uri, compression=COMPRESSION)
         self._publish_version(draft, new)
 
     def _count_by_bucket(self, rows: DataFrame, version: Version) -> dict[int, int]:
@@ -249,12 +283,14 @@ class Table:
     def _distinct_keys(self, rows: DataFrame) -> DataFrame:
         return broadcast_if_small(materialize(rows.select(*self.definition.keys).distinct()))
 
-    def _scan_buckets(self, version: Version, wanted: Collection[int] | None = None) -> DataFrame:
-        return self._scan([self.versions / folder for folder in version.folders(wanted).values()])
+    def _scan_buckets(
+        self, version: Version, wanted: Collection[int] | None = None, session: SparkSession | None = None
+    ) -> DataFrame:
+        return self._scan([self.versions / folder for folder in version.folders(wanted).values()], session)
 
-    def _scan(self, folders: Sequence[Location]) -> DataFrame:
-        reader = self.spark.read.schema(self._required_definition().schema).option("recursiveFileLookup", "true")
-        return reader.parquet(*map(escaped, folders))
+    def _scan(self, folders: Sequence[Location], session: SparkSession | None = None) -> DataFrame:
+        reader = (session or self.spark).read.schema(self._required_definition().schema)
+        return reader.option("recursiveFileLookup", "true").parquet(*map(escaped, folders))
 
     def _publish_version(self, draft: Draft, version: Version) -> None:
         holders = {**version.holders, **dict.fromkeys(buckets.written_buckets(draft), version.number)}

@@ -16,7 +16,7 @@ from wardlake.operators.frames import union_all
 from wardlake.operators.joins import broadcast_if_small, lookup
 from wardlake.operators.lines import RESCUED
 from wardlake.sources.storage import escaped
-from wardlake.sources.tables import Definition, Lake, Table
+from wardlake.sources.tables import COMPRESSION, Definition, Lake, Table
 from wardlake.specs import TableSpec
 from wardlake.streaming.flow import Flow
 
@@ -119,7 +119,8 @@ class SilverLoad:
         with self.quarantine.folder.draft() as draft:
 
             def write_draft(rows: DataFrame) -> None:
-                rows.withColumn("_rejected", is_rejected).write.partitionBy("_rejected").parquet(draft.uri)
+                by_outcome = rows.withColumn("_rejected", is_rejected).write.partitionBy("_rejected")
+                by_outcome.parquet(draft.uri, compression=COMPRESSION)
 
             counts = expectations.count_in_passing(self.without_withdrawn(batch), rules, write_draft)
             expectations.enforce(counts, rules)
@@ -129,7 +130,7 @@ class SilverLoad:
             if (admitted := draft.part("_rejected=false")).exists():
                 arriving = self.as_stored(self.table.spark.read.schema(batch.schema).parquet(escaped(admitted)))
                 before_upsert(arriving, label)
-                upsert = self._extend_history if self.spec.keep_history else self.table.merge
+                upsert = self._extend_history if self.spec.keep_history else partial(self.table.merge, scanned=True)
                 upsert(arriving, label)
             after_write("silver")
         self.flow.log(label, counts, rules)
