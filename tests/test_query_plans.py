@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import executed_plan
+from tests.helpers import assert_rows, executed_plan, run_sql
 from wardlake.operators.frames import evaluate_once
 from wardlake.operators.joins import broadcast_if_small, lookup
 from wardlake.operators.versions import latest
-from wardlake.plans import clinical, ledger
+from wardlake.plans import clinical, integrity, ledger
+from wardlake.plans.sql import statement
 
 
 @pytest.fixture
@@ -39,6 +40,13 @@ def test_only_a_side_measured_as_small_is_broadcast(skewed):
     assert "Broadcast" not in executed_plan(lookup(skewed, broadcast_if_small(table, limit_bytes=100_000), ["key"]))
 
 
+def test_linked_rows_are_published_without_being_shuffled(scattered, awkward_dir, shuffled_columns):
+    rejected = integrity.cascade_quarantine(scattered, awkward_dir)
+    assert_rows(rejected, run_sql(awkward_dir, statement("cascade_quarantine")))
+    assert "appointment_id" in shuffled_columns
+    assert not {"notes", "encounter_class", "code_description", "dispenses"} & set(shuffled_columns)
+
+
 def test_filters_do_not_repeat_a_costly_column(skewed):
     rows = evaluate_once(skewed, pieces=F.split("text", "a")).where("size(pieces) > 1 AND pieces[0] != ''")
     assert executed_plan(rows).count("split(") == 1

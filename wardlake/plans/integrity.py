@@ -10,6 +10,7 @@ from wardlake.functions.time import utc_date
 from wardlake.operators.expectations import admitted
 from wardlake.operators.frames import union_all, where_present
 from wardlake.operators.joins import broadcast_if_small, lookup, orphans
+from wardlake.operators.positions import POSITION, mark, marked, with_position
 from wardlake.operators.versions import latest
 from wardlake.plans.upserts import stream_to_silver
 from wardlake.sources.datasets import current_rows, read_current, read_source_specs, read_stage
@@ -48,40 +49,45 @@ def cascade_quarantine(spark: SparkSession, data_dir: str, output_root: str | No
     """Publish current tables in which every link holds, and list the rows left out with the reason.
 
     Each entity is stored as `<entity>_linked`, and its rejected rows as `<entity>_link_quarantine`.
-    Links are checked on the ids alone; the full rows are then fetched by `row_id`, which has no hot key.
+    Links are checked on the ids alone; the full rows are then fetched by their position, without a shuffle.
     """
     lake, specs = Lake(spark, output_root), {spec.name: spec for spec in read_source_specs(spark, data_dir)}
     staged = {entity: read_stage(spark, data_dir, entity) for entity in STAGED_ENTITIES}
-    current = {entity: current_rows(rows, specs[entity]) for entity, rows in staged.items()}
+    current = {entity: current_rows(with_position(rows), specs[entity]) for entity, rows in staged.items()}
     known = current["patients"].select("patient_id", F.lit(True).alias("known"))
     visits = materialize(
         lookup(current["encounters"], known, ["patient_id"]).select(
-            ROW_ID, "encounter_id", "patient_id", F.when(F.isnull("known"), "no_patient").alias("reason")
+            *POSITION, "encounter_id", "patient_id", F.when(F.isnull("known"), "no_patient").alias("reason")
         )
     )
 
+    def check(entity: str) -> DataFrame:
+        # Fetching the links anew keeps them out of the shuffle that finds the current rows.
+        children = marked(staged[entity], mark(current[entity]), keep_position=True)
+        return _check_links(children, ENCOUNTER_LINKS[entity], visits)
+
     def publish(entity: str) -> DataFrame:
-        checked = visits if entity == "encounters" else _check_links(current[entity], ENCOUNTER_LINKS[entity], visits)
-        kept = staged[entity].join(checked.where("reason IS NULL"), ROW_ID, "left_semi")
+        checked = mark(visits if entity == "encounters" else check(entity), ["reason"])
+        kept = marked(staged[entity], checked.where("reason IS NULL").drop("reason"))
         lake.store(f"{entity}_linked", kept.drop(*PROVENANCE))
-        reasons = broadcast_if_small(where_present(checked, "reason").select(ROW_ID, "reason"))
-        quarantine = lake.store(f"{entity}_link_quarantine", staged[entity].join(reasons, ROW_ID))
+        quarantine = lake.store(f"{entity}_link_quarantine", marked(staged[entity], where_present(checked, "reason")))
         return quarantine.select(F.lit(entity).alias("entity"), ROW_ID, "reason")
 
-    lake.store("patients_linked", current["patients"].drop(*PROVENANCE))
+    lake.store("patients_linked", current["patients"].drop(*PROVENANCE, *POSITION))
     return union_all(map_concurrently(spark, publish, ("encounters", *ENCOUNTER_LINKS)))
 
 
 def _check_links(children: DataFrame, link: str, visits: DataFrame) -> DataFrame:
-    """The `row_id` of each child with the `reason`, if any, why its link to an encounter does not hold."""
+    """The position of each child with the `reason`, if any, why its link to an encounter does not hold."""
     parents = visits.select(F.col("encounter_id").alias(link), F.struct("patient_id", "reason").alias("parent"))
     reasons = {
         "no_encounter": F.isnull("parent"),
         "encounter_rejected": F.isnotnull("parent.reason"),
         "other_patient": ~is_true(F.col("patient_id") == F.col("parent.patient_id")),
     }
-    linked = lookup(children, where_present(parents, link), [link])
-    return materialize(linked.select(ROW_ID, first_that_applies(reasons).alias("reason")))
+    # The encounters grow with their children, so they are not sent through the driver to every executor.
+    linked = lookup(children, where_present(parents, link).hint("merge"), [link])
+    return linked.select(*POSITION, first_that_applies(reasons).alias("reason"))
 
 
 def quarantine_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
